@@ -1,0 +1,147 @@
+"""Graph algorithms as loops of joins and aggregations.
+
+An edge list has the columns ``node`` and ``neighbour``. Every loop checkpoints its state, so its
+plans stay short and a lost executor costs a step and not the run.
+"""
+
+from collections.abc import Callable
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from taxotrend.functions.stats import comparable
+from taxotrend.operators.joins import fits_broadcast
+from taxotrend.sources.scratch import checkpoint
+
+_WALK_STEPS_PER_CHECKPOINT = 4
+
+
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge in both directions, with its other columns."""
+    ends = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("node", "neighbour")
+    return edges.select(ends, *edges.drop("node", "neighbour").columns)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The ``component``, named after one of its members, of every node linked to another.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the
+    least of itself and its neighbours under a fresh hash, which shrinks any graph geometrically.
+    """
+    edges = checkpoint(_simple(edges))
+    mergers = [edges.limit(0).toDF("node", "component")]
+    for seed in count():
+        if edges.isEmpty():
+            break
+        node, neighbour, salt = F.col("node"), F.col("neighbour"), F.lit(seed)
+        least = F.least(*(F.struct(F.xxhash64(n, salt), n.alias("to")) for n in (node, neighbour)))
+        merger = checkpoint(
+            both_ways(edges).groupBy("node").agg(F.min(least)["to"].alias("component"))
+        )
+        contracted = edges.join(merger, "node").join(merger.toDF("neighbour", "other"), "neighbour")
+        edges = checkpoint(_simple(contracted.select("component", "other").toDF(*edges.columns)))
+        mergers.append(merger)
+
+    components = mergers.pop()
+    for merger in reversed(mergers[1:]):
+        onward = merger.join(components.toDF("component", "final"), "component", "left")
+        components = onward.select("node", F.coalesce("final", "component").alias("component"))
+    return components
+
+
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5
+) -> DataFrame:
+    """The ``neighbour_count`` and ``centrality`` of each node, for undirected, weighted edges.
+
+    The loop solves ``visits = 1 + damping * inflow``. Once no node's visits move by ``tolerance``,
+    every node is provably within that share of its limit, the least central ones too.
+    """
+    edges = checkpoint(both_ways(edges))
+    degrees = checkpoint(
+        edges.groupBy("node").agg(
+            F.count("*").alias("neighbour_count"), F.sum("weight").alias("strength")
+        )
+    )
+    hinted = _broadcast_if_small(degrees)
+    # A walk that never jumps visits nodes in proportion to their strength, which is a close start.
+    relative_strength = F.col("strength") / degrees.agg(F.avg("strength")).scalar()
+    start = 1 + relative_strength * damping / (1 - damping)
+    state = degrees.select("node", "strength", start.alias("visits"))
+
+    def step(state: DataFrame) -> DataFrame:
+        outflow = F.col("visits") / F.col("strength")
+        sources = state.select(F.col("node").alias("neighbour"), outflow.alias("outflow"))
+        inflow = F.sum(F.col("weight") * F.col("outflow"))
+        return (
+            edges.join(hinted(sources), "neighbour")
+            .groupBy("node")
+            .agg(F.sum("weight").alias("strength"), (1 + damping * inflow).alias("visits"))
+        )
+
+    state = _iterate(
+        state,
+        step,
+        _WALK_STEPS_PER_CHECKPOINT,
+        has_moved=F.abs(F.col("old.visits") - F.col("new.visits")) > tolerance,
+    )
+    visited = (
+        nodes.join(state.join(degrees, "node"), "node", "left")
+        .select("node", "neighbour_count", "visits")
+        .fillna({"neighbour_count": 0, "visits": 1.0})
+    )
+    centrality = F.col("visits") / visited.agg(F.sum("visits")).scalar()
+    return visited.select("node", "neighbour_count", centrality.alias("centrality"))
+
+
+def propagate_labels(edges: DataFrame) -> DataFrame:
+    """A community ``label`` for each node of undirected, weighted edges.
+
+    Every node starts with its own label and keeps adopting the one with the most weight among its
+    neighbours (Raghavan, Albert and Kumara, 2007). Its own vote weighs as much as its strongest
+    edge, which keeps neighbours from swapping labels. With symmetric weights such voting always
+    ends in a state that repeats after two steps.
+    """
+    edges = both_ways(checkpoint(edges))
+    own_votes = edges.groupBy("node").agg(F.col("node").alias("neighbour"), F.max("weight"))
+    votes = edges.union(own_votes).withColumn("weight", comparable("weight").cast("long"))
+    votes = checkpoint(votes)
+    state = checkpoint(own_votes.select("node", F.col("node").alias("label")))
+    hinted = _broadcast_if_small(state)
+
+    def step(state: DataFrame) -> DataFrame:
+        return (
+            votes.join(hinted(state.toDF("neighbour", "label")), "neighbour")
+            .groupBy("node", "label")
+            .agg(F.sum("weight").alias("weight"))
+            .groupBy("node")
+            .agg(F.min(F.struct(-F.col("weight"), "label"))["label"].alias("label"))
+        )
+
+    return _iterate(state, step, 2, has_moved=F.col("old.label") != F.col("new.label"))
+
+
+def _iterate(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], stride: int, has_moved: Column
+) -> DataFrame:
+    """Take ``stride`` steps at a time until no node has moved from ``old`` to ``new``."""
+    while True:
+        old = state
+        for _ in range(stride):
+            state = step(state)
+        state = checkpoint(state)
+        if old.alias("old").join(state.alias("new"), "node").where(has_moved).isEmpty():
+            return state
+
+
+def _broadcast_if_small(nodes: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Measure the nodes once, for all the tables of that size which a loop will join."""
+    return F.broadcast if fits_broadcast(nodes) else lambda table: table
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    """The edges without loops, directions and repeats."""
+    ends = ("node", "neighbour")
+    proper = edges.where(F.col("node") != F.col("neighbour"))
+    return proper.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()

@@ -1,0 +1,75 @@
+"""Joins that stay safe when keys are null or one key holds much of the data."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from taxotrend.sources.scratch import checkpoint
+
+BROADCAST_BYTES = 64 << 20
+# A key is hot if it holds this share of a sample; at most 1 / HOT_SHARE keys can.
+HOT_SHARE = 0.001
+HOT_SAMPLE_FRACTION = 0.01
+HOT_KEY_LANES = 1024
+# A stream cannot be sampled in advance, so all its keys are spread, over fewer lanes.
+STREAM_LANES = 16
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Join many rows, whose keys may be skewed, to a table with one row per key.
+
+    The lookup is computed and measured first. If it is small it is broadcast and ``rows`` are not
+    shuffled at all; if not, the hot keys of ``rows`` are spread over many tasks. ``how`` is
+    ``inner`` or one of the left joins.
+    """
+    lookup = checkpoint(lookup)
+    if fits_broadcast(lookup, broadcast_bytes):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return _join_salted(rows, lookup, on, how)
+
+
+def fits_broadcast(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether a table of numbers, dates and text takes at most that much room, uncompressed."""
+    texts = [name for name, data_type in table.dtypes if data_type == "string"]
+    text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
+    row_bytes = sum(text_bytes, F.lit(8 * (len(table.columns) + 1)))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes
+
+
+def _join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in on))
+    if rows.isStreaming:
+        lanes = F.lit(STREAM_LANES)
+    else:
+        sample = rows.select(key_hash.alias("key")).sample(HOT_SAMPLE_FRACTION, seed=0)
+        (hot_keys,) = sample.freqItems(["key"], HOT_SHARE).first()
+        lanes = F.when(key_hash.isin(hot_keys), HOT_KEY_LANES).otherwise(1)
+    # Unlike a random number, the partition gives a row the same lane when its task is run again.
+    spread = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    copies = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return spread.join(copies, [*on, "_lane"], how).drop("_lane")
+
+
+def join_null_safe(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+) -> DataFrame:
+    """An equi-join in which null keys match each other. The keys appear once in the result."""
+    renamed = {key: f"_right_{key}" for key in on}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    if condition is not None:
+        matches.append(condition)
+    joined = left.join(right.withColumnsRenamed(renamed), matches, how)
+    if how in ("full", "right"):
+        joined = joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
+    return joined.drop(*renamed.values())

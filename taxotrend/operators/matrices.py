@@ -1,0 +1,102 @@
+"""Exact answers about pairs, computed as tiled matrix products.
+
+No join ever lists the pairs. Spark cuts the input into tiles of bounded size, each task multiplies
+its tiles, and only sums or each row's best few leave the task.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from itertools import batched, combinations_with_replacement
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from taxotrend.functions.kernels import dot_products, item_tiles, row_leaders, sparse_vectors
+from taxotrend.functions.stats import comparable
+from taxotrend.operators.ranking import top_per_group
+from taxotrend.sources.scratch import checkpoint
+
+TILE_SIZE = 1024
+# Sets are multiplied this many Arrow batches at a time, so one row stands for many sets.
+BATCHES_PER_PRODUCT = 16
+
+
+def shared_counts(sets: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+    """For each two texts ``a`` < ``b``, the number of rows whose array ``items`` holds both."""
+
+    def count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundle in batched(batches, BATCHES_PER_PRODUCT):
+            tiles = item_tiles(pa.chunked_array([batch["items"] for batch in bundle]), tile_size)
+            for (left_items, left), (right_items, right) in combinations_with_replacement(tiles, 2):
+                shared = dot_products(left, right)
+                rows, columns = np.nonzero(np.triu(shared, 1) if left is right else shared)
+                counts = shared[rows, columns].astype(np.int64)
+                pairs = [left_items.take(rows), right_items.take(columns), counts]
+                yield pa.record_batch(pairs, names=["one", "other", "shared"])
+
+    return (
+        sets.select("items")
+        .mapInArrow(count_shared, "one string, other string, shared bigint")
+        .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+        .agg(F.sum("shared").alias("shared"))
+    )
+
+
+def nearest_vectors(
+    vectors: DataFrame,
+    group: Sequence[str],
+    key: Sequence[str],
+    k: int,
+    only_positive: bool = False,
+    tile_size: int = TILE_SIZE,
+) -> DataFrame:
+    """For each sparse vector, the ``k`` others of its group with the greatest ``similarity``.
+
+    A vector is the arrays ``dimensions`` and ``values`` and a number ``offset``. The similarity is
+    the dot product less the product of the offsets. Ties go to the smaller key.
+    """
+    other_key = [f"other_{name}" for name in key]
+
+    def best_in_tile(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([(name, "ascending") for name in key])
+        axes = pc.unique(pc.list_flatten(tile["dimensions"]))
+        own, other = tile.filter(tile["is_own"]), tile.filter(pc.invert(tile["is_own"]))
+        left, right = (sparse_vectors(t["dimensions"], t["values"], axes) for t in (own, other))
+        similarity = dot_products(left, right) - np.outer(own["offset"], other["offset"])
+        if tile["own_block"][0] == tile["other_block"][0]:
+            np.fill_diagonal(similarity, -np.inf)
+        if only_positive:
+            similarity[similarity <= 0] = -np.inf
+        rows, columns = row_leaders(similarity, k)
+        found = own.select([*group, *key]).take(rows).columns
+        found += other.select(list(key)).take(columns).columns
+        names = [*group, *key, *other_key, "similarity"]
+        return pa.table([*found, similarity[rows, columns]], names=names)
+
+    others = (F.col(name).alias(alias) for name, alias in zip(key, other_key))
+    pairs = vectors.select(*group, *key, *others, F.col("offset").alias("similarity"))
+    candidates = (
+        _tiles(checkpoint(vectors), group, key, tile_size)
+        .groupBy(*group, "own_block", "other_block")
+        .applyInArrow(best_in_tile, pairs.schema.toNullable())
+    )
+    ranked = top_per_group(
+        candidates, [*group, *key], k, comparable("similarity").desc(), *other_key
+    )
+    return ranked.select(*group, *key, "position", *other_key, "similarity")
+
+
+def _tiles(vectors: DataFrame, group: Sequence[str], key: Sequence[str], size: int) -> DataFrame:
+    """Hash vectors into blocks of about ``size``, and copy each to its row and column of tiles."""
+    largest_group = vectors.groupBy(*group).count().agg(F.max("count")).first()[0] or 1
+    blocks = math.ceil(largest_group / size)
+    block, partner = F.pmod(F.hash(*key), F.lit(blocks)), F.col("partner")
+    places = F.stack(F.lit(2), block, partner, F.lit(True), partner, block, F.lit(False))
+    return (
+        vectors.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .select("*", places.alias("own_block", "other_block", "is_own"))
+        .drop("partner")
+    )

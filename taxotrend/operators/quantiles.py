@@ -1,0 +1,110 @@
+"""Exact quantiles of columns with any number of distinct values.
+
+Spark's own exact percentile holds every distinct value in one task. Here each wanted rank is
+bracketed by two values instead, and every pass narrows the bracket to one bin of a histogram.
+Only histograms are shuffled. Counts and dates take one pass, a trillion distinct ids three.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+HISTOGRAM_BINS = 1 << 16
+
+
+class Extent(NamedTuple):
+    """The number of non-null values of a column, and their extremes."""
+
+    size: int
+    low: float | None
+    high: float | None
+
+
+class _Bracket(NamedTuple):
+    """A range of a column's values, and the number of values below it."""
+
+    column: str
+    low: float
+    high: float
+    values_below: int
+
+
+def exact_quantiles(
+    values: DataFrame,
+    extents: Mapping[str, Extent],
+    probabilities: Sequence[float],
+    bins: int = HISTOGRAM_BINS,
+) -> dict[str, list[float | None]]:
+    """The quantiles of the named double columns, interpolated linearly; null without values."""
+    searches = {
+        (column, rank): _Bracket(column, low, high, 0)
+        for column, (size, low, high) in extents.items()
+        if size
+        for probability in probabilities
+        for rank in (math.floor(probability * (size - 1)), math.ceil(probability * (size - 1)))
+    }
+    while unsettled := [(rank, b) for (_, rank), b in searches.items() if b.low < b.high]:
+        searches |= _narrow(values, unsettled, bins)
+
+    def quantile(column: str, place: float) -> float:
+        lower = searches[column, math.floor(place)].low
+        upper = searches[column, math.ceil(place)].low
+        return lower if lower == upper else lower + (upper - lower) * (place % 1)
+
+    return {
+        column: [quantile(column, q * (size - 1)) if size else None for q in probabilities]
+        for column, (size, _, _) in extents.items()
+    }
+
+
+def _narrow(
+    values: DataFrame, searches: Sequence[tuple[int, _Bracket]], bins: int
+) -> dict[tuple[str, int], _Bracket]:
+    """Shrink each bracket to the values of the bin that holds its rank, in one pass for all."""
+    brackets = list({bracket for _, bracket in searches})
+    ranks = F.array(*(F.lit(rank).cast("long") for rank, _ in searches))
+    holding = (
+        _histograms(values, brackets, bins)
+        .withColumn("rank", F.explode(ranks))
+        .where((F.col("rank") - F.col("values_below")).between(0, F.col("size") - 1))
+    )
+    found = {(row.rank, brackets[row.bracket]): row for row in holding.collect()}
+    narrowed = {}
+    for rank, bracket in searches:
+        row = found[rank, bracket]
+        narrowed[bracket.column, rank] = _Bracket(
+            bracket.column, row.low, row.high, row.values_below
+        )
+    return narrowed
+
+
+def _histograms(values: DataFrame, brackets: Sequence[_Bracket], bins: int) -> DataFrame:
+    """Per bracket and filled bin, its size, its extremes and the values below it."""
+    candidates = (
+        F.struct(
+            F.lit(index).alias("bracket"),
+            F.col(bracket.column).alias("value"),
+            F.lit(bracket.low).alias("start"),
+            F.lit(bracket.high).alias("end"),
+            F.lit(bracket.values_below).cast("long").alias("offset"),
+        )
+        for index, bracket in enumerate(brackets)
+    )
+    value, start, end = F.col("value"), F.col("start"), F.col("end")
+    # Bins of their own for both ends guarantee progress, even if an end is infinite.
+    bin_number = (
+        F.when(value == start, 0)
+        .when(value == end, bins + 2)
+        .otherwise(F.coalesce(F.width_bucket(value, start, end, F.lit(bins)), F.lit(1)))
+    )
+    in_order = Window.partitionBy("bracket").orderBy("bin")
+    return (
+        values.select(F.inline(F.array(*candidates)))
+        .where(value.between(start, end))
+        .groupBy("bracket", "offset", bin_number.alias("bin"))
+        .agg(F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high"))
+        .withColumn("values_below", F.col("offset") + F.sum("size").over(in_order) - F.col("size"))
+    )

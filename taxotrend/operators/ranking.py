@@ -1,0 +1,48 @@
+"""Top-k lists, and the pieces from which one-row reports are assembled."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from taxotrend.functions.columns import ColumnOrName
+
+
+def top(rows: DataFrame, k: int, *order: ColumnOrName) -> DataFrame:
+    """The first ``k`` rows with their ``position``. Each task passes on at most ``k`` rows."""
+    position = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(k).select(position.alias("position"), "*")
+
+
+def top_per_group(rows: DataFrame, group: Sequence[str], k: int, *order: ColumnOrName) -> DataFrame:
+    """The first ``k`` rows of each group with their ``position``.
+
+    Spark trims every group to ``k`` rows per task before the shuffle, so groups may be huge.
+    """
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= k)
+
+
+def as_list(ranked: DataFrame, entry: Column, order: ColumnOrName = "position") -> Column:
+    """A short table as one value: the array of its entries in order."""
+    pairs = F.sort_array(F.collect_list(F.struct(order, entry.alias("entry"))))
+    return ranked.agg(pairs.getField("entry")).scalar()
+
+
+def as_record(row: DataFrame) -> Column:
+    """A one-row table as one value: the struct of its columns."""
+    return row.select(F.struct(*row.columns)).scalar()
+
+
+def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
+    """A single row of constants and of the values of ``as_list`` and ``as_record``."""
+    row = spark.range(1, numPartitions=1)
+    return row.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def value_grid(spark: SparkSession, **values: Sequence) -> DataFrame:
+    """Every combination of a few constants, so that a report can show its empty cases too."""
+    grid = one_row(spark)
+    for name, options in values.items():
+        grid = grid.withColumn(name, F.explode(F.lit(list(options))))
+    return grid

@@ -1,0 +1,106 @@
+"""Small file operations on any file system that Spark can reach: local, HDFS or an object store."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import SparkSession
+
+_COPY_BUFFER_BYTES = 1 << 16
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path, which may be a pattern, names anything."""
+    return len(_matches(spark, path)) > 0
+
+
+def require(spark: SparkSession, path: str, description: str) -> None:
+    """Raise ``FileNotFoundError``, saying what was expected, unless the path names anything."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"{description} not found: {path}")
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match the pattern, in order."""
+    return [status.getPath().getName() for status in _matches(spark, pattern)]
+
+
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The last of the matching names, found without fetching the others."""
+    matches = _matches(spark, pattern)
+    return matches[len(matches) - 1].getPath().getName() if len(matches) else None
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file or of all files below a folder; 0 if there is nothing."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return 0
+    return file_system.getContentSummary(location).getLength()
+
+
+def make_session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a folder with a new name under ``parent``. It goes away when the application ends."""
+    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
+    """Write a small file in one step. Without ``replace``, fail if it exists already."""
+    with _publish(spark, path, replace) as target:
+        target.write(text.encode())
+
+
+def concatenate(spark: SparkSession, pattern: str, path: str, opening: str, ending: str) -> None:
+    """Stream the matching files, in name order and between two texts, into one file."""
+    copy = _hadoop_class(spark, "io.IOUtils").copyBytes
+    file_system, _ = _locate(spark, pattern)
+    with _publish(spark, path, replace=True) as target:
+        target.write(opening.encode())
+        for status in _matches(spark, pattern):
+            with closing(file_system.open(status.getPath())) as source:
+                copy(source, target, _COPY_BUFFER_BYTES)
+        target.write(ending.encode())
+
+
+@contextmanager
+def _publish(spark: SparkSession, path: str, replace: bool) -> Iterator[JavaObject]:
+    """An output stream to a hidden file that is renamed to ``path`` once it is complete."""
+    file_system, location = _locate(spark, path)
+    location = file_system.makeQualified(location)
+    draft = _hadoop_class(spark, "fs.Path")(location.getParent(), f".draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        yield stream
+
+    rename = _hadoop_class(spark, "fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE if replace else rename.NONE
+    context = _hadoop_class(spark, "fs.FileContext").getFileContext(
+        file_system.getUri(), file_system.getConf()
+    )
+    context.rename(draft, location, options)
+
+
+def _matches(spark: SparkSession, pattern: str) -> list[JavaObject]:
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _hadoop_class(spark, "fs.Path")(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark.sparkContext._jvm, f"org.apache.hadoop.{name}")
