@@ -14,3 +14,12 @@ def as_column(column: ColumnOrName) -> Column:
 def quoted_column(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def computed_once(column: Column) -> Column:
+    """The same value, as a generator of one row.
+
+    Spark pushes a filter on an ordinary column down through every projection, copying the column's
+    whole derivation into it for each use. It leaves a filter on a generated column where it is.
+    """
+    return F.explode(F.array(column))

@@ -1,29 +1,29 @@
 """Expressions over lines of CSV (RFC 4180, one record per line) and pieces of JSON."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from taxotrend.functions.columns import ColumnOrName, as_column
 
+# A field up to the next comma: in quotes, where a quote is doubled, or else bare.
+_CSV_FIELD = '("(?:[^"]++|"")*+"|[^,]*+),'
+
 
-def csv_fields(line: ColumnOrName, header: Sequence[str]) -> Column:
-    """A generator of one text column per name in the header; absent fields are null.
+def csv_fields(line: ColumnOrName) -> Column:
+    """The array of the line's fields, without their quoting.
 
-    A generator is evaluated once per line. A plain struct would be parsed again inside every
-    filter that Spark pushes below the projection.
+    ``from_csv`` will not do: it cannot tell how many fields a line has, and it misreads valid
+    fields whose text begins with two quotes.
     """
-    schema = ", ".join(f"`{name}` string" for name in header)
-    return F.inline(F.array(F.from_csv(line, schema, {"escape": '"'})))
+    line = as_column(line)
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
-def csv_field_count(line: ColumnOrName) -> Column:
-    """The number of fields in the line, empty ones included."""
-    line = as_column(line)
-    bare = F.when(line.contains('"'), F.regexp_replace(line, '"[^"]*"', "")).otherwise(line)
-    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
+def _unquote(field: Column) -> Column:
+    inside = F.replace(_without_ends(field), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inside).otherwise(field)
 
 
 def strict_integer(text: ColumnOrName, data_type: DataType) -> Column:
@@ -34,5 +34,8 @@ def strict_integer(text: ColumnOrName, data_type: DataType) -> Column:
 
 def json_value(value: ColumnOrName) -> Column:
     """The value as JSON text: quoted and escaped if it is a string, ``null`` if it is null."""
-    bracketed = F.to_json(F.array(value))
-    return bracketed.substr(F.lit(2), F.length(bracketed) - 2)
+    return _without_ends(F.to_json(F.array(value)))
+
+
+def _without_ends(text: Column) -> Column:
+    return text.substr(F.lit(2), F.length(text) - 2)

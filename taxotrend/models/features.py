@@ -4,6 +4,7 @@ import json
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +13,9 @@ from taxotrend.operators.sittings import ROOT_DEPTH, mentions
 from taxotrend.operators.taxonomy import listed_roots
 from taxotrend.sources.scratch import checkpoint
 
-# The roots are the dimensions of a model, whose parameters must fit in one process.
+# Roots or codes are the dimensions of a model, whose parameters must fit in one process.
 MAX_ROOTS = 4096
+MAX_VOCABULARY = 1 << 17
 DOCUMENTS_PER_PARTITION = 200_000
 MIN_PARTITIONS = 8
 
@@ -44,6 +46,18 @@ def root_mixes(facts: DataFrame, by: Sequence[str], roots: Sequence[str]) -> Dat
     return counted.select(*by, "total_count", mix.alias("mix"))
 
 
+def code_vectoriser(documents: DataFrame) -> CountVectorizerModel:
+    """What turns the array ``codes`` into the vector ``features``, which counts them.
+
+    The dimensions are the codes of these documents, commonest first and in a fixed order. Should
+    there be more than ``MAX_VOCABULARY``, a model ignores the rarest; it still sees every document.
+    """
+    codes = documents.select(F.explode("codes").alias("tid")).groupBy("tid").count()
+    vocabulary = [row.tid for row in codes.orderBy(F.desc("count"), "tid").take(MAX_VOCABULARY)]
+    # A vector needs at least one dimension, and no code is empty.
+    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "codes", "features")
+
+
 def in_stable_layout(documents: DataFrame, document_count: int) -> DataFrame:
     """Lay documents out by name alone.
 

@@ -1,19 +1,17 @@
 """Which house a document sounds like: naive Bayes over the codes that it uses."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxotrend.functions.codes import code_prefix
+from taxotrend.models.features import code_vectoriser
 from taxotrend.sources.scratch import materialise
 
 # Codes are cut to this depth, below which they are too rare to learn from.
 FEATURE_DEPTH = 3
-# Hashing bounds the size of the model whatever the number of codes.
-FEATURE_COUNT = 1 << 14
-SMOOTHING = 1.0
 
 
 def document_profiles(facts: DataFrame) -> DataFrame:
@@ -37,14 +35,12 @@ def suggest_houses(training: DataFrame, documents: DataFrame) -> DataFrame:
         return documents.withColumns(
             {"predicted_house": unknown.cast("string"), "confidence": unknown.cast("double")}
         )
-    hashing = HashingTF(
-        inputCol="codes", outputCol="features", numFeatures=FEATURE_COUNT, binary=True
-    )
+    vectoriser = code_vectoriser(training)
     indexer = StringIndexer(inputCol="house", outputCol="label", stringOrderType="alphabetAsc")
     houses = indexer.fit(training)
-    model = NaiveBayes(smoothing=SMOOTHING).fit(hashing.transform(houses.transform(training)))
+    model = NaiveBayes().fit(vectoriser.transform(houses.transform(training)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_house", labels=houses.labels)
-    predicted = naming.transform(model.transform(hashing.transform(documents)))
+    predicted = naming.transform(model.transform(vectoriser.transform(documents)))
     confidence = F.array_max(vector_to_array("probability")).alias("confidence")
     return predicted.select(*documents.columns, "predicted_house", confidence)
 

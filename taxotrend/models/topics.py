@@ -4,19 +4,15 @@ import json
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxotrend.functions.codes import code_prefix
-from taxotrend.models.features import in_stable_layout
+from taxotrend.models.features import code_vectoriser, in_stable_layout
 from taxotrend.operators.sittings import THEME_DEPTH, mentions
 from taxotrend.sources.scratch import materialise
 
-# The model holds a number per topic and code, so it is learned over at most this many codes,
-# the commonest. Every document gets a mixture regardless.
-MAX_VOCABULARY = 1 << 17
 # Each training step sees this share of the documents, but no fewer than this many.
 STEP_SHARE = 0.05
 MIN_STEP_DOCUMENTS = 2000
@@ -39,13 +35,12 @@ def learn_topics(
     """Fit the model by online variational Bayes (Hoffman, Blei and Bach, 2010) and apply it."""
     spark = facts.sparkSession
     documents = materialise(_bags_of_codes(facts))
-    vocabulary = _vocabulary(documents)
-    if not vocabulary:
+    document_count = documents.count()
+    if not document_count:
         return Topics(spark.createDataFrame([], _MIXTURES), spark.createDataFrame([], _CODES))
 
-    document_count = documents.count()
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "codes", "features")
-    vectors = in_stable_layout(counter.transform(documents).drop("codes"), document_count)
+    vectoriser = code_vectoriser(documents)
+    vectors = in_stable_layout(vectoriser.transform(documents).drop("codes"), document_count)
     model = LDA(
         k=topics,
         maxIter=steps,
@@ -58,7 +53,7 @@ def learn_topics(
     leading = model.describeTopics(leading_codes).select(
         "topic", "termWeights", F.posexplode("termIndices").alias("index", "term")
     )
-    names = F.from_json(F.lit(json.dumps(vocabulary)), "array<string>")
+    names = F.from_json(F.lit(json.dumps(vectoriser.vocabulary)), "array<string>")
     codes = leading.select(
         F.col("topic").alias("topic_id"),
         (F.col("index") + 1).alias("position"),
@@ -84,8 +79,3 @@ def _bags_of_codes(facts: DataFrame) -> DataFrame:
     counts = mentions(facts.withColumn("tid", code_prefix("tid", THEME_DEPTH)), ["filename"])
     repeated = F.array_repeat("tid", F.length(F.bin("count")))
     return counts.groupBy("filename").agg(F.flatten(F.collect_list(repeated)).alias("codes"))
-
-
-def _vocabulary(documents: DataFrame) -> list[str]:
-    codes = documents.select(F.explode("codes").alias("tid")).groupBy("tid").count()
-    return [row.tid for row in codes.orderBy(F.desc("count"), "tid").take(MAX_VOCABULARY)]

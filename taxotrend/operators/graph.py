@@ -4,17 +4,17 @@ An edge list has the columns ``node`` and ``neighbour``. Every loop checkpoints
 plans stay short and a lost executor costs a step and not the run.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxotrend.functions.stats import comparable
 from taxotrend.operators.joins import fits_broadcast
-from taxotrend.sources.scratch import checkpoint
-
-_WALK_STEPS_PER_CHECKPOINT = 4
+from taxotrend.sources.scratch import cached, checkpoint
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -55,39 +55,14 @@ def page_rank(
 ) -> DataFrame:
     """The ``neighbour_count`` and ``centrality`` of each node, for undirected, weighted edges.
 
-    The loop solves ``visits = 1 + damping * inflow``. Once no node's visits move by ``tolerance``,
-    every node is provably within that share of its limit, the least central ones too.
+    The centralities are the normalised solution of ``visits = 1 + damping * inflow``. Once no node
+    misses that equation by more than ``tolerance``, each is within that share of its true visits,
+    the least central ones too.
     """
-    edges = checkpoint(both_ways(edges))
-    degrees = checkpoint(
-        edges.groupBy("node").agg(
-            F.count("*").alias("neighbour_count"), F.sum("weight").alias("strength")
-        )
-    )
-    hinted = _broadcast_if_small(degrees)
-    # A walk that never jumps visits nodes in proportion to their strength, which is a close start.
-    relative_strength = F.col("strength") / degrees.agg(F.avg("strength")).scalar()
-    start = 1 + relative_strength * damping / (1 - damping)
-    state = degrees.select("node", "strength", start.alias("visits"))
-
-    def step(state: DataFrame) -> DataFrame:
-        outflow = F.col("visits") / F.col("strength")
-        sources = state.select(F.col("node").alias("neighbour"), outflow.alias("outflow"))
-        inflow = F.sum(F.col("weight") * F.col("outflow"))
-        return (
-            edges.join(hinted(sources), "neighbour")
-            .groupBy("node")
-            .agg(F.sum("weight").alias("strength"), (1 + damping * inflow).alias("visits"))
-        )
-
-    state = _iterate(
-        state,
-        step,
-        _WALK_STEPS_PER_CHECKPOINT,
-        has_moved=F.abs(F.col("old.visits") - F.col("new.visits")) > tolerance,
-    )
+    with _adjacency(edges) as graph:
+        solved = _solve_visits(graph, damping, tolerance).join(graph.nodes, "node")
     visited = (
-        nodes.join(state.join(degrees, "node"), "node", "left")
+        nodes.join(solved, "node", "left")
         .select("node", "neighbour_count", "visits")
         .fillna({"neighbour_count": 0, "visits": 1.0})
     )
@@ -95,49 +70,117 @@ def page_rank(
     return visited.select("node", "neighbour_count", centrality.alias("centrality"))
 
 
-def propagate_labels(edges: DataFrame) -> DataFrame:
+def modular_communities(edges: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     """A community ``label`` for each node of undirected, weighted edges.
 
-    Every node starts with its own label and keeps adopting the one with the most weight among its
-    neighbours (Raghavan, Albert and Kumara, 2007). Its own vote weighs as much as its strongest
-    edge, which keeps neighbours from swapping labels. With symmetric weights such voting always
-    ends in a state that repeats after two steps.
+    Nodes start alone and keep joining the neighbouring community that raises modularity most
+    (Barber and Clark, 2009), until all open moves together promise less than ``tolerance``. In each
+    step a hash holds a quarter of them still, so that neighbours do not swap places for ever.
     """
-    edges = both_ways(checkpoint(edges))
-    own_votes = edges.groupBy("node").agg(F.col("node").alias("neighbour"), F.max("weight"))
-    votes = edges.union(own_votes).withColumn("weight", comparable("weight").cast("long"))
-    votes = checkpoint(votes)
-    state = checkpoint(own_votes.select("node", F.col("node").alias("label")))
-    hinted = _broadcast_if_small(state)
-
-    def step(state: DataFrame) -> DataFrame:
-        return (
-            votes.join(hinted(state.toDF("neighbour", "label")), "neighbour")
-            .groupBy("node", "label")
-            .agg(F.sum("weight").alias("weight"))
-            .groupBy("node")
-            .agg(F.min(F.struct(-F.col("weight"), "label"))["label"].alias("label"))
+    with _adjacency(edges) as graph:
+        (total_weight,) = graph.nodes.agg(F.sum("strength")).first()
+        state = graph.nodes.select("node", "strength", F.col("node").alias("label"))
+        for seed in count():
+            choices = checkpoint(_best_moves(graph, state, total_weight))
+            (promised,) = choices.agg(F.sum("gain")).first()
+            if not promised or promised < tolerance:
+                return choices.select("node", "label")
+            holds_still = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(4)) == 0
+            label = F.when(holds_still, F.col("label")).otherwise(F.col("best_label"))
+            state = choices.select("node", "strength", label.alias("label"))
+
+
+@dataclass(frozen=True)
+class _Adjacency:
+    """Each node's edges, with a weightless one to itself, and the nodes' summed ``strength``."""
+
+    edges: DataFrame
+    nodes: DataFrame
+    nodes_fit_broadcast: bool
+
+    def with_neighbours(self, state: DataFrame) -> DataFrame:
+        """The edges with the state of the node at their far end."""
+        state = state.withColumnRenamed("node", "neighbour")
+        state = F.broadcast(state) if self.nodes_fit_broadcast else state
+        return self.edges.join(state, "neighbour")
+
+
+@contextmanager
+def _adjacency(edges: DataFrame) -> Iterator[_Adjacency]:
+    """Cache the edges by node. While the nodes can be broadcast, a step then shuffles no edge."""
+    directed = both_ways(checkpoint(edges))
+    nodes = checkpoint(
+        directed.groupBy("node").agg(
+            F.count("*").alias("neighbour_count"), F.sum("weight").alias("strength")
         )
+    )
+    loops = nodes.select("node", "node", F.lit(0))
+    with cached(directed.union(loops).repartition("node")) as by_node:
+        by_node.count()
+        yield _Adjacency(by_node, nodes, fits_broadcast(nodes))
 
-    return _iterate(state, step, 2, has_moved=F.col("old.label") != F.col("new.label"))
 
+def _solve_visits(graph: _Adjacency, damping: float, tolerance: float) -> DataFrame:
+    """Conjugate gradients, in the form of Chronopoulos and Gear (1989) with one sum per step.
 
-def _iterate(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], stride: int, has_moved: Column
-) -> DataFrame:
-    """Take ``stride`` steps at a time until no node has moved from ``old`` to ``new``."""
+    Undirected edges make the equations symmetric. A group of themes that is nearly cut off from
+    the rest costs this method one more step, where it costs power iteration sixty.
+    """
+    residual, effect = F.col("residual"), F.col("effect")
+    zero = F.lit(0.0)
+    state = graph.nodes.select("node", "strength").withColumns(
+        {"visits": zero, "residual": F.lit(1.0), "direction": zero, "direction_effect": zero}
+    )
+    own = [F.max(F.when(_is_loop(), F.col(name))).alias(name) for name in state.columns[1:]]
+    outflow = residual / F.col("strength")
+    last_energy = step = math.inf
     while True:
-        old = state
-        for _ in range(stride):
-            state = step(state)
-        state = checkpoint(state)
-        if old.alias("old").join(state.alias("new"), "node").where(has_moved).isEmpty():
-            return state
+        state = checkpoint(
+            graph.with_neighbours(state)
+            .groupBy("node")
+            .agg(*own, F.sum(F.col("weight") * outflow).alias("inflow"))
+            .withColumn("effect", residual - damping * F.col("inflow"))
+        )
+        worst, energy, curvature = state.agg(
+            F.max(F.abs(residual)), F.sum(outflow * residual), F.sum(outflow * effect)
+        ).first()
+        if not worst or worst <= tolerance:
+            return state.select("node", "visits")
+        carry, last_energy = energy / last_energy, energy
+        step = energy / (curvature - carry * energy / step)
+        direction = residual + carry * F.col("direction")
+        direction_effect = effect + carry * F.col("direction_effect")
+        state = state.withColumns(
+            {
+                "visits": F.col("visits") + step * direction,
+                "residual": residual - step * direction_effect,
+                "direction": direction,
+                "direction_effect": direction_effect,
+            }
+        )
+
+
+def _best_moves(graph: _Adjacency, state: DataFrame, total_weight: int | None) -> DataFrame:
+    """Per node its label, the best one within reach, and the ``gain`` in modularity from moving."""
+    volumes = state.withColumn("volume", F.sum("strength").over(Window.partitionBy("label")))
+    options = (
+        graph.with_neighbours(volumes.drop("strength"))
+        .groupBy("node", "label", "volume")
+        .agg(F.sum("weight").alias("weight"), F.bool_or(_is_loop()).alias("is_own"))
+        .withColumn("strength", F.sum("weight").over(Window.partitionBy("node")))
+    )
+    is_own, strength, total = F.col("is_own"), F.col("strength"), F.lit(total_weight)
+    others = F.col("volume") - F.when(is_own, strength).otherwise(0)
+    merit = 2 * (F.col("weight") - strength / total * others) / total
+    return options.groupBy("node", "strength").agg(
+        F.max(F.when(is_own, F.col("label"))).alias("label"),
+        F.min(F.struct(-merit, ~is_own, "label"))["label"].alias("best_label"),
+        (F.max(merit) - F.max(F.when(is_own, merit))).alias("gain"),
+    )
 
 
-def _broadcast_if_small(nodes: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Measure the nodes once, for all the tables of that size which a loop will join."""
-    return F.broadcast if fits_broadcast(nodes) else lambda table: table
+def _is_loop() -> Column:
+    return F.col("node") == F.col("neighbour")
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxotrend.functions.codes import code_at
-from taxotrend.functions.stats import comparable
-from taxotrend.operators.graph import both_ways, page_rank, propagate_labels
+from taxotrend.operators.graph import modular_communities, page_rank
 from taxotrend.operators.matrices import shared_counts
-from taxotrend.operators.ranking import top_per_group
 from taxotrend.operators.sittings import ROOT_DEPTH, THEME_DEPTH
 from taxotrend.sources.scratch import checkpoint, materialise
 
@@ -62,24 +60,14 @@ def centrality(network: ThemeNetwork, damping: float = 0.85) -> DataFrame:
     return page_rank(nodes, edges, damping).withColumnRenamed("node", "tid")
 
 
-def communities(network: ThemeNetwork, ties: int = 10, min_shared: int = 2) -> DataFrame:
-    """Group themes that are debated together. A community is named after its commonest theme.
+def communities(network: ThemeNetwork) -> DataFrame:
+    """Group themes so that they share more documents within groups than their sizes explain.
 
-    Common themes meet everywhere, so a pair is weighed by its documents beyond chance, in standard
-    errors. Labels then spread along each theme's strongest ``ties``. A theme with no tie beyond
-    chance is a community of its own.
+    A community is named after its commonest theme, and ``root_count`` tells how far it cuts across
+    the hierarchy. A theme that shares no document is a community of its own.
     """
-    shared, lift = F.col("shared_documents"), F.col("lift")
-    surprise = (shared - shared / lift) / F.sqrt(shared / lift)
-    beyond_chance = cooccurrence(network, min_shared).where(comparable(lift - 1) > 0)
-    edges = beyond_chance.select("tid_a", "tid_b", surprise).toDF("node", "neighbour", "weight")
-    strongest = top_per_group(
-        both_ways(edges), ["node"], ties, comparable("weight").desc(), "neighbour"
-    )
-    ends = ("node", "neighbour")
-    undirected = strongest.select(F.least(*ends), F.greatest(*ends), "weight").distinct()
-    labels = propagate_labels(undirected.toDF(*edges.columns)).toDF("tid", "label")
-
+    edges = network.pairs.toDF("node", "neighbour", "weight")
+    labels = modular_communities(edges).toDF("tid", "label")
     members = network.themes.join(labels, "tid", "left")
     members = members.withColumn("label", F.coalesce("label", "tid"))
     groups = members.groupBy("label").agg(

@@ -1,6 +1,7 @@
 """From stored daily totals to stored baselines, scores and a summary document."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -101,4 +102,4 @@ def with_variant_key(series: DataFrame, rule: ScoringRule) -> DataFrame:
 
 def origin(daily_version: int, rules: Sequence[ScoringRule]) -> Marks:
     """The marks that tell a later refresh what a table was computed from."""
-    return {"daily": daily_version, "rules": ", ".join(map(repr, rules))}
+    return {"daily": daily_version, "rules": [asdict(rule) for rule in rules]}

@@ -47,20 +47,25 @@ def split_by_arrival(deliveries: DataFrame, loads: int) -> list[DataFrame]:
     return [deliveries.where(own & ~later) for own, later in pairwise([*has_begun, F.lit(False)])]
 
 
-def append_feed(
-    warehouse: Warehouse,
-    loads: Iterable[DataFrame],
-    rules: Sequence[ScoringRule] = (BY_HOUSE, POOLED),
-) -> None:
-    """Add loads of delivered facts to the daily totals, one by one, and then to the baselines.
+def append_feed(warehouse: Warehouse, deliveries: DataFrame) -> None:
+    """Add a load of delivered facts to the feed table and to the daily totals.
 
     A fact counts once however often, and in however many loads, it is delivered.
     """
-    for load in loads:
-        facts = load.select(*FACT_COLUMNS).distinct()
-        warehouse.feed.upsert(validate(facts.withColumn("given_tid", F.col("tid"))))
-        refresh_daily(warehouse)
-    refresh_baselines(warehouse, rules)
+    facts = deliveries.select(*FACT_COLUMNS).distinct()
+    warehouse.feed.upsert(validate(facts.withColumn("given_tid", F.col("tid"))))
+    refresh_daily(warehouse)
+
+
+def refresh(warehouse: Warehouse) -> None:
+    """Bring the daily totals up to date, and whichever baselines, scores and summaries exist."""
+    refresh_daily(warehouse)
+    if warehouse.baselines.version():
+        refresh_baselines(warehouse)
+    for variant in (BY_HOUSE, POOLED):
+        if warehouse.scores(variant).version():
+            rule = refresh_scores(warehouse, variant)
+            detect.write_summary(warehouse, detect.read_scores(warehouse, rule), rule)
 
 
 def refresh_daily(warehouse: Warehouse) -> None:
@@ -86,31 +91,33 @@ def add_totals(table: VersionedTable, increments: DataFrame, marks: Marks) -> No
         table.upsert(rollup.stored_form(totals).withColumn(REMOVED, F.col("row_count") == 0), marks)
 
 
-def refresh_scores(warehouse: Warehouse, rule: ScoringRule = BY_HOUSE) -> None:
-    """Replace the stored scores of every series that changes in the daily totals affect."""
-    table = warehouse.scores(rule)
-    old, new = table.marks(), detect.origin(warehouse.daily.version(), [rule])
-    if old.get("rules") != new["rules"]:
-        detect.store_scores(warehouse, rule)
-    elif old["daily"] != new["daily"]:
-        series, counts = _affected(warehouse, rule, old["daily"], new["daily"])
-        table.upsert(_replacing(series, detect.score_rows(counts, rule)), new)
+def refresh_scores(warehouse: Warehouse, variant: ScoringRule = BY_HOUSE) -> ScoringRule:
+    """Replace a variant's scores in every series that changes in the daily totals affect.
+
+    They are scored by the rule that the table was stored with, which is returned.
+    """
+    table = warehouse.scores(variant)
+    since, (rule,) = _origin(table)
+    until = warehouse.daily.require()
+    if since < until:
+        series, counts = _affected(warehouse, rule, since, until)
+        scores = _replacing(series, detect.score_rows(counts, rule))
+        table.upsert(scores, detect.origin(until, [rule]))
+    return rule
 
 
-def refresh_baselines(
-    warehouse: Warehouse, rules: Sequence[ScoringRule] = (BY_HOUSE, POOLED)
-) -> None:
+def refresh_baselines(warehouse: Warehouse) -> None:
     """Replace the stored baseline of every series that changes in the daily totals affect."""
-    old, new = warehouse.baselines.marks(), detect.origin(warehouse.daily.version(), rules)
-    if old.get("rules") != new["rules"]:
-        detect.store_baselines(warehouse, rules)
-    elif old["daily"] != new["daily"]:
+    since, rules = _origin(warehouse.baselines)
+    until = warehouse.daily.require()
+    if since < until:
         variants = []
         for rule in rules:
-            series, counts = _affected(warehouse, rule, old["daily"], new["daily"])
+            series, counts = _affected(warehouse, rule, since, until)
             keys = detect.with_variant_key(series, rule)
             variants.append(_replacing(keys, detect.baseline_rows(counts, rule)))
-        warehouse.baselines.upsert(reduce(DataFrame.unionByName, variants), new)
+        baselines = reduce(DataFrame.unionByName, variants)
+        warehouse.baselines.upsert(baselines, detect.origin(until, rules))
 
 
 def merge_edition(warehouse: Warehouse, headings: DataFrame) -> DataFrame:
@@ -129,6 +136,13 @@ def merge_edition(warehouse: Warehouse, headings: DataFrame) -> DataFrame:
     return changes
 
 
+def _origin(table: VersionedTable) -> tuple[int, list[ScoringRule]]:
+    """The version of the daily totals that a table reflects, and the rules it was made with."""
+    table.require()
+    marks = table.marks()
+    return marks["daily"], [ScoringRule(**fields) for fields in marks["rules"]]
+
+
 def _affected(
     warehouse: Warehouse, rule: ScoringRule, since: int, until: int
 ) -> tuple[DataFrame, DataFrame]:

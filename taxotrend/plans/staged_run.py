@@ -47,7 +47,7 @@ def run_stages(
             _write_receipt(warehouse, name, receipt)
             done.append(name)
         elif not is_complete:
-            raise RuntimeError(f"Stage {only} needs stage {name}, which is not complete")
+            raise ValueError(f"Stage {only} needs stage {name}, which is not complete")
         if name == only:
             break
         upstream = receipt["run"]

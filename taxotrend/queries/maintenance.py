@@ -89,8 +89,9 @@ def append_feed_to_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     ingest.store_daily(warehouse, inputs.facts(spark, data_dir))
     detect.store_baselines(warehouse, [BY_HOUSE])
-    loads = incremental.split_by_arrival(read_table(spark, data_dir, "tag_feed"), 3)
-    incremental.append_feed(warehouse, loads, [BY_HOUSE])
+    for load in incremental.split_by_arrival(read_table(spark, data_dir, "tag_feed"), 3):
+        incremental.append_feed(warehouse, load)
+    incremental.refresh_baselines(warehouse)
     return detect.read_baselines(warehouse, BY_HOUSE).where("supported").drop("supported")
 
 

@@ -15,6 +15,7 @@ from taxotrend.sources.exports import stream_export_lines
 from taxotrend.sources.tables import stream_table
 from taxotrend.sources.warehouse import Warehouse
 from taxotrend.streaming import deliveries, exports, totals
+from taxotrend.streaming.runner import await_all
 from taxotrend.streaming.tables import live_table
 
 
@@ -33,8 +34,7 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the CSV exports, validated as their files are picked up."""
     warehouse = Warehouse.scratch(spark)
     lines = stream_export_lines(spark, inputs.export_files(spark, data_dir))
-    for query in exports.start_export_ingest(lines, warehouse):
-        query.awaitTermination()
+    await_all(exports.start_export_ingest(lines, warehouse))
     return exports.read_ingested(warehouse)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from taxotrend.functions.codes import null_if_missing
-from taxotrend.functions.text import csv_field_count, csv_fields, strict_integer
+from taxotrend.functions.columns import computed_once
+from taxotrend.functions.text import csv_fields, strict_integer
 from taxotrend.schemas import FACT_COLUMNS, FACTS
 from taxotrend.sources import files
 from taxotrend.sources.tables import FILES_PER_BATCH
@@ -67,38 +68,40 @@ def find_header(lines: DataFrame, required: Sequence[str], default: Sequence[str
     return names if set(required) <= set(names) else list(default)
 
 
-def known_names(header: Sequence[str], known: Sequence[str]) -> list[str]:
-    """The header with placeholders for other names, which could clash or be no names at all."""
-    return [name if name in known else f"_unused_{place}" for place, name in enumerate(header)]
-
-
-def classify_lines(lines: DataFrame, header: Sequence[str] = FACT_COLUMNS) -> DataFrame:
-    """Add to each line its ``field_count``, its ``line_class`` and its typed fact columns.
+def with_text_fields(lines: DataFrame, header: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Add each line's ``field_count`` and its named fields.
 
     Fields that are empty, ``NULL`` or absent are null; other text stays exactly as written.
     """
-    line = F.col("line_text")
-    is_long = F.col("field_count") > len(header)
-    fields = lines.withColumn("field_count", csv_field_count(line)).select(
-        "*", csv_fields(F.when(~is_long, line), known_names(header, FACT_COLUMNS))
+    texts = {name: F.get("fields", header.index(name)) for name in names}
+    return (
+        lines.withColumn("fields", csv_fields("line_text"))
+        .withColumns(texts | {"field_count": F.size("fields")})
+        .withColumns({name: null_if_missing(name) for name in names})
+        .drop("fields")
     )
-    texts = {name: null_if_missing(name) for name in FACT_COLUMNS}
-    numbers = {name: strict_integer(name, kind) for name, kind in _NUMBER_TYPES.items()}
-    has_bad_number = reduce(or_, (texts[n].isNotNull() & numbers[n].isNull() for n in numbers))
+
+
+def classify_lines(lines: DataFrame, header: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+    """Add each line's typed fact columns, its ``line_class`` and whether it ``is_short``."""
+    line = F.col("line_text")
+    numbers = {f"{name}_value": strict_integer(name, kind) for name, kind in _NUMBER_TYPES.items()}
+    values = {name: F.col(value) for name, value in zip(_NUMBER_TYPES, numbers)}
+    unreadable = (F.col(name).isNotNull() & value.isNull() for name, value in values.items())
     line_class = (
         F.when(line == "", "empty")
         .when(line == ",".join(header), "header")
-        .when(is_long, "long")
-        .when(has_bad_number, "bad_number")
+        .when(F.col("field_count") > len(header), "long")
+        .when(reduce(or_, unreadable), "bad_number")
         .otherwise("accepted")
     )
-    return fields.withColumns({**texts, **numbers, "line_class": line_class})
-
-
-def classify_exports(spark: SparkSession, path: str) -> DataFrame:
-    """The classified lines of CSV files that share a header."""
-    lines = read_export_lines(spark, path)
-    return classify_lines(lines, find_header(lines, FACT_COLUMNS, FACT_COLUMNS))
+    return (
+        with_text_fields(lines, header, FACT_COLUMNS)
+        .withColumns(numbers)
+        .withColumn("line_class", computed_once(line_class))
+        .withColumns(values | {"is_short": F.col("field_count") < len(header)})
+        .drop("field_count", *numbers)
+    )
 
 
 def accepted_facts(classified: DataFrame) -> DataFrame:
@@ -116,13 +119,8 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
 def line_audit(classified: DataFrame) -> DataFrame:
     """Per export, the lines of each class, and the accepted ones that lacked trailing fields."""
     line_class = F.col("line_class")
-    is_padded = (line_class == "accepted") & (F.col("field_count") < len(FACT_COLUMNS))
-    kinds = classified.groupBy("export_name", "line_class", "field_count").count()
-    counted = {f"{name}_lines": line_class == name for name in LINE_CLASSES}
-    return kinds.groupBy("export_name").agg(
-        F.sum("count").alias("line_count"),
-        *(
-            F.sum(F.when(condition, F.col("count")).otherwise(0)).alias(name)
-            for name, condition in (counted | {"padded_lines": is_padded}).items()
-        ),
+    return classified.groupBy("export_name").agg(
+        F.count("*").alias("line_count"),
+        *(F.count_if(line_class == name).alias(f"{name}_lines") for name in LINE_CLASSES),
+        F.count_if((line_class == "accepted") & F.col("is_short")).alias("padded_lines"),
     )

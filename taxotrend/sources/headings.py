@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taxotrend.functions.codes import null_if_missing
-from taxotrend.functions.text import csv_fields
 from taxotrend.schemas import LEVELS
 from taxotrend.sources import files
-from taxotrend.sources.exports import find_header, known_names
+from taxotrend.sources.exports import find_header, with_text_fields
 
 HEADING_FIELDS = (*LEVELS, "thematicheading")
 HEADING_HEADER = (*HEADING_FIELDS, "remark")
@@ -17,13 +15,9 @@ HEADING_HEADER = (*HEADING_FIELDS, "remark")
 
 def parse_heading_lines(lines: DataFrame, header: Sequence[str] = HEADING_HEADER) -> DataFrame:
     """Headings from numbered lines. Every field stays text, so leading zeros survive."""
-    line = F.col("line_text")
-    records = lines.where(~line.isin("", ",".join(header)))
-    fields = records.select("line_no", csv_fields(line, known_names(header, HEADING_FIELDS)))
-    return fields.select(
-        F.col("line_no").alias("ord"),
-        *(null_if_missing(name).alias(name) for name in HEADING_FIELDS),
-    )
+    records = lines.where(~F.col("line_text").isin("", ",".join(header)))
+    fields = with_text_fields(records, header, HEADING_FIELDS)
+    return fields.select(F.col("line_no").alias("ord"), *HEADING_FIELDS)
 
 
 def read_headings(spark: SparkSession, path: str) -> DataFrame:

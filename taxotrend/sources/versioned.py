@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from operator import and_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ REMOVED = "_removed"
 # Readers merge at most this many change folders before an upsert folds them into a snapshot.
 MAX_CHANGE_FOLDERS = 16
 
-Marks = Mapping[str, int | str]
+Marks = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,8 @@ class _Version:
     number: int = 0
     last_overwrite: int = 0
     schema: dict = field(default_factory=dict)
+    keys: Sequence[str] = ()
+    file_format: str = ""
     snapshot: str = ""
     changes: Sequence[str] = ()
     marks: Marks = field(default_factory=dict)
@@ -50,6 +52,7 @@ class VersionedTable:
 
     ``keys`` are the columns by which upserts replace rows; they need not be unique and may be
     null. ``partitions`` maps each partition column to its values, all of which get a folder.
+    Reading needs the path alone.
 
     A write can record *marks*: named values, such as the last stream batch or source version it
     includes. They commit together with the rows, so a restarted job knows exactly what is done.
@@ -112,7 +115,7 @@ class VersionedTable:
         changes = self._change_folders(since, until) if since else []
         if not changes:
             return self.read(until).limit(0)
-        return self.read(since, matching=self._stack(changes, last).select(*self.keys))
+        return self.read(since, matching=self._stack(changes, last).select(*last.keys))
 
     def difference(self, since: int, until: int | None = None) -> tuple[DataFrame, DataFrame]:
         """The rows that went, and those that came, up to ``until`` or the current version."""
@@ -122,8 +125,16 @@ class VersionedTable:
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Replace all rows and all marks."""
         number = self.version() + 1
-        snapshot = self._write_snapshot(rows, number)
-        self._commit(_Version(number, number, rows.schema.jsonValue(), snapshot, (), marks or {}))
+        version = _Version(
+            number,
+            last_overwrite=number,
+            schema=rows.schema.jsonValue(),
+            keys=self.keys,
+            file_format=self.file_format,
+            snapshot=self._write_snapshot(rows, number),
+            marks=marks or {},
+        )
+        self._commit(version)
 
     def upsert(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Replace the stored rows of every key in ``rows``, at a cost that grows with ``rows``.
@@ -169,15 +180,15 @@ class VersionedTable:
             rows = join_null_safe(rows, matching.distinct(), matching.columns, "left_semi")
         if len(names) > 1:
             later = self._stack(names[1:], version, first_step=1).where(in_range)
-            later = later.groupBy(*self.keys).agg(F.max("_step").alias("_last_step"))
+            later = later.groupBy(*version.keys).agg(F.max("_step").alias("_last_step"))
             is_replaced = F.col("_step") < F.col("_last_step")
-            rows = join_null_safe(rows, later, self.keys, "left_anti", is_replaced)
+            rows = join_null_safe(rows, later, version.keys, "left_anti", is_replaced)
         return rows.select(*StructType.fromJson(version.schema).names)
 
     def _stack(self, names: Sequence[str], version: _Version, first_step: int = 0) -> DataFrame:
         """All rows of these folders, with the folder's place in ``_step``."""
         schema = StructType.fromJson(version.schema).add(REMOVED, "boolean")
-        reader = self.spark.read.format(self.file_format).schema(schema)
+        reader = self.spark.read.format(version.file_format).schema(schema)
         steps = (
             reader.load(f"{self.path}/{name}").withColumn("_step", F.lit(step))
             for step, name in enumerate(names, first_step)
@@ -215,11 +226,14 @@ class VersionedTable:
 
 def _within_range(keys: DataFrame) -> Column:
     """A filter that all of these keys pass, and with which Parquet can skip whole files."""
-    names = [name for name, kind in keys.dtypes if kind in ("bigint", "date", "string")]
-    extremes = (F.struct(F.min(name), F.max(name)) for name in names)
-    ranges = keys.agg(*extremes).first() if names else ()
-    tests = (F.col(name).between(*ends) | F.col(name).isNull() for name, ends in zip(names, ranges))
-    return reduce(and_, tests, F.lit(True))
+    kinds = {name: kind for name, kind in keys.dtypes if kind in ("bigint", "date", "string")}
+    # The ends travel as text, which keeps dates of any century intact.
+    ends = [F.array(F.min(name), F.max(name)).cast("array<string>").alias(name) for name in kinds]
+    within = F.lit(True)
+    for name, texts in keys.agg(*ends).first().asDict().items() if kinds else ():
+        low, high = (F.lit(text).cast(kinds[name]) for text in texts)
+        within &= F.col(name).between(low, high) | F.col(name).isNull()
+    return within
 
 
 def _folder_name(kind: str, number: int) -> str:

@@ -4,7 +4,7 @@ No job drops a row for being late, so none sets a watermark. The state that this
 RocksDB on the executors' disks, and is checkpointed in the warehouse beside the job's output.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +47,17 @@ def start_updates(
     return start(writer, warehouse, name, interval)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def follow(
     source: VersionedTable, target: VersionedTable, derive: Callable[[DataFrame], DataFrame]
 ) -> None:

@@ -1,10 +1,11 @@
 """Helpers for comparing results and for building small tables."""
 
-import importlib
-import inspect
+import csv
+import json
 import math
-import pkgutil
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
@@ -14,23 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import taxotrend.queries
+from taxotrend.functions.dates import MONTHS
+from taxotrend.operators.validation import validate
+from taxotrend.schemas import FACT_COLUMNS, FACTS
 from taxotrend.sources.tables import TABLE_SCHEMAS
 
 
-def all_queries() -> dict[str, tuple[Callable, str | None]]:
-    """Every ready-made query by name, with the SQL beside it if there is any."""
-    found = {}
-    for info in pkgutil.iter_modules(taxotrend.queries.__path__):
-        if info.name in ("inputs", "sql"):
-            continue
-        module = importlib.import_module(f"taxotrend.queries.{info.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = (function, getattr(module, f"{name.upper()}_SQL", None))
-    return found
-
-
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
@@ -88,9 +78,48 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows against {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the columns, types and rows that the SQL gives."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """The result has the columns, types and rows that the SQL gives. Returns how many rows."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
+    return actual.num_rows
+
+
+def fact(tid: str | None, tot: int | None, day: int = 1, house: str | None = "Upper", **given):
+    """A fact on the given day of a run of days that starts on Monday, 1 January 2001."""
+    when = nth_day(day)
+    values = {"year": when.year, "mon": MONTHS[when.month - 1], "day": when.day}
+    values |= {"house": house, "tid": tid, "tot": tot} | given
+    return tuple(values.get(name) for name in FACT_COLUMNS)
+
+
+def nth_day(day: int) -> date:
+    return date(2001, 1, 1) + timedelta(days=day - 1)
+
+
+def series(tid: str, counts: Iterable[int], house: str = "Upper") -> list[tuple]:
+    """One fact per count, on successive days."""
+    return [fact(tid, count, day, house) for day, count in enumerate(counts, 1)]
+
+
+def validated(spark: SparkSession, facts: Iterable[Sequence]) -> DataFrame:
+    return validate(frame(spark, facts, FACTS))
+
+
+def write_csv(path: Path, header: Sequence[str], rows: Iterable[Sequence]) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([header, *rows])
+    return str(path)
+
+
+def read_json(path: str):
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan of a result that has been computed, as adaptive execution left it."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(\1  .*\n)*", "", plan)
