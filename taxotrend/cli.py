@@ -13,14 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from taxotrend import schemas
+from taxotrend.core import files
 from taxotrend.plans import detect, incremental, ingest, preview, publish, staged_run
 from taxotrend.queries.catalogue import all_queries
 from taxotrend.rules import BY_HOUSE, POOLED, ScoringRule
 from taxotrend.session import build_session
-from taxotrend.sources import files
 from taxotrend.sources.exports import stream_export_lines
 from taxotrend.sources.headings import read_headings
 from taxotrend.sources.tables import stream_parquet
+from taxotrend.sources.versioned import VersionedTable
 from taxotrend.sources.warehouse import Warehouse
 from taxotrend.streaming import deliveries, totals
 from taxotrend.streaming.exports import start_export_ingest
@@ -102,6 +103,12 @@ def _charts(spark: SparkSession, args: Arguments) -> None:
     publish.publish_periods(warehouse, detect.read_levels(warehouse))
 
 
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Copy the daily totals and a variant's scores out as one plain Parquet table per level."""
+    names = publish.export_levels(_warehouse(spark, args), args.output, _RULES[args.variant])
+    print("\n".join(names))
+
+
 def _manifest(spark: SparkSession, args: Arguments) -> int:
     """Publish the manifest of the daily tables. Fails if one of them is missing."""
     manifest = publish.publish_manifest(_warehouse(spark, args))
@@ -113,7 +120,8 @@ def _update(spark: SparkSession, args: Arguments) -> None:
     """Apply corrections and new deliveries, and bring every derived table up to date."""
     warehouse = _warehouse(spark, args)
     if args.corrections:
-        incremental.merge_corrections(warehouse, _read(spark, args.corrections, schemas.CORRECTIONS))
+        log = _read(spark, args.corrections, schemas.CORRECTIONS)
+        incremental.merge_corrections(warehouse, log)
     if args.feed:
         incremental.append_feed(warehouse, _read(spark, args.feed, schemas.FEED))
     incremental.refresh(warehouse)
@@ -139,6 +147,13 @@ def _start_streams(spark: SparkSession, args: Arguments) -> list[StreamingQuery]
     return [start(stream_parquet(spark, args.input, schema), warehouse, args.interval)]
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Fold a table's changes into plain Parquet, and list the folders that it no longer needs."""
+    table = VersionedTable.open(spark, args.path)
+    table.compact()
+    _print_json({"snapshot": table.folders()[0], "superseded": table.superseded_folders()})
+
+
 def _preview(spark: SparkSession, args: Arguments) -> None:
     """Show the size, columns, first rows and statistics of a stored table."""
     table = preview.open_table(spark, args.path)
@@ -204,6 +219,10 @@ def _parser() -> argparse.ArgumentParser:
     job(_charts)
     job(_manifest)
 
+    options = job(_export)
+    options.add_argument("--output", required=True, help="folder that holds no such tables yet")
+    options.add_argument("--variant", choices=_RULES, default=BY_HOUSE.variant)
+
     options = job(_update)
     options.add_argument("--corrections", help="Parquet table: the log of corrections")
     options.add_argument("--feed", help="Parquet table: newly delivered facts")
@@ -214,6 +233,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
     options.add_argument("--headings", help=f"{headings_help}, for the quality job")
 
+    command(_compact).add_argument("path", help="warehouse table")
+
     options = command(_preview)
     options.add_argument("path", help="warehouse table, or any Parquet file or folder")
     options.add_argument("--rows", type=int, default=10)

@@ -26,12 +26,6 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in _matches(spark, pattern)]
 
 
-def last_name(spark: SparkSession, pattern: str) -> str | None:
-    """The last of the matching names, found without fetching the others."""
-    matches = _matches(spark, pattern)
-    return matches[len(matches) - 1].getPath().getName() if len(matches) else None
-
-
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file or of all files below a folder; 0 if there is nothing."""
     file_system, location = _locate(spark, path)

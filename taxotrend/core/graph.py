@@ -13,8 +13,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxotrend.operators.joins import fits_broadcast
-from taxotrend.sources.scratch import cached, checkpoint
+from taxotrend.core.joins import fits_broadcast
+from taxotrend.core.scratch import cached, checkpoint
 
 
 def both_ways(edges: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxotrend.sources.scratch import checkpoint
+from taxotrend.core.scratch import checkpoint
 
 BROADCAST_BYTES = 64 << 20
 # A key is hot if it holds this share of a sample; at most 1 / HOT_SHARE keys can.
@@ -73,3 +73,17 @@ def join_null_safe(
     if how in ("full", "right"):
         joined = joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
     return joined.drop(*renamed.values())
+
+
+def within_range(keys: DataFrame) -> Column:
+    """A filter that every row matching these keys passes, and by which Parquet can skip files."""
+    kinds = {name: kind for name, kind in keys.dtypes if kind in ("bigint", "date", "string")}
+    within = F.lit(True)
+    if not kinds:
+        return within
+    # The ends travel as text, which keeps dates of any century intact.
+    ends = keys.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in kinds))
+    for (name, kind), texts in zip(kinds.items(), ends.first()):
+        low, high = (F.lit(text).cast(kind) for text in texts)
+        within &= F.col(name).between(low, high) | F.col(name).isNull()
+    return within

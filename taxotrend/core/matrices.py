@@ -14,10 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxotrend.core.ranking import top_per_group
+from taxotrend.core.scratch import checkpoint
 from taxotrend.functions.kernels import dot_products, item_tiles, row_leaders, sparse_vectors
 from taxotrend.functions.stats import comparable
-from taxotrend.operators.ranking import top_per_group
-from taxotrend.sources.scratch import checkpoint
 
 TILE_SIZE = 1024
 # Sets are multiplied this many Arrow batches at a time, so one row stands for many sets.

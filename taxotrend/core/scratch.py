@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxotrend.sources import files
+from taxotrend.core import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

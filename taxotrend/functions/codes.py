@@ -1,5 +1,7 @@
 """Expressions over theme codes such as ``KA:02:b``: segments, broadest first, joined by colons."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,10 +15,10 @@ MISSING_TOKENS = ("", "NULL")
 CODE_PATTERN = "[A-Z]{2}[:0-9a-z]*|[0-9]{2}:[0-9]{2}"
 
 
-def null_if_missing(text: ColumnOrName) -> Column:
+def null_if_missing(text: ColumnOrName, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """The text, or null if it is one of the missing tokens."""
     text = as_column(text)
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~text.isin(*tokens), text)
 
 
 def code_status(code: ColumnOrName) -> Column:

@@ -17,12 +17,11 @@ def sitting_date(
     The parts are checked first: the ``try_`` functions pay for an exception on every bad row.
     """
     year, day = as_column(year), as_column(day)
-    month = F.array_position(F.lit(list(MONTHS)), as_column(mon)).cast("int")
+    month_numbers = F.map_from_arrays(F.lit(list(MONTHS)), F.sequence(F.lit(1), F.lit(len(MONTHS))))
+    month = F.try_element_at(month_numbers, mon)
     month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    return F.when(
-        year.between(1, 9999) & (month > 0) & (day > 0),
-        F.when((day <= 28) | (day <= month_length), F.make_date(year, month, day)),
-    )
+    day_exists = (day > 0) & ((day <= 28) | (day <= month_length))
+    return F.when(year.between(1, 9999), F.when(day_exists, F.make_date(year, month, day)))
 
 
 def weekday_name(date: ColumnOrName) -> Column:

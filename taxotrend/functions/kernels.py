@@ -24,7 +24,9 @@ class SparseVectors(NamedTuple):
     values: np.ndarray
 
 
-def sparse_vectors(names: pa.ChunkedArray, values: pa.ChunkedArray, axes: pa.Array) -> SparseVectors:
+def sparse_vectors(
+    names: pa.ChunkedArray, values: pa.ChunkedArray, axes: pa.Array
+) -> SparseVectors:
     """One vector per row of two list columns. A name's dimension is its place among ``axes``."""
     vectors = pc.list_parent_indices(names).to_numpy()
     dimensions = pc.index_in(pc.list_flatten(names), axes).to_numpy()

@@ -6,8 +6,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxotrend.core.scratch import materialise
 from taxotrend.models import features
-from taxotrend.sources.scratch import materialise
 
 
 def cluster_documents(

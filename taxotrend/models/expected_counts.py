@@ -9,10 +9,10 @@ candidate with the least absolute error wins.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxotrend.core.scratch import checkpoint
 from taxotrend.functions.stats import comparable
 from taxotrend.operators.sittings import SITTING
 from taxotrend.operators.trends import filled_shares
-from taxotrend.sources.scratch import checkpoint
 
 ELASTICITIES = (0.0, 0.5, 1.0)
 
@@ -55,4 +55,5 @@ def latest_year_forecast(counts: DataFrame, min_sittings: int = 10) -> DataFrame
     )
     is_latest = F.year("date") == filled.agg(F.year(F.max("date"))).scalar()
     model = fit(filled.where(~is_latest), min_sittings)
-    return predict(filled.where(is_latest), model).select(*SITTING, "tid", "count", "expected_count")
+    forecast = predict(filled.where(is_latest), model)
+    return forecast.select(*SITTING, "tid", "count", "expected_count")

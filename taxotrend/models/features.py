@@ -8,10 +8,10 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxotrend.core.scratch import checkpoint
 from taxotrend.functions.columns import ColumnOrName
 from taxotrend.operators.sittings import ROOT_DEPTH, mentions
 from taxotrend.operators.taxonomy import listed_roots
-from taxotrend.sources.scratch import checkpoint
 
 # Roots or codes are the dimensions of a model, whose parameters must fit in one process.
 MAX_ROOTS = 4096
@@ -65,7 +65,8 @@ def in_stable_layout(documents: DataFrame, document_count: int) -> DataFrame:
     of how its input was stored and of the size of the cluster.
     """
     partitions = max(MIN_PARTITIONS, math.ceil(document_count / DOCUMENTS_PER_PARTITION))
-    return checkpoint(documents.repartition(partitions, "filename").sortWithinPartitions("filename"))
+    by_name = documents.repartition(partitions, "filename").sortWithinPartitions("filename")
+    return checkpoint(by_name)
 
 
 def difference(left: ColumnOrName, right: ColumnOrName) -> Column:

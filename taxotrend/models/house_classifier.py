@@ -6,9 +6,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxotrend.core.scratch import materialise
 from taxotrend.functions.codes import code_prefix
 from taxotrend.models.features import code_vectoriser
-from taxotrend.sources.scratch import materialise
 
 # Codes are cut to this depth, below which they are too rare to learn from.
 FEATURE_DEPTH = 3
@@ -46,9 +46,12 @@ def suggest_houses(training: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def latest_year_suggestions(facts: DataFrame) -> DataFrame:
-    """Train on documents with a house outside the latest year, and predict all the others."""
+    """Train on the documents with a house from before the latest year, and predict all others.
+
+    An undated document might belong to the latest year, so it is never trained on.
+    """
     documents = materialise(document_profiles(facts))
     (latest_year,) = documents.agg(F.max("year")).first()
-    is_earlier = F.col("year").isNull() | (F.col("year") != F.lit(latest_year))
+    is_earlier = F.coalesce(F.col("year") < F.lit(latest_year), F.lit(False))
     is_training = F.col("house").isNotNull() & is_earlier
     return suggest_houses(documents.where(is_training), documents.where(~is_training)).drop("codes")

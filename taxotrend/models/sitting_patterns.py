@@ -6,9 +6,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxotrend.core.scratch import checkpoint
 from taxotrend.models import features
 from taxotrend.operators.sittings import SITTING
-from taxotrend.sources.scratch import checkpoint
 
 # A residual below this is what float arithmetic leaves of a perfect fit.
 _NOISE = 1e-14

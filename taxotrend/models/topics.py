@@ -8,10 +8,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxotrend.core.scratch import materialise
 from taxotrend.functions.codes import code_prefix
 from taxotrend.models.features import code_vectoriser, in_stable_layout
 from taxotrend.operators.sittings import THEME_DEPTH, mentions
-from taxotrend.sources.scratch import materialise
 
 # Each training step sees this share of the documents, but no fewer than this many.
 STEP_SHARE = 0.05

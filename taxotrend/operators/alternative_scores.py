@@ -7,10 +7,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxotrend.core.scratch import checkpoint
 from taxotrend.functions.dates import weekday_name
 from taxotrend.functions.kernels import clip_outliers
 from taxotrend.functions.stats import exceeds, or_one, z_score
-from taxotrend.operators.scoring import flag, with_series_statistics
+from taxotrend.operators.scoring import flag, series_window, with_series_statistics
 from taxotrend.operators.sittings import (
     SITTING,
     fill_absences,
@@ -19,7 +20,6 @@ from taxotrend.operators.sittings import (
 )
 from taxotrend.rules import BY_HOUSE, ScoringRule
 from taxotrend.schemas import DAILY_KEY, FULL_LEVEL, HOUSE_SERIES
-from taxotrend.sources.scratch import checkpoint
 
 # The modified z-score of Iglewicz and Hoaglin (1993): its scale factor and usual threshold.
 ROBUST_SCALE = 0.6745
@@ -54,7 +54,7 @@ def share_scores(daily: DataFrame, rule: ScoringRule = BY_HOUSE) -> DataFrame:
         .where(~is_full & (F.col("sitting_total") > 0))
         .withColumn("share", F.col("count") / F.col("sitting_total"))
     )
-    series = Window.partitionBy(*rule.series)
+    series = series_window(rule.series)
     described = shares.select(
         "*",
         F.avg("share").over(series).alias("mean_share"),
@@ -77,7 +77,7 @@ def zero_filled_anomalies(counts: DataFrame, rule: ScoringRule = BY_HOUSE) -> Da
     group = ["level", "house"]
     counts = checkpoint(counts)
     calendar = checkpoint(sitting_calendar(counts, group))
-    series = Window.partitionBy(*HOUSE_SERIES)
+    series = series_window(HOUSE_SERIES)
     described = counts.join(calendar, [*group, "date"]).select(
         "*",
         F.count("*").over(series).alias("present"),
@@ -103,7 +103,7 @@ def trailing_scores(
     counts: DataFrame, rule: ScoringRule = BY_HOUSE, history: int = 30
 ) -> DataFrame:
     """Score each count against the ``history`` counts before it, as was possible at the time."""
-    earlier = Window.partitionBy(*HOUSE_SERIES).orderBy("date").rowsBetween(-history, -1)
+    earlier = series_window(HOUSE_SERIES).orderBy("date").rowsBetween(-history, -1)
     scored = (
         counts.select(
             "*",
@@ -120,7 +120,7 @@ def trailing_scores(
 
 def robust_scores(counts: DataFrame, rule: ScoringRule = ROBUST) -> DataFrame:
     """Score by median and median deviation, which one huge spike cannot inflate."""
-    series = Window.partitionBy(*rule.series)
+    series = series_window(rule.series)
     distance = F.col("count") - F.col("median")
     scored = (
         counts.select(

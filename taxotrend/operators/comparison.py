@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxotrend.core.matrices import nearest_vectors
+from taxotrend.core.ranking import top_per_group
+from taxotrend.core.scratch import checkpoint
 from taxotrend.functions.stats import comparable
-from taxotrend.operators.matrices import nearest_vectors
-from taxotrend.operators.ranking import top_per_group
 from taxotrend.operators.sittings import SITTING, sitting_calendar
 from taxotrend.operators.trends import present_shares, share_moments
-from taxotrend.sources.scratch import checkpoint
 
 
 def distinctive_codes(counts: DataFrame, k: int = 20) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxotrend.operators.joins import join_null_safe
+from taxotrend.core.joins import join_null_safe, within_range
 from taxotrend.operators.rollup import MEASURES, code_totals, roll_up
 from taxotrend.operators.scoring import day_activity
 from taxotrend.rules import ScoringRule
@@ -31,6 +31,15 @@ def daily_increments(removed: DataFrame, added: DataFrame) -> DataFrame:
     return increments.where((F.col("total_count") != 0) | (F.col("row_count") != 0))
 
 
+def incremented(daily: DataFrame, increments: DataFrame) -> DataFrame:
+    """The new value of each daily total that has an increment. The increments are read twice."""
+    stored = daily.where(within_range(increments.select("date"))).select(
+        *DAILY_KEY, *(F.col(name).alias(f"stored_{name}") for name in MEASURES)
+    )
+    sums = ((F.zeroifnull(f"stored_{name}") + F.col(name)).alias(name) for name in MEASURES)
+    return join_null_safe(stored, increments, DAILY_KEY, "right").select(*DAILY_KEY, *sums)
+
+
 def affected_series(
     daily: DataFrame, before: DataFrame, after: DataFrame, rule: ScoringRule
 ) -> DataFrame:

@@ -7,11 +7,11 @@ Here the rows grow with the facts. Figures per code are aggregated first and joi
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxotrend.core.joins import join_lookup
+from taxotrend.core.ranking import top_per_group
+from taxotrend.core.scratch import materialise
 from taxotrend.functions.stats import comparable, exceeds, or_one, total, z_score
-from taxotrend.operators.joins import join_lookup
-from taxotrend.operators.ranking import top_per_group
 from taxotrend.operators.sittings import mentions
-from taxotrend.sources.scratch import materialise
 
 
 def characteristic_codes(facts: DataFrame, k: int = 5) -> DataFrame:

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxotrend.core.graph import connected_components
+from taxotrend.core.joins import join_lookup, join_null_safe
+from taxotrend.core.ranking import top_per_group
+from taxotrend.core.scratch import checkpoint
 from taxotrend.functions.codes import code_prefix, parent_code, segment_count
 from taxotrend.functions.stats import comparable, total
-from taxotrend.operators.graph import connected_components
-from taxotrend.operators.joins import join_lookup, join_null_safe
-from taxotrend.operators.ranking import top_per_group
 from taxotrend.operators.rollup import at_every_level
 from taxotrend.operators.scoring import flag, observations, with_series_statistics
 from taxotrend.rules import BY_HOUSE, ScoringRule
 from taxotrend.schemas import DAILY_KEY
-from taxotrend.sources.scratch import checkpoint
 
 
 def spikes(anomalies: DataFrame) -> DataFrame:

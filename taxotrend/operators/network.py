@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxotrend.core.graph import modular_communities, page_rank
+from taxotrend.core.matrices import shared_counts
+from taxotrend.core.scratch import checkpoint, materialise
 from taxotrend.functions.codes import code_at
-from taxotrend.operators.graph import modular_communities, page_rank
-from taxotrend.operators.matrices import shared_counts
 from taxotrend.operators.sittings import ROOT_DEPTH, THEME_DEPTH
-from taxotrend.sources.scratch import checkpoint, materialise
 
 
 @dataclass(frozen=True)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxotrend.core.quantiles import Extent, exact_quantiles
+from taxotrend.core.ranking import as_record, one_row, top, value_grid
 from taxotrend.functions.dates import sitting_date
 from taxotrend.functions.stats import percentage, total
-from taxotrend.operators.quantiles import Extent, exact_quantiles
-from taxotrend.operators.ranking import as_record, one_row, top, value_grid
 from taxotrend.operators.validation import with_segments
 from taxotrend.schemas import LEVELS
 

@@ -17,10 +17,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from taxotrend.core.quantiles import Extent, exact_quantiles
+from taxotrend.core.ranking import top, value_grid
 from taxotrend.functions.columns import quoted_column
 from taxotrend.functions.stats import percentage
-from taxotrend.operators.quantiles import Extent, exact_quantiles
-from taxotrend.operators.ranking import top, value_grid
 
 _CALENDAR_TYPES = (DateType, TimestampType, TimestampNTZType)
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxotrend.core.ranking import top_per_group, value_grid
 from taxotrend.functions.codes import code_at, code_prefix, deepest_level, level_name
 from taxotrend.functions.stats import total
-from taxotrend.operators.ranking import top_per_group, value_grid
 from taxotrend.operators.validation import with_segments
 from taxotrend.schemas import DAILY_KEY, DAILY_LEVELS, FULL_LEVEL, LEVELS, PERIOD_GRAINS
 

@@ -7,7 +7,7 @@ over it are bounded by the calendar however many facts there are.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from taxotrend.functions.dates import weekday_name
@@ -28,7 +28,7 @@ POOLED_NAMES = {
 
 
 def day_activity(daily: DataFrame) -> DataFrame:
-    """Per level and date, the total over all houses and codes. A day is active if it is positive."""
+    """Per level and date, the total over all houses and codes. A positive one is active."""
     days = daily.where(F.col("date").isNotNull()).groupBy("level", "date")
     return days.agg(
         F.count("*").alias("daily_rows"),
@@ -68,12 +68,17 @@ def baselines(counts: DataFrame, rule: ScoringRule = BY_HOUSE) -> DataFrame:
     )
 
 
+def series_window(series: Sequence[str]) -> WindowSpec:
+    """A window over each whole series. The code leads, as it settles most of a sort by itself."""
+    return Window.partitionBy("tid", *(name for name in series if name != "tid"))
+
+
 def with_series_statistics(counts: DataFrame, series: Sequence[str]) -> DataFrame:
     """Add to each count the baseline of its series and its ``z_score``, in one shuffle.
 
     Statistics that the caller does not select are never computed.
     """
-    window = Window.partitionBy(*series)
+    window = series_window(series)
     statistics = counts.withColumns(
         {
             "observation_count": F.count("*").over(window),

@@ -27,15 +27,6 @@ def mentions(facts: DataFrame, by: Sequence[str], depth: int | None = None) -> D
     )
 
 
-def with_shares(counts: DataFrame, by: Sequence[str] = SITTING) -> DataFrame:
-    """Add the ``total_count`` of each group and the code's ``share`` of it.
-
-    A group holds one row per code, however many facts lie behind it.
-    """
-    totalled = counts.withColumn("total_count", F.sum("count").over(Window.partitionBy(*by)))
-    return totalled.withColumn("share", F.col("count") / F.col("total_count"))
-
-
 def sitting_calendar(counts: DataFrame, group: Sequence[str] = ("house",)) -> DataFrame:
     """Each group's dates with their total, numbered ``sitting_no`` from 1 to ``sitting_count``."""
     days = counts.groupBy(*group, "date").agg(F.sum("count").alias("sitting_total"))

@@ -9,11 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxotrend.core.ranking import as_list, as_record, one_row, top, value_grid
 from taxotrend.functions.codes import SEPARATOR, qualified_code
 from taxotrend.functions.columns import ColumnOrName, as_column
 from taxotrend.functions.dates import week_start
 from taxotrend.functions.stats import comparable, percentage
-from taxotrend.operators.ranking import as_list, as_record, one_row, top, value_grid
 from taxotrend.rules import ScoringRule
 from taxotrend.schemas import DAILY_KEY, LEVELS
 

@@ -8,16 +8,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxotrend.core.ranking import top_per_group
+from taxotrend.core.scratch import checkpoint
 from taxotrend.functions.kernels import period_bounds
 from taxotrend.functions.stats import comparable, total
-from taxotrend.operators.ranking import top_per_group
 from taxotrend.operators.sittings import (
     SITTING,
     fill_absences,
     sitting_calendar,
     zero_filled_squares,
 )
-from taxotrend.sources.scratch import checkpoint
 
 DAYS_PER_YEAR = 365.25
 

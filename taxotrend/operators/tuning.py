@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxotrend.core.ranking import value_grid
 from taxotrend.functions.stats import exceeds, total
-from taxotrend.operators.ranking import value_grid
 from taxotrend.operators.scoring import daily_counts, with_series_statistics
 from taxotrend.rules import BY_HOUSE, POOLED, ScoringRule
 from taxotrend.schemas import DAILY_KEY, HOUSE_SERIES, LEVELS

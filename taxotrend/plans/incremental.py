@@ -5,19 +5,18 @@ records the version of its source that it reflects, and a refresh applies the di
 job may stop between any two tables, or run twice, and the next refresh does just what is left.
 """
 
-from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxotrend.core.scratch import cached, checkpoint
 from taxotrend.operators import corrections, rollup, scoring, taxonomy
 from taxotrend.operators.validation import validate
 from taxotrend.plans import detect
 from taxotrend.rules import BY_HOUSE, POOLED, ScoringRule
 from taxotrend.schemas import DAILY_KEY, FACT_COLUMNS
-from taxotrend.sources.scratch import cached, checkpoint
 from taxotrend.sources.versioned import REMOVED, Marks, VersionedTable
 from taxotrend.sources.warehouse import Warehouse
 
@@ -86,8 +85,7 @@ def add_totals(table: VersionedTable, increments: DataFrame, marks: Marks) -> No
     with cached(increments):
         totals = increments
         if table.version():
-            stored = table.read(matching=increments.select(*DAILY_KEY))
-            totals = rollup.add_up(stored.select(*totals.columns).union(totals), DAILY_KEY)
+            totals = corrections.incremented(table.read(), increments)
         table.upsert(rollup.stored_form(totals).withColumn(REMOVED, F.col("row_count") == 0), marks)
 
 

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxotrend.functions.codes import code_status
-from taxotrend.functions.stats import total
+from taxotrend.core.ranking import as_list, as_record, one_row
+from taxotrend.core.scratch import checkpoint
 from taxotrend.operators import overview, profiling, rollup, taxonomy, validation
-from taxotrend.operators.ranking import as_list, as_record, one_row
 from taxotrend.sources import exports
 from taxotrend.sources.documents import current_time, write_report
 from taxotrend.sources.headings import read_headings
-from taxotrend.sources.scratch import checkpoint
 from taxotrend.sources.versioned import Marks
 from taxotrend.sources.warehouse import Warehouse
 
@@ -62,7 +60,7 @@ def validation_report(facts: DataFrame, headings: DataFrame) -> DataFrame:
         generated_at=F.lit(current_time()),
         overview=as_record(overview.fact_overview(facts, codes)),
         columns=as_list(profiling.column_profile(facts), entry),
-        invalid_codes=as_record(invalid_code_report(facts, codes)),
+        invalid_codes=as_record(invalid_code_report(validation.invalid_codes(facts))),
         top_codes=as_list(overview.top_codes(codes), entry),
         houses=as_list(overview.house_distribution(facts), entry),
         levels=as_list(overview.level_profile(codes), entry, order="level"),
@@ -70,11 +68,8 @@ def validation_report(facts: DataFrame, headings: DataFrame) -> DataFrame:
     )
 
 
-def invalid_code_report(facts: DataFrame, code_totals: DataFrame) -> DataFrame:
-    """One row: the number of facts with a missing or malformed code, and the first ten by id."""
-    invalid = validation.invalid_codes(facts)
+def invalid_code_report(invalid: DataFrame) -> DataFrame:
+    """One row about the facts with invalid codes: their number, and the first ten by id."""
     examples = profiling.head(invalid, invalid.columns, INVALID_EXAMPLES)
-    counted = code_totals.where(code_status("tid") != "valid").agg(
-        total("row_count").alias("row_count")
-    )
+    counted = invalid.agg(F.count("*").alias("row_count"))
     return counted.withColumn("examples", as_list(examples, F.struct(*invalid.columns)))

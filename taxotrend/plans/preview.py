@@ -4,16 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taxotrend.core import files
 from taxotrend.operators import profiling
-from taxotrend.sources import files
 from taxotrend.sources.versioned import VersionedTable
 
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a warehouse table, or of any Parquet file or folder."""
     files.require(spark, path, "Table")
-    table = VersionedTable(spark, path)
-    return table.read() if table.version() else spark.read.parquet(path)
+    if VersionedTable(spark, path).version():
+        return VersionedTable.open(spark, path).read()
+    return spark.read.parquet(path)
 
 
 def preview(table: DataFrame, rows: int = 10, order: Sequence[str] = ()) -> dict[str, DataFrame]:

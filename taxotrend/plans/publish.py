@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxotrend.core import files
+from taxotrend.core.ranking import as_list, as_record, one_row
+from taxotrend.core.scratch import checkpoint
 from taxotrend.functions.text import json_value
 from taxotrend.operators import rollup, taxonomy, tree, trends
-from taxotrend.operators.ranking import as_list, as_record, one_row
 from taxotrend.operators.sittings import ROOT_DEPTH, SITTING, mentions
 from taxotrend.operators.validation import validate
-from taxotrend.rules import BY_HOUSE, POOLED
-from taxotrend.schemas import DAILY_LEVELS, FACTS, LEVELS
-from taxotrend.sources import documents, files
-from taxotrend.sources.scratch import checkpoint
+from taxotrend.rules import BY_HOUSE, POOLED, ScoringRule
+from taxotrend.schemas import DAILY_LEVELS, FACTS, FULL_LEVEL, LEVELS
+from taxotrend.sources import documents
 from taxotrend.sources.warehouse import Warehouse
 
 HIERARCHY = "hierarchy.json"
@@ -41,9 +42,8 @@ def publish_labels(warehouse: Warehouse, headings: DataFrame) -> None:
     """Write the object from codes without separators to labels, null ones included."""
     labels = checkpoint(taxonomy.flat_labels(headings))
     is_last = F.col("flat_key") == labels.agg(F.max("flat_key")).scalar()
-    line = F.format_string(
-        "  %s: %s%s", json_value("flat_key"), json_value("label"), F.when(is_last, "").otherwise(",")
-    )
+    comma = F.when(is_last, "").otherwise(",")
+    line = F.format_string("  %s: %s%s", json_value("flat_key"), json_value("label"), comma)
     documents.write_object(labels.withColumn("line", line), ["flat_key"], warehouse.path(LABELS))
 
 
@@ -63,21 +63,30 @@ def publish_periods(warehouse: Warehouse, daily: DataFrame) -> None:
     warehouse.periods.overwrite(rollup.period_totals(daily))
 
 
+def export_levels(warehouse: Warehouse, folder: str, rule: ScoringRule = BY_HOUSE) -> list[str]:
+    """Write each level of the daily totals, and of the scores if any, as a plain Parquet table.
+
+    They are for tools that read Parquet by a fixed name. Returns the names, such as
+    ``daily_full_tid.parquet``, ``daily_s2.parquet`` and ``anomalies_s2.parquet``.
+    """
+    daily, scores = warehouse.daily.read(), warehouse.scores(rule)
+    tables = {"daily_full_tid.parquet": rollup.level_table(daily, FULL_LEVEL)}
+    sources = {"daily": daily} | ({"anomalies": scores.read()} if scores.version() else {})
+    for kind, rows in sources.items():
+        tables |= {f"{kind}_{level}.parquet": rollup.level_table(rows, level) for level in LEVELS}
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}", compression=warehouse.compression)
+    return list(tables)
+
+
 def publish_manifest(warehouse: Warehouse) -> dict:
     """Write and return the manifest: what each daily table holds, and which ones are missing."""
-    spark, table = warehouse.spark, warehouse.daily
-    if table.version():
-        daily, snapshot = table.read(), table.folders()[0]
+    spark, sizes = warehouse.spark, _stored_sizes(warehouse)
+    missing = [name for level in DAILY_LEVELS if (name := f"daily/level={level}") not in sizes]
+    if warehouse.daily.version():
+        daily = warehouse.daily.read()
     else:
-        daily, snapshot = rollup.daily_totals(validate(spark.createDataFrame([], FACTS))), table.path
-    folders = {f"daily/level={level}": f"{snapshot}/level={level}" for level in DAILY_LEVELS}
-    missing = [name for name, path in folders.items() if not files.exists(spark, f"{path}/part-*")]
-
-    sizes = {name: files.stored_bytes(spark, path) for name, path in folders.items()}
-    for whole in (warehouse.validated, table, warehouse.scores(BY_HOUSE), warehouse.scores(POOLED)):
-        if parts := whole.folders():
-            name = whole.path.removeprefix(warehouse.path(""))
-            sizes[name] = sum(files.stored_bytes(spark, path) for path in parts)
+        daily = rollup.daily_totals(validate(spark.createDataFrame([], FACTS)))
 
     levels = checkpoint(rollup.level_figures(daily))
     dates = levels.agg(F.min("first_date").alias("first"), F.max("last_date").alias("last"))
@@ -92,7 +101,7 @@ def publish_manifest(warehouse: Warehouse) -> dict:
         missing_tables=F.lit(missing).cast("array<string>"),
         date_range=as_record(dates),
         levels=as_list(levels, F.struct("*"), order="level"),
-        stored_bytes=F.struct(*(F.lit(size).alias(name) for name, size in sizes.items())),
+        stored_bytes=F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry)),
         top_categories=F.struct(*categories),
     )
     return documents.write_report(manifest, warehouse.path(MANIFEST))
@@ -102,3 +111,14 @@ def read_manifest_levels(warehouse: Warehouse) -> DataFrame:
     """The figures of each level in the published manifest."""
     manifest = documents.read_report(warehouse.spark, warehouse.path(MANIFEST), _MANIFEST_LEVELS)
     return manifest.select(F.inline("levels"))
+
+
+def _stored_sizes(warehouse: Warehouse) -> dict[str, int]:
+    """The bytes of the main tables and of the levels in the daily snapshot, where they exist."""
+    spark = warehouse.spark
+    tables = [warehouse.validated, warehouse.daily, *map(warehouse.scores, (BY_HOUSE, POOLED))]
+    folders = {table.path.removeprefix(warehouse.path("")): table.folders() for table in tables}
+    for level in DAILY_LEVELS:
+        folders[f"daily/level={level}"] = [f"{path}/level={level}" for path in folders["daily"][:1]]
+    sizes = {name: sum(files.stored_bytes(spark, p) for p in folders[name]) for name in folders}
+    return {name: size for name, size in sizes.items() if size}

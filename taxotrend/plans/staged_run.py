@@ -11,9 +11,10 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from taxotrend.core import files
 from taxotrend.plans import detect, ingest
 from taxotrend.rules import BY_HOUSE, ScoringRule
-from taxotrend.sources import exports, files
+from taxotrend.sources import exports
 from taxotrend.sources.warehouse import Warehouse
 
 STAGES = ("validate", "rollup", "score", "summarise")

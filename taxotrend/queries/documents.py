@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taxotrend.core.joins import join_lookup
 from taxotrend.operators import documents, network, taxonomy
-from taxotrend.operators.joins import join_lookup
 from taxotrend.queries import inputs, sql
 
 

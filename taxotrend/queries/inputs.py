@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taxotrend.core.scratch import scratch_folder
 from taxotrend.operators import rollup, scoring, sittings, validation
 from taxotrend.rules import BY_HOUSE, ScoringRule
 from taxotrend.sources.exports import write_export_files
 from taxotrend.sources.headings import write_heading_file
-from taxotrend.sources.scratch import scratch_folder
 from taxotrend.sources.tables import read_table
 
 

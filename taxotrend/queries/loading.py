@@ -4,8 +4,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taxotrend.core.scratch import materialise
+from taxotrend.functions import dates
 from taxotrend.functions.codes import joined_segments, level_name, qualified_code, segment_count
-from taxotrend.functions.dates import weekday_name as name_of_weekday
 from taxotrend.operators import validation
 from taxotrend.plans import ingest
 from taxotrend.queries import inputs, sql
@@ -121,8 +122,8 @@ ASSEMBLE_DATE_SQL = f"WITH {sql.FACTS} SELECT id, year, mon, day, date FROM fact
 
 def weekday_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date in the archive with its weekday and its number of facts."""
-    dates = inputs.facts(spark, data_dir).groupBy("date").count().toDF("date", "row_count")
-    return dates.withColumn("day_of_week", name_of_weekday("date"))
+    days = inputs.facts(spark, data_dir).groupBy("date").count().toDF("date", "row_count")
+    return days.withColumn("day_of_week", dates.weekday_name("date"))
 
 
 WEEKDAY_NAME_SQL = f"""
@@ -133,10 +134,10 @@ SELECT date, count(*) AS row_count, dayname(date) AS day_of_week FROM facts GROU
 
 def invalid_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many facts have a missing or malformed code, and return them."""
-    facts = inputs.facts(spark, data_dir)
-    report = ingest.invalid_code_report(facts, inputs.code_totals(spark, data_dir))
-    write_report(report, Warehouse.scratch(spark).path("invalid_codes.json"))
-    return validation.invalid_codes(facts)
+    invalid = materialise(validation.invalid_codes(read_table(spark, data_dir, "tag_counts")))
+    path = Warehouse.scratch(spark).path("invalid_codes.json")
+    write_report(ingest.invalid_code_report(invalid), path)
+    return invalid
 
 
 INVALID_CODES_SQL = f"""

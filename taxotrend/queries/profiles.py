@@ -2,20 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taxotrend.core.scratch import materialise
 from taxotrend.operators import overview, profiling, sketches, validation
 from taxotrend.queries import inputs, sql
 from taxotrend.schemas import FACT_COLUMNS, VALIDATED_COLUMNS
-from taxotrend.sources.scratch import materialise
 
 
 def _description_sql(table: str, *names: str) -> str:
+    as_number = {"date": "(date - DATE '1970-01-01')"}
     return " UNION ALL ".join(
         f"""
 SELECT '{name}' AS column_name, count(v) AS value_count, avg(v) AS mean,
     {"NULL" if name == "date" else "stddev_samp(v)"} AS std_dev, min(v) AS minimum,
     quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
     max(v) AS maximum
-FROM (SELECT ({"date - DATE '1970-01-01'" if name == "date" else name})::DOUBLE AS v FROM {table})"""
+FROM (SELECT {as_number.get(name, name)}::DOUBLE AS v FROM {table})"""
         for name in names
     )
 
@@ -111,7 +112,8 @@ FROM tag_counts
 
 def fact_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's calendar, codes and counts in one row."""
-    return overview.fact_overview(inputs.facts(spark, data_dir), inputs.code_totals(spark, data_dir))
+    facts = inputs.facts(spark, data_dir)
+    return overview.fact_overview(facts, inputs.code_totals(spark, data_dir))
 
 
 FACT_OVERVIEW_SQL = f"""

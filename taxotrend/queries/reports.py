@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taxotrend.core.scratch import materialise
 from taxotrend.operators import summaries
 from taxotrend.plans import detect
 from taxotrend.queries import inputs, sql
 from taxotrend.rules import BY_HOUSE, POOLED, ScoringRule
-from taxotrend.sources.scratch import materialise
 from taxotrend.sources.warehouse import Warehouse
 
 

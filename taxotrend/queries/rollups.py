@@ -1,6 +1,9 @@
 """Daily and longer totals along the hierarchy."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxotrend.operators import rollup
 from taxotrend.plans import detect, ingest, publish
@@ -21,6 +24,26 @@ def build_daily_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 BUILD_DAILY_ROLLUPS_SQL = f"WITH {sql.DAILY_TABLES} FROM daily_tables"
 
 
+def write_level_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the daily totals as six plain Parquet tables, and stack what those hold."""
+    warehouse = Warehouse.scratch(spark)
+    ingest.store_daily(warehouse, inputs.facts(spark, data_dir))
+    folder = warehouse.path("export")
+    tables = (
+        spark.read.parquet(f"{folder}/{name}").select(F.lit(name).alias("table_name"), "*")
+        for name in publish.export_levels(warehouse, folder)
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+WRITE_LEVEL_TABLES_SQL = f"""
+WITH {sql.DAILY_TABLES}
+SELECT 'daily_' || replace(level, 'full', 'full_tid') || '.parquet' AS table_name,
+    * EXCLUDE (level) REPLACE (if(level = 'full', tid, NULL) AS tid)
+FROM daily_tables
+"""
+
+
 def read_level_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily tables and read back the five levels, leaving the full codes unread."""
     warehouse = Warehouse.scratch(spark)

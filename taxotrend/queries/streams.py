@@ -79,7 +79,7 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_ANOMALY_ALERTS_SQL = f"""
 WITH learned AS (WITH {sql.SCORES} FROM baselines WHERE supported),
-live AS (WITH {sql.daily_of(sql.DISTINCT_FEED)} FROM daily)
+live AS (WITH {sql.daily_of(sql.DISTINCT_FEED)} FROM daily WHERE date IS NOT NULL)
 SELECT level, date, house, tid, count, mean, std_dev, (count - mean) / std_dev AS z_score
 FROM live JOIN learned USING (level, house, tid) WHERE round(abs(z_score), 9) > 2
 """

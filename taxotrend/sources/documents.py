@@ -7,8 +7,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxotrend.sources import files
-from taxotrend.sources.scratch import scratch_folder
+from taxotrend.core import files
+from taxotrend.core.scratch import scratch_folder
 
 
 def current_time() -> str:

@@ -1,26 +1,26 @@
 """CSV exports of facts: one record per line, with damaged lines told apart from dirty values."""
 
-import csv
-from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegerType, IntegralType, LongType
 
-from taxotrend.functions.codes import null_if_missing
+from taxotrend.core import files
 from taxotrend.functions.columns import computed_once
-from taxotrend.functions.text import csv_fields, strict_integer
+from taxotrend.functions.text import strict_integer
 from taxotrend.schemas import FACT_COLUMNS, FACTS
-from taxotrend.sources import files
+from taxotrend.sources.csv_layout import CsvLayout
 from taxotrend.sources.tables import FILES_PER_BATCH
 
+EXPORT_LAYOUT = CsvLayout(header=",".join(FACT_COLUMNS), fields=FACT_COLUMNS)
 # What a line can be. It belongs to the first class that fits.
 LINE_CLASSES = ("empty", "header", "long", "bad_number", "accepted")
 REJECTED_CLASSES = ("long", "bad_number")
 
 _NUMBER_TYPES = {f.name: f.dataType for f in FACTS if isinstance(f.dataType, IntegralType)}
+_MAX_FOLDER_NAME = 200
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -54,35 +54,12 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 def write_export_files(lines: DataFrame, path: str) -> None:
     """Restore a table of raw lines as CSV files: a folder per export, a large one in parts."""
-    ordered = lines.orderBy("export_name", "line_id").select("export_name", "line_text")
-    ordered.write.partitionBy("export_name").text(path)
+    folder = F.regexp_replace("export_name", r"[^\w.-]", "_").substr(1, _MAX_FOLDER_NAME)
+    ordered = lines.withColumn("export", folder).orderBy("export", "line_id")
+    ordered.select("export", "line_text").write.partitionBy("export").text(path)
 
 
-def find_header(lines: DataFrame, required: Sequence[str], default: Sequence[str]) -> list[str]:
-    """The names in the first line if they include all required ones, else the default.
-
-    So a file may order its columns differently or carry further ones.
-    """
-    first = [row.line_text for row in lines.select("line_text").take(1)]
-    names = next(csv.reader(first), [])
-    return names if set(required) <= set(names) else list(default)
-
-
-def with_text_fields(lines: DataFrame, header: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Add each line's ``field_count`` and its named fields.
-
-    Fields that are empty, ``NULL`` or absent are null; other text stays exactly as written.
-    """
-    texts = {name: F.get("fields", header.index(name)) for name in names}
-    return (
-        lines.withColumn("fields", csv_fields("line_text"))
-        .withColumns(texts | {"field_count": F.size("fields")})
-        .withColumns({name: null_if_missing(name) for name in names})
-        .drop("fields")
-    )
-
-
-def classify_lines(lines: DataFrame, header: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+def classify_lines(lines: DataFrame, layout: CsvLayout = EXPORT_LAYOUT) -> DataFrame:
     """Add each line's typed fact columns, its ``line_class`` and whether it ``is_short``."""
     line = F.col("line_text")
     numbers = {f"{name}_value": strict_integer(name, kind) for name, kind in _NUMBER_TYPES.items()}
@@ -90,24 +67,27 @@ def classify_lines(lines: DataFrame, header: Sequence[str] = FACT_COLUMNS) -> Da
     unreadable = (F.col(name).isNotNull() & value.isNull() for name, value in values.items())
     line_class = (
         F.when(line == "", "empty")
-        .when(line == ",".join(header), "header")
-        .when(F.col("field_count") > len(header), "long")
+        .when(line == layout.header, "header")
+        .when(F.col("field_count") > len(layout.names), "long")
         .when(reduce(or_, unreadable), "bad_number")
         .otherwise("accepted")
     )
     return (
-        with_text_fields(lines, header, FACT_COLUMNS)
+        layout.with_fields(lines)
         .withColumns(numbers)
         .withColumn("line_class", computed_once(line_class))
-        .withColumns(values | {"is_short": F.col("field_count") < len(header)})
+        .withColumns(values | {"is_short": F.col("field_count") < len(layout.names)})
+        .withColumn("is_plain", line.rlike(_plain_record_pattern(layout)))
         .drop("field_count", *numbers)
     )
 
 
-def classify_exports(spark: SparkSession, path: str) -> DataFrame:
+def classify_exports(
+    spark: SparkSession, path: str, layout: CsvLayout = EXPORT_LAYOUT
+) -> DataFrame:
     """The classified lines of CSV files that share a header."""
     lines = read_export_lines(spark, path)
-    return classify_lines(lines, find_header(lines, FACT_COLUMNS, FACT_COLUMNS))
+    return classify_lines(lines, layout.fitted_to(lines))
 
 
 def accepted_facts(classified: DataFrame) -> DataFrame:
@@ -117,9 +97,9 @@ def accepted_facts(classified: DataFrame) -> DataFrame:
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
     """The damaged lines among classified lines, with the ``reason``."""
-    return classified.where(F.col("line_class").isin(*REJECTED_CLASSES)).select(
-        "export_name", "line_text", F.col("line_class").alias("reason")
-    )
+    # Spark applies the first test right after the scan, so most lines are never split.
+    damaged = classified.where(~F.col("is_plain") & F.col("line_class").isin(*REJECTED_CLASSES))
+    return damaged.select("export_name", "line_text", F.col("line_class").alias("reason"))
 
 
 def line_audit(classified: DataFrame) -> DataFrame:
@@ -130,3 +110,11 @@ def line_audit(classified: DataFrame) -> DataFrame:
         *(F.count_if(line_class == name).alias(f"{name}_lines") for name in LINE_CLASSES),
         F.count_if((line_class == "accepted") & F.col("is_short")).alias("padded_lines"),
     )
+
+
+def _plain_record_pattern(layout: CsvLayout) -> str:
+    """Matches lines that are certainly records: all fields there, numbers too short to overflow."""
+    safe_digits = {IntegerType(): 9, LongType(): 18}
+    numbers = {name: f"[0-9]{{0,{safe_digits[kind]}}}" for name, kind in _NUMBER_TYPES.items()}
+    fields = ",".join(numbers.get(name, '(?:"[^"]*+"|[^",]*+)') for name in layout.names)
+    return rf"\A{fields}\z"

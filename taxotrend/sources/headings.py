@@ -1,23 +1,20 @@
 """The CSV file of theme headings. Its order matters: a later entry overrides an earlier one."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from taxotrend.core import files
 from taxotrend.schemas import LEVELS
-from taxotrend.sources import files
-from taxotrend.sources.exports import find_header, with_text_fields
+from taxotrend.sources.csv_layout import CsvLayout
 
 HEADING_FIELDS = (*LEVELS, "thematicheading")
-HEADING_HEADER = (*HEADING_FIELDS, "remark")
+HEADING_LAYOUT = CsvLayout(header=",".join([*HEADING_FIELDS, "remark"]), fields=HEADING_FIELDS)
 
 
-def parse_heading_lines(lines: DataFrame, header: Sequence[str] = HEADING_HEADER) -> DataFrame:
+def parse_heading_lines(lines: DataFrame, layout: CsvLayout = HEADING_LAYOUT) -> DataFrame:
     """Headings from numbered lines. Every field stays text, so leading zeros survive."""
-    records = lines.where(~F.col("line_text").isin("", ",".join(header)))
-    fields = with_text_fields(records, header, HEADING_FIELDS)
-    return fields.select(F.col("line_no").alias("ord"), *HEADING_FIELDS)
+    records = lines.where(~F.col("line_text").isin("", layout.header))
+    return layout.with_fields(records).select(F.col("line_no").alias("ord"), *HEADING_FIELDS)
 
 
 def read_headings(spark: SparkSession, path: str) -> DataFrame:
@@ -27,8 +24,7 @@ def read_headings(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line_text"),
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
     )
-    header = find_header(lines, HEADING_FIELDS, HEADING_HEADER)
-    return parse_heading_lines(_numbered(lines), header)
+    return parse_heading_lines(_numbered(lines), HEADING_LAYOUT.fitted_to(lines))
 
 
 def write_heading_file(lines: DataFrame, path: str) -> None:

@@ -3,7 +3,7 @@
 Plain Parquet folders offer neither an atomic overwrite nor an upsert. So every write goes to a new
 folder, and only a small version file, written last, makes it part of the table::
 
-    daily/_versions/000000002.json      names the folders that make up version 2
+    daily/_versions/2.json              names the folders that make up version 2
     daily/snapshot-1-<id>/level=s1/...  the whole table as plain Parquet
     daily/changes-2-<id>/...            rows that replace all earlier rows of their keys
 
@@ -11,6 +11,7 @@ A job that stops midway leaves the previous version in force. Nothing is ever de
 ``VersionedTable.superseded_folders``.
 """
 
+import bisect
 import itertools
 import json
 import uuid
@@ -19,31 +20,34 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from taxotrend.operators.joins import join_null_safe
-from taxotrend.sources import files
+from taxotrend.core import files
+from taxotrend.core.joins import join_null_safe, within_range
 
 # The optional boolean column of an upsert that marks a row as the removal of its key.
 REMOVED = "_removed"
-# Readers merge at most this many change folders before an upsert folds them into a snapshot.
+# Once this many change folders have piled up, an upsert folds the newer ones into one.
 MAX_CHANGE_FOLDERS = 16
 
+_LAYOUT_FIELDS = ("keys", "partitions", "file_format", "compression")
+
 Marks = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
 class _Version:
-    number: int = 0
-    last_overwrite: int = 0
-    schema: dict = field(default_factory=dict)
-    keys: Sequence[str] = ()
-    file_format: str = ""
-    snapshot: str = ""
-    changes: Sequence[str] = ()
-    marks: Marks = field(default_factory=dict)
+    number: int
+    last_overwrite: int
+    schema: dict
+    layout: Mapping[str, Any]
+    # The snapshot, then the change folders from old to new.
+    folders: Sequence[str]
+    marks: Marks
+    # The change folder that made this version, if an upsert did.
+    upserted: str | None = None
 
 
 @dataclass(frozen=True)
@@ -52,7 +56,6 @@ class VersionedTable:
 
     ``keys`` are the columns by which upserts replace rows; they need not be unique and may be
     null. ``partitions`` maps each partition column to its values, all of which get a folder.
-    Reading needs the path alone.
 
     A write can record *marks*: named values, such as the last stream batch or source version it
     includes. They commit together with the rows, so a restarted job knows exactly what is done.
@@ -65,10 +68,21 @@ class VersionedTable:
     file_format: str = "parquet"
     compression: str = "snappy"
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
+        """The existing table at this path, with the layout that it was written in."""
+        table = cls(spark, path)
+        return replace(table, **table._load(table.require()).layout)
+
     def version(self) -> int:
         """The number of the current version; 0 before the first write."""
-        name = files.last_name(self.spark, f"{self.path}/_versions/[0-9]*.json")
-        return int(name.removesuffix(".json")) if name else 0
+
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        # A stream makes a version per batch, so they are searched and never listed.
+        bound = next(filter(is_unused, (2**power for power in itertools.count())))
+        return bisect.bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unused) - 1
 
     def require(self) -> int:
         """The number of the current version. Raises ``FileNotFoundError`` if there is none."""
@@ -78,15 +92,16 @@ class VersionedTable:
 
     def marks(self) -> Marks:
         """The marks recorded by the last overwrite and the upserts after it."""
-        return self._load().marks
+        number = self.version()
+        return self._load(number).marks if number else {}
 
     def folders(self) -> list[str]:
         """The paths of the current snapshot and of the change folders on top of it."""
-        current = self._load()
-        return [f"{self.path}/{name}" for name in (current.snapshot, *current.changes) if name]
+        number = self.version()
+        return [f"{self.path}/{name}" for name in self._load(number).folders] if number else []
 
     def superseded_folders(self) -> list[str]:
-        """Folders outside the current version, for the owner to remove while no job runs."""
+        """Folders outside the current version. They can go once all derived tables are current."""
         names = files.matching_names(self.spark, f"{self.path}/{{snapshot,changes}}-*")
         return sorted({f"{self.path}/{name}" for name in names} - set(self.folders()))
 
@@ -97,25 +112,25 @@ class VersionedTable:
         It is read twice, so it should be stored or cached.
         """
         found = self._load(version or self.require())
-        return self._merge([found.snapshot, *found.changes], found, matching)
+        return _live(self._latest(found.folders, found, matching))
 
     def written_since(self, since: int, until: int) -> DataFrame:
         """The rows of version ``until`` that were written after version ``since``."""
         last = self._load(until)
         if since < last.last_overwrite:
             return self.read(until)
-        changes = self._change_folders(since, until)
-        return self._merge(changes, last) if changes else self.read(until).limit(0)
+        upserted = self._upserted(since, until)
+        return _live(self._latest(upserted, last)) if upserted else self.read(until).limit(0)
 
     def replaced_since(self, since: int, until: int) -> DataFrame:
         """The rows of version ``since`` that were replaced or removed up to version ``until``."""
         last = self._load(until)
         if 0 < since < last.last_overwrite:
             return self.read(since)
-        changes = self._change_folders(since, until) if since else []
-        if not changes:
+        upserted = self._upserted(since, until) if since else []
+        if not upserted:
             return self.read(until).limit(0)
-        return self.read(since, matching=self._stack(changes, last).select(*last.keys))
+        return self.read(since, matching=self._stack(upserted, last).select(*self.keys))
 
     def difference(self, since: int, until: int | None = None) -> tuple[DataFrame, DataFrame]:
         """The rows that went, and those that came, up to ``until`` or the current version."""
@@ -129,9 +144,8 @@ class VersionedTable:
             number,
             last_overwrite=number,
             schema=rows.schema.jsonValue(),
-            keys=self.keys,
-            file_format=self.file_format,
-            snapshot=self._write_snapshot(rows, number),
+            layout={name: getattr(self, name) for name in _LAYOUT_FIELDS},
+            folders=[self._write_snapshot(rows, number)],
             marks=marks or {},
         )
         self._commit(version)
@@ -143,61 +157,65 @@ class VersionedTable:
         """
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        current = self._load()
-        if not current.number:
-            self.overwrite(rows.where(~F.col(REMOVED)).drop(REMOVED), marks)
+        number = self.version() + 1
+        if number == 1:
+            self.overwrite(_live(rows), marks)
             return
-        number = current.number + 1
-        typed = (F.col(f.name).cast(f.dataType) for f in StructType.fromJson(current.schema))
-        name = _folder_name("changes", number)
-        self._write(rows.select(*typed, REMOVED), name)
-        changes = [*current.changes, name]
-        marks = {**current.marks, **(marks or {})}
-        self._commit(replace(current, number=number, changes=changes, marks=marks))
-        if len(changes) >= MAX_CHANGE_FOLDERS:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the change folders into a new snapshot, which any Parquet reader can read."""
-        current = self._load()
-        if current.changes:
-            number = current.number + 1
-            snapshot = self._write_snapshot(self.read(current.number), number)
-            self._commit(replace(current, number=number, snapshot=snapshot, changes=()))
-
-    def _change_folders(self, since: int, until: int) -> list[str]:
-        """The folders that upserts wrote between two versions, compacted meanwhile or not."""
-        versions = (self._load(number) for number in range(since + 1, until + 1))
-        return [version.changes[-1] for version in versions if version.changes]
+        old = self._load(number - 1)
+        typed = (F.col(f.name).cast(f.dataType) for f in StructType.fromJson(old.schema))
+        name = self._write(rows.select(*typed, REMOVED), _folder_name("changes", number))
+        folders, marks = [*old.folders, name], {**old.marks, **(marks or {})}
+        self._commit(replace(old, number=number, folders=folders, marks=marks, upserted=name))
+        if len(folders) > MAX_CHANGE_FOLDERS:
+            self.compact(keep=self._settled_folder_count())
+
+    def compact(self, keep: int = 0) -> None:
+        """Fold all folders but the first ``keep`` into one; by default into a plain snapshot."""
+        old = self._load(self.require())
+        if len(old.folders) > keep + 1:
+            number, rows = old.number + 1, self._latest(old.folders[keep:], old)
+            if keep:
+                name = self._write(rows, _folder_name("changes", number))
+            else:
+                name = self._write_snapshot(_live(rows), number)
+            folders = [*old.folders[:keep], name]
+            self._commit(replace(old, number=number, folders=folders, upserted=None))
+
+    def _settled_folder_count(self) -> int:
+        """How many of the oldest folders each outweigh all newer ones together.
+
+        Leaving these alone means that a row is rewritten a logarithmic number of times.
+        """
+        sizes = [files.stored_bytes(self.spark, path) for path in self.folders()]
+        most = len(sizes) - 2
+        return next((n for n in range(most) if sizes[n] <= sum(sizes[n + 1 :])), most)
 
-    def _merge(
+    def _latest(
         self, names: Sequence[str], version: _Version, matching: DataFrame | None = None
     ) -> DataFrame:
-        """The live rows of these folders whose key occurs in no later one."""
-        in_range = F.lit(True) if matching is None else _within_range(matching)
-        rows = self._stack(names, version).where(in_range & ~F.col(REMOVED).eqNullSafe(True))
+        """The rows and removals in these folders whose key occurs in no later one."""
+        in_range = F.lit(True) if matching is None else within_range(matching)
+        stacked = rows = self._stack(names, version).where(in_range)
         if matching is not None:
             rows = join_null_safe(rows, matching.distinct(), matching.columns, "left_semi")
         if len(names) > 1:
-            later = self._stack(names[1:], version, first_step=1).where(in_range)
-            later = later.groupBy(*version.keys).agg(F.max("_step").alias("_last_step"))
-            is_replaced = F.col("_step") < F.col("_last_step")
-            rows = join_null_safe(rows, later, version.keys, "left_anti", is_replaced)
-        return rows.select(*StructType.fromJson(version.schema).names)
+            step = F.col("_step")
+            later = stacked.where(step > 0).groupBy(*self.keys).agg(F.max(step).alias("_last"))
+            rows = join_null_safe(rows, later, self.keys, "left_anti", step < F.col("_last"))
+        return rows.select(*StructType.fromJson(version.schema).names, REMOVED)
 
-    def _stack(self, names: Sequence[str], version: _Version, first_step: int = 0) -> DataFrame:
+    def _stack(self, names: Sequence[str], version: _Version) -> DataFrame:
         """All rows of these folders, with the folder's place in ``_step``."""
         schema = StructType.fromJson(version.schema).add(REMOVED, "boolean")
-        reader = self.spark.read.format(version.file_format).schema(schema)
+        reader = self.spark.read.format(self.file_format).schema(schema)
         steps = (
             reader.load(f"{self.path}/{name}").withColumn("_step", F.lit(step))
-            for step, name in enumerate(names, first_step)
+            for step, name in enumerate(names)
         )
         return reduce(DataFrame.unionByName, steps)
 
     def _write_snapshot(self, rows: DataFrame, number: int) -> str:
-        name = _folder_name("snapshot", number)
-        self._write(rows, name, list(self.partitions))
+        name = self._write(rows, _folder_name("snapshot", number), list(self.partitions))
         # An empty partition gets an empty table, so that it can be told from a lost one.
         for values in itertools.product(*self.partitions.values()):
             partition = "/".join([name, *map("{}={}".format, self.partitions, values)])
@@ -205,35 +223,30 @@ class VersionedTable:
                 self._write(rows.drop(*self.partitions).limit(0), partition)
         return name
 
-    def _write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+    def _write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
         writer = rows.write.format(self.file_format).option("compression", self.compression)
         writer.partitionBy(*partition_by).save(f"{self.path}/{name}")
+        return name
 
-    def _load(self, number: int | None = None) -> _Version:
-        number = self.version() if number is None else number
-        if not number:
-            return _Version()
+    def _load(self, number: int) -> _Version:
         return _Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
 
+    def _upserted(self, since: int, until: int) -> list[str]:
+        """The folders that upserts wrote between two versions, folded meanwhile or not."""
+        versions = (self._load(number) for number in range(since + 1, until + 1))
+        return [version.upserted for version in versions if version.upserted]
+
     def _commit(self, version: _Version) -> None:
         """Publish the version. This fails if another writer took its number meanwhile."""
         text = json.dumps(asdict(version))
         files.write_text(self.spark, self._version_file(version.number), text, replace=False)
 
     def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:09d}.json"
-
-
-def _within_range(keys: DataFrame) -> Column:
-    """A filter that all of these keys pass, and with which Parquet can skip whole files."""
-    kinds = {name: kind for name, kind in keys.dtypes if kind in ("bigint", "date", "string")}
-    # The ends travel as text, which keeps dates of any century intact.
-    ends = [F.array(F.min(name), F.max(name)).cast("array<string>").alias(name) for name in kinds]
-    within = F.lit(True)
-    for name, texts in keys.agg(*ends).first().asDict().items() if kinds else ():
-        low, high = (F.lit(text).cast(kinds[name]) for text in texts)
-        within &= F.col(name).between(low, high) | F.col(name).isNull()
-    return within
+        return f"{self.path}/_versions/{number}.json"
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED)
 
 
 def _folder_name(kind: str, number: int) -> str:

@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
+from taxotrend.core.scratch import scratch_folder
 from taxotrend.rules import ScoringRule
 from taxotrend.schemas import (
     DAILY_KEY,
@@ -14,7 +15,6 @@ from taxotrend.schemas import (
     LEVELS,
     PERIOD_GRAINS,
 )
-from taxotrend.sources.scratch import scratch_folder
 from taxotrend.sources.versioned import VersionedTable
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from taxotrend.core.joins import join_lookup
 from taxotrend.functions.codes import code_status
 from taxotrend.functions.dates import delay_days, hour_start, sitting_date
 from taxotrend.functions.stats import total
 from taxotrend.operators.corrections import latest_corrections
-from taxotrend.operators.joins import join_lookup
 from taxotrend.operators.sketches import frequent_codes
 from taxotrend.operators.taxonomy import labels
 from taxotrend.operators.validation import validate

@@ -1,14 +1,13 @@
 """Validate CSV exports as they arrive."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from taxotrend.functions.codes import code_status
 from taxotrend.operators.validation import validate
-from taxotrend.schemas import EXPORT_LINES, FACT_COLUMNS
+from taxotrend.schemas import EXPORT_LINES
 from taxotrend.sources import exports
+from taxotrend.sources.csv_layout import CsvLayout
 from taxotrend.sources.warehouse import Warehouse
 from taxotrend.streaming.runner import start
 
@@ -20,14 +19,14 @@ def start_export_ingest(
     lines: DataFrame,
     warehouse: Warehouse,
     interval: str | None = None,
-    header: Sequence[str] = FACT_COLUMNS,
+    layout: CsvLayout = exports.EXPORT_LAYOUT,
 ) -> list[StreamingQuery]:
     """Append the records among a stream of lines to one table, and the damaged ones to another.
 
     Both are Spark file sinks, whose own logs make every line appear exactly once.
     """
     queries = []
-    for name, rows in _outputs(lines, header).items():
+    for name, rows in _outputs(lines, layout).items():
         sink = rows.writeStream.format("parquet")
         sink = sink.options(path=warehouse.path(name), compression=warehouse.compression)
         queries.append(start(sink, warehouse, name, interval))
@@ -37,12 +36,12 @@ def start_export_ingest(
 def read_ingested(warehouse: Warehouse, name: str = VALIDATED) -> DataFrame:
     """The rows that have been committed to ``VALIDATED`` or ``REJECTED_LINES``."""
     spark = warehouse.spark
-    schema = _outputs(spark.createDataFrame([], EXPORT_LINES), FACT_COLUMNS)[name].schema
+    schema = _outputs(spark.createDataFrame([], EXPORT_LINES))[name].schema
     return spark.read.schema(schema).parquet(warehouse.path(name))
 
 
-def _outputs(lines: DataFrame, header: Sequence[str]) -> dict[str, DataFrame]:
-    classified = exports.classify_lines(lines, header)
+def _outputs(lines: DataFrame, layout: CsvLayout = exports.EXPORT_LAYOUT) -> dict[str, DataFrame]:
+    classified = exports.classify_lines(lines, layout)
     validated = validate(exports.accepted_facts(classified))
     return {
         VALIDATED: validated.withColumn("code_status", code_status("tid")),

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from taxotrend.core.ranking import top_per_group
 from taxotrend.functions.stats import deviation, z_score
-from taxotrend.operators.ranking import top_per_group
 from taxotrend.operators.rollup import daily_totals, level_totals
 from taxotrend.operators.scoring import score_against
 from taxotrend.operators.sittings import SITTING
@@ -63,12 +63,15 @@ def start_alerts(
     """
     baselines = read_baselines(warehouse, rule)
 
+    def dated_totals(facts: DataFrame) -> DataFrame:
+        return daily_totals(facts.dropna(subset=["date"]))
+
     def alerts(_: VersionedTable, changed: DataFrame) -> DataFrame:
         cleared = (~F.col("is_anomaly")).alias(REMOVED)
         scores = score_against(changed, baselines, rule)
         return scores.select(*DAILY_KEY, "count", "mean", "std_dev", "z_score", cleared)
 
-    return _start_derived(feed, warehouse, "alerts", interval, daily_totals, alerts)
+    return _start_derived(feed, warehouse, "alerts", interval, dated_totals, alerts)
 
 
 def start_running_baselines(

@@ -25,13 +25,18 @@ def test_a_warehouse_is_built_published_and_updated(run, warehouse, tmp_path):
     headings = write_csv(tmp_path / "headings.csv", HEADING_FIELDS, [("AA", *[""] * 4, "First")])
     feed = tmp_path / "feed"
     feed.mkdir()
-    pq.write_table(arrow_table([(*fact("AA", -8, 4), datetime(2001, 2, 1))], FEED), feed / "0.parquet")
+    delivery = (*fact("AA", -8, day=4), datetime(2001, 2, 1))
+    pq.write_table(arrow_table([delivery], FEED), feed / "0.parquet")
     root = warehouse.root
 
     report = json.loads(run("ingest", root, "--exports", exports, "--headings", headings).out)
     assert report["coverage"]["matched_pct"] == 100
     rule = ["--variant", "pooled", "--min-observations", 4, "--threshold", 1.2]
     assert len(json.loads(run("detect", root, *rule).out)["top_anomalous_days"]) == 1
+    exported = run("export", root, "--output", tmp_path / "plain", "--variant", "pooled").out
+    assert len(exported.split()) == 11
+    scores = pq.read_table(tmp_path / "plain" / "anomalies_s1.parquet")
+    assert scores.column_names[:5] == ["date", "house", "s1", "count", "mean_count"]
     run("hierarchy", root, "--headings", headings)
     assert read_json(warehouse.path("tid_labels.json")) == {"AA": "First"}
     run("charts", root)
@@ -40,6 +45,9 @@ def test_a_warehouse_is_built_published_and_updated(run, warehouse, tmp_path):
 
     run("update", root, "--feed", feed)
     assert read_json(warehouse.summary_path(POOLED))["top_anomalous_days"] == []
+    compacted = json.loads(run("compact", warehouse.daily.path).out)
+    assert pq.read_table(f"{compacted['snapshot']}/level=s1")["total_count"].to_pylist() == [1] * 4
+    assert len(compacted["superseded"]) == 2
     run("stream", root, "quality", "--input", feed, "--headings", headings)
     preview = run("preview", warehouse.path("live/quality"), "--order", "hour_start").out
     assert "2001-02-01 00:00:00" in preview and "p50" in preview

@@ -1,5 +1,6 @@
 import csv
 import io
+from dataclasses import replace
 from itertools import product
 
 import pytest
@@ -48,12 +49,22 @@ def test_each_line_falls_in_the_first_class_that_fits(spark):
         ("1,f,h,2001,jan,3rd,AA,1", "bad_number"),
         ("1,f,h,2001,jan,1,AA,2.5", "bad_number"),
         ("1,f,h,2001,jan,1,AA,1 ", "bad_number"),
+        ("9223372036854775808,f,h,2001,jan,1,AA,1", "bad_number"),
         ("1,f,h,2147483648,jan,1,AA,1", "bad_number"),
         ('1,"a,b,c",h,2001,Jan,99,not a code,-1', "accepted"),
         ("1,f", "accepted"),
     ]
     lines = frame(spark, [("a", line) for line, _ in expected], LINES)
-    assert_same_rows(exports.classify_lines(lines).select("line_text", "line_class"), expected)
+    classified = exports.classify_lines(lines)
+    assert_same_rows(classified.select("line_text", "line_class"), expected)
+    damaged = [("a", *row) for row in expected if row[1] in exports.REJECTED_CLASSES]
+    assert_same_rows(exports.rejected_lines(classified), damaged)
+
+
+def test_other_texts_can_stand_for_null(spark):
+    lines = frame(spark, [("a", "N/A,NULL,N/A")], LINES)
+    classified = exports.classify_lines(lines, replace(exports.EXPORT_LAYOUT, null_tokens=["N/A"]))
+    assert_same_rows(exports.accepted_facts(classified), [(None, "NULL", *[None] * 6)])
 
 
 def test_broken_quoting_spoils_no_other_line(spark):

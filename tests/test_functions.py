@@ -99,4 +99,4 @@ def test_a_constant_group_has_deviation_one_however_it_is_partitioned(spark):
 
 def test_float_noise_does_not_exceed_a_threshold(spark):
     values = frame(spark, [(2.0,), (2.0 + 4e-10,), (2.0 + 1e-9,)], "z double")
-    assert [row[0] for row in values.select(stats.exceeds("z", 2)).collect()] == [False, False, True]
+    assert values.where(stats.exceeds("z", 2)).collect() == [(2.0 + 1e-9,)]

@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from taxotrend.operators import graph, network
+from taxotrend.core import graph
+from taxotrend.operators import network
 from taxotrend.queries import documents, sql
 from tests.support import fact, frame, rows_of, run_sql, validated
 

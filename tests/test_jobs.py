@@ -11,15 +11,7 @@ from taxotrend.plans import detect, ingest, publish, staged_run
 from taxotrend.rules import BY_HOUSE, POOLED
 from taxotrend.schemas import FACT_COLUMNS, HEADINGS
 from taxotrend.sources.headings import HEADING_FIELDS
-from tests.support import (
-    assert_same_rows,
-    fact,
-    frame,
-    read_json,
-    series,
-    validated,
-    write_csv,
-)
+from tests.support import assert_same_rows, fact, frame, read_json, series, validated, write_csv
 
 SPIKE = series("AA:01", [10] * 9 + [50])
 
@@ -35,7 +27,8 @@ def exports_path(tmp_path):
 def store_without_level(spark, warehouse, level):
     daily = rollup.stored_form(rollup.daily_totals(validated(spark, SPIKE), with_full=True))
     kept = [name for name in warehouse.daily.partitions["level"] if name != level]
-    replace(warehouse.daily, partitions={"level": kept}).overwrite(daily.where(daily.level != level))
+    table = replace(warehouse.daily, partitions={"level": kept})
+    table.overwrite(daily.where(daily.level != level))
 
 
 def test_ingest_stores_every_record_and_reports_the_faults(warehouse, exports_path, tmp_path):
@@ -183,4 +176,5 @@ def test_the_manifest_tells_a_missing_level_from_an_empty_one(spark, warehouse):
     assert manifest["date_range"] == {"first": "2001-01-01", "last": "2001-01-10"}
     assert manifest["top_categories"] == {"s1": [], "s2": [{"tid": "AA:01", "total_count": 140}]}
     sizes = manifest["stored_bytes"]
-    assert sizes["daily"] > sizes["daily/level=s2"] > sizes["daily/level=s1"] == 0
+    assert sizes["daily"] > sizes["daily/level=s2"] > sizes["daily/level=s3"] > 0
+    assert "daily/level=s1" not in sizes

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from taxotrend.operators.joins import join_lookup, join_null_safe
+from taxotrend.core.joins import join_lookup, join_null_safe
 from tests.support import assert_same_rows, final_plan, frame
 
 

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from taxotrend.operators.matrices import nearest_vectors, shared_counts
+from taxotrend.core.matrices import nearest_vectors, shared_counts
 from tests.support import assert_same_rows, frame
 
 
@@ -22,7 +22,8 @@ def test_shared_counts_equal_counting_every_pair(spark):
 @pytest.mark.parametrize("only_positive", [False, True])
 def test_nearest_vectors_equal_comparing_every_pair(spark, only_positive):
     rng = random.Random(1)
-    keys = [(group, f"v{n}") for group, size in (("a", 40), ("b", 3), ("c", 1)) for n in range(size)]
+    sizes = {"a": 40, "b": 3, "c": 1}
+    keys = [(group, f"v{n}") for group, size in sizes.items() for n in range(size)]
     # Small whole numbers make many exact ties.
     vectors = {key: {d: rng.randint(1, 2) for d in rng.sample(range(12), 2)} for key in keys}
     offsets = {key: rng.randint(0, 1) for key in keys}

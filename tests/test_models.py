@@ -53,10 +53,10 @@ def test_expected_counts_see_only_the_length_of_a_held_out_sitting(spark):
 def test_houses_are_predicted_well_in_the_held_out_year(spark, sample_dir):
     query = f"""WITH {sql.FACTS}
         SELECT filename, min(house), year(min(date)) AS y FROM facts WHERE filename IS NOT NULL
-        GROUP BY filename QUALIFY min(house) IS NULL OR y = max(y) OVER ()"""
+        GROUP BY filename QUALIFY min(house) IS NULL OR y IS NULL OR y = max(y) OVER ()"""
     found = learning.predict_document_house(spark, sample_dir).toArrow()
     assert_same_rows(found.select(["filename", "house", "year"]), run_sql(query, sample_dir))
-    known = found.to_pandas().dropna(subset="house")
+    known = found.to_pandas().dropna(subset=["house", "year"])
     commonest = known["house"].value_counts(normalize=True).max()
     assert (known["predicted_house"] == known["house"]).mean() >= commonest + 0.15
     assert known["confidence"].between(0, 1).all()
@@ -65,6 +65,7 @@ def test_houses_are_predicted_well_in_the_held_out_year(spark, sample_dir):
 def test_documents_without_house_year_or_codes_get_a_suggestion(spark):
     facts = [
         fact("AA", 1, filename="a"),
+        fact("AA", 1, filename="a2"),
         fact("AA", 1, filename="undated", year=None),
         fact("AB", 1, house="", filename="b"),
         fact("AB", 9, house=None, filename="homeless"),
@@ -72,7 +73,11 @@ def test_documents_without_house_year_or_codes_get_a_suggestion(spark):
         fact("AB", 1, year=2003),
     ]
     found = house_classifier.latest_year_suggestions(validated(spark, facts))
-    expected = [("homeless", None, 2001, ""), ("silent", "Lower", 2002, "Upper")]
+    expected = [
+        ("homeless", None, 2001, ""),
+        ("silent", "Lower", 2002, "Upper"),
+        ("undated", "Upper", None, "Upper"),
+    ]
     assert_same_rows(found.drop("confidence"), expected)
     untrained = house_classifier.latest_year_suggestions(validated(spark, facts[:1]))
     assert_same_rows(untrained, [("a", "Upper", 2001, None, None)])
@@ -89,7 +94,8 @@ def test_clusters_are_tight_and_their_distances_true(spark, data_dir):
 
     means = np.array([mixes[members == cluster].mean(axis=0) for cluster in range(12)])
     distances = np.linalg.norm(mixes[:, None] - means, axis=2)
-    assert found["distance"].values == pytest.approx(distances[range(len(mixes)), members], abs=1e-9)
+    to_own_mean = distances[range(len(mixes)), members]
+    assert found["distance"].values == pytest.approx(to_own_mean, abs=1e-9)
     assert (distances.argmin(axis=1) == members).mean() >= 0.95
     assert (found["distance"] ** 2).sum() <= 0.75 * ((mixes - mixes.mean(axis=0)) ** 2).sum()
 
@@ -110,12 +116,12 @@ def test_fewer_mixes_than_clusters_each_get_their_own(spark):
 
 def test_residuals_equal_those_of_a_singular_value_decomposition(spark, data_dir):
     counts = root_counts(data_dir, "date", "house")
-    totals = counts.values.sum(axis=1)
+    totals = counts.values.sum(axis=1).astype(int)
     centred = counts.values / totals[:, None]
     centred -= centred.mean(axis=0)
     leading = np.linalg.svd(centred, full_matrices=False).Vh[:5]
     unexplained = centred - centred @ leading.T @ leading
-    figures = zip(totals.astype(int).tolist(), (centred**2).sum(axis=1), (unexplained**2).sum(axis=1))
+    figures = zip(totals.tolist(), (centred**2).sum(axis=1), (unexplained**2).sum(axis=1))
     expected = [(*sitting, *row) for sitting, row in zip(counts.index, figures)]
     assert_same_rows(learning.unusual_sittings(spark, data_dir), expected)
 

@@ -4,8 +4,8 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
+from taxotrend.core.quantiles import Extent, exact_quantiles
 from taxotrend.operators import profiling
-from taxotrend.operators.quantiles import Extent, exact_quantiles
 from tests.support import assert_same_rows, frame
 
 

@@ -5,9 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from taxotrend.sources import files, scratch, versioned
+from taxotrend.core import files, scratch
+from taxotrend.sources import versioned
 from taxotrend.sources.versioned import REMOVED, VersionedTable
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, final_plan, frame
 
 ROWS = "key string, value int"
 CHANGES = f"{ROWS}, {REMOVED} boolean"
@@ -25,17 +26,17 @@ def test_upserts_replace_add_and_remove_all_rows_of_a_key(spark, table):
     table.upsert(frame(spark, [("a", 6, False), (None, 0, True), ("c", 7, False)], CHANGES))
     table.upsert(frame(spark, [("c", 8), ("c", 9), (None, 10)], ROWS), {"batch": 2})
     current = [("a", 6), ("b", 3), ("", 5), ("c", 8), ("c", 9), (None, 10)]
-    assert_same_rows(VersionedTable(spark, table.path).read(), current)
+    assert_same_rows(VersionedTable.open(spark, table.path).read(), current)
     assert_same_rows(table.read(version=1), FIRST)
     wanted = frame(spark, [("a",), ("c",), ("c",), (None,)], "key string")
     assert_same_rows(table.read(matching=wanted), [("a", 6), ("c", 8), ("c", 9), (None, 10)])
     assert table.marks() == {"source": 1, "batch": 2}
 
 
-def test_the_difference_between_versions_survives_compaction(spark, table, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 2)
+def test_the_difference_between_versions_survives_compaction(spark, table):
     table.upsert(frame(spark, [("a", 6, False), ("c", 7, False)], CHANGES))
     table.upsert(frame(spark, [("b", 0, True), ("c", 8, False)], CHANGES))
+    table.compact()
     (snapshot,) = table.folders()
     assert_same_rows(pq.read_table(snapshot), [("a", 6), (None, 4), ("", 5), ("c", 8)])
     assert len(table.superseded_folders()) == 3
@@ -46,6 +47,29 @@ def test_the_difference_between_versions_survives_compaction(spark, table, monke
     assert all(rows.isEmpty() for rows in table.difference(since=table.version()))
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_snapshot(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 3)
+    many = spark.range(20_000).select(F.col("id").cast("string"), F.lit(0)).toDF("key", "value")
+    table.overwrite(many)
+    (snapshot,) = table.folders()
+    for step in range(5):
+        table.upsert(frame(spark, [(f"{step}", 0, True), ("9", step, False)], CHANGES))
+        assert len(table.folders()) <= 3 and table.folders()[0] == snapshot
+    assert_same_rows(table.read().groupBy("value").count(), [(0, 19_994), (4, 1)])
+
+    for value in (1, 2):
+        table.upsert(many.withColumn("value", F.lit(value)))
+    assert snapshot in table.superseded_folders()
+    assert_same_rows(table.read().groupBy("value").count(), [(2, 20_000)])
+
+
+def test_reading_changes_scans_the_snapshot_once(spark, table):
+    table.upsert(frame(spark, [("a", 6)], ROWS))
+    rows = table.read()
+    rows.collect()
+    assert final_plan(rows).count("FileScan") == 3
+
+
 def test_an_overwrite_replaces_all_rows_and_marks(spark, table):
     table.overwrite(frame(spark, [("z", 0)], ROWS))
     went, came = table.difference(since=1)

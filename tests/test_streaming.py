@@ -87,11 +87,11 @@ def test_batches_order_and_a_stop_change_nothing(
     def stop_after_second_upsert(table, *arguments):
         upsert(table, *arguments)
         if table.version() == 2:
-            raise InterruptedError
+            raise InterruptedError("halted")
 
     inbox.deliver(rows[10::2])
     inbox.deliver(rows[11::2])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="halted"):
         patch.setattr(VersionedTable, "upsert", stop_after_second_upsert)
         inbox.run()
     inbox.deliver(rows[:10])
@@ -105,7 +105,7 @@ def test_an_alert_is_cleared_when_the_rest_of_the_sitting_arrives(spark, warehou
     store_baselines(warehouse, validated(spark, series("AA", [10] * 10)))
     inbox = Inbox(tmp_path / "inbox", warehouse, totals.start_alerts)
     for count, alerts in ((2, [(2, -8.0)]), (7, [])):
-        inbox.deliver([(*fact("AA", count, day=20), NOON)])
+        inbox.deliver([(*fact("AA", count, day=20, year=year), NOON) for year in (2001, None)])
         inbox.run()
         assert_same_rows(live_table(warehouse, "alerts").read().select("count", "z_score"), alerts)
 
@@ -144,7 +144,7 @@ def test_frequent_codes_of_the_feed_keep_their_bounds(spark, data_dir):
         FROM tag_feed WHERE house IS NOT NULL AND tid NOT IN ('', 'NULL') GROUP BY house, tid"""
     exact = {row[:2]: row[2:] for row in rows_of(run_sql(query, data_dir))}
     found = {row[:2]: row[2:] for row in rows_of(streams.approx_frequent_codes(spark, data_dir))}
-    assert {key for key, (rows, all_rows) in exact.items() if rows >= 0.005 * all_rows} <= set(found)
+    assert all(key in found for key, (rows, all_rows) in exact.items() if rows >= 0.005 * all_rows)
     for key, (estimate, house_rows) in found.items():
         rows, all_rows = exact[key]
         assert house_rows == all_rows and rows >= 0.004 * all_rows

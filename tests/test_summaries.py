@@ -15,7 +15,11 @@ def anomalies_on(spark, counts_by_day):
 
 def test_a_run_spans_seven_anomaly_dates_and_not_seven_calendar_days(spark):
     counts = {8: 231, 9: 446, 10: 137, 11: 88, 15: 292, 16: 112, 17: 171, 18: 86}
-    expected = [(1, nth_day(17), 171, 1477), (2, nth_day(18), 86, 1332), (3, nth_day(16), 112, 1306)]
+    expected = [
+        (1, nth_day(17), 171, 1477),
+        (2, nth_day(18), 86, 1332),
+        (3, nth_day(16), 112, 1306),
+    ]
     assert_same_rows(summaries.busiest_runs(anomalies_on(spark, counts), k=3), expected)
 
 

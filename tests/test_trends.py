@@ -47,7 +47,7 @@ def test_a_step_is_cut_and_a_constant_series_stays_whole(spark):
 
 
 def test_a_straight_line_is_fitted_exactly_and_a_flat_one_explains_nothing(spark):
-    facts = [*series("AA", range(1, 11)), *series("AB", range(69, 59, -1)), *series("AC", [30] * 10)]
+    facts = series("AA", range(1, 11)) + series("AB", range(69, 59, -1)) + series("AC", [30] * 10)
     expected = [
         ("Upper", "AA", 10, 0.055, 3.6525, 1.0),
         ("Upper", "AB", 10, 0.645, -3.6525, 1.0),
