@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from taxotrend import schemas
 from taxotrend.core import files
+from taxotrend.operators.validation import validate
 from taxotrend.plans import detect, incremental, ingest, preview, publish, staged_run
 from taxotrend.queries.catalogue import all_queries
 from taxotrend.rules import BY_HOUSE, POOLED, ScoringRule
@@ -62,11 +63,12 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 
 def _rollup(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild the daily totals from the validated table, or first load that from Parquet facts."""
+    """Rebuild the daily totals from the validated table, or from an archive that stays in place."""
     warehouse = _warehouse(spark, args)
-    if args.facts:
-        ingest.store_validated(warehouse, _read(spark, args.facts, schemas.FACTS))
-    ingest.build_daily(warehouse)
+    if args.archive:
+        ingest.store_daily(warehouse, _facts(warehouse, args))
+    else:
+        ingest.build_daily(warehouse)
 
 
 def _detect(spark: SparkSession, args: Arguments) -> None:
@@ -99,7 +101,7 @@ def _hierarchy(spark: SparkSession, args: Arguments) -> None:
 def _charts(spark: SparkSession, args: Arguments) -> None:
     """Publish the chart series and the monthly, quarterly and yearly totals."""
     warehouse = _warehouse(spark, args)
-    publish.publish_series(warehouse, warehouse.validated.read())
+    publish.publish_series(warehouse, _facts(warehouse, args))
     publish.publish_periods(warehouse, detect.read_levels(warehouse))
 
 
@@ -121,7 +123,10 @@ def _update(spark: SparkSession, args: Arguments) -> None:
     warehouse = _warehouse(spark, args)
     if args.corrections:
         log = _read(spark, args.corrections, schemas.CORRECTIONS)
-        incremental.merge_corrections(warehouse, log)
+        if args.archive:
+            incremental.correct_totals(warehouse, _facts(warehouse, args), log)
+        else:
+            incremental.merge_corrections(warehouse, log)
     if args.feed:
         incremental.append_feed(warehouse, _read(spark, args.feed, schemas.FEED))
     incremental.refresh(warehouse)
@@ -202,12 +207,13 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     exports_help, headings_help = "CSV file of facts, or a folder of them", "CSV file of headings"
+    archive_help = "Parquet table of facts, used in place of the warehouse's validated table"
 
     options = job(_ingest)
     options.add_argument("--exports", required=True, help=exports_help)
     options.add_argument("--headings", required=True, help=headings_help)
 
-    job(_rollup).add_argument("--facts", help="Parquet table of facts")
+    job(_rollup).add_argument("--archive", help=archive_help)
     scoring_job(_detect).add_argument("--output", help="another folder for scores and summary")
 
     options = scoring_job(_run)
@@ -216,7 +222,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job(_baselines)
     job(_hierarchy).add_argument("--headings", required=True, help=headings_help)
-    job(_charts)
+    job(_charts).add_argument("--archive", help=archive_help)
     job(_manifest)
 
     options = job(_export)
@@ -224,6 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--variant", choices=_RULES, default=BY_HOUSE.variant)
 
     options = job(_update)
+    options.add_argument("--archive", help=archive_help)
     options.add_argument("--corrections", help="Parquet table: the log of corrections")
     options.add_argument("--feed", help="Parquet table: newly delivered facts")
 
@@ -254,6 +261,12 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.compression)
 
 
+def _facts(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    if args.archive:
+        return validate(_read(warehouse.spark, args.archive, schemas.FACTS))
+    return warehouse.validated.read()
+
+
 def _rule(args: Arguments) -> ScoringRule:
     rule = replace(_RULES[args.variant], z_threshold=args.threshold)
     if args.min_observations is None:

@@ -19,7 +19,9 @@ from taxotrend.core.scratch import checkpoint
 from taxotrend.functions.kernels import dot_products, item_tiles, row_leaders, sparse_vectors
 from taxotrend.functions.stats import comparable
 
+# The vectors along one side of a tile, and the entries that they may have between them.
 TILE_SIZE = 1024
+TILE_ENTRIES = 4_000_000
 # Sets are multiplied this many Arrow batches at a time, so one row stands for many sets.
 BATCHES_PER_PRODUCT = 16
 
@@ -91,8 +93,9 @@ def nearest_vectors(
 
 def _tiles(vectors: DataFrame, group: Sequence[str], key: Sequence[str], size: int) -> DataFrame:
     """Hash vectors into blocks of about ``size``, and copy each to its row and column of tiles."""
-    largest_group = vectors.groupBy(*group).count().agg(F.max("count")).first()[0] or 1
-    blocks = math.ceil(largest_group / size)
+    needed = F.greatest(F.count("*") / size, F.sum(F.size("values")) / TILE_ENTRIES)
+    needs = vectors.groupBy(*group).agg(needed.alias("needed"))
+    blocks = math.ceil(needs.agg(F.max("needed")).first()[0] or 1)
     block, partner = F.pmod(F.hash(*key), F.lit(blocks)), F.col("partner")
     places = F.stack(F.lit(2), block, partner, F.lit(True), partner, block, F.lit(False))
     return (

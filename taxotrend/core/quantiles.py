@@ -6,12 +6,15 @@ Only histograms are shuffled. Counts and dates take one pass, a trillion distinc
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxotrend.functions.columns import constant
+
 HISTOGRAM_BINS = 1 << 16
 
 
@@ -46,7 +49,11 @@ def exact_quantiles(
         for probability in probabilities
         for rank in (math.floor(probability * (size - 1)), math.ceil(probability * (size - 1)))
     }
-    while unsettled := [(rank, b) for (_, rank), b in searches.items() if b.low < b.high]:
+    while any(bracket.low < bracket.high for bracket in searches.values()):
+        unsettled = defaultdict(list)
+        for (_, rank), bracket in searches.items():
+            if bracket.low < bracket.high:
+                unsettled[bracket].append(rank)
         searches |= _narrow(values, unsettled, bins)
 
     def quantile(column: str, place: float) -> float:
@@ -61,50 +68,43 @@ def exact_quantiles(
 
 
 def _narrow(
-    values: DataFrame, searches: Sequence[tuple[int, _Bracket]], bins: int
+    values: DataFrame, searches: Mapping[_Bracket, Sequence[int]], bins: int
 ) -> dict[tuple[str, int], _Bracket]:
-    """Shrink each bracket to the values of the bin that holds its rank, in one pass for all."""
-    brackets = list({bracket for _, bracket in searches})
-    ranks = F.array(*(F.lit(rank).cast("long") for rank, _ in searches))
+    """Shrink each bracket, for each of its ranks, to the bin that holds it; one pass serves all."""
+    brackets, size = list(searches), F.col("size")
+    ranks_inside = [[rank - b.values_below for rank in ranks] for b, ranks in searches.items()]
+    wanted = constant(ranks_inside, "array<array<long>>")[F.col("bracket")]
+    in_order = Window.partitionBy("bracket").orderBy("bin")
     holding = (
         _histograms(values, brackets, bins)
-        .withColumn("rank", F.explode(ranks))
-        .where((F.col("rank") - F.col("values_below")).between(0, F.col("size") - 1))
+        .withColumn("values_below", F.sum(size).over(in_order) - size)
+        .withColumn("rank", F.explode(wanted))
+        .where((F.col("rank") - F.col("values_below")).between(0, size - 1))
     )
-    found = {(row.rank, brackets[row.bracket]): row for row in holding.collect()}
     narrowed = {}
-    for rank, bracket in searches:
-        row = found[rank, bracket]
-        narrowed[bracket.column, rank] = _Bracket(
-            bracket.column, row.low, row.high, row.values_below
-        )
+    for row in holding.collect():
+        column, _, _, below = brackets[row.bracket]
+        bracket = _Bracket(column, row.low, row.high, below + row.values_below)
+        narrowed[column, below + row.rank] = bracket
     return narrowed
 
 
 def _histograms(values: DataFrame, brackets: Sequence[_Bracket], bins: int) -> DataFrame:
-    """Per bracket and filled bin, its size, its extremes and the values below it."""
-    candidates = (
-        F.struct(
-            F.lit(index).alias("bracket"),
-            F.col(bracket.column).alias("value"),
-            F.lit(bracket.low).alias("start"),
-            F.lit(bracket.high).alias("end"),
-            F.lit(bracket.values_below).cast("long").alias("offset"),
-        )
-        for index, bracket in enumerate(brackets)
-    )
-    value, start, end = F.col("value"), F.col("start"), F.col("end")
-    # Bins of their own for both ends guarantee progress, even if an end is infinite.
-    bin_number = (
-        F.when(value == start, 0)
-        .when(value == end, bins + 2)
-        .otherwise(F.coalesce(F.width_bucket(value, start, end, F.lit(bins)), F.lit(1)))
-    )
-    in_order = Window.partitionBy("bracket").orderBy("bin")
+    """Per bracket and filled bin, the number of values and their extremes."""
+    placings = defaultdict(list)
+    for index, (column, low, high, _) in enumerate(brackets):
+        value = F.col(column)
+        # Bins of their own for both ends guarantee progress, even if an end is infinite.
+        inner_bin = F.coalesce(F.width_bucket(value, F.lit(low), F.lit(high), bins), F.lit(1))
+        bin_number = F.when(value == low, 0).when(value == high, bins + 2).otherwise(inner_bin)
+        across_brackets = bin_number * len(brackets) + index
+        placings[column].append(F.when(value.between(low, high), across_brackets))
+    # The brackets of a column never overlap, so each value lands in one place at most.
+    cells = (part for column, places in placings.items() for part in (F.coalesce(*places), column))
     return (
-        values.select(F.inline(F.array(*candidates)))
-        .where(value.between(start, end))
-        .groupBy("bracket", "offset", bin_number.alias("bin"))
-        .agg(F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high"))
-        .withColumn("values_below", F.col("offset") + F.sum("size").over(in_order) - F.col("size"))
+        values.select(F.stack(F.lit(len(placings)), *cells).alias("bin", "value"))
+        .where(F.col("bin").isNotNull())
+        .groupBy("bin")
+        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .withColumn("bracket", (F.col("bin") % len(brackets)).cast("int"))
     )

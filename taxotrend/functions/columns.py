@@ -1,4 +1,6 @@
-"""Ways to refer to columns."""
+"""Ways to refer to columns and to make them."""
+
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +18,11 @@ def quoted_column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def constant(values: list, data_type: str) -> Column:
+    """A long or nested list as one literal; ``lit`` would call into the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def computed_once(column: Column) -> Column:
     """The same value, as a generator of one row.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxotrend.core.scratch import materialise
+from taxotrend.functions.columns import constant
 from taxotrend.models import features
 
 
@@ -29,7 +30,8 @@ def cluster_documents(
     # Rounding them removes what the order of addition did.
     found = dict(assigned.groupBy("cluster_id").agg(Summarizer.mean(F.col("features"))).collect())
     means = [found[n].toArray().round(12).tolist() if n in found else [] for n in range(clusters)]
-    offset = features.difference("mix", features.matrix_literal(means)[F.col("cluster_id")])
+    own_mean = constant(means, "array<array<double>>")[F.col("cluster_id")]
+    offset = features.difference("mix", own_mean)
     return assigned.withColumn("offset", offset).select(
         "filename",
         "total_count",

@@ -1,6 +1,5 @@
 """The inputs of the models."""
 
-import json
 import math
 from collections.abc import Sequence
 
@@ -9,23 +8,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxotrend.core.scratch import checkpoint
-from taxotrend.functions.columns import ColumnOrName
+from taxotrend.functions.columns import ColumnOrName, constant
 from taxotrend.operators.sittings import ROOT_DEPTH, mentions
-from taxotrend.operators.taxonomy import listed_roots
+from taxotrend.schemas import LEVELS
 
-# Roots or codes are the dimensions of a model, whose parameters must fit in one process.
-MAX_ROOTS = 4096
+# Roots, houses and codes are the axes of a model, whose parameters must fit in one process.
+MAX_DENSE_AXIS = 4096
 MAX_VOCABULARY = 1 << 17
 DOCUMENTS_PER_PARTITION = 200_000
 MIN_PARTITIONS = 8
 
 
+def dense_axis(rows: DataFrame, column: str) -> list[str]:
+    """The distinct values of a column, in order. Fails if a model could not hold them all."""
+    values = sorted(value for (value,) in rows.select(column).distinct().take(MAX_DENSE_AXIS + 1))
+    if len(values) > MAX_DENSE_AXIS:
+        raise ValueError(f"{column} has over {MAX_DENSE_AXIS} values, too many for a dense model")
+    return values
+
+
 def root_axes(headings: DataFrame) -> list[str]:
     """The roots that the headings list, in order."""
-    roots = sorted(row.tid for row in listed_roots(headings).take(MAX_ROOTS + 1))
-    if len(roots) > MAX_ROOTS:
-        raise ValueError(f"The headings list over {MAX_ROOTS} roots, too many for a dense model")
-    return roots
+    return dense_axis(headings.where(F.col(LEVELS[0]) != ""), LEVELS[0])
 
 
 def root_mixes(facts: DataFrame, by: Sequence[str], roots: Sequence[str]) -> DataFrame:
@@ -40,7 +44,7 @@ def root_mixes(facts: DataFrame, by: Sequence[str], roots: Sequence[str]) -> Dat
         )
     )
     mix = F.transform(
-        F.lit(list(roots)).cast("array<string>"),
+        constant(list(roots), "array<string>"),
         lambda root: F.coalesce(F.col("counts")[root] / F.col("total_count"), F.lit(0.0)),
     )
     return counted.select(*by, "total_count", mix.alias("mix"))
@@ -78,8 +82,3 @@ def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The dot product of two arrays of doubles."""
     products = F.zip_with(left, right, lambda a, b: a * b)
     return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
-
-
-def matrix_literal(rows: Sequence[Sequence[float]]) -> Column:
-    """A model's parameters as one constant; ``lit`` would make a call into the JVM per number."""
-    return F.from_json(F.lit(json.dumps(rows)), "array<array<double>>")

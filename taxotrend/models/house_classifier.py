@@ -1,14 +1,14 @@
 """Which house a document sounds like: naive Bayes over the codes that it uses."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxotrend.core.scratch import materialise
 from taxotrend.functions.codes import code_prefix
-from taxotrend.models.features import code_vectoriser
+from taxotrend.functions.columns import constant
+from taxotrend.models.features import code_vectoriser, dense_axis
 
 # Codes are cut to this depth, below which they are too rare to learn from.
 FEATURE_DEPTH = 3
@@ -30,19 +30,20 @@ def document_profiles(facts: DataFrame) -> DataFrame:
 
 def suggest_houses(training: DataFrame, documents: DataFrame) -> DataFrame:
     """Add ``predicted_house`` and its ``confidence``; both are null without training documents."""
-    if training.isEmpty():
+    houses = dense_axis(training, "house")
+    if not houses:
         unknown = F.lit(None)
         return documents.withColumns(
             {"predicted_house": unknown.cast("string"), "confidence": unknown.cast("double")}
         )
-    vectoriser = code_vectoriser(training)
-    indexer = StringIndexer(inputCol="house", outputCol="label", stringOrderType="alphabetAsc")
-    houses = indexer.fit(training)
-    model = NaiveBayes().fit(vectoriser.transform(houses.transform(training)))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_house", labels=houses.labels)
-    predicted = naming.transform(model.transform(vectoriser.transform(documents)))
-    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    return predicted.select(*documents.columns, "predicted_house", confidence)
+    vectoriser, names = code_vectoriser(training), constant(houses, "array<string>")
+    labelled = training.withColumn("label", F.array_position(names, F.col("house")) - 1)
+    model = NaiveBayes().fit(vectoriser.transform(labelled))
+    return model.transform(vectoriser.transform(documents)).select(
+        *documents.columns,
+        names[F.col("prediction").cast("int")].alias("predicted_house"),
+        F.array_max(vector_to_array("probability")).alias("confidence"),
+    )
 
 
 def latest_year_suggestions(facts: DataFrame) -> DataFrame:

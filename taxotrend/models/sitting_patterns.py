@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxotrend.core.scratch import checkpoint
+from taxotrend.functions.columns import constant
 from taxotrend.models import features
 from taxotrend.operators.sittings import SITTING
 
@@ -25,7 +26,7 @@ def unusual_sittings(facts: DataFrame, headings: DataFrame, components: int = 5)
     sitting_count = sittings.count()
     if sitting_count:
         mean = sittings.agg(vector_to_array(Summarizer.mean(array_to_vector("mix")))).first()[0]
-        centre = features.matrix_literal([mean])[0]
+        centre = constant(mean, "array<double>")
         sittings = sittings.withColumn("mix", features.difference("mix", centre))
     scored = sittings.withColumn("deviation", features.dot("mix", "mix"))
 

@@ -1,6 +1,5 @@
 """Recurring topics of debate: latent Dirichlet allocation, with codes in place of words."""
 
-import json
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from taxotrend.core.scratch import materialise
 from taxotrend.functions.codes import code_prefix
+from taxotrend.functions.columns import constant
 from taxotrend.models.features import code_vectoriser, in_stable_layout
 from taxotrend.operators.sittings import THEME_DEPTH, mentions
 
@@ -53,7 +53,7 @@ def learn_topics(
     leading = model.describeTopics(leading_codes).select(
         "topic", "termWeights", F.posexplode("termIndices").alias("index", "term")
     )
-    names = F.from_json(F.lit(json.dumps(vectoriser.vocabulary)), "array<string>")
+    names = constant(vectoriser.vocabulary, "array<string>")
     codes = leading.select(
         F.col("topic").alias("topic_id"),
         (F.col("index") + 1).alias("position"),

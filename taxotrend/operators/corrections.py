@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxotrend.core.joins import join_null_safe, within_range
+from taxotrend.core.joins import join_lookup, join_null_safe, within_range
+from taxotrend.core.scratch import materialise
 from taxotrend.operators.rollup import MEASURES, code_totals, roll_up
 from taxotrend.operators.scoring import day_activity
+from taxotrend.operators.validation import validate
 from taxotrend.rules import ScoringRule
-from taxotrend.schemas import DAILY_KEY, LEVELS
+from taxotrend.schemas import DAILY_KEY, FACT_COLUMNS, LEVELS
 
 
 def latest_corrections(log: DataFrame) -> DataFrame:
@@ -23,11 +25,28 @@ def latest_corrections(log: DataFrame) -> DataFrame:
     )
 
 
-def daily_increments(removed: DataFrame, added: DataFrame) -> DataFrame:
-    """What must be added to the daily totals when some validated facts give way to others."""
-    by = ["date", "house"]
-    losses = code_totals(removed, by).withColumns({name: -F.col(name) for name in MEASURES})
-    increments = roll_up(losses.unionByName(code_totals(added, by)), by, with_full=True)
+def corrected_versions(log: DataFrame) -> DataFrame:
+    """Per id in the log, its latest version, validated, and whether that is ``withdrawn``."""
+    return validate(latest_corrections(log).select(*FACT_COLUMNS, "withdrawn"))
+
+
+def adjustments(facts: DataFrame, log: DataFrame) -> DataFrame:
+    """Per corrected id, its latest version less its rows among the validated facts, as totals.
+
+    Every id has at least one row, so that it replaces what earlier corrections of it left.
+    """
+    by = ["id", "date", "house"]
+    latest = materialise(corrected_versions(log).select(*by, "tid", "tot", "withdrawn"))
+    old = code_totals(join_lookup(facts, latest.select("id"), ["id"], "left_semi"), by)
+    kept = (~F.col("withdrawn")).cast("long")
+    new = latest.select(*by, "tid", kept * F.zeroifnull("tot"), kept)
+    return _negated(old).union(new)
+
+
+def daily_increments(old_totals: DataFrame, new_totals: DataFrame) -> DataFrame:
+    """What each level gains when some totals per date, house and code give way to others."""
+    signed = _negated(old_totals).unionByName(new_totals)
+    increments = roll_up(signed, ["date", "house"], with_full=True)
     return increments.where((F.col("total_count") != 0) | (F.col("row_count") != 0))
 
 
@@ -48,8 +67,7 @@ def affected_series(
     These are the series of the changed totals and, per house, every series with a count on a day
     that thereby became active or inactive. ``daily`` are all the totals after the change.
     """
-    signed = before.withColumn("total_count", -F.col("total_count")).unionByName(after)
-    signed = signed.where(F.col("level").isin(*LEVELS))
+    signed = _negated(before).unionByName(after).where(F.col("level").isin(*LEVELS))
     series = signed.select(*rule.series)
     if rule.per_house:
         day = ["level", "date"]
@@ -74,3 +92,7 @@ def total_changes(old_daily: DataFrame, new_daily: DataFrame) -> DataFrame:
         .where(~F.col("old_count").eqNullSafe(F.col("new_count")))
         .withColumn("change_kind", change_kind)
     )
+
+
+def _negated(totals: DataFrame) -> DataFrame:
+    return totals.withColumns({name: -F.col(name) for name in MEASURES})

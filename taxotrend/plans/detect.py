@@ -45,11 +45,18 @@ def read_scores(warehouse: Warehouse, rule: ScoringRule) -> DataFrame:
 
 
 def store_baselines(
-    warehouse: Warehouse, rules: Sequence[ScoringRule] = (BY_HOUSE, POOLED)
+    warehouse: Warehouse,
+    rules: Sequence[ScoringRule] = (BY_HOUSE, POOLED),
+    daily: DataFrame | None = None,
 ) -> None:
-    """Replace the stored baselines by those of the daily totals under these rules."""
-    version = warehouse.daily.version()
-    daily = read_levels(warehouse, version)
+    """Replace the stored baselines by those of the stored daily totals, or of the given ones.
+
+    The totals are read once per rule.
+    """
+    version = 0
+    if daily is None:
+        version = warehouse.daily.require()
+        daily = read_levels(warehouse, version)
     variants = (baseline_rows(scoring.observations(daily, rule), rule) for rule in rules)
     warehouse.baselines.overwrite(reduce(DataFrame.unionByName, variants), origin(version, rules))
 

@@ -1,8 +1,10 @@
 """Keep a warehouse current without loading its archive again.
 
-The tables form a chain: facts (validated and feed), daily totals, then baselines and scores. Each
+The tables form a chain: facts and adjustments, then daily totals, then baselines and scores. Each
 records the version of its source that it reflects, and a refresh applies the difference since. So a
 job may stop between any two tables, or run twice, and the next refresh does just what is left.
+
+A log of corrections must hold every entry so far of the ids that it names.
 """
 
 from functools import reduce
@@ -24,17 +26,28 @@ from taxotrend.sources.warehouse import Warehouse
 def merge_corrections(warehouse: Warehouse, log: DataFrame, compact: bool = True) -> None:
     """Let the latest entry of each id in the log replace, add or withdraw its validated rows.
 
-    The log must hold every entry so far of the ids it names. ``compact`` then rewrites the table as
-    plain Parquet; without it the merge costs only the size of the log, and each read pays a join.
+    ``compact`` then rewrites the table as plain Parquet. Without it the merge costs only the size
+    of the log, and each later read pays a join.
     """
     warehouse.validated.require()
-    latest = corrections.latest_corrections(log)
-    versions = latest.select(*FACT_COLUMNS, F.col("withdrawn").alias(REMOVED))
-    warehouse.validated.upsert(validate(versions))
+    versions = corrections.corrected_versions(log)
+    warehouse.validated.upsert(versions.withColumnRenamed("withdrawn", REMOVED))
     if compact:
         warehouse.validated.compact()
 
 
+def correct_totals(warehouse: Warehouse, archive: DataFrame, log: DataFrame) -> None:
+    """Correct daily totals that were built from an archive outside the warehouse.
+
+    The archive, as validated facts, is searched for the corrected ids but never copied or changed.
+    """
+    warehouse.daily.require()
+    if warehouse.validated.version():
+        raise ValueError("This warehouse holds its own facts; merge the corrections into those")
+    warehouse.adjustments.upsert(corrections.adjustments(archive, log))
+    refresh_daily(warehouse)
+
+
 def split_by_arrival(deliveries: DataFrame, loads: int) -> list[DataFrame]:
     """Cut a backlog into loads that span equal times of arrival, so each commits on its own."""
     arrival = F.col("received_at")
@@ -68,16 +81,21 @@ def refresh(warehouse: Warehouse) -> None:
 
 
 def refresh_daily(warehouse: Warehouse) -> None:
-    """Apply to the daily totals whatever changed in the validated and feed tables."""
+    """Apply to the daily totals whatever changed in the archive and in the feed."""
     applied = warehouse.daily.marks()
-    sources = {"validated": warehouse.validated, "feed": warehouse.feed}
-    versions = {name: table.version() for name, table in sources.items()}
-    pending = {name: number for name, number in versions.items() if number > applied.get(name, 0)}
-    if "validated" in pending and "validated" not in applied and warehouse.daily.version():
-        raise ValueError("The daily totals were not built from the validated table; rebuild them")
-    for name, version in pending.items():
-        before, after = sources[name].difference(applied.get(name, 0), version)
-        add_totals(warehouse.daily, corrections.daily_increments(before, after), {name: version})
+    sources = {"adjustments": warehouse.adjustments, "feed": warehouse.feed}
+    if warehouse.validated.version():
+        if "validated" not in applied and warehouse.daily.version():
+            raise ValueError("The daily totals are not those of the validated table; rebuild them")
+        sources = {"validated": warehouse.validated, "feed": warehouse.feed}
+
+    for name, source in sources.items():
+        since, until = applied.get(name, 0), source.version()
+        if since < until:
+            sides = source.difference(since, until)
+            if name != "adjustments":
+                sides = [rollup.code_totals(facts, ["date", "house"]) for facts in sides]
+            add_totals(warehouse.daily, corrections.daily_increments(*sides), {name: until})
 
 
 def add_totals(table: VersionedTable, increments: DataFrame, marks: Marks) -> None:

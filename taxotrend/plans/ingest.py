@@ -48,7 +48,9 @@ def build_daily(warehouse: Warehouse) -> None:
 
 def store_daily(warehouse: Warehouse, facts: DataFrame, marks: Marks | None = None) -> None:
     """Replace the daily totals, at all six levels, by those of any validated facts."""
-    warehouse.daily.overwrite(rollup.stored_form(rollup.daily_totals(facts, with_full=True)), marks)
+    # The write sorts by level in any case; in date order, Parquet can skip to a range of days.
+    daily = rollup.daily_totals(facts, with_full=True).sortWithinPartitions("level", "date")
+    warehouse.daily.overwrite(rollup.stored_form(daily), marks)
 
 
 def validation_report(facts: DataFrame, headings: DataFrame) -> DataFrame:

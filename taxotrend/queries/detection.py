@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taxotrend.core.scratch import checkpoint
 from taxotrend.functions.codes import qualified_code
 from taxotrend.operators import scoring, summaries, taxonomy, tuning
 from taxotrend.plans import detect, ingest, staged_run
@@ -63,8 +64,7 @@ FROM observations GROUP BY ALL HAVING observation_count >= 10
 def store_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the baselines of both variants for later scoring, and read them back."""
     warehouse = Warehouse.scratch(spark)
-    ingest.store_daily(warehouse, inputs.facts(spark, data_dir))
-    detect.store_baselines(warehouse)
+    detect.store_baselines(warehouse, daily=checkpoint(inputs.daily(spark, data_dir)))
     return warehouse.baselines.read().drop("last_date")
 
 

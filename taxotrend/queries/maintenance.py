@@ -19,21 +19,21 @@ _CORRECTED = f"""(
         AND NOT withdrawn)"""
 
 
-def _stored_archive(spark: SparkSession, data_dir: str) -> Warehouse:
+def _stored_totals(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    ingest.store_validated(warehouse, read_table(spark, data_dir, "tag_counts"))
+    ingest.store_daily(warehouse, inputs.facts(spark, data_dir))
     return warehouse
 
 
 def _correct_daily(warehouse: Warehouse, data_dir: str) -> None:
     log = read_table(warehouse.spark, data_dir, "tag_corrections")
-    incremental.merge_corrections(warehouse, log, compact=False)
-    incremental.refresh_daily(warehouse)
+    incremental.correct_totals(warehouse, inputs.facts(warehouse.spark, data_dir), log)
 
 
 def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the validated archive, merge the corrections into it, and read it back."""
-    warehouse = _stored_archive(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    ingest.store_validated(warehouse, read_table(spark, data_dir, "tag_counts"))
     incremental.merge_corrections(warehouse, read_table(spark, data_dir, "tag_corrections"))
     return warehouse.validated.read()
 
@@ -43,8 +43,7 @@ MERGE_CORRECTIONS_SQL = f"WITH {sql.facts_of(_CORRECTED)} FROM facts"
 
 def refresh_daily_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring stored daily totals up to date with the corrections; return those that changed."""
-    warehouse = _stored_archive(spark, data_dir)
-    ingest.build_daily(warehouse)
+    warehouse = _stored_totals(spark, data_dir)
     uncorrected = warehouse.daily.version()
     _correct_daily(warehouse, data_dir)
     changes = corrections.total_changes(*warehouse.daily.difference(uncorrected))
@@ -64,8 +63,7 @@ GROUP BY level, date, house, tid HAVING old_count IS DISTINCT FROM new_count
 
 def rescore_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore the series that corrections affect; return the anomalies raised and cleared."""
-    warehouse = _stored_archive(spark, data_dir)
-    ingest.build_daily(warehouse)
+    warehouse = _stored_totals(spark, data_dir)
     detect.store_scores(warehouse, BY_HOUSE)
     scores = warehouse.scores(BY_HOUSE)
     published = scores.version()
@@ -86,8 +84,7 @@ WHERE coalesce(a.is_anomaly, false) <> coalesce(b.is_anomaly, false)
 
 def append_feed_to_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the feed, in three loads, to the archive's stored totals; return the new baselines."""
-    warehouse = Warehouse.scratch(spark)
-    ingest.store_daily(warehouse, inputs.facts(spark, data_dir))
+    warehouse = _stored_totals(spark, data_dir)
     detect.store_baselines(warehouse, [BY_HOUSE])
     for load in incremental.split_by_arrival(read_table(spark, data_dir, "tag_feed"), 3):
         incremental.append_feed(warehouse, load)

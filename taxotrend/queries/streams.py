@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from taxotrend.plans import detect, ingest
+from taxotrend.plans import detect
 from taxotrend.queries import inputs, sql
 from taxotrend.rules import BY_HOUSE
 from taxotrend.schemas import DAILY_KEY
@@ -71,8 +71,7 @@ WITH {sql.daily_of(sql.DISTINCT_FEED)} SELECT * RENAME (count AS total_count) FR
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's daily totals that are anomalous by the archive's stored baselines."""
     warehouse = Warehouse.scratch(spark)
-    ingest.store_daily(warehouse, inputs.facts(spark, data_dir))
-    detect.store_baselines(warehouse, [BY_HOUSE])
+    detect.store_baselines(warehouse, [BY_HOUSE], inputs.daily(spark, data_dir))
     feed = stream_table(spark, data_dir, "tag_feed")
     return _final_table(totals.start_alerts, feed, "alerts", warehouse)
 

@@ -56,6 +56,11 @@ class Warehouse:
         """
         return self.table("feed", [*FACT_COLUMNS, "given_tid", "date"])
 
+    @property
+    def adjustments(self) -> VersionedTable:
+        """Per corrected id, what it adds to the totals of an archive that is kept elsewhere."""
+        return self.table("adjustments", ["id"])
+
     @property
     def rejected_lines(self) -> VersionedTable:
         """The export lines that are not records, with the reason."""

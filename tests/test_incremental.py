@@ -56,6 +56,20 @@ def test_applying_corrections_again_changes_nothing(spark, warehouse):
         assert_same_rows(root_totals(warehouse), [("AC", 4), ("AD", 5)])
 
 
+def test_totals_follow_a_growing_log_while_the_archive_stays_untouched(spark, warehouse):
+    archive = validated(spark, [fact("AA", 1, id=1), fact("AA", 1, id=1), fact("AB", 4)])
+    log = [
+        (1, NOON, True, *fact(None, None, id=1)),
+        (2, NOON, False, *fact("AC", None, id=2)),
+        (3, NOON, False, *fact("AB", 5, id=1)),
+        (4, NOON, True, *fact("AC", 7, id=2)),
+    ]
+    ingest.store_daily(warehouse, archive)
+    for entries, expected in ((2, [("AB", 4), ("AC", 0)]), (4, [("AB", 9)]), (4, [("AB", 9)])):
+        incremental.correct_totals(warehouse, archive, frame(spark, log[:entries], CORRECTIONS))
+        assert_same_rows(root_totals(warehouse), expected)
+
+
 def test_a_day_that_falls_silent_affects_series_that_did_not_change(spark, warehouse):
     facts = [*series("AA", [0] + [9] * 9), fact("AB", 1, id=1), *series("AC", [5] * 12)[1:]]
     rule = replace(BY_HOUSE, z_threshold=2.5)
