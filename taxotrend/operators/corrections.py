@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxotrend.core.joins import join_lookup, join_null_safe, within_range
-from taxotrend.core.scratch import materialise
 from taxotrend.operators.rollup import MEASURES, code_totals, roll_up
 from taxotrend.operators.scoring import day_activity
 from taxotrend.operators.validation import validate
 from taxotrend.rules import ScoringRule
-from taxotrend.schemas import DAILY_KEY, FACT_COLUMNS, LEVELS
+from taxotrend.schemas import DAILY_KEY, LEVELS
 
 
 def latest_corrections(log: DataFrame) -> DataFrame:
@@ -25,21 +24,15 @@ def latest_corrections(log: DataFrame) -> DataFrame:
     )
 
 
-def corrected_versions(log: DataFrame) -> DataFrame:
-    """Per id in the log, its latest version, validated, and whether that is ``withdrawn``."""
-    return validate(latest_corrections(log).select(*FACT_COLUMNS, "withdrawn"))
-
-
-def adjustments(facts: DataFrame, log: DataFrame) -> DataFrame:
-    """Per corrected id, its latest version less its rows among the validated facts, as totals.
+def adjustments(facts: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per id, its latest correction less its rows among the validated facts, as totals.
 
     Every id has at least one row, so that it replaces what earlier corrections of it left.
     """
     by = ["id", "date", "house"]
-    latest = materialise(corrected_versions(log).select(*by, "tid", "tot", "withdrawn"))
     old = code_totals(join_lookup(facts, latest.select("id"), ["id"], "left_semi"), by)
     kept = (~F.col("withdrawn")).cast("long")
-    new = latest.select(*by, "tid", kept * F.zeroifnull("tot"), kept)
+    new = validate(latest).select(*by, "tid", kept * F.zeroifnull("tot"), kept)
     return _negated(old).union(new)
 
 

@@ -6,45 +6,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxotrend.core.graph import modular_communities, page_rank
+from taxotrend.core.joins import join_lookup
 from taxotrend.core.matrices import shared_counts
 from taxotrend.core.scratch import checkpoint, materialise
 from taxotrend.functions.codes import code_at
 from taxotrend.operators.sittings import ROOT_DEPTH, THEME_DEPTH
 
+# A document with more themes than this is worth a join to rid it of those that cannot matter.
+LARGE_DOCUMENT = 1024
+
 
 @dataclass(frozen=True)
 class ThemeNetwork:
-    """The themes with their ``documents``, and the pairs ``a`` < ``b`` with those ``shared``."""
+    """Each document's set of themes (``items``), and each theme's number of ``documents``."""
 
+    sets: DataFrame
     themes: DataFrame
-    pairs: DataFrame
     document_count: int
+    largest_set: int
 
+    def pairs(self, min_shared: int = 1) -> DataFrame:
+        """The themes ``a`` < ``b`` with at least that many documents ``shared``.
 
-def theme_network(facts: DataFrame, depth: int = THEME_DEPTH) -> ThemeNetwork:
-    """Build the network. A document has a theme if one of its rows gives it a positive count.
+        They are counted by matrix products, so a document adds one row and not a row per pair.
+        """
+        sets = self.sets
+        if min_shared > 1 and self.largest_set > LARGE_DOCUMENT:
+            # A theme in fewer documents than a pair needs is in no pair, so this loses nothing.
+            common = self.themes.where(F.col("documents") >= min_shared).select("tid")
+            is_large = F.size("items") > LARGE_DOCUMENT
+            raised = sets.where(is_large).select("filename", F.explode("items").alias("tid"))
+            sets = sets.where(~is_large).union(_sets(join_lookup(raised, common, ["tid"])))
+        return shared_counts(sets).where(F.col("shared") >= min_shared)
 
-    Each document shrinks to its set of themes before the shuffle, and the pairs are counted by
-    matrix products, so a document of any size adds one row and not a row per pair.
-    """
-    sets = materialise(
-        facts.where(F.col("tot") > 0)
-        .select("filename", code_at("tid", depth).alias("tid"))
-        .dropna()
-        .groupBy("filename")
-        .agg(F.collect_set("tid").alias("items"))
-        .select("items")
-    )
+
+def theme_network(facts: DataFrame, depth: int = THEME_DEPTH) -> ThemeNetwork:
+    """Build the network. A document has a theme if one of its rows gives it a positive count."""
+    raised = facts.where(F.col("tot") > 0).select("filename", code_at("tid", depth).alias("tid"))
+    sets = materialise(_sets(raised.dropna()))
     themes = sets.select(F.explode("items").alias("tid")).groupBy("tid")
     counted = checkpoint(themes.agg(F.count("*").alias("documents")))
-    return ThemeNetwork(counted, shared_counts(sets), sets.count())
+    document_count, largest_set = sets.agg(F.count("*"), F.max(F.size("items"))).first()
+    return ThemeNetwork(sets, counted, document_count, largest_set or 0)
 
 
 def cooccurrence(network: ThemeNetwork, min_shared: int = 5) -> DataFrame:
     """The pairs that share enough documents, and their ``lift`` over what chance would give."""
     pairs = (
-        network.pairs.toDF("tid_a", "tid_b", "shared_documents")
-        .where(F.col("shared_documents") >= min_shared)
+        network.pairs(min_shared)
+        .toDF("tid_a", "tid_b", "shared_documents")
         .join(network.themes.toDF("tid_a", "documents_a"), "tid_a")
         .join(network.themes.toDF("tid_b", "documents_b"), "tid_b")
     )
@@ -56,7 +66,7 @@ def cooccurrence(network: ThemeNetwork, min_shared: int = 5) -> DataFrame:
 def centrality(network: ThemeNetwork, damping: float = 0.85) -> DataFrame:
     """Each theme's PageRank, with edges weighted by shared documents."""
     nodes = network.themes.select(F.col("tid").alias("node"))
-    edges = network.pairs.toDF("node", "neighbour", "weight")
+    edges = network.pairs().toDF("node", "neighbour", "weight")
     return page_rank(nodes, edges, damping).withColumnRenamed("node", "tid")
 
 
@@ -66,7 +76,7 @@ def communities(network: ThemeNetwork) -> DataFrame:
     A community is named after its commonest theme, and ``root_count`` tells how far it cuts across
     the hierarchy. A theme that shares no document is a community of its own.
     """
-    edges = network.pairs.toDF("node", "neighbour", "weight")
+    edges = network.pairs().toDF("node", "neighbour", "weight")
     labels = modular_communities(edges).toDF("tid", "label")
     members = network.themes.join(labels, "tid", "left")
     members = members.withColumn("label", F.coalesce("label", "tid"))
@@ -78,3 +88,8 @@ def communities(network: ThemeNetwork) -> DataFrame:
     return members.join(groups, "label").select(
         "tid", "community", "community_size", "root_count", "documents"
     )
+
+
+def _sets(raised: DataFrame) -> DataFrame:
+    """Each document shrinks to its set of themes before the shuffle, however many rows it has."""
+    return raised.groupBy("filename").agg(F.collect_set("tid").alias("items"))

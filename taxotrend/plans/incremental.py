@@ -1,13 +1,12 @@
 """Keep a warehouse current without loading its archive again.
 
-The tables form a chain: facts and adjustments, then daily totals, then baselines and scores. Each
-records the version of its source that it reflects, and a refresh applies the difference since. So a
-job may stop between any two tables, or run twice, and the next refresh does just what is left.
-
-A log of corrections must hold every entry so far of the ids that it names.
+The tables form a chain: corrections, then facts or adjustments, then daily totals, then baselines
+and scores. Each records the version of its source that it reflects, and a refresh applies the
+difference since. So a job may stop between any two tables, or run twice, and the next one does just
+what is left. Logs and loads may come in any pieces and in any order.
 """
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -29,9 +28,13 @@ def merge_corrections(warehouse: Warehouse, log: DataFrame, compact: bool = True
     ``compact`` then rewrites the table as plain Parquet. Without it the merge costs only the size
     of the log, and each later read pays a join.
     """
+
+    def new_versions(latest: DataFrame) -> DataFrame:
+        return validate(latest.select(*FACT_COLUMNS, F.col("withdrawn").alias(REMOVED)))
+
     warehouse.validated.require()
-    versions = corrections.corrected_versions(log)
-    warehouse.validated.upsert(versions.withColumnRenamed("withdrawn", REMOVED))
+    _record_corrections(warehouse, log)
+    warehouse.validated.follow(warehouse.corrections, new_versions)
     if compact:
         warehouse.validated.compact()
 
@@ -44,7 +47,8 @@ def correct_totals(warehouse: Warehouse, archive: DataFrame, log: DataFrame) ->
     warehouse.daily.require()
     if warehouse.validated.version():
         raise ValueError("This warehouse holds its own facts; merge the corrections into those")
-    warehouse.adjustments.upsert(corrections.adjustments(archive, log))
+    _record_corrections(warehouse, log)
+    warehouse.adjustments.follow(warehouse.corrections, partial(corrections.adjustments, archive))
     refresh_daily(warehouse)
 
 
@@ -64,8 +68,9 @@ def append_feed(warehouse: Warehouse, deliveries: DataFrame) -> None:
 
     A fact counts once however often, and in however many loads, it is delivered.
     """
-    facts = deliveries.select(*FACT_COLUMNS).distinct()
-    warehouse.feed.upsert(validate(facts.withColumn("given_tid", F.col("tid"))))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*FACT_COLUMNS)), 256))
+    facts = deliveries.select(*FACT_COLUMNS).distinct().withColumn("digest", digest)
+    warehouse.feed.upsert(validate(facts))
     refresh_daily(warehouse)
 
 
@@ -152,6 +157,14 @@ def merge_edition(warehouse: Warehouse, headings: DataFrame) -> DataFrame:
     return changes
 
 
+def _record_corrections(warehouse: Warehouse, log: DataFrame) -> None:
+    """Keep each id's latest entry, so that an older one that is logged later cannot undo it."""
+    table = warehouse.corrections
+    if table.version():
+        log = log.unionByName(table.read(matching=log.select("id")))
+    table.upsert(corrections.latest_corrections(log).drop("change_count"))
+
+
 def _origin(table: VersionedTable) -> tuple[int, list[ScoringRule]]:
     """The version of the daily totals that a table reflects, and the rules it was made with."""
     table.require()

@@ -38,12 +38,6 @@ def stream_export_lines(
     return _named_lines(reader.text(path, recursiveFileLookup=True))
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("export_name"), F.col("value").alias("line_text")
-    )
-
-
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when an export is added, removed or rewritten. No content is read."""
     files.require(spark, path, "Fact exports")
@@ -60,7 +54,10 @@ def write_export_files(lines: DataFrame, path: str) -> None:
 
 
 def classify_lines(lines: DataFrame, layout: CsvLayout = EXPORT_LAYOUT) -> DataFrame:
-    """Add each line's typed fact columns, its ``line_class`` and whether it ``is_short``."""
+    """Add each line's typed fact columns and its ``line_class``.
+
+    A line ``is_short`` if it lacks trailing fields, and ``is_plain`` if it is obviously a record.
+    """
     line = F.col("line_text")
     numbers = {f"{name}_value": strict_integer(name, kind) for name, kind in _NUMBER_TYPES.items()}
     values = {name: F.col(value) for name, value in zip(_NUMBER_TYPES, numbers)}
@@ -112,9 +109,15 @@ def line_audit(classified: DataFrame) -> DataFrame:
     )
 
 
+def _named_lines(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("export_name"), F.col("value").alias("line_text")
+    )
+
+
 def _plain_record_pattern(layout: CsvLayout) -> str:
     """Matches lines that are certainly records: all fields there, numbers too short to overflow."""
     safe_digits = {IntegerType(): 9, LongType(): 18}
-    numbers = {name: f"[0-9]{{0,{safe_digits[kind]}}}" for name, kind in _NUMBER_TYPES.items()}
+    numbers = {name: f"[0-9]{{1,{safe_digits[kind]}}}" for name, kind in _NUMBER_TYPES.items()}
     fields = ",".join(numbers.get(name, '(?:"[^"]*+"|[^",]*+)') for name in layout.names)
     return rf"\A{fields}\z"

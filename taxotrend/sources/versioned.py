@@ -15,7 +15,7 @@ import bisect
 import itertools
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
@@ -169,6 +169,12 @@ class VersionedTable:
         if len(folders) > MAX_CHANGE_FOLDERS:
             self.compact(keep=self._settled_folder_count())
 
+    def follow(self, source: "VersionedTable", derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert what ``derive`` makes of the source's rows that this table has not seen yet."""
+        seen, current = self.marks().get("followed", 0), source.version()
+        if seen < current:
+            self.upsert(derive(source.written_since(seen, current)), {"followed": current})
+
     def compact(self, keep: int = 0) -> None:
         """Fold all folders but the first ``keep`` into one; by default into a plain snapshot."""
         old = self._load(self.require())

@@ -7,14 +7,7 @@ from pyspark.sql import SparkSession
 
 from taxotrend.core.scratch import scratch_folder
 from taxotrend.rules import ScoringRule
-from taxotrend.schemas import (
-    DAILY_KEY,
-    DAILY_LEVELS,
-    FACT_COLUMNS,
-    HOUSE_SERIES,
-    LEVELS,
-    PERIOD_GRAINS,
-)
+from taxotrend.schemas import DAILY_KEY, DAILY_LEVELS, HOUSE_SERIES, LEVELS, PERIOD_GRAINS
 from taxotrend.sources.versioned import VersionedTable
 
 
@@ -50,11 +43,13 @@ class Warehouse:
 
     @property
     def feed(self) -> VersionedTable:
-        """The validated facts of the feed, each once.
+        """The validated facts of the feed, each once. The date in the key narrows lookups."""
+        return self.table("feed", ["date", "digest"])
 
-        ``given_tid`` keeps apart the spellings of a missing code, and the date narrows lookups.
-        """
-        return self.table("feed", [*FACT_COLUMNS, "given_tid", "date"])
+    @property
+    def corrections(self) -> VersionedTable:
+        """The latest correction of each id among all that were ever applied."""
+        return self.table("corrections", ["id"])
 
     @property
     def adjustments(self) -> VersionedTable:

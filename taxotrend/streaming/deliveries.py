@@ -20,7 +20,7 @@ from taxotrend.operators.taxonomy import labels
 from taxotrend.operators.validation import validate
 from taxotrend.schemas import FACT_COLUMNS
 from taxotrend.sources.warehouse import Warehouse
-from taxotrend.streaming.runner import follow, start_updates
+from taxotrend.streaming.runner import start_updates
 from taxotrend.streaming.tables import live_table
 
 # The copies of one log entry are first thinned out in this many separate tasks.
@@ -105,7 +105,7 @@ def start_transfers(
 
     def handle(batch: DataFrame, _: int) -> None:
         slots.upsert(batch)
-        follow(slots, transfers, regroup)
+        transfers.follow(slots, regroup)
 
     return start_updates(updates, handle, warehouse, "transfers", interval)
 

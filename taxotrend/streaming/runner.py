@@ -10,7 +10,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from taxotrend.sources.versioned import VersionedTable
 from taxotrend.sources.warehouse import Warehouse
 
 _STATE_DEFAULTS = {
@@ -60,15 +59,6 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def follow(
-    source: VersionedTable, target: VersionedTable, derive: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Upsert what ``derive`` makes of the source's rows that the target has not seen yet."""
-    seen, current = target.marks().get("source", 0), source.version()
-    if current > seen:
-        target.upsert(derive(source.written_since(seen, current)), {"source": current})
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a stream copies them."""

@@ -6,6 +6,7 @@ only the results that rest on a changed total are derived again.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from taxotrend.rules import BY_HOUSE, ScoringRule
 from taxotrend.schemas import DAILY_KEY, FACT_COLUMNS
 from taxotrend.sources.versioned import REMOVED, VersionedTable
 from taxotrend.sources.warehouse import Warehouse
-from taxotrend.streaming.runner import follow, start_updates
+from taxotrend.streaming.runner import start_updates
 from taxotrend.streaming.tables import live_table
 
 
@@ -157,7 +158,7 @@ def _start_derived(
 
     def handle(facts: DataFrame, batch_id: int) -> None:
         _add_once(totals, sum_facts(facts), batch_id)
-        follow(totals, results, lambda changed: derive(totals, changed))
+        results.follow(totals, partial(derive, totals))
 
     return start_updates(first_deliveries(feed), handle, warehouse, name, interval)
 

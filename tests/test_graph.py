@@ -63,6 +63,14 @@ def test_theme_centrality_equals_the_solved_walk(spark, sample_dir):
     assert found["centrality"].values == pytest.approx(exact_page_rank(shared.values), rel=2e-5)
 
 
+def test_a_document_with_a_hundred_thousand_rare_themes_still_counts(spark):
+    facts = [fact(tid, 1, filename=name) for tid in ("AA:1", "AB:2") for name in "abcde"]
+    rare = spark.range(100_000).selectExpr("'a' AS filename", "'X:' || id AS tid", "1 AS tot")
+    rows = validated(spark, facts).select(*rare.columns).union(rare)
+    found = network.cooccurrence(network.theme_network(rows))
+    assert found.collect() == [("AA:1", "AB:2", 5, 5, 5, 1.0)]
+
+
 def test_planted_communities_are_found_across_roots(spark):
     planted = [[f"{root}:{number}" for root in ("AA", "AB", "AC", "AD")] for number in range(3)]
     raised = [pair for themes in planted for pair in combinations(themes, 2)] * 3

@@ -40,7 +40,7 @@ def test_refreshed_tables_equal_a_rebuild_from_the_corrected_facts(spark, wareho
     assert_same_rows(warehouse.scores(POOLED).read(), rebuilt.scores(POOLED).read())
 
 
-def test_applying_corrections_again_changes_nothing(spark, warehouse):
+def test_corrections_that_come_again_or_too_late_change_nothing(spark, warehouse):
     facts = [fact("AA", 1, id=1), fact("AA", 1, id=1), fact("AB", 0, id=2), fact("AC", 4)]
     log = [
         (3, NOON, False, *fact("AD", 5, id=1)),
@@ -50,8 +50,8 @@ def test_applying_corrections_again_changes_nothing(spark, warehouse):
         (6, NOON, True, *fact(None, None, id=99)),
     ]
     build(warehouse, frame(spark, facts, FACTS))
-    for _ in range(2):
-        incremental.merge_corrections(warehouse, frame(spark, log, CORRECTIONS), compact=False)
+    for entries in (log, log, log[1:3]):
+        incremental.merge_corrections(warehouse, frame(spark, entries, CORRECTIONS), compact=False)
         incremental.refresh_daily(warehouse)
         assert_same_rows(root_totals(warehouse), [("AC", 4), ("AD", 5)])
 

@@ -35,6 +35,14 @@ def test_a_large_lookup_is_joined_with_hot_keys_spread_out(skewed, lookup, setti
     assert tasks.agg(F.max("count")).first()[0] <= 5000
 
 
+def test_a_stream_can_be_joined_to_a_large_lookup(spark, skewed, lookup, tmp_path):
+    skewed.write.parquet(str(tmp_path / "rows"))
+    stream = spark.readStream.schema(skewed.schema).parquet(str(tmp_path / "rows"))
+    sink = join_lookup(stream, lookup, ["key"], "left", broadcast_bytes=1000).writeStream
+    sink.trigger(availableNow=True).start(format="memory", queryName="joined").awaitTermination()
+    assert_same_rows(spark.table("joined"), skewed.join(lookup, "key", "left"))
+
+
 def test_null_keys_can_match_each_other(spark):
     left = frame(spark, [(None, 1), ("", 2), ("a", 3)], "key string, left int")
     right = frame(spark, [(None, 4), ("b", 5)], "key string, right int")

@@ -57,3 +57,19 @@ def test_reading_a_level_prunes_the_other_folders(spark, warehouse, odd_dir):
     ingest.store_daily(warehouse, inputs.facts(spark, odd_dir))
     plan = plan_of(warehouse.daily.read().where("level = 's2'"))
     assert re.search(r"PartitionFilters: \[[^]]*= s2", plan)
+
+
+def test_a_hot_id_is_split_when_changes_are_too_large_to_broadcast(spark, warehouse, settings):
+    # The sizes at which Spark splits a partition, scaled down to this table.
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    rows = spark.range(0, 60_000, numPartitions=8)
+    rows = rows.selectExpr("if(id % 3 = 0, id, 7) AS id", "sha2(string(id), 256) AS filename")
+    warehouse.validated.overwrite(rows)
+    warehouse.validated.upsert(rows.where("id = 3"))
+    assert "skew=true" in plan_of(warehouse.validated.read())
