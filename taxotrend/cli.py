@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -52,7 +53,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("taxotrend").setLevel(logging.INFO)
     try:
         return args.handler(spark or build_session(), args) or 0
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
 
@@ -177,12 +178,6 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         result.show(args.rows, truncate=50)
 
 
-def _queries(_: SparkSession, __: Arguments) -> None:
-    """List the ready-made queries."""
-    for name, query in all_queries().items():
-        print(f"{name}: {query.run.__doc__}")
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="taxotrend", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -248,12 +243,13 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--order", nargs="+", default=(), help="columns to order the rows by")
 
     options = command(_query)
-    options.add_argument("name", choices=all_queries(), metavar="name", help="see 'queries'")
+    queries = all_queries()
+    options.formatter_class = argparse.RawDescriptionHelpFormatter
+    options.epilog = "\n".join(f"{name}: {query.run.__doc__}" for name, query in queries.items())
+    options.add_argument("name", choices=queries, metavar="name", help="one of those below")
     options.add_argument("data_dir", help="folder of the input tables")
     options.add_argument("--rows", type=int, default=20, help="rows to show")
     options.add_argument("--output", help="write the result to this new Parquet folder instead")
-
-    command(_queries)
     return parser
 
 

@@ -1,22 +1,25 @@
 """A Spark session with settings that suit the library. The library works in any other too."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+_STARTUP_SETTINGS = {
     "spark.app.name": "taxotrend",
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Lets Spark discard the checkpoints of iterative jobs once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Sketches and percentiles are kept per code; at the default of 128 groups Spark sorts instead.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` override the library's defaults."""
-    conf = SparkConf().setAll((_DEFAULTS | (settings or {})).items())
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or join a session, and tune what neither ``settings`` nor the cluster has set."""
+    spark = SparkSession.builder.config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    # Sketches and percentiles are kept per code; at the default of 128 groups Spark sorts instead.
+    tuning = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 16_384}
+    if spark.sparkContext.master.startswith("local"):
+        tuning["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    for key, value in tuning.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -58,7 +58,9 @@ def test_a_missing_input_is_an_error_message_and_not_a_trace(run, warehouse):
     assert "absent.csv" in run("run", warehouse.root, "--exports", "absent.csv", status=1).err
 
 
-def test_ready_made_queries_can_be_listed_and_run(run, odd_dir, tmp_path):
-    assert "level_profile: How many" in run("queries").out
+def test_ready_made_queries_can_be_listed_and_run(run, odd_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("query", "--help")
+    assert "level_profile: How many" in capsys.readouterr().out
     run("query", "level_profile", odd_dir, "--output", tmp_path / "result")
     assert pq.read_table(tmp_path / "result").num_rows == 5
