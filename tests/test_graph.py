@@ -55,9 +55,9 @@ def test_page_rank_with_islands_a_lone_node_and_uneven_weights(spark):
     assert centralities == pytest.approx(exact_page_rank(weights), rel=2e-5)
 
 
-def test_theme_centrality_equals_the_solved_walk(spark, sample_dir):
-    shared = shared_documents(sample_dir)
-    found = documents.theme_centrality(spark, sample_dir).toPandas().set_index("tid").sort_index()
+def test_theme_centrality_equals_the_solved_walk(spark, data_dir):
+    shared = shared_documents(data_dir)
+    found = documents.theme_centrality(spark, data_dir).toPandas().set_index("tid").sort_index()
     assert list(found.index) == list(shared.index)
     assert list(found["neighbour_count"]) == list((shared > 0).sum())
     assert found["centrality"].values == pytest.approx(exact_page_rank(shared.values), rel=2e-5)

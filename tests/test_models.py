@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from taxotrend.models import clusters, expected_counts, house_classifier, sitting_patterns, topics
 from taxotrend.operators.sittings import ROOT_DEPTH, SITTING, mentions
@@ -150,3 +151,11 @@ def test_planted_topics_are_recovered(spark):
     assert leading["weight"].min() > 0.8
     for filename, codes in zip(leading["filename"], leading["topic_codes"]):
         assert {code[:2] for code in codes.split()} == {filename[:2]}
+
+
+def test_every_document_with_a_code_gets_a_whole_mixture_of_topics(spark, odd_dir):
+    query = f"""WITH {sql.FACTS} SELECT DISTINCT filename, 20, 1::DOUBLE FROM facts
+        WHERE tot > 0 AND tid IS NOT NULL AND filename IS NOT NULL"""
+    mixtures = learning.document_topics(spark, odd_dir).groupBy("filename")
+    found = mixtures.agg(F.count_distinct("topic_id"), F.sum("weight"))
+    assert_same_rows(found, run_sql(query, odd_dir))
