@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxotrend.core.joins import fits_broadcast
+from taxotrend.core.joins import join_strategy
 from taxotrend.core.scratch import cached, checkpoint
 
 
@@ -96,12 +96,11 @@ class _Adjacency:
 
     edges: DataFrame
     nodes: DataFrame
-    nodes_fit_broadcast: bool
+    node_join_strategy: str
 
     def with_neighbours(self, state: DataFrame) -> DataFrame:
         """The edges with the state of the node at their far end."""
-        state = state.withColumnRenamed("node", "neighbour")
-        state = F.broadcast(state) if self.nodes_fit_broadcast else state
+        state = state.withColumnRenamed("node", "neighbour").hint(self.node_join_strategy)
         return self.edges.join(state, "neighbour")
 
 
@@ -117,13 +116,13 @@ def _adjacency(edges: DataFrame) -> Iterator[_Adjacency]:
     loops = nodes.select("node", "node", F.lit(0))
     with cached(directed.union(loops).repartition("node")) as by_node:
         by_node.count()
-        yield _Adjacency(by_node, nodes, fits_broadcast(nodes))
+        yield _Adjacency(by_node, nodes, join_strategy(nodes))
 
 
 def _solve_visits(graph: _Adjacency, damping: float, tolerance: float) -> DataFrame:
     """Conjugate gradients, in the form of Chronopoulos and Gear (1989) with one sum per step.
 
-    Undirected edges make the equations symmetric. A group of themes that is nearly cut off from
+    Undirected edges make the equations symmetric. A group of nodes that is nearly cut off from
     the rest costs this method one more step, where it costs power iteration sixty.
     """
     residual, effect = F.col("residual"), F.col("effect")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taxotrend.core.scratch import checkpoint
 
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 32 << 20
 # A key is hot if it holds this share of a sample; at most 1 / HOT_SHARE keys can.
 HOT_SHARE = 0.001
 HOT_SAMPLE_FRACTION = 0.01
@@ -30,31 +30,27 @@ def join_lookup(
     ``inner`` or one of the left joins.
     """
     lookup = checkpoint(lookup)
-    if fits_broadcast(lookup, broadcast_bytes):
+    if join_strategy(lookup, broadcast_bytes) == "broadcast":
         return rows.join(F.broadcast(lookup), list(on), how)
     return _join_salted(rows, lookup, on, how)
 
 
-def fits_broadcast(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> bool:
-    """Whether a table of numbers, dates and text takes at most that much room, uncompressed."""
-    texts = [name for name, data_type in table.dtypes if data_type == "string"]
-    text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
+def join_strategy(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> str:
+    """The hint for joining a flat table: ``broadcast`` if it measures small, else ``merge``.
+
+    Left alone, Spark would decide by compressed file sizes, which can be fifty times too low.
+    """
+    texts = [name for name, data_type in table.dtypes if data_type in ("string", "binary")]
+    text_bytes = (F.zeroifnull(F.octet_length(name)) for name in texts)
     row_bytes = sum(text_bytes, F.lit(8 * (len(table.columns) + 1)))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes
+    (size,) = table.agg(F.zeroifnull(F.sum(row_bytes))).first()
+    return "broadcast" if size <= broadcast_bytes else "merge"
 
 
-def _join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in on))
-    if rows.isStreaming:
-        lanes = F.lit(STREAM_LANES)
-    else:
-        sample = rows.select(key_hash.alias("key")).sample(HOT_SAMPLE_FRACTION, seed=0)
-        (hot_keys,) = sample.freqItems(["key"], HOT_SHARE).first()
-        lanes = F.when(key_hash.isin(hot_keys), HOT_KEY_LANES).otherwise(1)
-    # Unlike a random number, the partition gives a row the same lane when its task is run again.
-    spread = rows.withColumn("_lane", F.spark_partition_id() % lanes)
-    copies = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return spread.join(copies, [*on, "_lane"], how).drop("_lane")
+def measured(table: DataFrame) -> DataFrame:
+    """The table computed once, and marked to be broadcast in joins only if it is small."""
+    table = checkpoint(table)
+    return table.hint(join_strategy(table))
 
 
 def join_null_safe(
@@ -87,3 +83,17 @@ def within_range(keys: DataFrame) -> Column:
         low, high = (F.lit(text).cast(kind) for text in texts)
         within &= F.col(name).between(low, high) | F.col(name).isNull()
     return within
+
+
+def _join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in on))
+    if rows.isStreaming:
+        lanes = F.lit(STREAM_LANES)
+    else:
+        sample = rows.select(key_hash.alias("key")).sample(HOT_SAMPLE_FRACTION, seed=0)
+        (hot_keys,) = sample.freqItems(["key"], HOT_SHARE).first()
+        lanes = F.when(key_hash.isin(hot_keys), HOT_KEY_LANES).otherwise(1)
+    # Unlike a random number, the partition gives a row the same lane when its task is run again.
+    spread = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    copies = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return spread.join(copies, [*on, "_lane"], how).drop("_lane")

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxotrend.core.joins import measured
 from taxotrend.core.scratch import checkpoint
 from taxotrend.functions.dates import weekday_name
 from taxotrend.functions.kernels import clip_outliers
@@ -76,7 +77,7 @@ def zero_filled_anomalies(counts: DataFrame, rule: ScoringRule = BY_HOUSE) -> Da
     """
     group = ["level", "house"]
     counts = checkpoint(counts)
-    calendar = checkpoint(sitting_calendar(counts, group))
+    calendar = measured(sitting_calendar(counts, group))
     series = series_window(HOUSE_SERIES)
     described = counts.join(calendar, [*group, "date"]).select(
         "*",

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxotrend.core.joins import measured
 from taxotrend.core.matrices import nearest_vectors
 from taxotrend.core.ranking import top_per_group
 from taxotrend.core.scratch import checkpoint
@@ -18,7 +19,7 @@ def distinctive_codes(counts: DataFrame, k: int = 20) -> DataFrame:
     """
     counts = checkpoint(counts.withColumnRenamed("count", "house_count"))
     houses = counts.groupBy("house").agg(F.sum("house_count").alias("house_total"))
-    sized = counts.join(houses, "house").withColumns(
+    sized = counts.join(measured(houses), "house").withColumns(
         {
             "code_total": F.sum("house_count").over(Window.partitionBy("tid")),
             "grand_total": counts.agg(F.sum("house_count")).scalar(),

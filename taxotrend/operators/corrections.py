@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxotrend.core.joins import join_lookup, join_null_safe, within_range
+from taxotrend.core.joins import join_lookup, join_null_safe, measured, within_range
 from taxotrend.operators.rollup import MEASURES, code_totals, roll_up
 from taxotrend.operators.scoring import day_activity
 from taxotrend.operators.validation import validate
@@ -49,25 +49,24 @@ def incremented(daily: DataFrame, increments: DataFrame) -> DataFrame:
         *DAILY_KEY, *(F.col(name).alias(f"stored_{name}") for name in MEASURES)
     )
     sums = ((F.zeroifnull(f"stored_{name}") + F.col(name)).alias(name) for name in MEASURES)
-    return join_null_safe(stored, increments, DAILY_KEY, "right").select(*DAILY_KEY, *sums)
+    both = join_null_safe(stored.hint("merge"), increments, DAILY_KEY, "right")
+    return both.select(*DAILY_KEY, *sums)
 
 
 def affected_series(
-    daily: DataFrame, before: DataFrame, after: DataFrame, rule: ScoringRule
+    old_daily: DataFrame, new_daily: DataFrame, changed_keys: DataFrame, rule: ScoringRule
 ) -> DataFrame:
-    """The series whose scores may differ once the totals ``before`` gave way to those ``after``.
+    """The series whose scores may differ between two states of the daily totals.
 
     These are the series of the changed totals and, per house, every series with a count on a day
-    that thereby became active or inactive. ``daily`` are all the totals after the change.
+    that thereby became active or inactive.
     """
-    signed = _negated(before).unionByName(after).where(F.col("level").isin(*LEVELS))
-    series = signed.select(*rule.series)
+    series = changed_keys.where(F.col("level").isin(*LEVELS)).select(*rule.series)
     if rule.per_house:
         day = ["level", "date"]
-        shifts = signed.groupBy(*day).agg(F.sum("total_count").alias("shift"))
-        was_active = F.col("total_count") - F.col("shift") > 0
-        flipped = day_activity(daily).join(shifts, day).where(F.col("is_active") != was_active)
-        series = series.union(daily.join(flipped, day, "left_semi").select(*rule.series))
+        active = day_activity(old_daily).union(day_activity(new_daily)).where("is_active")
+        flipped = measured(active.groupBy(*day).count().where(F.col("count") == 1))
+        series = series.union(new_daily.join(flipped, day, "left_semi").select(*rule.series))
     return series.distinct()
 
 

@@ -40,7 +40,7 @@ def leading_children(daily: DataFrame, rule: ScoringRule = BY_HOUSE, k: int = 3)
     child_series = Window.partitionBy("house", "child_tid")
     average = F.sum("child_count").over(child_series) / F.col("observation_count")
     behind_spikes = (
-        parents.join(children, ["date", "house", "tid"])
+        parents.join(children.hint("merge"), ["date", "house", "tid"])
         .withColumn("excess", F.col("child_count") - average)
         .where(F.col("is_anomaly") & (F.col("z_score") > 0))
     )
@@ -127,9 +127,8 @@ def episodes(anomalies: DataFrame, max_gap_days: int = 4) -> DataFrame:
         .select("house", "date", "tid", "z_score", run.alias("node"))
     )
     above = members.select("house", "date", F.col("tid").alias("prefix"), "node")
-    links = _with_prefixes(members.withColumnRenamed("node", "neighbour")).join(
-        above, ["house", "date", "prefix"]
-    )
+    below = _with_prefixes(members.withColumnRenamed("node", "neighbour"))
+    links = below.join(above.hint("merge"), ["house", "date", "prefix"])
     return (
         members.join(connected_components(links), "node", "left")
         .groupBy("house", F.coalesce("component", "node").alias("episode"))

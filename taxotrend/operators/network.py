@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxotrend.core.graph import modular_communities, page_rank
-from taxotrend.core.joins import join_lookup
+from taxotrend.core.joins import join_lookup, join_strategy
 from taxotrend.core.matrices import shared_counts
 from taxotrend.core.scratch import checkpoint, materialise
 from taxotrend.functions.codes import code_at
@@ -52,11 +52,12 @@ def theme_network(facts: DataFrame, depth: int = THEME_DEPTH) -> ThemeNetwork:
 
 def cooccurrence(network: ThemeNetwork, min_shared: int = 5) -> DataFrame:
     """The pairs that share enough documents, and their ``lift`` over what chance would give."""
+    themes = network.themes.hint(join_strategy(network.themes))
     pairs = (
         network.pairs(min_shared)
         .toDF("tid_a", "tid_b", "shared_documents")
-        .join(network.themes.toDF("tid_a", "documents_a"), "tid_a")
-        .join(network.themes.toDF("tid_b", "documents_b"), "tid_b")
+        .join(themes.toDF("tid_a", "documents_a"), "tid_a")
+        .join(themes.toDF("tid_b", "documents_b"), "tid_b")
     )
     by_chance = F.col("documents_a") / network.document_count * F.col("documents_b")
     lift = (F.col("shared_documents") / by_chance).alias("lift")

@@ -82,7 +82,10 @@ def strongest(anomalies: DataFrame, k: int = 50) -> DataFrame:
 
 
 def highest(anomalies: DataFrame, k: int = 50) -> DataFrame:
-    """The ``k`` anomalies with the largest signed score, and all that tie with the last."""
+    """The ``k`` anomalies with the largest signed score, and all that tie with the last.
+
+    The anomalies are read twice: once for the cut, so that only those above it meet in one task.
+    """
     height = comparable("z_score")
     cut = anomalies.orderBy(height.desc()).limit(k).agg(F.min(height)).scalar()
     position = F.row_number().over(Window.orderBy(height.desc(), *DAILY_KEY))

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxotrend.core.joins import measured
 from taxotrend.core.ranking import top_per_group
 from taxotrend.core.scratch import checkpoint
 from taxotrend.functions.kernels import period_bounds
@@ -28,7 +29,7 @@ _POINT = ("date", "count", "share", "moving_mean", "running_total")
 def filled_shares(counts: DataFrame) -> DataFrame:
     """The count and ``share`` of each code that a house ever used, on each of its sittings."""
     counts = checkpoint(counts)
-    calendar = checkpoint(sitting_calendar(counts))
+    calendar = measured(sitting_calendar(counts))
     filled = fill_absences(counts.join(calendar, list(SITTING)), calendar)
     return filled.withColumn("share", F.col("count") / F.col("sitting_total"))
 
@@ -64,7 +65,7 @@ def monthly_movers(counts: DataFrame, k: int = 5) -> DataFrame:
     roles = F.stack(F.lit(2), own_month, share, nothing, F.col("next_month"), nothing, share)
     change = comparable("share_change")
     changes = (
-        monthly.join(months, list(SITTING))
+        monthly.join(measured(months), list(SITTING))
         .select(*_SERIES, roles.alias("month_start", "share", "previous_share"))
         .where(F.col("month_start").isNotNull())
         .groupBy(*_SERIES, "month_start")
@@ -97,7 +98,7 @@ def share_moments(shares: DataFrame, *more: Column) -> DataFrame:
 
 def present_shares(counts: DataFrame, calendar: DataFrame) -> DataFrame:
     """The counts joined to their calendar, with their ``share`` of the sitting."""
-    placed = counts.join(calendar, list(SITTING))
+    placed = counts.join(measured(calendar), list(SITTING))
     return placed.withColumn("share", F.col("count") / F.col("sitting_total"))
 
 

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxotrend.core.scratch import checkpoint
 from taxotrend.operators import rollup, scoring, summaries
 from taxotrend.rules import BY_HOUSE, POOLED, ScoringRule
 from taxotrend.schemas import HOUSE_SERIES, LEVELS
@@ -69,12 +70,12 @@ def read_baselines(warehouse: Warehouse, rule: ScoringRule) -> DataFrame:
 def write_summary(
     warehouse: Warehouse, scores: DataFrame, rule: ScoringRule, generated_at: str | None = None
 ) -> dict:
-    """Publish the summary of scores, which are read several times and so should be stored.
+    """Publish the summary of scores. Pooled ones are read twice, and so should be stored.
 
     Without anomalies the document is written all the same, with empty lists.
     """
     generated_at = generated_at or current_time()
-    anomalies = scoring.anomalies(scores)
+    anomalies = checkpoint(scoring.anomalies(scores))
     if rule.per_house:
         document = summaries.by_house_document(anomalies, rule, generated_at)
     else:

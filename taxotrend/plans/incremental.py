@@ -12,6 +12,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxotrend.core.joins import measured
 from taxotrend.core.scratch import cached, checkpoint
 from taxotrend.operators import corrections, rollup, scoring, taxonomy
 from taxotrend.operators.validation import validate
@@ -177,8 +178,9 @@ def _affected(
 ) -> tuple[DataFrame, DataFrame]:
     """The series affected between two versions of the daily totals, and their observations now."""
     daily = checkpoint(detect.read_levels(warehouse, until).select(*DAILY_KEY, "total_count"))
-    before, after = warehouse.daily.difference(since, until)
-    series = checkpoint(corrections.affected_series(daily, before, after, rule))
+    old_daily = detect.read_levels(warehouse, since) if since else daily.limit(0)
+    changed = warehouse.daily.keys_changed_since(since, until)
+    series = measured(corrections.affected_series(old_daily, daily, changed, rule))
     return series, scoring.observations(daily, rule).join(series, rule.series, "left_semi")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxotrend.core.scratch import materialise
+from taxotrend.core.scratch import checkpoint, materialise
 from taxotrend.operators import summaries
 from taxotrend.plans import detect
 from taxotrend.queries import inputs, sql
@@ -64,7 +64,7 @@ FROM anomalies QUALIFY position <= 50
 
 def top_anomalies_signed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty pooled anomalies with the highest score, and all that tie with the last."""
-    return summaries.highest(materialise(inputs.anomalies(spark, data_dir, POOLED)))
+    return summaries.highest(checkpoint(inputs.anomalies(spark, data_dir, POOLED)))
 
 
 TOP_ANOMALIES_SIGNED_SQL = f"""
@@ -123,15 +123,14 @@ FROM runs QUALIFY position <= 10
 
 def _published_summary(spark: SparkSession, scores: DataFrame, rule: ScoringRule) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    needed = scores.drop("std_dev", "median", "percentile_95")
-    detect.write_summary(warehouse, materialise(needed), rule)
+    detect.write_summary(warehouse, scores, rule)
     return detect.read_summary(warehouse, rule)
 
 
 def anomaly_summary_by_house(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the per-house summary document, and return its totals and lists as rows."""
-    flagged = inputs.scores(spark, data_dir).where("is_anomaly")
-    return summaries.by_house_entries(_published_summary(spark, flagged, BY_HOUSE))
+    scores = inputs.scores(spark, data_dir)
+    return summaries.by_house_entries(_published_summary(spark, scores, BY_HOUSE))
 
 
 ANOMALY_SUMMARY_BY_HOUSE_SQL = f"""
@@ -151,7 +150,7 @@ FROM ({ANOMALY_TOTALS_SQL})
 
 def anomaly_summary_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the pooled summary document, and return its lists as rows."""
-    scores = inputs.scores(spark, data_dir, POOLED)
+    scores = materialise(inputs.scores(spark, data_dir, POOLED).drop("median", "percentile_95"))
     return summaries.pooled_entries(_published_summary(spark, scores, POOLED))
 
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from taxotrend.core.joins import BROADCAST_BYTES
+
 _STARTUP_SETTINGS = {
     "spark.app.name": "taxotrend",
     "spark.ui.enabled": "false",
@@ -10,13 +12,19 @@ _STARTUP_SETTINGS = {
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_TUNING = {
+    # Broadcast by the sizes that Spark has measured while running, and never by its estimates.
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": BROADCAST_BYTES,
+    # Sketches and percentiles are kept per code; at the default of 128 groups Spark sorts instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 16_384,
+}
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session, and tune what neither ``settings`` nor the cluster has set."""
     spark = SparkSession.builder.config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate()
-    # Sketches and percentiles are kept per code; at the default of 128 groups Spark sorts instead.
-    tuning = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 16_384}
+    tuning = dict(_TUNING)
     if spark.sparkContext.master.startswith("local"):
         tuning["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
     for key, value in tuning.items():

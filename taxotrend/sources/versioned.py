@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from taxotrend.core import files
-from taxotrend.core.joins import join_null_safe, within_range
+from taxotrend.core.joins import join_null_safe, join_strategy, within_range
 
 # The optional boolean column of an upsert that marks a row as the removal of its key.
 REMOVED = "_removed"
@@ -109,7 +109,7 @@ class VersionedTable:
         """The rows of a version, by default the current one.
 
         ``matching`` holds values of some or all key columns, and only their rows are returned.
-        It is read twice, so it should be stored or cached.
+        It is read several times, so it should be stored or cached.
         """
         found = self._load(version or self.require())
         return _live(self._latest(found.folders, found, matching))
@@ -122,20 +122,23 @@ class VersionedTable:
         upserted = self._upserted(since, until)
         return _live(self._latest(upserted, last)) if upserted else self.read(until).limit(0)
 
-    def replaced_since(self, since: int, until: int) -> DataFrame:
-        """The rows of version ``since`` that were replaced or removed up to version ``until``."""
+    def keys_changed_since(self, since: int, until: int) -> DataFrame:
+        """The keys, with repeats, that were written or removed between two versions."""
         last = self._load(until)
-        if 0 < since < last.last_overwrite:
-            return self.read(since)
-        upserted = self._upserted(since, until) if since else []
-        if not upserted:
-            return self.read(until).limit(0)
-        return self.read(since, matching=self._stack(upserted, last).select(*self.keys))
+        if since < last.last_overwrite:
+            rows = self.read(until).union(self.read(since)) if since else self.read(until)
+        else:
+            upserted = self._upserted(since, until)
+            rows = self._stack(upserted, last) if upserted else self.read(until).limit(0)
+        return rows.select(*self.keys)
 
     def difference(self, since: int, until: int | None = None) -> tuple[DataFrame, DataFrame]:
         """The rows that went, and those that came, up to ``until`` or the current version."""
         until = until or self.require()
-        return self.replaced_since(since, until), self.written_since(since, until)
+        came = self.written_since(since, until)
+        if not since:
+            return came.limit(0), came
+        return self.read(since, matching=self.keys_changed_since(since, until)), came
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Replace all rows and all marks."""
@@ -203,10 +206,13 @@ class VersionedTable:
         in_range = F.lit(True) if matching is None else within_range(matching)
         stacked = rows = self._stack(names, version).where(in_range)
         if matching is not None:
-            rows = join_null_safe(rows, matching.distinct(), matching.columns, "left_semi")
+            wanted = matching.distinct().hint(join_strategy(matching))
+            rows = join_null_safe(rows, wanted, matching.columns, "left_semi")
         if len(names) > 1:
             step = F.col("_step")
-            later = stacked.where(step > 0).groupBy(*self.keys).agg(F.max(step).alias("_last"))
+            changed = stacked.where(step > 0).select(*self.keys, step)
+            later = changed.groupBy(*self.keys).agg(F.max(step).alias("_last"))
+            later = later.hint(join_strategy(changed))
             rows = join_null_safe(rows, later, self.keys, "left_anti", step < F.col("_last"))
         return rows.select(*StructType.fromJson(version.schema).names, REMOVED)
 

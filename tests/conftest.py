@@ -55,13 +55,13 @@ def data_dir(request):
 @pytest.fixture
 def settings(spark):
     """A function that changes settings of the session until the test ends."""
-    changed = []
+    earlier = {}
 
     def change(values):
         for key, value in values.items():
-            changed.append(key)
+            earlier.setdefault(key, spark.conf.get(key))
             spark.conf.set(key, value)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in earlier.items():
+        spark.conf.set(key, value)

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from taxotrend.plans import ingest
 from taxotrend.queries import inputs
@@ -63,7 +64,6 @@ def test_a_hot_id_is_split_when_changes_are_too_large_to_broadcast(spark, wareho
     # The sizes at which Spark splits a partition, scaled down to this table.
     settings(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
@@ -71,5 +71,5 @@ def test_a_hot_id_is_split_when_changes_are_too_large_to_broadcast(spark, wareho
     rows = spark.range(0, 60_000, numPartitions=8)
     rows = rows.selectExpr("if(id % 3 = 0, id, 7) AS id", "sha2(string(id), 256) AS filename")
     warehouse.validated.overwrite(rows)
-    warehouse.validated.upsert(rows.where("id = 3"))
-    assert "skew=true" in plan_of(warehouse.validated.read())
+    warehouse.validated.upsert(spark.range(100, 1_500_000).withColumn("filename", F.lit("")))
+    assert "skew=true" in plan_of(warehouse.validated.read().where("filename <> ''"))
