@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from taxotrend.core.joins import join_strategy
 from taxotrend.core.scratch import cached, checkpoint
 
+EDGES_PER_PARTITION = 100_000
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge in both directions, with its other columns."""
@@ -114,7 +116,10 @@ def _adjacency(edges: DataFrame) -> Iterator[_Adjacency]:
         )
     )
     loops = nodes.select("node", "node", F.lit(0))
-    with cached(directed.union(loops).repartition("node")) as by_node:
+    # Spark does not resize cached partitions, and every step pays for each of them.
+    (edge_count,) = nodes.agg(F.zeroifnull(F.sum("neighbour_count"))).first()
+    partitions = 1 + edge_count // EDGES_PER_PARTITION
+    with cached(directed.union(loops).repartition(partitions, "node")) as by_node:
         by_node.count()
         yield _Adjacency(by_node, nodes, join_strategy(nodes))
 

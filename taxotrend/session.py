@@ -24,10 +24,19 @@ _TUNING = {
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session, and tune what neither ``settings`` nor the cluster has set."""
     spark = SparkSession.builder.config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate()
-    tuning = dict(_TUNING)
-    if spark.sparkContext.master.startswith("local"):
-        tuning["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
-    for key, value in tuning.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    fill_in_settings(spark, _TUNING)
     return spark
+
+
+def fill_in_settings(spark: SparkSession, defaults: dict[str, str | int]) -> list[str]:
+    """Set those of the defaults that the session leaves open, and return their names.
+
+    A local session also gets a shuffle partition per thread in place of Spark's 200.
+    """
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        defaults = {"spark.sql.shuffle.partitions": context.defaultParallelism} | defaults
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from taxotrend.session import fill_in_settings
 from taxotrend.sources.warehouse import Warehouse
 
 _STATE_DEFAULTS = {
@@ -62,9 +63,7 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a stream copies them."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+    unset = fill_in_settings(spark, _STATE_DEFAULTS)
     try:
         yield
     finally:

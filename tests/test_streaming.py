@@ -15,7 +15,7 @@ from taxotrend.queries import inputs, streams
 from taxotrend.rules import BY_HOUSE
 from taxotrend.schemas import CORRECTIONS, FACT_COLUMNS, FEED
 from taxotrend.sources.exports import stream_export_lines
-from taxotrend.sources.tables import stream_parquet
+from taxotrend.sources.tables import stream_parquet, stream_table
 from taxotrend.sources.versioned import VersionedTable
 from taxotrend.streaming import deliveries, exports, totals
 from taxotrend.streaming.runner import await_all
@@ -110,6 +110,13 @@ def test_an_alert_is_cleared_when_the_rest_of_the_sitting_arrives(spark, warehou
         assert_same_rows(live_table(warehouse, "alerts").read().select("count", "z_score"), alerts)
 
 
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, warehouse, odd_dir):
+    query = deliveries.start_frequent_codes(stream_table(spark, odd_dir, "tag_feed"), warehouse)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_totals_that_are_ahead_of_their_checkpoint_are_not_added_to(spark, warehouse, tmp_path):
     live_table(warehouse, "leading_themes_totals").overwrite(spark.range(1), {"batches": 5})
     inbox = Inbox(tmp_path / "inbox", warehouse, totals.start_leading_themes)
