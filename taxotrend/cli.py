@@ -67,7 +67,7 @@ def _rollup(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the daily totals from the validated table, or from an archive that stays in place."""
     warehouse = _warehouse(spark, args)
     if args.archive:
-        ingest.store_daily(warehouse, _facts(warehouse, args))
+        ingest.store_daily(warehouse, _archive(spark, args))
     else:
         ingest.build_daily(warehouse)
 
@@ -102,7 +102,7 @@ def _hierarchy(spark: SparkSession, args: Arguments) -> None:
 def _charts(spark: SparkSession, args: Arguments) -> None:
     """Publish the chart series and the monthly, quarterly and yearly totals."""
     warehouse = _warehouse(spark, args)
-    publish.publish_series(warehouse, _facts(warehouse, args))
+    publish.publish_series(warehouse, incremental.current_facts(warehouse, _archive(spark, args)))
     publish.publish_periods(warehouse, detect.read_levels(warehouse))
 
 
@@ -120,12 +120,12 @@ def _manifest(spark: SparkSession, args: Arguments) -> int:
 
 
 def _update(spark: SparkSession, args: Arguments) -> None:
-    """Apply corrections and new deliveries, and bring every derived table up to date."""
+    """Apply corrections and deliveries, and refresh totals, baselines, scores and summaries."""
     warehouse = _warehouse(spark, args)
     if args.corrections:
         log = _read(spark, args.corrections, schemas.CORRECTIONS)
         if args.archive:
-            incremental.correct_totals(warehouse, _facts(warehouse, args), log)
+            incremental.correct_totals(warehouse, _archive(spark, args), log)
         else:
             incremental.merge_corrections(warehouse, log)
     if args.feed:
@@ -257,10 +257,8 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.compression)
 
 
-def _facts(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    if args.archive:
-        return validate(_read(warehouse.spark, args.archive, schemas.FACTS))
-    return warehouse.validated.read()
+def _archive(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    return validate(_read(spark, args.archive, schemas.FACTS)) if args.archive else None
 
 
 def _rule(args: Arguments) -> ScoringRule:

@@ -8,7 +8,7 @@ from taxotrend.operators.rollup import MEASURES, code_totals, roll_up
 from taxotrend.operators.scoring import day_activity
 from taxotrend.operators.validation import validate
 from taxotrend.rules import ScoringRule
-from taxotrend.schemas import DAILY_KEY, LEVELS
+from taxotrend.schemas import DAILY_KEY, FACT_COLUMNS, LEVELS
 
 
 def latest_corrections(log: DataFrame) -> DataFrame:
@@ -24,6 +24,12 @@ def latest_corrections(log: DataFrame) -> DataFrame:
     )
 
 
+def corrected(facts: DataFrame, latest: DataFrame) -> DataFrame:
+    """The validated facts once each id's latest correction has replaced or withdrawn its rows."""
+    untouched = join_lookup(facts, latest.select("id"), ["id"], "left_anti")
+    return untouched.unionByName(validate(latest.where(~F.col("withdrawn")).select(*FACT_COLUMNS)))
+
+
 def adjustments(facts: DataFrame, latest: DataFrame) -> DataFrame:
     """Per id, its latest correction less its rows among the validated facts, as totals.
 

@@ -53,6 +53,16 @@ def correct_totals(warehouse: Warehouse, archive: DataFrame, log: DataFrame) ->
     refresh_daily(warehouse)
 
 
+def current_facts(warehouse: Warehouse, archive: DataFrame | None = None) -> DataFrame:
+    """All facts behind the daily totals: the corrected archive, stored or given, and the feed."""
+    facts = warehouse.validated.read() if archive is None else archive
+    if archive is not None and warehouse.corrections.version():
+        facts = corrections.corrected(archive, warehouse.corrections.read())
+    if warehouse.feed.version():
+        facts = facts.union(warehouse.feed.read().select(*facts.columns))
+    return facts
+
+
 def split_by_arrival(deliveries: DataFrame, loads: int) -> list[DataFrame]:
     """Cut a backlog into loads that span equal times of arrival, so each commits on its own."""
     arrival = F.col("received_at")

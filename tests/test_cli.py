@@ -8,7 +8,7 @@ from taxotrend import cli
 from taxotrend.rules import POOLED
 from taxotrend.schemas import FACT_COLUMNS, FEED
 from taxotrend.sources.headings import HEADING_FIELDS
-from tests.support import arrow_table, fact, read_json, series, write_csv
+from tests.support import arrow_table, fact, read_json, series, write_csv, write_tables
 
 
 @pytest.fixture
@@ -53,6 +53,26 @@ def test_a_warehouse_is_built_published_and_updated(run, warehouse, tmp_path):
     assert "2001-02-01 00:00:00" in preview and "p50" in preview
 
 
+def test_an_archive_that_stays_in_place_is_corrected_and_charted(run, warehouse, tmp_path):
+    noon = datetime(2001, 2, 1, 12)
+    write_tables(
+        tmp_path,
+        tag_counts=[fact("AA", 1), fact("AA", 2, id=1), fact("AA", 4, id=2)],
+        tag_corrections=[
+            (1, noon, False, *fact("AA", 8, id=1)),
+            (2, noon, True, *fact(None, None, id=2)),
+        ],
+        tag_feed=[(*fact("AA", 16), noon)] * 2,
+    )
+    place = [warehouse.root, "--archive", tmp_path / "tag_counts.parquet"]
+    log, feed = tmp_path / "tag_corrections.parquet", tmp_path / "tag_feed.parquet"
+    run("rollup", *place)
+    run("update", *place, "--corrections", log, "--feed", feed)
+    run("charts", *place)
+    assert warehouse.theme_series.read().first().points[0].running_total == 25
+    assert warehouse.periods.read().select("total_count").distinct().collect() == [(25,)]
+
+
 def test_a_missing_input_is_an_error_message_and_not_a_trace(run, warehouse):
     assert "Stored table not found" in run("detect", warehouse.root, status=1).err
     assert "absent.csv" in run("run", warehouse.root, "--exports", "absent.csv", status=1).err
