@@ -21,6 +21,12 @@ def require(spark: SparkSession, path: str, description: str) -> None:
         raise FileNotFoundError(f"{description} not found: {path}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, as Spark would resolve it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that match the pattern, in order."""
     return [status.getPath().getName() for status in _matches(spark, pattern)]
@@ -34,13 +40,18 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def make_session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder with a new name under ``parent``. It goes away when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class SessionFolder:
+    """A folder made under a new name in ``parent``. It goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from taxotrend.core import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder, which lasts as long as the application."""
-    return files.make_session_folder(spark, shared_folder(spark), purpose)
+    return files.SessionFolder(spark, shared_folder(spark), purpose).path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -44,6 +45,32 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class ScratchTable:
+    """One step of a long job, written compactly so that the shuffles behind it can be freed.
+
+    ``rows`` lasts as long as the application. Used in a ``with`` block, which yields ``rows``, the
+    table is removed at the block's end, so a job's disk use is that of its largest step.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        self._folder = files.SessionFolder(spark, shared_folder(spark), "step")
+        path = f"{self._folder.path}/rows"
+        earlier = spark.conf.get(_FREE_SHUFFLES_SETTING)
+        spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+        try:
+            rows.write.parquet(path, compression="zstd")
+        finally:
+            spark.conf.set(_FREE_SHUFFLES_SETTING, earlier)
+        self.rows = spark.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a block. Lost parts are recomputed."""
