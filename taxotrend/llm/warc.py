@@ -28,17 +28,23 @@ def read_records(
     spark: SparkSession,
     path: str,
     columns: Sequence[str] = tuple(COLUMN_TYPES),
+    where: Column | None = None,
     partition_bytes: int = PARTITION_BYTES,
 ) -> DataFrame:
     """The records of one archive or of all below a folder; see ``WarcDataSource`` for the columns.
 
-    Filters on the header columns are applied before a block is decoded, and no block is decoded
-    unless ``columns`` has ``payload`` or ``http_head``. A damaged archive fails the job by name.
+    The parts of ``where`` that test header columns are applied before a block is decoded, and no
+    block is decoded unless ``columns`` has ``payload`` or ``http_head``. A damaged archive fails
+    the job by name.
     """
     register(spark)
     schema = ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in columns)
     reader = spark.read.format("warc").schema(schema).option("partitionBytes", partition_bytes)
-    return reader.load(_uri(spark, path))
+    records = reader.load(_uri(spark, path))
+    wanted = records if where is None else records.where(where)
+    # Spark 4.1 keeps the filters that one query pushed into a Python source for the next query on
+    # the same DataFrame. No filter passes a generator, so ``where`` is all that is ever pushed.
+    return wanted.select(F.inline(F.array(F.struct(*columns))))
 
 
 def write_records(
@@ -102,12 +108,11 @@ def page_inventory(spark: SparkSession, path: str) -> DataFrame:
     """
     columns = ["record_type", "record_id", "refers_to", "headers", "payload"]
     is_response = F.col("record_type") == "response"
+    is_page = F.col("record_type").isin("response", "revisit")
     parallelism = spark.sparkContext.defaultParallelism
     partition_bytes = min(PARTITION_BYTES, 1 + stored_bytes(spark, path) // parallelism)
     records = ScratchTable(
-        read_records(spark, path, columns, partition_bytes)
-        .where(F.col("record_type").isin("response", "revisit"))
-        .select(
+        read_records(spark, path, columns, is_page, partition_bytes).select(
             F.col("headers")[PAGE_ID_HEADER].cast("long").alias("page_id"),
             "record_type",
             F.when(is_response, F.col("record_id")).otherwise(F.col("refers_to")).alias("holder"),

@@ -93,9 +93,14 @@ def _open_member(stream: BinaryIO, end: int) -> LazyRecord:
         inflated += inflater.decompress(more)
     head, _, beginning = inflated.partition(_BLANK_LINE)
     headers, length = _parse_head(head)
-    return headers, lambda: (
-        beginning + inflater.decompress(stream.read(end - stream.tell()))
-    )[:length]
+
+    def read_block() -> bytes:
+        rest = inflater.decompress(stream.read(end - stream.tell()))
+        if not inflater.eof:
+            raise ValueError("A record's gzip member does not end where it should")
+        return (beginning + rest)[:length]
+
+    return headers, read_block
 
 
 def _step_to(stream: BinaryIO, end: int) -> None:
