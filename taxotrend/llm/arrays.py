@@ -42,6 +42,14 @@ def true_runs(flags: np.ndarray, part_starts: np.ndarray) -> tuple[np.ndarray, n
     return np.flatnonzero(flags & ~joined[:-1]), np.flatnonzero(flags & ~joined[1:]) + 1
 
 
+def least_of_group(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For each value, the least of all that are in its group."""
+    _, first, inverse = np.unique(groups, return_index=True, return_inverse=True)
+    least = values[first]
+    np.minimum.at(least, inverse, values)
+    return least[inverse]
+
+
 def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes, without the last item of each, add up to under ``limit``."""
     starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1))
@@ -81,3 +89,8 @@ def list_parts(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """Lists cut from the values at these offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def matrix_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists."""
+    return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])

@@ -5,8 +5,6 @@ for every two tagged neighbours. With two tags, this one weight spans all transi
 lie end to end in the arrays, and ``first`` flags the token at which each begins.
 """
 
-from collections import deque
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,9 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from taxotrend.llm.optimise import minimise
+
 _LANE_LENGTH = 64
 _LARGEST_SCORE = 60.0
-_REMEMBERED_STEPS = 10
 
 
 class Posterior(NamedTuple):
@@ -86,7 +85,7 @@ def fit(
         return posterior.log_normaliser - energy + shrinkage @ parameters / 2, gradient + shrinkage
 
     start = np.r_[np.zeros(len(features)), np.log(tags.mean()), 0.0]
-    parameters = _minimise(loss, start, steps)
+    parameters = minimise(loss, start, steps)
     return Tagger(features, parameters[:-2], *parameters[-2:])
 
 
@@ -108,28 +107,3 @@ def _filter(odds: np.ndarray, pull: np.ndarray) -> np.ndarray:
             break
         entering = np.r_[0.0, belief[:-1]]
     return filtered.T.ravel()[: len(odds)]
-
-
-def _minimise(
-    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int
-) -> np.ndarray:
-    """L-BFGS with backtracking, for a convex loss that returns its value and gradient."""
-    value, gradient = loss(point)
-    history = deque(maxlen=_REMEMBERED_STEPS)
-    scale = 1 / max(np.linalg.norm(gradient), 1.0)
-    for _ in range(steps):
-        move, shares = -gradient, []
-        for step, change in reversed(history):
-            shares.append(step @ move / (step @ change))
-            move = move - shares[-1] * change
-        move = move * scale
-        for (step, change), share in zip(history, reversed(shares)):
-            move = move + (share - change @ move / (step @ change)) * step
-        while not (trial := loss(point + move))[0] <= value + 1e-4 * gradient @ move + 1e-9:
-            move = move / 2
-        change = trial[1] - gradient
-        if value - trial[0] < 1e-5 * max(value, 1.0) or move @ change <= 0:
-            return point + move
-        history.append((move, change))
-        point, (value, gradient), scale = point + move, trial, move @ change / (change @ change)
-    return point

@@ -22,7 +22,6 @@ from taxotrend.llm import (
     web,
 )
 from taxotrend.llm.arrays import list_parts
-from taxotrend.llm.crf import Tagger
 from taxotrend.llm.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -74,15 +73,15 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score and spans, and whether its label was held out of training."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = toxicity.score_documents(documents, toxicity_tagger(spark, documents, data_dir))
+    scored = toxicity.score_documents(documents, toxicity_model(spark, documents, data_dir))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "spans")
 
 
-def toxicity_tagger(spark: SparkSession, documents: DataFrame, data_dir: str) -> Tagger:
-    """The tagger learned from the folder's labels, of which a quarter are held out."""
+def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> toxicity.Model:
+    """The model learned from the folder's labels, of which a quarter are held out."""
     labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
-    return toxicity.fit_tagger(toxicity.mark_cues(toxicity.labelled_sample(documents, labels)))
+    return toxicity.fit_model(toxicity.labelled_sample(documents, labels))
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

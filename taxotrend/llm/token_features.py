@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from taxotrend.llm.arrays import odd_multipliers, offsets_of, text_slices
 
-PREFIX_LENGTHS = (4, 5, 6)
+PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 # A token's features are its word and prefixes, and then the word before it and the one after it.
 OWN_FEATURES = 1 + len(PREFIX_LENGTHS)
 FEATURES = OWN_FEATURES + 2

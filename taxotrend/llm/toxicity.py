@@ -1,38 +1,73 @@
 """Toxic spans and document scores from a conditional random field.
 
 ``fit_tagger`` learns from texts with marked spans. Where only whole documents are labelled,
-``labelled_sample`` and ``mark_cues`` supply such texts. ``score_documents`` applies the tagger.
+``fit_model`` first marks the words that explain those labels, and afterwards learns how much
+evidence makes a document toxic. ``score_documents`` applies the result.
 """
 
-import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxotrend.core.ranking import top_per_group
 from taxotrend.core.scratch import ScratchTable
-from taxotrend.llm.arrays import list_array, list_parts, offsets_of, ranges, scramble, true_runs
-from taxotrend.llm.crf import Tagger, fit, occurrences
+from taxotrend.llm.arrays import list_array, list_parts, matrix_lists, offsets_of, ranges, true_runs
+from taxotrend.llm.crf import Tagger, fit
 from taxotrend.llm.keys import restore_row, whole_row
-from taxotrend.llm.token_features import FEATURES, OWN_FEATURES, Tokeniser, Tokens
+from taxotrend.llm.optimise import fit_logistic, sigmoid
+from taxotrend.llm.token_features import FEATURES, Tokeniser, Tokens
+from taxotrend.llm.toxic_cues import mark_cues
 
 DOCUMENTS_PER_LABEL = 5_000
 PASSAGES_PER_KIND = 4_096
 PASSAGE_TOKENS = 16
-MAX_CUES = 2_000
-# A cue is found in a share of the toxic documents that is at least this many times that of the
-# rest.
-CUE_RATIO = 50
+SPAN_PROBABILITY = 0.3
 _PENALTY = 0.05
 _STEPS = 150
-_SCORED = "score double, spans array<struct<start: long, end: long, probability: double>>"
+# A document's signals are its strongest span's evidence, that of the others, its length and a
+# constant. These are the penalties on their weights.
+_SIGNAL_PENALTIES = np.array([0.3, 0.3, 3.0, 0.01])
+_SCORED = """
+    score double, spans array<struct<start: long, end: long, probability: double>>,
+    signals array<double>
+"""
 _PASSAGES = "kind string, difficulty double, features array<long>, tags array<boolean>"
 
 
+@dataclass(frozen=True)
+class Model:
+    """A tagger, and the weights of a logistic regression from a document's signals to its label.
+
+    A span's evidence is minus the log of the chance that it is harmless. Without weights, a
+    document's score is the chance that any of its spans is toxic.
+    """
+
+    tagger: Tagger
+    document_weights: np.ndarray | None = None
+
+
+def fit_model(sample: DataFrame) -> Model:
+    """The model for a bounded sample of ``text`` and ``toxic``, such as ``labelled_sample`` draws.
+
+    Without both toxic and clean documents, it finds nothing toxic.
+    """
+    with ScratchTable(mark_cues(sample)) as marked:
+        model = Model(fit_tagger(marked))
+        scored = marked.select("toxic", _scored(model, SPAN_PROBABILITY, "text").alias("found"))
+        found = scored.select("found.signals", F.col("toxic").cast("double")).toArrow()
+    if len(model.tagger.features) == 0:
+        return model
+    signals = list_parts(found["signals"])[0].reshape(found.num_rows, -1)
+    order = np.lexsort(signals.T)
+    weights = fit_logistic(signals[order], found["toxic"].to_numpy()[order], _SIGNAL_PENALTIES)
+    return Model(model.tagger, weights)
+
+
 def labelled_sample(
     documents: DataFrame,
     labels: DataFrame,
@@ -58,23 +93,6 @@ def labelled_sample(
     return top_per_group(drawn, ["id"], 1, "text").select("text", "toxic")
 
 
-def mark_cues(sample: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
-    """A bounded sample's ``text`` with the ``spans`` that explain its ``toxic`` flag.
-
-    A cue is a word or prefix that toxic documents have too often for chance, and clean ones hardly
-    ever; the ``max_cues`` most telling are weighed. The words with a cue are marked, in toxic
-    documents only. Near copies count once, as they would make each of their words look telling.
-    """
-    labelled = sample.select(F.make_valid_utf8("text").alias("text"), "toxic").dropna()
-    schema = "text string, toxic boolean, family long, features array<long>"
-    described = labelled.mapInArrow(_describe, schema)
-    documents = ScratchTable(top_per_group(described, ["family", "toxic"], 1, "text")).rows
-    cues = _independent(documents, _telling_features(documents, max_cues))
-    return documents.select("text", "toxic").mapInArrow(
-        partial(_mark, cues=cues), "text string, spans array<struct<start: long, end: long>>"
-    )
-
-
 def fit_tagger(marked: DataFrame, passages_per_kind: int = PASSAGES_PER_KIND) -> Tagger:
     """The tagger for rows of ``text`` and toxic ``spans``, each a ``start`` and exclusive ``end``.
 
@@ -105,111 +123,34 @@ def fit_tagger(marked: DataFrame, passages_per_kind: int = PASSAGES_PER_KIND) ->
 
 
 def score_documents(
-    documents: DataFrame, tagger: Tagger, span_probability: float = 0.3, text_column: str = "text"
+    documents: DataFrame,
+    model: Model,
+    span_probability: float = SPAN_PROBABILITY,
+    text_column: str = "text",
 ) -> DataFrame:
     """Every row with the ``score`` of its whole text, from 0 to 1, and its toxic ``spans``.
 
     A span is a run of words whose marginals reach ``span_probability``. It has a ``start`` and an
-    exclusive ``end`` in code points, and its highest marginal as ``probability``. The score is the
-    chance that any span is toxic, or the highest marginal if there is no span; so length alone
-    cannot raise it. Null and wordless texts score 0. Rows are scored one by one without a shuffle,
-    and other columns pass through, unless an output replaces them.
+    exclusive ``end`` in code points, and its highest marginal as ``probability``. A text without a
+    span has only the evidence of its highest marginal, so length alone cannot make it toxic. Null
+    and wordless texts score 0. Rows are scored one by one without a shuffle, and other columns pass
+    through, unless an output replaces them.
     """
+    rows = documents.select(
+        whole_row(documents), _scored(model, span_probability, text_column).alias("found")
+    )
+    return restore_row(rows, score=F.col("found.score"), spans=F.col("found.spans"))
+
 
+def _scored(model: Model, span_probability: float, text_column: str) -> Column:
     @F.arrow_udf(_SCORED)
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokeniser = Tokeniser()
         for texts in batches:
-            parts = [
-                _score(tokens, tagger, span_probability) for _, tokens in tokeniser.in_parts(texts)
-            ]
-            yield pa.concat_arrays(parts)
-
-    rows = documents.select(
-        whole_row(documents), scored(F.make_valid_utf8(text_column)).alias("scored")
-    )
-    return restore_row(rows, score=F.col("scored.score"), spans=F.col("scored.spans"))
-
-
-def _telling_features(documents: DataFrame, max_cues: int) -> np.ndarray:
-    """The features whose likelihood ratio test passes, allowing for the number that are tested."""
-    is_toxic = F.col("toxic")
-    counts = [F.count_if(is_toxic).alias("in_toxic"), F.count_if(~is_toxic).alias("in_clean")]
-    toxic_features = F.sum(F.when(is_toxic, F.size("features")))
-    toxic, clean, tests = documents.agg(*counts, toxic_features).first()
-    if not (clean and tests):
-        return np.zeros(0, np.int64)
-    in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
-    evidence = sum(
-        F.zeroifnull(seen * F.log(seen / (in_toxic + in_clean) * (toxic + clean) / total))
-        for seen, total in ((in_toxic, toxic), (in_clean, clean))
-    )
-    frequencies = (
-        documents.select(is_toxic, F.explode("features").alias("feature"))
-        .groupBy("feature")
-        .agg(*counts)
-    )
-    # At most tests / in_toxic features can be this frequent; Zipf's law leaves fewer by as much
-    # again.
-    significant = evidence >= F.greatest(math.log(tests) - 2 * F.log(in_toxic), F.lit(math.log(20)))
-    telling = frequencies.where((in_toxic / toxic >= CUE_RATIO * in_clean / clean) & significant)
-    return (
-        telling.orderBy(evidence.desc(), "feature").limit(max_cues).toArrow()["feature"].to_numpy()
-    )
-
-
-def _independent(documents: DataFrame, cues: np.ndarray) -> np.ndarray:
-    """The cues, without those that only ever accompany one that is at least twice as common."""
-    toxic = documents.where("toxic").select("features")
-    found = toxic.mapInArrow(partial(_cues_present, cues=cues), "cues array<int>").toArrow()
-    indices, offsets = list_parts(found["cues"])
-    present = np.zeros((found.num_rows, len(cues)), np.float32)
-    present[np.repeat(np.arange(found.num_rows), np.diff(offsets)), indices] = 1
-    together = present.T @ present
-    support = together.diagonal()
-    accompanies = (together >= 0.95 * support[:, None]) & (support >= 2 * support[:, None])
-    return cues[~accompanies.any(axis=1)]
-
+            parts = (tokens for _, tokens in tokeniser.in_parts(texts))
+            yield pa.concat_arrays([_score(tokens, model, span_probability) for tokens in parts])
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each text's distinct word features, and a ``family`` hash that its near copies share."""
-    tokeniser = Tokeniser()
-    for batch in batches:
-        for part, tokens in tokeniser.in_parts(batch["text"]):
-            word, before, after = tokens.features.view(np.uint64)[:, [0, -2, -1]].T
-            trigrams = scramble(scramble(scramble(before) + word) + after).view(np.int64)
-            family = np.full(len(tokens.offsets) - 1, np.iinfo(np.int64).max)
-            np.minimum.at(family, tokens.owners, trigrams)
-            own = np.split(tokens.features[:, :OWN_FEATURES], tokens.offsets[1:-1])
-            features = pa.array(
-                [pa.array(rows.ravel()).unique().to_numpy() for rows in own], pa.list_(pa.int64())
-            )
-            yield (
-                batch[part]
-                .append_column("family", pa.array(family))
-                .append_column("features", features)
-            )
-
-
-def _cues_present(batches: Iterator[pa.RecordBatch], cues: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        features, offsets = list_parts(batch["features"])
-        places, indices = occurrences(features[:, None], cues)
-        yield pa.record_batch({"cues": list_array(indices, np.searchsorted(places, offsets))})
-
-
-def _mark(batches: Iterator[pa.RecordBatch], cues: np.ndarray) -> Iterator[pa.RecordBatch]:
-    tokeniser = Tokeniser()
-    for batch in batches:
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-        for part, tokens in tokeniser.in_parts(batch["text"]):
-            cued = np.unique(occurrences(tokens.features, cues)[0])
-            cued = cued[toxic[part][tokens.owners[cued]]]
-            spans = pa.StructArray.from_arrays(
-                [tokens.starts[cued], tokens.ends[cued]], ["start", "end"]
-            )
-            lists = list_array(spans, np.searchsorted(cued, tokens.offsets))
-            yield pa.record_batch({"text": batch["text"][part], "spans": lists})
+    return scored(F.make_valid_utf8(text_column))
 
 
 def _cut_passages(
@@ -249,19 +190,30 @@ def _covered(tokens: Tokens, ends: np.ndarray, offsets: np.ndarray) -> np.ndarra
     return covered
 
 
-def _score(tokens: Tokens, tagger: Tagger, span_probability: float) -> pa.StructArray:
-    marginals = tagger.marginals(tokens.features, tokens.first)
+def _score(tokens: Tokens, model: Model, span_probability: float) -> pa.StructArray:
+    marginals = model.tagger.marginals(tokens.features, tokens.first)
     first, last = true_runs(marginals >= span_probability, tokens.offsets)
     peaks = np.maximum.reduceat(
         marginals[ranges(first, last - first)], offsets_of(last - first)[:-1]
     )
-    highest, all_clean = np.zeros(len(tokens.offsets) - 1), np.ones(len(tokens.offsets) - 1)
+    sizes = np.diff(tokens.offsets)
+    highest = np.zeros(len(sizes))
     np.maximum.at(highest, tokens.owners, marginals)
-    np.multiply.at(all_clean, tokens.owners[first], 1 - peaks)
+    in_spans = np.bincount(tokens.owners[first], _evidence(peaks), len(sizes))
+    strongest = _evidence(highest)
+    others = np.maximum(in_spans - strongest, 0)
+    signals = np.c_[np.log1p([strongest, others, sizes / 1000]).T, np.ones(len(sizes))]
+    if model.document_weights is None:
+        scores = -np.expm1(-strongest - others)
+    else:
+        scores = sigmoid(signals @ model.document_weights) * (sizes > 0)
     spans = pa.StructArray.from_arrays(
         [tokens.starts[first], tokens.ends[last - 1], peaks], ["start", "end", "probability"]
     )
     lists = list_array(spans, np.searchsorted(first, tokens.offsets))
-    return pa.StructArray.from_arrays(
-        [np.maximum(highest, 1 - all_clean), lists], ["score", "spans"]
-    )
+    columns = [scores, lists, matrix_lists(signals)]
+    return pa.StructArray.from_arrays(columns, ["score", "spans", "signals"])
+
+
+def _evidence(marginals: np.ndarray) -> np.ndarray:
+    return -np.log1p(-np.minimum(marginals, 1 - 1e-9))
