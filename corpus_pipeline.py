@@ -14,12 +14,12 @@ from taxotrend.llm.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a tagger, learned from the folder's labels, does not find toxic.
+    """The documents that a model, learned from the folder's labels, does not find toxic.
 
     Null and empty texts stay, and so does everything if no document is labelled toxic.
     """
-    tagger = queries.toxicity_tagger(spark, docs, sf_dir)
-    scored = toxicity.score_documents(docs.select(whole_row(docs), "text"), tagger)
+    model = queries.toxicity_model(spark, docs, sf_dir)
+    scored = toxicity.score_documents(docs.select(whole_row(docs), "text"), model)
     return restore_row(scored.where(F.col("score") < queries.TOXIC_SCORE))
 
 
