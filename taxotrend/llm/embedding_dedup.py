@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxotrend.core.scratch import ScratchTable
-from taxotrend.llm.arrays import list_array, list_parts
+from taxotrend.llm.arrays import least_of_group, list_parts, matrix_lists
 from taxotrend.llm.keys import join_groups, lanes_used, with_component_ids
 from taxotrend.llm.tiles import tiled
 from taxotrend.llm.vectors import is_finite
@@ -135,7 +135,7 @@ def _compare_within_cells(placed: DataFrame, threshold: float, block_rows: int)
 
 
 def _compare_tile(residents: pa.Table, members: pa.Table, threshold: float) -> pa.Table:
-    """Each linked vector of a tile, with its links there and one vector that it is connected to."""
+    """Each linked vector of a tile, with its links there and the least that it is connected to."""
     if residents.num_rows == 0 or members.num_rows == 0:
         return _TILE_RESULT.empty_table()
     sides = (residents, members)
@@ -159,7 +159,7 @@ def _compare_tile(residents: pa.Table, members: pa.Table, threshold: float) -> p
     left_copies, right_copies = (side["copies"].to_numpy() for side in sides)
     links = np.concatenate([linked @ right_copies[columns], left_copies[rows] @ linked])
     nodes = np.concatenate([left_nodes, right_nodes])
-    return pa.table([nodes, nodes[_roots(linked)], links], _TILE_RESULT)
+    return pa.table([nodes, least_of_group(nodes, _roots(linked)), links], _TILE_RESULT)
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:
@@ -184,7 +184,7 @@ def _cell_sums(
     for _, units, cosines in _against_centroids(batches, centroids):
         np.add.at(sums, cosines.argmax(axis=1), np.rint(units * _FIXED_POINT).astype(np.int64))
     used = np.flatnonzero(sums.any(axis=1))
-    yield pa.record_batch({"cell": used, "sum": _as_lists(sums[used])})
+    yield pa.record_batch({"cell": used, "sum": matrix_lists(sums[used])})
 
 
 def _place(
@@ -192,7 +192,7 @@ def _place(
 ) -> Iterator[pa.RecordBatch]:
     for batch, _, cosines in _against_centroids(batches, centroids):
         nearest = np.argpartition(-cosines, [0, probes - 1], axis=1)[:, :probes]
-        yield batch.append_column("cells", _as_lists(nearest.astype(np.int32)))
+        yield batch.append_column("cells", matrix_lists(nearest.astype(np.int32)))
 
 
 def _against_centroids(
@@ -218,7 +218,3 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int = 0) -> np.ndar
 
 def _unit(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _as_lists(matrix: np.ndarray) -> pa.ListArray:
-    return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
