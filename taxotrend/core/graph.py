@@ -1,7 +1,11 @@
 """Graph algorithms as loops of joins and aggregations.
 
-An edge list has the columns ``node`` and ``neighbour``. Every loop checkpoints its state, so its
-plans stay short and a lost executor costs a step and not the run.
+An edge list has the columns ``node`` and ``neighbour``. A table of groups has the array ``members``
+and an integer ``weight``, and stands for the graph in which each group adds its weight to the edge
+between any two of its members. Those edges are never listed, so a group may be of any size.
+
+Every loop checkpoints its state, so its plans stay short and a lost executor costs a step and not
+the run.
 """
 
 import math
@@ -10,13 +14,16 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxotrend.core.joins import join_strategy
-from taxotrend.core.scratch import cached, checkpoint
+from taxotrend.core.scratch import cached, checkpoint, materialise
 
-EDGES_PER_PARTITION = 100_000
+# The least and the most that a cached partition holds.
+MEMBERS_PER_PARTITION = (50_000, 5_000_000)
+# In one step, a group proposes at most this many of its members' communities to the others.
+PROPOSALS = 16
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -30,19 +37,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the
     least of itself and its neighbours under a fresh hash, which shrinks any graph geometrically.
+    Every other step uses the nodes' own order, which collapses stars around their least node at
+    once.
     """
-    edges = checkpoint(_simple(edges))
+    edges = materialise(_simple(edges))
     mergers = [edges.limit(0).toDF("node", "component")]
-    for seed in count():
+    for step in count():
         if edges.isEmpty():
             break
-        node, neighbour, salt = F.col("node"), F.col("neighbour"), F.lit(seed)
-        least = F.least(*(F.struct(F.xxhash64(n, salt), n.alias("to")) for n in (node, neighbour)))
-        merger = checkpoint(
-            both_ways(edges).groupBy("node").agg(F.min(least)["to"].alias("component"))
+        ends = (F.col("node"), F.col("neighbour"))
+        ranked = (
+            F.struct(F.xxhash64(end, F.lit(step)) * (step % 2), end.alias("to")) for end in ends
         )
+        least = F.min(F.least(*ranked))["to"].alias("component")
+        merger = materialise(both_ways(edges).groupBy("node").agg(least))
         contracted = edges.join(merger, "node").join(merger.toDF("neighbour", "other"), "neighbour")
-        edges = checkpoint(_simple(contracted.select("component", "other").toDF(*edges.columns)))
+        edges = materialise(_simple(contracted.select("component", "other").toDF(*edges.columns)))
         mergers.append(merger)
 
     components = mergers.pop()
@@ -52,79 +62,110 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5
-) -> DataFrame:
-    """The ``neighbour_count`` and ``centrality`` of each node, for undirected, weighted edges.
+def page_rank(groups: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+    """The ``neighbour_count`` and ``centrality`` of every ``node`` that is in any of the groups.
 
     The centralities are the normalised solution of ``visits = 1 + damping * inflow``. Once no node
     misses that equation by more than ``tolerance``, each is within that share of its true visits,
     the least central ones too.
     """
-    with _adjacency(edges) as graph:
-        solved = _solve_visits(graph, damping, tolerance).join(graph.nodes, "node")
-    visited = (
-        nodes.join(solved, "node", "left")
-        .select("node", "neighbour_count", "visits")
-        .fillna({"neighbour_count": 0, "visits": 1.0})
-    )
+    with _memberships(groups) as graph:
+        solved = _solve_visits(graph, damping, tolerance).join(_neighbour_counts(graph), "node")
+        visited = checkpoint(
+            graph.nodes.join(solved, "node", "left").fillna({"neighbour_count": 0, "visits": 1.0})
+        )
     centrality = F.col("visits") / visited.agg(F.sum("visits")).scalar()
-    return visited.select("node", "neighbour_count", centrality.alias("centrality"))
+    return visited.select(
+        F.col("name").alias("node"), "neighbour_count", centrality.alias("centrality")
+    )
 
 
-def modular_communities(edges: DataFrame, tolerance: float = 1e-4) -> DataFrame:
-    """A community ``label`` for each node of undirected, weighted edges.
+def modular_communities(groups: DataFrame, tolerance: float = 1e-4) -> DataFrame:
+    """A community ``label`` for every ``node`` that is in any of the groups.
 
-    Nodes start alone and keep joining the neighbouring community that raises modularity most
-    (Barber and Clark, 2009), until all open moves together promise less than ``tolerance``. In each
-    step a hash holds a quarter of them still, so that neighbours do not swap places for ever.
+    Nodes start alone and keep joining the proposed community that raises modularity most (Barber
+    and Clark, 2009), until all open moves together promise less than ``tolerance``. In each step a
+    hash holds a quarter of them still, so that neighbours do not swap places for ever.
     """
-    with _adjacency(edges) as graph:
+    with _memberships(groups) as graph:
         (total_weight,) = graph.nodes.agg(F.sum("strength")).first()
-        state = graph.nodes.select("node", "strength", F.col("node").alias("label"))
+        state = graph.linked.withColumn("label", F.col("node"))
         for seed in count():
-            choices = checkpoint(_best_moves(graph, state, total_weight))
+            choices = checkpoint(_best_moves(graph, state, total_weight, seed))
             (promised,) = choices.agg(F.sum("gain")).first()
             if not promised or promised < tolerance:
-                return choices.select("node", "label")
+                break
             holds_still = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(4)) == 0
             label = F.when(holds_still, F.col("label")).otherwise(F.col("best_label"))
             state = choices.select("node", "strength", label.alias("label"))
+    labelled = graph.nodes.join(choices.select("node", "label"), "node", "left")
+    return labelled.select("name", F.coalesce("label", "node")).toDF("node", "label")
 
 
 @dataclass(frozen=True)
-class _Adjacency:
-    """Each node's edges, with a weightless one to itself, and the nodes' summed ``strength``."""
+class _Memberships:
+    """A row per ``group`` and numbered ``node``, and each node's ``name`` and ``strength``."""
 
-    edges: DataFrame
+    rows: DataFrame
     nodes: DataFrame
     node_join_strategy: str
 
-    def with_neighbours(self, state: DataFrame) -> DataFrame:
-        """The edges with the state of the node at their far end."""
-        state = state.withColumnRenamed("node", "neighbour").hint(self.node_join_strategy)
-        return self.edges.join(state, "neighbour")
+    @property
+    def linked(self) -> DataFrame:
+        """The nodes that have a neighbour, with their strength."""
+        return self.nodes.where(F.col("strength") > 0).select("node", "strength")
+
+    def with_state(self, state: DataFrame) -> DataFrame:
+        """The rows with a few numbers about their node."""
+        return self.rows.join(state.hint(self.node_join_strategy), "node")
 
 
 @contextmanager
-def _adjacency(edges: DataFrame) -> Iterator[_Adjacency]:
-    """Cache the edges by node. While the nodes can be broadcast, a step then shuffles no edge."""
-    directed = both_ways(checkpoint(edges))
+def _memberships(groups: DataFrame) -> Iterator[_Memberships]:
+    """Cache the rows by group. While the nodes can be broadcast, a step then shuffles none."""
+    others = F.col("others")
+    rows = materialise(groups.withColumn("group", F.monotonically_increasing_id())).select(
+        "group",
+        "weight",
+        (F.size("members") - 1).alias("others"),
+        F.explode("members").alias("name"),
+    )
+    # The strongest nodes get the smallest numbers. This window sees one row per node.
+    number = F.row_number().over(Window.orderBy(F.desc("strength"), "name"))
     nodes = checkpoint(
-        directed.groupBy("node").agg(
-            F.count("*").alias("neighbour_count"), F.sum("weight").alias("strength")
-        )
+        rows.groupBy("name")
+        .agg(F.sum(F.col("weight") * others).alias("strength"), F.count("*").alias("groups"))
+        .withColumn("node", number)
     )
-    loops = nodes.select("node", "node", F.lit(0))
+    strategy = join_strategy(nodes)
+    numbered = rows.where(others > 0).join(nodes.select("name", "node").hint(strategy), "name")
     # Spark does not resize cached partitions, and every step pays for each of them.
-    (edge_count,) = nodes.agg(F.zeroifnull(F.sum("neighbour_count"))).first()
-    partitions = 1 + edge_count // EDGES_PER_PARTITION
-    with cached(directed.union(loops).repartition(partitions, "node")) as by_node:
-        by_node.count()
-        yield _Adjacency(by_node, nodes, join_strategy(nodes))
+    (row_count,) = nodes.agg(F.zeroifnull(F.sum("groups"))).first()
+    slots = groups.sparkSession.sparkContext.defaultParallelism
+    most, fewest = (1 + row_count // size for size in MEMBERS_PER_PARTITION)
+    by_group = numbered.repartition(max(min(most, slots), fewest), "group")
+    with cached(by_group.select("group", "weight", "node").sortWithinPartitions("group")) as kept:
+        kept.count()
+        yield _Memberships(kept, nodes, strategy)
+
+
+def _neighbour_counts(graph: _Memberships) -> DataFrame:
+    """Per node, the size of the union of its groups, from bitmaps of one block of nodes each."""
+    position = F.bitmap_bit_position("node")
+    used_bytes = F.floor(F.max(position) / 8).cast("int") + 1
+    bitmaps = graph.rows.groupBy("group", F.bitmap_bucket_number("node").alias("block")).agg(
+        F.substring(F.bitmap_construct_agg(position), 1, used_bytes).alias("bitmap")
+    )
+    return (
+        graph.rows.join(bitmaps.hint("merge"), "group")
+        .groupBy("node", "block")
+        .agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("reached"))
+        .groupBy("node")
+        .agg((F.sum("reached") - 1).alias("neighbour_count"))
+    )
 
 
-def _solve_visits(graph: _Adjacency, damping: float, tolerance: float) -> DataFrame:
+def _solve_visits(graph: _Memberships, damping: float, tolerance: float) -> DataFrame:
     """Conjugate gradients, in the form of Chronopoulos and Gear (1989) with one sum per step.
 
     Undirected edges make the equations symmetric. A group of nodes that is nearly cut off from
@@ -132,19 +173,23 @@ def _solve_visits(graph: _Adjacency, damping: float, tolerance: float) -> DataFr
     """
     residual, effect = F.col("residual"), F.col("effect")
     zero = F.lit(0.0)
-    state = graph.nodes.select("node", "strength").withColumns(
+    state = graph.linked.withColumns(
         {"visits": zero, "residual": F.lit(1.0), "direction": zero, "direction_effect": zero}
     )
-    own = [F.max(F.when(_is_loop(), F.col(name))).alias(name) for name in state.columns[1:]]
     outflow = residual / F.col("strength")
+    from_others = F.sum("outflow").over(Window.partitionBy("group")) - F.col("outflow")
     last_energy = step = math.inf
     while True:
-        state = checkpoint(
-            graph.with_neighbours(state)
+        inflows = (
+            graph.with_state(state.select("node", outflow.alias("outflow")))
+            .withColumn("received", F.col("weight") * from_others)
             .groupBy("node")
-            .agg(*own, F.sum(F.col("weight") * outflow).alias("inflow"))
-            .withColumn("effect", residual - damping * F.col("inflow"))
+            .agg(F.sum("received").alias("inflow"))
+        )
+        stepped = (
+            state.join(inflows, "node").withColumn("effect", residual - damping * F.col("inflow"))
         )
+        state = checkpoint(stepped.drop("inflow"))
         worst, energy, curvature = state.agg(
             F.max(F.abs(residual)), F.sum(outflow * residual), F.sum(outflow * effect)
         ).first()
@@ -164,29 +209,52 @@ def _solve_visits(graph: _Adjacency, damping: float, tolerance: float) -> DataFr
         )
 
 
-def _best_moves(graph: _Adjacency, state: DataFrame, total_weight: int | None) -> DataFrame:
-    """Per node its label, the best one within reach, and the ``gain`` in modularity from moving."""
+def _best_moves(
+    graph: _Memberships, state: DataFrame, total_weight: int | None, seed: int
+) -> DataFrame:
+    """Per node its label, the best one proposed to it, and the ``gain`` in modularity from moving.
+
+    A group proposes its commonest labels. A node's weight to its own label is exact, and that to
+    another can only be underrated, so no gain is promised that is not there.
+    """
+    in_group = Window.partitionBy("group")
     volumes = state.withColumn("volume", F.sum("strength").over(Window.partitionBy("label")))
+    by_frequency = in_group.orderBy(F.desc("alike"), F.xxhash64("label", "size", F.lit(seed)))
+    whole_group = by_frequency.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    option = F.struct("label", "volume", "alike")
+    is_own = F.col("option.label") == F.col("label")
     options = (
-        graph.with_neighbours(volumes.drop("strength"))
-        .groupBy("node", "label", "volume")
-        .agg(F.sum("weight").alias("weight"), F.bool_or(_is_loop()).alias("is_own"))
-        .withColumn("strength", F.sum("weight").over(Window.partitionBy("node")))
+        graph.with_state(volumes)
+        .withColumns(
+            {
+                "size": F.count("*").over(in_group),
+                "alike": F.count("*").over(Window.partitionBy("group", "label")),
+            }
+        )
+        .withColumn("proposal", F.when(F.dense_rank().over(by_frequency) <= PROPOSALS, option))
+        .withColumn("proposals", F.collect_set("proposal").over(whole_group))
+        .withColumn(
+            "option",
+            F.explode(
+                F.when(
+                    F.col("proposal").isNull(), F.array_append("proposals", option)
+                ).otherwise(F.col("proposals"))
+            ),
+        )
+        .groupBy("node", "strength", "label", F.col("option.label").alias("to"), "option.volume")
+        .agg(F.sum(F.col("weight") * (F.col("option.alike") - is_own.cast("int"))).alias("weight"))
+    )
+    stays, strength, total = (
+        F.col("to") == F.col("label"), F.col("strength"), F.lit(total_weight or 1)
     )
-    is_own, strength, total = F.col("is_own"), F.col("strength"), F.lit(total_weight)
-    others = F.col("volume") - F.when(is_own, strength).otherwise(0)
+    others = F.col("volume") - F.when(stays, strength).otherwise(0)
     merit = 2 * (F.col("weight") - strength / total * others) / total
-    return options.groupBy("node", "strength").agg(
-        F.max(F.when(is_own, F.col("label"))).alias("label"),
-        F.min(F.struct(-merit, ~is_own, "label"))["label"].alias("best_label"),
-        (F.max(merit) - F.max(F.when(is_own, merit))).alias("gain"),
+    return options.groupBy("node", "strength", "label").agg(
+        F.min(F.struct(-merit, ~stays, "to"))["to"].alias("best_label"),
+        (F.max(merit) - F.max(F.when(stays, merit))).alias("gain"),
     )
 
 
-def _is_loop() -> Column:
-    return F.col("node") == F.col("neighbour")
-
-
 def _simple(edges: DataFrame) -> DataFrame:
     """The edges without loops, directions and repeats."""
     ends = ("node", "neighbour")

@@ -14,6 +14,8 @@ from taxotrend.operators.sittings import ROOT_DEPTH, THEME_DEPTH
 
 # A document with more themes than this is worth a join to rid it of those that cannot matter.
 LARGE_DOCUMENT = 1024
+# Weights are integers, so that the order of addition never decides a move.
+_UNIT_WEIGHT = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,12 @@ class ThemeNetwork:
     document_count: int
     largest_set: int
 
-    def pairs(self, min_shared: int = 1) -> DataFrame:
+    def groups(self) -> DataFrame:
+        """Each different set of themes as ``members``; its ``weight`` counts its documents."""
+        members = F.sort_array("items").alias("members")
+        return self.sets.groupBy(members).agg(F.count("*").alias("weight"))
+
+    def pairs(self, min_shared: int) -> DataFrame:
         """The themes ``a`` < ``b`` with at least that many documents ``shared``.
 
         They are counted by matrix products, so a document adds one row and not a row per pair.
@@ -66,21 +73,21 @@ def cooccurrence(network: ThemeNetwork, min_shared: int = 5) -> DataFrame:
 
 def centrality(network: ThemeNetwork, damping: float = 0.85) -> DataFrame:
     """Each theme's PageRank, with edges weighted by shared documents."""
-    nodes = network.themes.select(F.col("tid").alias("node"))
-    edges = network.pairs().toDF("node", "neighbour", "weight")
-    return page_rank(nodes, edges, damping).withColumnRenamed("node", "tid")
+    return page_rank(network.groups(), damping).withColumnRenamed("node", "tid")
 
 
 def communities(network: ThemeNetwork) -> DataFrame:
     """Group themes so that they share more documents within groups than their sizes explain.
 
     A community is named after its commonest theme, and ``root_count`` tells how far it cuts across
-    the hierarchy. A theme that shares no document is a community of its own.
+    the hierarchy. A theme that shares no document is a community of its own. A document gives each
+    of its themes one unit of weight to share among the others (Newman, 2001), so a huge one cannot
+    drown the rest.
     """
-    edges = network.pairs().toDF("node", "neighbour", "weight")
-    labels = modular_communities(edges).toDF("tid", "label")
-    members = network.themes.join(labels, "tid", "left")
-    members = members.withColumn("label", F.coalesce("label", "tid"))
+    sets = network.groups()
+    per_member = F.ceil(_UNIT_WEIGHT / F.greatest(F.size("members") - 1, F.lit(1)))
+    labels = modular_communities(sets.withColumn("weight", F.col("weight") * per_member))
+    members = checkpoint(network.themes.join(labels.toDF("tid", "label"), "tid"))
     groups = members.groupBy("label").agg(
         F.min(F.struct(-F.col("documents"), "tid"))["tid"].alias("community"),
         F.count("*").alias("community_size"),

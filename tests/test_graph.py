@@ -48,8 +48,8 @@ def test_page_rank_with_islands_a_lone_node_and_uneven_weights(spark):
     weights = np.zeros((10, 10))
     for one, other, weight in edges:
         weights[one, other] = weights[other, one] = weight
-    nodes = frame(spark, [(node,) for node in range(10)], "node int")
-    found = graph.page_rank(nodes, frame(spark, edges, "node int, neighbour int, weight bigint"))
+    groups = [([one, other], weight) for one, other, weight in edges] + [([9], 1)]
+    found = graph.page_rank(frame(spark, groups, "members array<int>, weight bigint"))
     _, neighbours, centralities = zip(*rows_of(found))
     assert list(neighbours) == list((weights > 0).sum(axis=1))
     assert centralities == pytest.approx(exact_page_rank(weights), rel=2e-5)
@@ -71,6 +71,24 @@ def test_a_document_with_a_hundred_thousand_rare_themes_still_counts(spark):
     assert found.collect() == [("AA:1", "AB:2", 5, 5, 5, 1.0)]
 
 
+def test_a_document_with_fifty_thousand_themes_is_never_expanded_into_pairs(spark):
+    size = 50_000
+    facts = [fact(tid, 1, filename="small") for tid in ("X:0", "AA:1")]
+    facts += [fact(tid, 1, filename="apart") for tid in ("AB:1", "AB:2")]
+    huge = spark.range(size).selectExpr("'huge' AS filename", "'X:' || id AS tid", "1 AS tot")
+    themes = network.theme_network(validated(spark, facts).select(*huge.columns).union(huge))
+
+    # The visits of the shared theme, of each other theme of the huge document, and of the leaf.
+    moves = np.array([[0, 1, 1], [1 / size, (size - 2) / (size - 1), 0], [1 / size, 0, 0]])
+    hub, other, leaf = np.linalg.solve(np.eye(3) - 0.85 * moves, np.full(3, 0.15 / (size + 3)))
+    found = {row.tid: row[1:] for row in network.centrality(themes).collect()}
+    for tid, neighbours, share in (("X:0", size, hub), ("X:9", size - 1, other), ("AA:1", 1, leaf)):
+        assert found[tid] == (neighbours, pytest.approx(share, rel=2e-5))
+
+    communities = dict(network.communities(themes).select("tid", "community").collect())
+    assert len(communities) == size + 3 and communities["AB:1"] != communities["X:0"]
+
+
 def test_planted_communities_are_found_across_roots(spark):
     planted = [[f"{root}:{number}" for root in ("AA", "AB", "AC", "AD")] for number in range(3)]
     raised = [pair for themes in planted for pair in combinations(themes, 2)] * 3
