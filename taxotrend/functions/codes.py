@@ -46,6 +46,11 @@ def code_prefix(code: ColumnOrName, depth: Column | int) -> Column:
     return F.call_function("substring_index", as_column(code), F.lit(SEPARATOR), F.lit(depth))
 
 
+def code_prefixes(code: ColumnOrName) -> Column:
+    """The array of the code at every level that it reaches."""
+    return F.transform(F.sequence(F.lit(1), deepest_level(code)), lambda n: code_prefix(code, n))
+
+
 def code_at(code: ColumnOrName, depth: int) -> Column:
     """The first ``depth`` segments of the code, or null if it has fewer."""
     prefix = code_prefix(code, depth)

@@ -1,9 +1,10 @@
 """Kinds of debate: k-means over the documents' mixes of roots."""
 
+from functools import reduce
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxotrend.core.scratch import materialise
@@ -15,14 +16,14 @@ def cluster_documents(
     facts: DataFrame, headings: DataFrame, clusters: int = 12, seed: int = 0
 ) -> DataFrame:
     """Each document's ``cluster_id``, and its ``distance`` from the mean of that cluster."""
-    roots = features.root_axes(headings)
-    documents = materialise(features.root_mixes(facts, ["filename"], roots))
+    mixes, root_count = features.root_mixes(facts, ["filename"], headings)
+    documents = materialise(mixes)
     document_count = documents.count()
     if not document_count:
         return documents.drop("mix").withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
 
-    vectors = features.in_stable_layout(documents, document_count)
-    vectors = vectors.withColumn("features", array_to_vector("mix"))
+    vectors = documents.withColumn("features", features.sparse_vector("mix", root_count))
+    vectors = features.in_stable_layout(vectors, document_count)
     model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(vectors)
     assigned = model.transform(vectors)
 
@@ -30,11 +31,19 @@ def cluster_documents(
     # Rounding them removes what the order of addition did.
     found = dict(assigned.groupBy("cluster_id").agg(Summarizer.mean(F.col("features"))).collect())
     means = [found[n].toArray().round(12).tolist() if n in found else [] for n in range(clusters)]
-    own_mean = constant(means, "array<array<double>>")[F.col("cluster_id")]
-    offset = features.difference("mix", own_mean)
-    return assigned.withColumn("offset", offset).select(
-        "filename",
-        "total_count",
-        "cluster_id",
-        F.sqrt(features.dot("offset", "offset")).alias("distance"),
+    distance = _distance_to_own(means).alias("distance")
+    return assigned.select("filename", "total_count", "cluster_id", distance)
+
+
+def _distance_to_own(means: list[list[float]]) -> Column:
+    """A sparse mix's distance from its cluster's mean, over its own roots and then all others."""
+    cluster = F.col("cluster_id")
+    mean = constant(means, "array<array<double>>")[cluster]
+    at_own_roots = F.transform("mix", lambda entry: mean[entry["index"]])
+    offset = features.difference("mix.value", at_own_roots)
+    # Added up as Spark does below, so that nothing remains if a mix has every root of the mean.
+    lengths = [reduce(lambda so_far, x: so_far + x * x, values, 0.0) for values in means]
+    elsewhere = (
+        constant(lengths, "array<double>")[cluster] - features.dot(at_own_roots, at_own_roots)
     )
+    return F.sqrt(features.dot(offset, offset) + F.greatest(elsewhere, F.lit(0.0)))

@@ -3,63 +3,58 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from taxotrend.core.scratch import checkpoint
-from taxotrend.functions.columns import ColumnOrName, constant
+from taxotrend.core.joins import join_lookup
+from taxotrend.core.scratch import checkpoint, materialise
+from taxotrend.functions.columns import ColumnOrName, as_column
 from taxotrend.operators.sittings import ROOT_DEPTH, mentions
 from taxotrend.schemas import LEVELS
 
-# Roots, houses and codes are the axes of a model, whose parameters must fit in one process.
-MAX_DENSE_AXIS = 4096
-MAX_VOCABULARY = 1 << 17
 DOCUMENTS_PER_PARTITION = 200_000
 MIN_PARTITIONS = 8
 
 
-def dense_axis(rows: DataFrame, column: str) -> list[str]:
-    """The distinct values of a column, in order. Fails if a model could not hold them all."""
-    values = sorted(value for (value,) in rows.select(column).distinct().take(MAX_DENSE_AXIS + 1))
-    if len(values) > MAX_DENSE_AXIS:
-        raise ValueError(f"{column} has over {MAX_DENSE_AXIS} values, too many for a dense model")
-    return values
+def root_mixes(facts: DataFrame, by: Sequence[str], headings: DataFrame) -> tuple[DataFrame, int]:
+    """Per group, its ``total_count`` over the listed roots and their ``mix``; and how many occur.
 
-
-def root_axes(headings: DataFrame) -> list[str]:
-    """The roots that the headings list, in order."""
-    return dense_axis(headings.where(F.col(LEVELS[0]) != ""), LEVELS[0])
-
-
-def root_mixes(facts: DataFrame, by: Sequence[str], roots: Sequence[str]) -> DataFrame:
-    """Per group, its ``total_count`` over these roots, and the array ``mix`` of their shares."""
+    The mix is sparse: an array of the ``index`` and share (``value``) of the group's own roots.
+    """
+    counts = materialise(mentions(facts, by, ROOT_DEPTH))
+    listed = headings.select(F.col(LEVELS[0]).alias("tid")).where(F.col("tid") != "")
+    # This window sees one row per listed root.
+    index = F.row_number().over(Window.orderBy("tid")) - 1
+    roots = checkpoint(listed.intersect(counts.select("tid").distinct()).withColumn("index", index))
     counted = (
-        mentions(facts, by, ROOT_DEPTH)
-        .where(F.col("tid").isin(*roots))
+        join_lookup(counts, roots, ["tid"])
         .groupBy(*by)
-        .agg(
-            F.sum("count").alias("total_count"),
-            F.map_from_entries(F.collect_list(F.struct("tid", "count"))).alias("counts"),
-        )
-    )
-    mix = F.transform(
-        constant(list(roots), "array<string>"),
-        lambda root: F.coalesce(F.col("counts")[root] / F.col("total_count"), F.lit(0.0)),
+        .agg(F.sum("count").alias("total_count"), sparse_entries("count").alias("mix"))
     )
-    return counted.select(*by, "total_count", mix.alias("mix"))
-
-
-def code_vectoriser(documents: DataFrame) -> CountVectorizerModel:
-    """What turns the array ``codes`` into the vector ``features``, which counts them.
-
-    The dimensions are the codes of these documents, commonest first and in a fixed order. Should
-    there be more than ``MAX_VOCABULARY``, a model ignores the rarest; it still sees every document.
-    """
-    codes = documents.select(F.explode("codes").alias("tid")).groupBy("tid").count()
-    vocabulary = [row.tid for row in codes.orderBy(F.desc("count"), "tid").take(MAX_VOCABULARY)]
-    # A vector needs at least one dimension, and no code is empty.
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "codes", "features")
+    shares = F.transform("mix", lambda e: e.withField("value", e["value"] / F.col("total_count")))
+    return counted.withColumn("mix", shares), roots.count()
+
+
+def sparse_entries(value: ColumnOrName) -> Column:
+    """An aggregate: the array of a group's ``index`` and ``value``, in the order of the indices."""
+    entry = F.struct("index", as_column(value).cast("double").alias("value"))
+    return F.sort_array(F.collect_list(entry))
+
+
+def sparse_vector(entries: ColumnOrName, size: int) -> Column:
+    """An array of ``sparse_entries`` as a vector for Spark's models, made inside the JVM."""
+    entries = as_column(entries)
+    fields = {
+        "type": F.lit(0),
+        "size": F.lit(size),
+        "indices": entries["index"],
+        "values": entries["value"],
+    }
+    stored_form = F.struct(*(column.alias(name) for name, column in fields.items()))
+    text = F.to_json(F.struct(stored_form.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
 
 
 def in_stable_layout(documents: DataFrame, document_count: int) -> DataFrame:

@@ -1,17 +1,23 @@
-"""Which house a document sounds like: naive Bayes over the codes that it uses."""
+"""Which house a document sounds like: naive Bayes over the codes that it uses, at every level.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The model is a table of houses and codes, so both may be as many as the facts hold. A house's use of
+codes is smoothed towards that of all houses (Jelinek and Mercer, 1980). A code that a house never
+used then costs every house the same, and only the pairs that occur need a row.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxotrend.core.scratch import materialise
-from taxotrend.functions.codes import code_prefix
-from taxotrend.functions.columns import constant
-from taxotrend.models.features import code_vectoriser, dense_axis
+from taxotrend.core.joins import join_lookup
+from taxotrend.core.scratch import checkpoint, materialise
+from taxotrend.functions.codes import code_prefixes
 
-# Codes are cut to this depth, below which they are too rare to learn from.
-FEATURE_DEPTH = 3
+# The share of a house's own counts in its smoothed use of codes.
+OWN_SHARE = 0.5
+# Log odds are added as integers of this scale, so the order of addition never decides a prediction.
+_SCALE = 1 << 30
+# A code that no fact has and every document is given, by which it meets the commonest house.
+_ANY_CODE = ""
 
 
 def document_profiles(facts: DataFrame) -> DataFrame:
@@ -19,31 +25,31 @@ def document_profiles(facts: DataFrame) -> DataFrame:
 
     Only the presence of a code is kept: counts come in bursts, which say little about the house.
     """
-    code = F.when(F.col("tot") > 0, code_prefix("tid", FEATURE_DEPTH))
+    whole_codes = F.collect_set(F.when(F.col("tot") > 0, F.col("tid")))
     documents = facts.where(F.col("filename").isNotNull()).groupBy("filename")
     return documents.agg(
         F.min("house").alias("house"),
         F.year(F.min("date")).alias("year"),
-        F.collect_set(code).alias("codes"),
+        F.array_distinct(F.flatten(F.transform(whole_codes, code_prefixes))).alias("codes"),
     )
 
 
 def suggest_houses(training: DataFrame, documents: DataFrame) -> DataFrame:
     """Add ``predicted_house`` and its ``confidence``; both are null without training documents."""
-    houses = dense_axis(training, "house")
-    if not houses:
-        unknown = F.lit(None)
-        return documents.withColumns(
-            {"predicted_house": unknown.cast("string"), "confidence": unknown.cast("double")}
-        )
-    vectoriser, names = code_vectoriser(training), constant(houses, "array<string>")
-    labelled = training.withColumn("label", F.array_position(names, F.col("house")) - 1)
-    model = NaiveBayes().fit(vectoriser.transform(labelled))
-    return model.transform(vectoriser.transform(documents)).select(
-        *documents.columns,
-        names[F.col("prediction").cast("int")].alias("predicted_house"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    used = F.explode(F.array_append("codes", _ANY_CODE)).alias("tid")
+    scores = (
+        join_lookup(documents.select("filename", used), _evidence(training), ["tid"])
+        .groupBy("filename", "house", "prior")
+        .agg((F.log("prior") + F.sum("log_odds") / _SCALE).alias("score"))
+        .withColumn("best", F.max("score").over(Window.partitionBy("filename")))
+    )
+    # The houses that share no code with a document keep their prior.
+    unmet = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.max("best"))
+    predictions = scores.groupBy("filename").agg(
+        F.min(F.struct(-F.col("score"), "house"))["house"].alias("predicted_house"),
+        F.round(1 / (F.sum(F.exp(F.col("score") - F.col("best"))) + unmet), 9).alias("confidence"),
     )
+    return documents.join(predictions.hint("merge"), "filename", "left")
 
 
 def latest_year_suggestions(facts: DataFrame) -> DataFrame:
@@ -56,3 +62,26 @@ def latest_year_suggestions(facts: DataFrame) -> DataFrame:
     is_earlier = F.coalesce(F.col("year") < F.lit(latest_year), F.lit(False))
     is_training = F.col("house").isNotNull() & is_earlier
     return suggest_houses(documents.where(is_training), documents.where(~is_training)).drop("codes")
+
+
+def _evidence(training: DataFrame) -> DataFrame:
+    """Per code and house that used it, the house's ``prior`` and the ``log_odds`` that it gains."""
+    uses = checkpoint(
+        training.select("house", F.explode("codes").alias("tid")).groupBy("house", "tid").count()
+    )
+    houses = checkpoint(
+        training.groupBy("house").agg(
+            F.count("*").alias("documents"), F.sum(F.size("codes")).alias("house_uses")
+        )
+    )
+    all_documents, all_uses = houses.agg(F.sum("documents"), F.sum("house_uses")).first()
+    lift = (F.col("count") / F.col("house_uses")) / (F.col("code_uses") / (all_uses or 1))
+    log_odds = F.rint(F.log1p(lift * OWN_SHARE / (1 - OWN_SHARE)) * _SCALE).cast("long")
+    seen = (
+        uses.withColumn("code_uses", F.sum("count").over(Window.partitionBy("tid")))
+        .join(houses, "house")
+        .select("tid", "house", "documents", log_odds.alias("log_odds"))
+    )
+    commonest = houses.orderBy(F.desc("documents"), "house").limit(1)
+    rows = seen.union(commonest.select(F.lit(_ANY_CODE), "house", "documents", F.lit(0)))
+    return rows.withColumn("prior", F.col("documents") / (all_documents or 1)).drop("documents")

@@ -21,8 +21,9 @@ def unusual_sittings(facts: DataFrame, headings: DataFrame, components: int = 5)
     ``deviation`` is its squared distance from the mean mix, and ``residual`` the part of that
     which the leading components do not explain.
     """
-    roots = features.root_axes(headings)
-    sittings = checkpoint(features.root_mixes(facts, SITTING, roots))
+    mixes, root_count = features.root_mixes(facts, SITTING, headings)
+    dense = vector_to_array(features.sparse_vector("mix", root_count))
+    sittings = checkpoint(mixes.withColumn("mix", dense))
     sitting_count = sittings.count()
     if sitting_count:
         mean = sittings.agg(vector_to_array(Summarizer.mean(array_to_vector("mix")))).first()[0]
@@ -31,7 +32,7 @@ def unusual_sittings(facts: DataFrame, headings: DataFrame, components: int = 5)
     scored = sittings.withColumn("deviation", features.dot("mix", "mix"))
 
     residual = F.lit(0.0)
-    if min(len(roots), sitting_count) > components:
+    if min(root_count, sitting_count) > components:
         vectors = scored.withColumn("vector", array_to_vector("mix"))
         model = PCA(k=components, inputCol="vector", outputCol="projection").fit(vectors)
         scored = model.transform(vectors).withColumn("fit", vector_to_array("projection"))

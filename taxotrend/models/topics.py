@@ -4,18 +4,18 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxotrend.core.scratch import materialise
-from taxotrend.functions.codes import code_prefix
-from taxotrend.functions.columns import constant
-from taxotrend.models.features import code_vectoriser, in_stable_layout
-from taxotrend.operators.sittings import THEME_DEPTH, mentions
+from taxotrend.core.joins import join_lookup
+from taxotrend.core.ranking import top_per_group
+from taxotrend.core.scratch import checkpoint, materialise
+from taxotrend.models.features import in_stable_layout, sparse_entries, sparse_vector
+from taxotrend.operators.rollup import at_every_level
+from taxotrend.operators.sittings import mentions
 
-# Each training step sees this share of the documents, but no fewer than this many.
-STEP_SHARE = 0.05
-MIN_STEP_DOCUMENTS = 2000
+# Every code is hashed to one of this many slots, which bounds the size of the model.
+HASH_SLOTS = 1 << 17
 
 _MIXTURES = "filename string, topic_id int, weight double"
 _CODES = "topic_id int, position int, tid string, weight double"
@@ -30,36 +30,35 @@ class Topics:
 
 
 def learn_topics(
-    facts: DataFrame, topics: int = 20, steps: int = 30, leading_codes: int = 10, seed: int = 0
+    facts: DataFrame, topics: int = 20, steps: int = 15, leading_codes: int = 10, seed: int = 0
 ) -> Topics:
-    """Fit the model by online variational Bayes (Hoffman, Blei and Bach, 2010) and apply it."""
+    """Fit the model by variational Bayes (Hoffman, Blei and Bach, 2010) and apply it.
+
+    Every step draws on all documents, and they have all their codes at every level.
+    """
     spark = facts.sparkSession
-    documents = materialise(_bags_of_codes(facts))
+    counts = materialise(_damped_counts(facts))
+    dimensions = checkpoint(_dimensions(counts))
+    placed = join_lookup(counts, dimensions.select("tid", "index"), ["tid"])
+    bags = placed.groupBy("filename", "index").agg(F.sum("count").alias("count"))
+    documents = materialise(bags.groupBy("filename").agg(sparse_entries("count").alias("bag")))
     document_count = documents.count()
     if not document_count:
         return Topics(spark.createDataFrame([], _MIXTURES), spark.createDataFrame([], _CODES))
 
-    vectoriser = code_vectoriser(documents)
-    vectors = in_stable_layout(vectoriser.transform(documents).drop("codes"), document_count)
+    (last_index,) = dimensions.agg(F.max("index")).first()
+    features = sparse_vector("bag", last_index + 1).alias("features")
+    vectors = in_stable_layout(documents.select("filename", features), document_count)
     model = LDA(
-        k=topics,
-        maxIter=steps,
-        seed=seed,
-        subsamplingRate=min(1.0, max(STEP_SHARE, MIN_STEP_DOCUMENTS / document_count)),
-        learningOffset=1.0,
+        k=topics, maxIter=steps, seed=seed, subsamplingRate=1.0, learningOffset=1.0
     ).fit(vectors)
 
     weights = F.posexplode(vector_to_array("topicDistribution")).alias("topic_id", "weight")
-    leading = model.describeTopics(leading_codes).select(
-        "topic", "termWeights", F.posexplode("termIndices").alias("index", "term")
-    )
-    names = constant(vectoriser.vocabulary, "array<string>")
-    codes = leading.select(
-        F.col("topic").alias("topic_id"),
-        (F.col("index") + 1).alias("position"),
-        names[F.col("term")].alias("tid"),
-        F.col("termWeights")[F.col("index")].alias("weight"),
-    )
+    terms = F.inline(F.arrays_zip("termIndices", "termWeights")).alias("index", "weight")
+    leading = model.describeTopics(leading_codes).select(F.col("topic").alias("topic_id"), terms)
+    named = leading.join(dimensions, "index").withColumn("weight", F.col("weight") * F.col("share"))
+    codes = top_per_group(named, ["topic_id"], leading_codes, F.desc("weight"), "tid")
+    codes = checkpoint(codes.select("topic_id", "position", "tid", "weight"))
     return Topics(model.transform(vectors).select("filename", weights), codes)
 
 
@@ -74,8 +73,17 @@ def named_mixtures(topics: Topics, codes: int = 5) -> DataFrame:
     )
 
 
-def _bags_of_codes(facts: DataFrame) -> DataFrame:
-    """Per document its codes, each repeated once per doubling of its count to damp bursts."""
-    counts = mentions(facts.withColumn("tid", code_prefix("tid", THEME_DEPTH)), ["filename"])
-    repeated = F.array_repeat("tid", F.length(F.bin("count")))
-    return counts.groupBy("filename").agg(F.flatten(F.collect_list(repeated)).alias("codes"))
+def _damped_counts(facts: DataFrame) -> DataFrame:
+    """Per document and code, 1 for each doubling of its count, which damps bursts."""
+    levels = at_every_level(mentions(facts, ["filename"]))
+    return levels.groupBy("filename", "tid").agg(F.length(F.bin(F.sum("count"))).alias("count"))
+
+
+def _dimensions(counts: DataFrame) -> DataFrame:
+    """Each code's ``index`` among the slots in use, and its ``share`` of that slot's counts."""
+    slot = F.pmod(F.xxhash64("tid"), F.lit(HASH_SLOTS))
+    codes = counts.groupBy("tid").agg(F.sum("count").alias("count")).withColumn("slot", slot)
+    slots = codes.groupBy("slot").agg(F.sum("count").alias("slot_count"))
+    numbered = slots.withColumn("index", F.row_number().over(Window.orderBy("slot")) - 1)
+    share = F.col("count") / F.col("slot_count")
+    return codes.join(numbered, "slot").select("tid", "index", share.alias("share"))

@@ -84,6 +84,34 @@ def test_documents_without_house_year_or_codes_get_a_suggestion(spark):
     assert_same_rows(untrained, [("a", "Upper", 2001, None, None)])
 
 
+def test_the_rarest_and_deepest_of_many_codes_decides_among_thousands_of_houses(spark):
+    # 4,200 houses of one document each, with 140,000 different codes between them.
+    training = spark.range(140_000).selectExpr(
+        "'d' || id % 4200 AS filename",
+        "'h' || id % 4200 AS house",
+        "DATE '2001-01-01' AS date",
+        "'ZZ:1:a:1:' || id AS tid",
+        "1 AS tot",
+    )
+    asked = validated(spark, [fact("ZZ:1:a:1:99999", 1, filename="new", year=2002)])
+    (found,) = house_classifier.latest_year_suggestions(
+        training.union(asked.select(*training.columns))
+    ).collect()
+    assert found.predicted_house == f"h{99_999 % 4200}" and 0 < found.confidence < 1
+
+
+def test_thousands_of_roots_can_be_clustered(spark):
+    roots = [f"R{n}" for n in range(5_000)]
+    facts = [
+        fact(root, 1, filename=f"d{n % 2}{copy}") for n, root in enumerate(roots) for copy in "ab"
+    ]
+    found = clusters.cluster_documents(
+        validated(spark, facts), headings_of(spark, *roots), clusters=2
+    )
+    _, _, (first, second, third, fourth), distances = zip(*rows_of(found))
+    assert first == second != third == fourth and distances == (0, 0, 0, 0)
+
+
 def test_clusters_are_tight_and_their_distances_true(spark, data_dir):
     counts = root_counts(data_dir, "filename")
     mixes = counts.values / counts.values.sum(axis=1, keepdims=True)
