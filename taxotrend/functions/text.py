@@ -1,4 +1,4 @@
-"""Expressions over lines of CSV (RFC 4180, one record per line) and pieces of JSON."""
+"""Expressions over records of CSV (RFC 4180) and pieces of JSON."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def _unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), inside).otherwise(field)
 
 
+def has_unpaired_quote(line: ColumnOrName) -> Column:
+    """Whether the line has an odd number of quotes, as no whole record does."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
 def strict_integer(text: ColumnOrName, data_type: DataType) -> Column:
     """The number if the text is an optional sign and ASCII digits that fit the type, else null."""
     text = as_column(text)

@@ -1,48 +1,81 @@
-"""The declared layout of a CSV file with one record per line."""
+"""Which field of a CSV record is which: declared in advance, or named by each file's header."""
 
 import csv
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxotrend.core.joins import join_lookup
+from taxotrend.core.scratch import checkpoint
 from taxotrend.functions.codes import MISSING_TOKENS, null_if_missing
 from taxotrend.functions.text import csv_fields
 
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """A file's header line, the ``fields`` that are wanted of it, and the texts that mean null."""
+    """The ``fields`` that are wanted of a record, and the texts that mean null.
+
+    With a ``header``, all records are read by it. Without one they must pass ``with_own_headers``.
+    """
 
-    header: str
     fields: Sequence[str]
+    header: str | None = None
     null_tokens: Sequence[str] = MISSING_TOKENS
 
     @property
-    def names(self) -> list[str]:
-        """All names in the header."""
-        return next(csv.reader([self.header]))
+    def header_text(self) -> Column:
+        """The header that a record is read by."""
+        return F.col("header") if self.header is None else F.lit(self.header)
 
-    def fitted_to(self, lines: DataFrame) -> "CsvLayout":
-        """The layout with the first line as its header, if that line names all wanted fields.
+    @property
+    def width(self) -> Column:
+        """The number of names in that header."""
+        return F.col("width") if self.header is None else F.lit(len(self._names))
 
-        So a file may order its columns differently, or carry further ones.
+    def with_own_headers(self, records: DataFrame) -> DataFrame:
+        """Give each record what the first record of its ``file``, by ``place``, says of it.
+
+        Raises ``ValueError``, naming a file and a column, if any header lacks a wanted field.
         """
-        for line, names in lines.select("line_text", csv_fields("line_text")).take(1):
-            if set(self.fields) <= set(names):
-                return replace(self, header=line)
-        return self
+        places = {f"place_of_{name}": F.array_position("names", name) - 1 for name in self.fields}
+        headers = checkpoint(
+            records.where(F.col("line_text") != "")
+            .groupBy("file")
+            .agg(F.min_by("line_text", "place").alias("header"))
+            .withColumn("names", csv_fields("header"))
+            .withColumns(places | {"width": F.size("names")})
+        )
+        absent = F.explode(F.array_except(F.lit(list(self.fields)), "names")).alias("absent")
+        for file, name in headers.select("file", absent).orderBy("file", "absent").take(1):
+            raise ValueError(f"The header of {file} lacks the column {name}")
+        return join_lookup(records, headers.drop("names"), ["file"])
 
     def with_fields(self, lines: DataFrame) -> DataFrame:
         """Add each line's ``field_count`` and its wanted fields as text, exactly as written.
 
         Null tokens, quoted or not, and absent trailing fields become null.
         """
-        texts = {name: F.get("fields", self.names.index(name)) for name in self.fields}
+        texts = {name: F.get("fields", self._place_of(name)) for name in self.fields}
         return (
             lines.withColumn("fields", csv_fields("line_text"))
             .withColumns(texts | {"field_count": F.size("fields")})
             .withColumns({name: null_if_missing(name, self.null_tokens) for name in self.fields})
             .drop("fields")
         )
+
+    def is_other_header(self, line: Column) -> Column:
+        """Whether a line names at least half of the fields, but not as the declared header does."""
+        names = csv_fields(line)
+        named = F.size(F.array_intersect(names, F.lit(list(self.fields))))
+        return (2 * named >= len(self.fields)) & (names != F.lit(self._names))
+
+    @property
+    def _names(self) -> list[str]:
+        return next(csv.reader([self.header]))
+
+    def _place_of(self, name: str) -> Column:
+        if self.header is None:
+            return F.col(f"place_of_{name}").cast("int")
+        return F.lit(self._names.index(name))

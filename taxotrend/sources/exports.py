@@ -1,41 +1,73 @@
-"""CSV exports of facts: one record per line, with damaged lines told apart from dirty values."""
+"""CSV exports of facts, with damaged lines told apart from dirty values."""
 
+from dataclasses import replace
+from enum import Enum
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, IntegralType, LongType
+from pyspark.sql.types import IntegralType
 
 from taxotrend.core import files
+from taxotrend.core.scratch import materialise
 from taxotrend.functions.columns import computed_once
-from taxotrend.functions.text import strict_integer
+from taxotrend.functions.text import has_unpaired_quote, strict_integer
 from taxotrend.schemas import FACT_COLUMNS, FACTS
 from taxotrend.sources.csv_layout import CsvLayout
+from taxotrend.sources.csv_records import RECORD_SEPARATOR, read_quoted
 from taxotrend.sources.tables import FILES_PER_BATCH
 
-EXPORT_LAYOUT = CsvLayout(header=",".join(FACT_COLUMNS), fields=FACT_COLUMNS)
+EXPORT_LAYOUT = CsvLayout(FACT_COLUMNS, header=",".join(FACT_COLUMNS))
 # What a line can be. It belongs to the first class that fits.
-LINE_CLASSES = ("empty", "header", "long", "bad_number", "accepted")
-REJECTED_CLASSES = ("long", "bad_number")
+LINE_CLASSES = ("empty", "header", "long", "bad_number", "broken_quote", "accepted")
+REJECTED_CLASSES = ("long", "bad_number", "broken_quote")
 
 _NUMBER_TYPES = {f.name: f.dataType for f in FACTS if isinstance(f.dataType, IntegralType)}
 _MAX_FOLDER_NAME = 200
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+class Dialect(Enum):
+    """How files are cut into records, and how their columns are found.
+
+    ``LINES`` has a record per line, in the declared layout. A file with another header stops the
+    job, and the halves of a record that a line break cuts in two are rejected. With ``BY_HEADER``
+    each file's header names its columns, and quoted fields may span lines. ``RESTORED`` is for the
+    files of ``write_export_files``, which are in the declared layout whatever headers they hold.
+    """
+
+    LINES = "lines"
+    BY_HEADER = "by_header"
+    RESTORED = "restored"
+
+    @property
+    def separator(self) -> str | None:
+        """What ends a record, if not any line break."""
+        return RECORD_SEPARATOR if self is Dialect.RESTORED else None
+
+
+def read_export_lines(
+    spark: SparkSession, path: str, dialect: Dialect = Dialect.LINES
+) -> DataFrame:
     """The lines of a CSV file, or of all files below a folder, with their ``export_name``."""
     files.require(spark, path, "Fact exports")
-    return _named_lines(spark.read.text(path, recursiveFileLookup=True))
+    return _named_lines(
+        spark.read.text(path, lineSep=dialect.separator, recursiveFileLookup=True), dialect
+    )
 
 
 def stream_export_lines(
-    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    path: str,
+    dialect: Dialect = Dialect.LINES,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Like ``read_export_lines``, as a stream that picks up new files."""
     files.require(spark, path, "Fact exports")
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _named_lines(reader.text(path, recursiveFileLookup=True))
+    return _named_lines(
+        reader.text(path, lineSep=dialect.separator, recursiveFileLookup=True), dialect
+    )
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -47,44 +79,49 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def write_export_files(lines: DataFrame, path: str) -> None:
-    """Restore a table of raw lines as CSV files: a folder per export, a large one in parts."""
+    """Restore a table of raw lines as CSV files, a folder per export, without a shuffle."""
     folder = F.regexp_replace("export_name", r"[^\w.-]", "_").substr(1, _MAX_FOLDER_NAME)
-    ordered = lines.withColumn("export", folder).orderBy("export", "line_id")
-    ordered.select("export", "line_text").write.partitionBy("export").text(path)
+    writer = lines.select(folder.alias("export"), "line_text").write.partitionBy("export")
+    writer.text(path, lineSep=RECORD_SEPARATOR)
 
 
 def classify_lines(lines: DataFrame, layout: CsvLayout = EXPORT_LAYOUT) -> DataFrame:
-    """Add each line's typed fact columns and its ``line_class``.
-
-    A line ``is_short`` if it lacks trailing fields, and ``is_plain`` if it is obviously a record.
-    """
+    """Add each line's typed fact columns, its ``line_class``, and if it ``is_short`` of fields."""
     line = F.col("line_text")
     numbers = {f"{name}_value": strict_integer(name, kind) for name, kind in _NUMBER_TYPES.items()}
     values = {name: F.col(value) for name, value in zip(_NUMBER_TYPES, numbers)}
     unreadable = (F.col(name).isNotNull() & value.isNull() for name, value in values.items())
     line_class = (
         F.when(line == "", "empty")
-        .when(line == layout.header, "header")
-        .when(F.col("field_count") > len(layout.names), "long")
+        .when(line == layout.header_text, "header")
+        .when(F.col("field_count") > layout.width, "long")
         .when(reduce(or_, unreadable), "bad_number")
+        .when(has_unpaired_quote(line), "broken_quote")
         .otherwise("accepted")
     )
     return (
         layout.with_fields(lines)
         .withColumns(numbers)
         .withColumn("line_class", computed_once(line_class))
-        .withColumns(values | {"is_short": F.col("field_count") < len(layout.names)})
-        .withColumn("is_plain", line.rlike(_plain_record_pattern(layout)))
+        .withColumns(values | {"is_short": F.col("field_count") < layout.width})
         .drop("field_count", *numbers)
     )
 
 
-def classify_exports(
-    spark: SparkSession, path: str, layout: CsvLayout = EXPORT_LAYOUT
-) -> DataFrame:
-    """The classified lines of CSV files that share a header."""
-    lines = read_export_lines(spark, path)
-    return classify_lines(lines, layout.fitted_to(lines))
+def classify_exports(spark: SparkSession, path: str, dialect: Dialect = Dialect.LINES) -> DataFrame:
+    """The classified lines of a CSV file, or of all files below a folder."""
+    if dialect is not Dialect.BY_HEADER:
+        return classify_lines(read_export_lines(spark, path, dialect))
+    files.require(spark, path, "Fact exports")
+    layout = replace(EXPORT_LAYOUT, header=None)
+    records = layout.with_own_headers(materialise(read_quoted(spark, path)))
+    return classify_lines(records.withColumnRenamed("file", "export_name"), layout)
+
+
+def without_accepted_text(classified: DataFrame) -> DataFrame:
+    """All that ``accepted_facts`` and ``rejected_lines`` need of classified lines, to be stored."""
+    text = F.when(F.col("line_class").isin(*REJECTED_CLASSES), F.col("line_text"))
+    return classified.select(*FACT_COLUMNS, "line_class", "export_name", text.alias("line_text"))
 
 
 def accepted_facts(classified: DataFrame) -> DataFrame:
@@ -94,30 +131,34 @@ def accepted_facts(classified: DataFrame) -> DataFrame:
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
     """The damaged lines among classified lines, with the ``reason``."""
-    # Spark applies the first test right after the scan, so most lines are never split.
-    damaged = classified.where(~F.col("is_plain") & F.col("line_class").isin(*REJECTED_CLASSES))
+    damaged = classified.where(F.col("line_class").isin(*REJECTED_CLASSES))
     return damaged.select("export_name", "line_text", F.col("line_class").alias("reason"))
 
 
 def line_audit(classified: DataFrame) -> DataFrame:
-    """Per export, the lines of each class, and the accepted ones that lacked trailing fields."""
-    line_class = F.col("line_class")
+    """Per export, the lines of each class, and the accepted ones that lacked trailing fields.
+
+    A line with a broken quote counts among those with a bad number, as its fields are in doubt.
+    """
+    found = F.col("line_class")
+    line_class = F.when(found == "broken_quote", "bad_number").otherwise(found)
+    counted = [name for name in LINE_CLASSES if name != "broken_quote"]
     return classified.groupBy("export_name").agg(
         F.count("*").alias("line_count"),
-        *(F.count_if(line_class == name).alias(f"{name}_lines") for name in LINE_CLASSES),
+        *(F.count_if(line_class == name).alias(f"{name}_lines") for name in counted),
         F.count_if((line_class == "accepted") & F.col("is_short")).alias("padded_lines"),
     )
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("export_name"), F.col("value").alias("line_text")
-    )
-
-
-def _plain_record_pattern(layout: CsvLayout) -> str:
-    """Matches lines that are certainly records: all fields there, numbers too short to overflow."""
-    safe_digits = {IntegerType(): 9, LongType(): 18}
-    numbers = {name: f"[0-9]{{1,{safe_digits[kind]}}}" for name, kind in _NUMBER_TYPES.items()}
-    fields = ",".join(numbers.get(name, '(?:"[^"]*+"|[^",]*+)') for name in layout.names)
-    return rf"\A{fields}\z"
+def _named_lines(text: DataFrame, dialect: Dialect) -> DataFrame:
+    if dialect is Dialect.BY_HEADER:
+        raise ValueError("Files that are read by their headers cannot be read line by line")
+    name, line = F.col("_metadata.file_path"), F.col("value")
+    if dialect is Dialect.LINES:
+        message = F.format_string(
+            "The header of %s is not %s but %s", name, EXPORT_LAYOUT.header_text, line
+        )
+        # Nearly every record begins with a digit, which spares it the search for column names.
+        is_other = ~line.substr(1, 1).between("0", "9") & EXPORT_LAYOUT.is_other_header(line)
+        line = computed_once(F.when(is_other, F.raise_error(message)).otherwise(line))
+    return text.select(name.alias("export_name"), line.alias("line_text"))

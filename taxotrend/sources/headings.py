@@ -1,44 +1,50 @@
 """The CSV file of theme headings. Its order matters: a later entry overrides an earlier one."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxotrend.core import files
+from taxotrend.core.scratch import checkpoint
 from taxotrend.schemas import LEVELS
 from taxotrend.sources.csv_layout import CsvLayout
+from taxotrend.sources.csv_records import RECORD_SEPARATOR, read_quoted, read_separated
 
 HEADING_FIELDS = (*LEVELS, "thematicheading")
-HEADING_LAYOUT = CsvLayout(header=",".join([*HEADING_FIELDS, "remark"]), fields=HEADING_FIELDS)
+HEADING_LAYOUT = CsvLayout(HEADING_FIELDS, header=",".join([*HEADING_FIELDS, "remark"]))
 
 
 def parse_heading_lines(lines: DataFrame, layout: CsvLayout = HEADING_LAYOUT) -> DataFrame:
     """Headings from numbered lines. Every field stays text, so leading zeros survive."""
-    records = lines.where(~F.col("line_text").isin("", layout.header))
+    records = lines.where(~F.col("line_text").isin("", layout.header_text))
     return layout.with_fields(records).select(F.col("line_no").alias("ord"), *HEADING_FIELDS)
 
 
 def read_headings(spark: SparkSession, path: str) -> DataFrame:
-    """The headings in a CSV file, or in a folder of its parts, with their line number."""
+    """The numbered headings of a CSV file or a folder of them, each file read by its own header."""
     files.require(spark, path, "Headings")
-    lines = spark.read.text(path).select(
-        F.col("value").alias("line_text"),
-        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
-    )
-    return parse_heading_lines(_numbered(lines), HEADING_LAYOUT.fitted_to(lines))
+    layout = replace(HEADING_LAYOUT, header=None)
+    records = checkpoint(read_quoted(spark, path))
+    return parse_heading_lines(layout.with_own_headers(_numbered(records)), layout)
 
 
 def write_heading_file(lines: DataFrame, path: str) -> None:
     """Restore a table of numbered lines as the parts of a CSV file."""
-    lines.orderBy("line_no").select("line_text").write.text(path)
-
-
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Number lines inside each block of a file, and add the sizes of the blocks before it."""
-    lines_before = F.sum("count").over(Window.orderBy("block")) - F.col("count")
-    blocks = lines.groupBy("block").count().select("block", lines_before.alias("lines_before"))
-    place = F.row_number().over(Window.partitionBy("block").orderBy("read_order"))
-    return (
-        lines.withColumn("read_order", F.monotonically_increasing_id())
-        .join(blocks, "block")
-        .select((F.col("lines_before") + place).alias("line_no"), "line_text")
-    )
+    lines.orderBy("line_no").select("line_text").write.text(path, lineSep=RECORD_SEPARATOR)
+
+
+def read_restored_headings(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered headings of a file from ``write_heading_file``, read by the declared layout."""
+    files.require(spark, path, "Headings")
+    return parse_heading_lines(_numbered(read_separated(spark, path, RECORD_SEPARATOR)))
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """Number records inside each block of a file, and add the sizes of the blocks before it."""
+    block = ["file", "block"]
+    records = records.withColumn("block", F.col("place.block"))
+    before = F.sum("count").over(Window.orderBy(*block)) - F.col("count")
+    blocks = records.groupBy(*block).count().select(*block, before.alias("records_before"))
+    number = F.row_number().over(Window.partitionBy(*block).orderBy("place"))
+    return records.join(blocks, block).withColumn("line_no", F.col("records_before") + number)

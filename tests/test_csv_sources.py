@@ -7,8 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from taxotrend.schemas import FACT_COLUMNS
+from taxotrend.plans import ingest
+from taxotrend.schemas import FACT_COLUMNS, HEADING_LINES
 from taxotrend.sources import exports, headings
+from taxotrend.sources.exports import Dialect
+from taxotrend.streaming.exports import REJECTED_LINES, read_ingested, start_export_ingest
+from taxotrend.streaming.runner import await_all
 from tests.support import assert_same_rows, frame, write_csv
 
 LINES = "export_name string, line_text string"
@@ -51,6 +55,8 @@ def test_each_line_falls_in_the_first_class_that_fits(spark):
         ("1,f,h,2001,jan,1,AA,1 ", "bad_number"),
         ("9223372036854775808,f,h,2001,jan,1,AA,1", "bad_number"),
         ("1,f,h,2147483648,jan,1,AA,1", "bad_number"),
+        ('1,"cut short', "broken_quote"),
+        ('1,"a\r\nb",h,2001,jan,1,AA,1', "accepted"),
         ('1,"a,b,c",h,2001,Jan,99,not a code,-1', "accepted"),
         ("1,f", "accepted"),
     ]
@@ -80,10 +86,76 @@ def test_broken_quoting_spoils_no_other_line(spark):
 def test_columns_are_found_by_the_header(spark, tmp_path):
     header = ["tot", "line_text", *FACT_COLUMNS[:-1]]
     path = write_csv(tmp_path / "a.csv", header, [(5, "x", 1, "f", "h", 2001, "jan", 2, "04:10")])
-    result = exports.accepted_facts(exports.classify_exports(spark, path))
+    result = exports.accepted_facts(exports.classify_exports(spark, path, Dialect.BY_HEADER))
     assert_same_rows(result, [(1, "f", "h", 2001, "jan", 2, "04:10", 5)])
 
 
+def test_each_file_is_read_by_its_own_header_with_line_breaks_in_any_block(
+    spark, tmp_path, settings
+):
+    settings({"spark.sql.files.maxPartitionBytes": "300"})
+    names = ["plain"] * 20 + ["a\rb", "\n", ' "x"\r\n', "long\n" * 200, '\n""\n1,2\n', "end\r"]
+    rows = [(n, name, "Upper", 2001, "jan", 5, "AA", 7) for n, name in enumerate(names * 2)]
+    write_csv(tmp_path / "a.csv", FACT_COLUMNS, rows)
+    write_csv(tmp_path / "b.csv", FACT_COLUMNS[::-1], [row[::-1] for row in rows])
+    write_csv(tmp_path / "c.csv", ["two\nlines", *FACT_COLUMNS], [("x", *row) for row in rows[:1]])
+    classified = exports.classify_exports(spark, str(tmp_path), Dialect.BY_HEADER)
+    assert_same_rows(exports.accepted_facts(classified), rows * 2 + rows[:1])
+
+
+@pytest.mark.parametrize(
+    ("dialect", "content", "message"),
+    [
+        (Dialect.BY_HEADER, "id,filename,house,year,mon,day,tot\n", r"b\.csv lacks the column tid"),
+        (Dialect.BY_HEADER, ",".join(FACT_COLUMNS) + '\n1,"open\n', r"b\.csv is never closed"),
+        (Dialect.LINES, "id,filename,house,year,mon,day,tot\n", r"header of \S+b\.csv"),
+        (Dialect.LINES, ",".join(FACT_COLUMNS) + ",ninth\n", r"header of \S+b\.csv"),
+    ],
+)
+def test_an_unfit_file_is_named_and_changes_no_table(
+    warehouse, tmp_path, dialect, content, message
+):
+    warehouse.validated.overwrite(warehouse.spark.range(1))
+    write_csv(tmp_path / "exports" / "a.csv", FACT_COLUMNS, [(1,)])
+    (tmp_path / "exports" / "b.csv").write_text(content)
+    with pytest.raises(Exception, match=message):
+        ingest.load_exports(warehouse, str(tmp_path / "exports"), dialect)
+    assert_same_rows(warehouse.validated.read(), [(0,)])
+
+
+def test_batch_stream_and_audit_classify_restored_lines_alike(spark, warehouse, tmp_path):
+    # Odd headers and damaged lines, made up for the test.
+    texts = [
+        ",".join(FACT_COLUMNS) + ",ninth",
+        "1,f,Upper,2001,jan,5,AA,7,ninth",
+        "id,filename,house,year,mon,tot,tid,day",
+        '2,"a\rb\nc",Upper,2001,jan,5,AA,7',
+    ]
+    lines, path = frame(spark, [("a", text) for text in texts], LINES), str(tmp_path / "exports")
+    exports.write_export_files(lines, path)
+    batch = exports.classify_exports(spark, path, Dialect.RESTORED)
+    await_all(
+        start_export_ingest(exports.stream_export_lines(spark, path, Dialect.RESTORED), warehouse)
+    )
+
+    for accepted in (exports.accepted_facts(batch), read_ingested(warehouse).select(*FACT_COLUMNS)):
+        assert_same_rows(accepted, [(2, "a\rb\nc", "Upper", 2001, "jan", 5, "AA", 7)])
+    for rejected in (exports.rejected_lines(batch), read_ingested(warehouse, REJECTED_LINES)):
+        assert_same_rows(rejected.drop("export_name"), zip(texts, ["long", "long", "bad_number"]))
+    assert_same_rows(
+        exports.line_audit(exports.classify_lines(lines)), [("a", 4, 0, 0, 2, 1, 1, 0)]
+    )
+
+
+def test_a_heading_may_span_lines(spark, tmp_path):
+    expected = [(2, "AA", None, None, None, None, "The earth\nand\rsea")]
+    path = write_csv(tmp_path / "a.csv", headings.HEADING_FIELDS, [expected[0][1:]])
+    assert_same_rows(headings.read_headings(spark, path), expected)
+    lines = [(1, headings.HEADING_LAYOUT.header), (2, 'AA,,,,,"The earth\nand\rsea"')]
+    headings.write_heading_file(frame(spark, lines, HEADING_LINES), str(tmp_path / "restored"))
+    assert_same_rows(headings.read_restored_headings(spark, str(tmp_path / "restored")), expected)
+
+
 def test_headings_keep_their_text_and_are_numbered_across_parts(spark, tmp_path):
     header = ["thematicheading", "s1", "s2", "s3", "s4", "s5"]
     write_csv(tmp_path / "part-1.csv", header, [(' a, "b" ', "NA", "01")])
