@@ -40,20 +40,27 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-class SessionFolder:
-    """A folder made under a new name in ``parent``. It goes away when the application ends."""
+class NewFolder:
+    """A folder made under a new name in ``parent``: the only kind that the library removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._location, True)
 
 
+class SessionFolder(NewFolder):
+    """A new folder that goes away, at the latest, when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, parent, prefix)
+        self._file_system.deleteOnExit(self._location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

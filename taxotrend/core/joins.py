@@ -23,7 +23,7 @@ def join_lookup(
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join many rows, whose keys may be skewed, to a table with one row per key.
+    """Join many rows, whose keys may be skewed, to a table with few rows per key.
 
     The lookup is computed and measured first. If it is small it is broadcast and ``rows`` are not
     shuffled at all; if not, the hot keys of ``rows`` are spread over many tasks. ``how`` is
@@ -40,11 +40,8 @@ def join_strategy(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> s
 
     Left alone, Spark would decide by compressed file sizes, which can be fifty times too low.
     """
-    texts = [name for name, data_type in table.dtypes if data_type in ("string", "binary")]
-    text_bytes = (F.zeroifnull(F.octet_length(name)) for name in texts)
-    row_bytes = sum(text_bytes, F.lit(8 * (len(table.columns) + 1)))
-    (size,) = table.agg(F.zeroifnull(F.sum(row_bytes))).first()
-    return "broadcast" if size <= broadcast_bytes else "merge"
+    (size,) = table.agg(_size(table)).first()
+    return _strategy(size, broadcast_bytes)
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -71,18 +68,30 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
-def within_range(keys: DataFrame) -> Column:
-    """A filter that every row matching these keys passes, and by which Parquet can skip files."""
+def range_and_strategy(keys: DataFrame) -> tuple[Column, str]:
+    """From one pass over some keys, a filter by which Parquet can skip files, and their join hint.
+
+    Every row that matches one of the keys passes the filter.
+    """
     kinds = {name: kind for name, kind in keys.dtypes if kind in ("bigint", "date", "string")}
-    within = F.lit(True)
-    if not kinds:
-        return within
     # The ends travel as text, which keeps dates of any century intact.
-    ends = keys.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in kinds))
-    for (name, kind), texts in zip(kinds.items(), ends.first()):
+    ends = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in kinds)
+    size, *ranges = keys.agg(_size(keys), *ends).first()
+    within = F.lit(size > 0)
+    for (name, kind), texts in zip(kinds.items(), ranges):
         low, high = (F.lit(text).cast(kind) for text in texts)
         within &= F.col(name).between(low, high) | F.col(name).isNull()
-    return within
+    return within, _strategy(size, BROADCAST_BYTES)
+
+
+def _size(table: DataFrame) -> Column:
+    texts = [name for name, data_type in table.dtypes if data_type in ("string", "binary")]
+    text_bytes = (F.zeroifnull(F.octet_length(name)) for name in texts)
+    return F.zeroifnull(F.sum(sum(text_bytes, F.lit(8 * (len(table.columns) + 1)))))
+
+
+def _strategy(size: int, broadcast_bytes: int) -> str:
+    return "broadcast" if size <= broadcast_bytes else "merge"
 
 
 def _join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -1,23 +1,24 @@
-"""Stored tables that change in whole steps.
+"""Stored tables: plain Parquet at a fixed path, with upserts kept where plain readers do not look.
 
-Plain Parquet folders offer neither an atomic overwrite nor an upsert. So every write goes to a new
-folder, and only a small version file, written last, makes it part of the table::
+Every write ends with a small version file, which alone puts it in force::
 
-    daily/_versions/2.json              names the folders that make up version 2
-    daily/snapshot-1-<id>/level=s1/...  the whole table as plain Parquet
-    daily/changes-2-<id>/...            rows that replace all earlier rows of their keys
+    daily/level=s1/...               the table as last written in full
+    daily/_history/changes-2-<id>/   rows that replace all earlier rows of their keys
+    _versions/daily/2.json           names the folders that make up version 2
 
-A job that stops midway leaves the previous version in force. Nothing is ever deleted; see
-``VersionedTable.superseded_folders``.
+So for ``read``, a job that stops midway leaves the old or the new table. Any other reader of the
+path sees the last full write and never a row twice. The history is retained until the next
+``overwrite`` or ``flatten``, which replace the table's folder.
 """
 
 import bisect
 import itertools
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from taxotrend.core import files
-from taxotrend.core.joins import join_null_safe, join_strategy, within_range
+from taxotrend.core.joins import join_null_safe, join_strategy, range_and_strategy
 
 # The optional boolean column of an upsert that marks a row as the removal of its key.
 REMOVED = "_removed"
 # Once this many change folders have piled up, an upsert folds the newer ones into one.
 MAX_CHANGE_FOLDERS = 16
 
+_HISTORY = "_history"
 _LAYOUT_FIELDS = ("keys", "partitions", "file_format", "compression")
 
 Marks = Mapping[str, Any]
@@ -40,10 +42,14 @@ Marks = Mapping[str, Any]
 @dataclass(frozen=True)
 class _Version:
     number: int
-    last_overwrite: int
+    # Tells the rows of one ``overwrite`` from those of any other.
+    build: str
+    # The oldest version whose rows are still known, and the version that holds them now.
+    oldest: int
+    base: int
     schema: dict
     layout: Mapping[str, Any]
-    # The snapshot, then the change folders from old to new.
+    # The snapshot, then the change folders from old to new, all from the table's parent folder.
     folders: Sequence[str]
     marks: Marks
     # The change folder that made this version, if an upsert did.
@@ -75,14 +81,10 @@ class VersionedTable:
         return replace(table, **table._load(table.require()).layout)
 
     def version(self) -> int:
-        """The number of the current version; 0 before the first write."""
-
-        def is_unused(number: int) -> bool:
-            return not files.exists(self.spark, self._version_file(number))
-
-        # A stream makes a version per batch, so they are searched and never listed.
-        bound = next(filter(is_unused, (2**power for power in itertools.count())))
-        return bisect.bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unused) - 1
+        """The number of the current version; 0 if there is no table."""
+        number = self._last_number()
+        snapshot = number and self._path_of(self._load(number).folders[0])
+        return number if snapshot and files.exists(self.spark, snapshot) else 0
 
     def require(self) -> int:
         """The number of the current version. Raises ``FileNotFoundError`` if there is none."""
@@ -95,15 +97,24 @@ class VersionedTable:
         number = self.version()
         return self._load(number).marks if number else {}
 
+    def build(self) -> str | None:
+        """A name that changes exactly when the table is overwritten; None if there is no table."""
+        number = self.version()
+        return self._load(number).build if number else None
+
+    def remembers(self, version: int) -> bool:
+        """Whether a version can still be read, and so be compared with the current one."""
+        return version >= self._load(self.require()).oldest
+
     def folders(self) -> list[str]:
         """The paths of the current snapshot and of the change folders on top of it."""
         number = self.version()
-        return [f"{self.path}/{name}" for name in self._load(number).folders] if number else []
+        return list(map(self._path_of, self._load(number).folders)) if number else []
 
-    def superseded_folders(self) -> list[str]:
-        """Folders outside the current version. They can go once all derived tables are current."""
-        names = files.matching_names(self.spark, f"{self.path}/{{snapshot,changes}}-*")
-        return sorted({f"{self.path}/{name}" for name in names} - set(self.folders()))
+    def folder_bytes(self) -> list[int]:
+        """The size of each of those folders, without the history inside it."""
+        size = partial(files.stored_bytes, self.spark)
+        return [size(path) - size(f"{path}/{_HISTORY}") for path in self.folders()]
 
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows of a version, by default the current one.
@@ -111,13 +122,17 @@ class VersionedTable:
         ``matching`` holds values of some or all key columns, and only their rows are returned.
         It is read several times, so it should be stored or cached.
         """
-        found = self._load(version or self.require())
+        found = self._load(self.require())
+        if version and version < found.oldest:
+            raise ValueError(f"Version {version} of {self.path} has been replaced")
+        if version:
+            found = self._load(max(version, found.base))
         return _live(self._latest(found.folders, found, matching))
 
     def written_since(self, since: int, until: int) -> DataFrame:
         """The rows of version ``until`` that were written after version ``since``."""
         last = self._load(until)
-        if since < last.last_overwrite:
+        if since < last.oldest:
             return self.read(until)
         upserted = self._upserted(since, until)
         return _live(self._latest(upserted, last)) if upserted else self.read(until).limit(0)
@@ -125,11 +140,10 @@ class VersionedTable:
     def keys_changed_since(self, since: int, until: int) -> DataFrame:
         """The keys, with repeats, that were written or removed between two versions."""
         last = self._load(until)
-        if since < last.last_overwrite:
-            rows = self.read(until).union(self.read(since)) if since else self.read(until)
-        else:
-            upserted = self._upserted(since, until)
-            rows = self._stack(upserted, last) if upserted else self.read(until).limit(0)
+        if since < last.oldest:
+            raise ValueError(f"Version {since} of {self.path} has been replaced")
+        upserted = self._upserted(since, until)
+        rows = self._stack(upserted, last) if upserted else self.read(until).limit(0)
         return rows.select(*self.keys)
 
     def difference(self, since: int, until: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -141,17 +155,26 @@ class VersionedTable:
         return self.read(since, matching=self.keys_changed_since(since, until)), came
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Replace all rows and all marks."""
-        number = self.version() + 1
-        version = _Version(
-            number,
-            last_overwrite=number,
-            schema=rows.schema.jsonValue(),
-            layout={name: getattr(self, name) for name in _LAYOUT_FIELDS},
-            folders=[self._write_snapshot(rows, number)],
-            marks=marks or {},
+        """Replace all rows, all marks and the history."""
+        layout = {name: getattr(self, name) for name in _LAYOUT_FIELDS}
+        number, schema = self._last_number() + 1, rows.schema.jsonValue()
+        self._rewrite(
+            rows,
+            _Version(number, uuid.uuid4().hex, number, number, schema, layout, [], marks or {}),
         )
-        self._commit(version)
+
+    def flatten(self) -> None:
+        """Make the current rows what plain readers see, and give up the history.
+
+        Tables derived from this one should be current, or they will have to be rebuilt.
+        """
+        old = self._load(self.require())
+        if list(old.folders) != [self._name]:
+            changes = (n for n in range(old.number, old.oldest, -1) if self._load(n).upserted)
+            oldest = next(changes, old.oldest)
+            self._rewrite(
+                self.read(), replace(old, number=old.number + 1, oldest=oldest, upserted=None)
+            )
 
     def upsert(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Replace the stored rows of every key in ``rows``, at a cost that grows with ``rows``.
@@ -166,7 +189,7 @@ class VersionedTable:
             return
         old = self._load(number - 1)
         typed = (F.col(f.name).cast(f.dataType) for f in StructType.fromJson(old.schema))
-        name = self._write(rows.select(*typed, REMOVED), _folder_name("changes", number))
+        name = self._write(rows.select(*typed, REMOVED), self._history_folder("changes", number))
         folders, marks = [*old.folders, name], {**old.marks, **(marks or {})}
         self._commit(replace(old, number=number, folders=folders, marks=marks, upserted=name))
         if len(folders) > MAX_CHANGE_FOLDERS:
@@ -179,23 +202,52 @@ class VersionedTable:
             self.upsert(derive(source.written_since(seen, current)), {"followed": current})
 
     def compact(self, keep: int = 0) -> None:
-        """Fold all folders but the first ``keep`` into one; by default into a plain snapshot."""
+        """Fold all folders but the first ``keep`` into one, and retain the history."""
         old = self._load(self.require())
         if len(old.folders) > keep + 1:
             number, rows = old.number + 1, self._latest(old.folders[keep:], old)
             if keep:
-                name = self._write(rows, _folder_name("changes", number))
+                name = self._write(rows, self._history_folder("changes", number))
             else:
-                name = self._write_snapshot(_live(rows), number)
+                name = self._write_snapshot(_live(rows), self._history_folder("snapshot", number))
             folders = [*old.folders[:keep], name]
             self._commit(replace(old, number=number, folders=folders, upserted=None))
 
+    def _rewrite(self, rows: DataFrame, version: _Version) -> None:
+        """Write the rows to the table's own path. Meanwhile a draft stands in for an old table."""
+
+        def commit(folder: str, number: int) -> None:
+            self._commit(replace(version, number=number, base=number, folders=[folder]))
+
+        self._claim()
+        if not self.version():
+            commit(self._write_snapshot(rows, self._name), version.number)
+            return
+        draft = files.NewFolder(self.spark, self._path_of(self._log), "draft")
+        name = f"{self._log}/{posixpath.basename(draft.path)}/rows"
+        try:
+            self._write_snapshot(rows, name)
+        except BaseException:
+            draft.remove()
+            raise
+        commit(name, version.number)
+        commit(self._write_snapshot(self.read(), self._name), version.number + 1)
+        draft.remove()
+
+    def _claim(self) -> None:
+        """Record that the path is this table's, so that nobody else's files are ever replaced."""
+        claim = self._path_of(f"{self._log}/claim")
+        if not files.exists(self.spark, claim):
+            if files.stored_bytes(self.spark, self.path):
+                raise ValueError(f"{self.path} holds files that are not this table's")
+            files.write_text(self.spark, claim, "")
+
     def _settled_folder_count(self) -> int:
         """How many of the oldest folders each outweigh all newer ones together.
 
         Leaving these alone means that a row is rewritten a logarithmic number of times.
         """
-        sizes = [files.stored_bytes(self.spark, path) for path in self.folders()]
+        sizes = self.folder_bytes()
         most = len(sizes) - 2
         return next((n for n in range(most) if sizes[n] <= sum(sizes[n + 1 :])), most)
 
@@ -203,11 +255,11 @@ class VersionedTable:
         self, names: Sequence[str], version: _Version, matching: DataFrame | None = None
     ) -> DataFrame:
         """The rows and removals in these folders whose key occurs in no later one."""
-        in_range = F.lit(True) if matching is None else within_range(matching)
-        stacked = rows = self._stack(names, version).where(in_range)
+        stacked = rows = self._stack(names, version)
         if matching is not None:
-            wanted = matching.distinct().hint(join_strategy(matching))
-            rows = join_null_safe(rows, wanted, matching.columns, "left_semi")
+            in_range, strategy = range_and_strategy(matching)
+            stacked, wanted = stacked.where(in_range), matching.distinct().hint(strategy)
+            rows = join_null_safe(stacked, wanted, matching.columns, "left_semi")
         if len(names) > 1:
             step = F.col("_step")
             changed = stacked.where(step > 0).select(*self.keys, step)
@@ -221,23 +273,23 @@ class VersionedTable:
         schema = StructType.fromJson(version.schema).add(REMOVED, "boolean")
         reader = self.spark.read.format(self.file_format).schema(schema)
         steps = (
-            reader.load(f"{self.path}/{name}").withColumn("_step", F.lit(step))
+            reader.load(self._path_of(name)).withColumn("_step", F.lit(step))
             for step, name in enumerate(names)
         )
         return reduce(DataFrame.unionByName, steps)
 
-    def _write_snapshot(self, rows: DataFrame, number: int) -> str:
-        name = self._write(rows, _folder_name("snapshot", number), list(self.partitions))
+    def _write_snapshot(self, rows: DataFrame, name: str) -> str:
+        self._write(rows, name, list(self.partitions))
         # An empty partition gets an empty table, so that it can be told from a lost one.
         for values in itertools.product(*self.partitions.values()):
             partition = "/".join([name, *map("{}={}".format, self.partitions, values)])
-            if not files.exists(self.spark, f"{self.path}/{partition}"):
+            if not files.exists(self.spark, self._path_of(partition)):
                 self._write(rows.drop(*self.partitions).limit(0), partition)
         return name
 
     def _write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
-        writer = rows.write.format(self.file_format).option("compression", self.compression)
-        writer.partitionBy(*partition_by).save(f"{self.path}/{name}")
+        writer = rows.write.options(compression=self.compression, partitionOverwriteMode="static")
+        writer.partitionBy(*partition_by).save(self._path_of(name), self.file_format, "overwrite")
         return name
 
     def _load(self, number: int) -> _Version:
@@ -253,14 +305,32 @@ class VersionedTable:
         text = json.dumps(asdict(version))
         files.write_text(self.spark, self._version_file(version.number), text, replace=False)
 
+    def _last_number(self) -> int:
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        # A stream makes a version per batch, so they are searched and never listed.
+        bound = next(filter(is_unused, (2**power for power in itertools.count())))
+        return bisect.bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unused) - 1
+
     def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number}.json"
+        return self._path_of(f"{self._log}/{number}.json")
 
+    def _history_folder(self, kind: str, number: int) -> str:
+        """A name that no earlier, abandoned attempt at the same version has used."""
+        return f"{self._name}/{_HISTORY}/{kind}-{number}-{uuid.uuid4().hex[:8]}"
 
-def _live(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED)
+    def _path_of(self, name: str) -> str:
+        return posixpath.join(posixpath.dirname(self.path.rstrip("/")), name)
 
+    @property
+    def _name(self) -> str:
+        return posixpath.basename(self.path.rstrip("/"))
 
-def _folder_name(kind: str, number: int) -> str:
-    """A name that no earlier, abandoned attempt at the same version has used."""
-    return f"{kind}-{number}-{uuid.uuid4().hex[:8]}"
+    @property
+    def _log(self) -> str:
+        return f"_versions/{self._name}"
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED)

@@ -66,6 +66,16 @@ class Warehouse:
         """The daily totals of whole codes and of each level."""
         return self.table("daily", DAILY_KEY, level=DAILY_LEVELS)
 
+    @property
+    def days(self) -> VersionedTable:
+        """The total of each level and date, by which a refresh knows the active days."""
+        return self.table("days", ["date"])
+
+    @property
+    def catalogue(self) -> VersionedTable:
+        """Every source document with its sitting and volume."""
+        return self.table("catalogue", ["filename"])
+
     @property
     def periods(self) -> VersionedTable:
         """The monthly, quarterly and yearly totals."""
@@ -93,3 +103,7 @@ class Warehouse:
     def summary_path(self, rule: ScoringRule) -> str:
         """The place of the summary document of the rule's variant."""
         return self.path(f"{rule.variant}/anomaly_summary.json")
+
+    def run_report_path(self, rule: ScoringRule) -> str:
+        """The place of the figures per level of the last run of the rule's variant."""
+        return self.path(f"{rule.variant}/run_report.json")

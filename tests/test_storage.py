@@ -39,7 +39,6 @@ def test_the_difference_between_versions_survives_compaction(spark, table):
     table.compact()
     (snapshot,) = table.folders()
     assert_same_rows(pq.read_table(snapshot), [("a", 6), (None, 4), ("", 5), ("c", 8)])
-    assert len(table.superseded_folders()) == 3
 
     went, came = table.difference(since=1)
     assert_same_rows(went, [("a", 1), ("a", 2), ("b", 3)])
@@ -59,7 +58,7 @@ def test_small_changes_are_folded_without_rewriting_a_large_snapshot(spark, tabl
 
     for value in (1, 2):
         table.upsert(many.withColumn("value", F.lit(value)))
-    assert snapshot in table.superseded_folders()
+    assert snapshot not in table.folders()
     assert_same_rows(table.read().groupBy("value").count(), [(2, 20_000)])
 
 
@@ -70,12 +69,60 @@ def test_reading_changes_scans_the_snapshot_once(spark, table):
     assert final_plan(rows).count("FileScan") == 3
 
 
-def test_an_overwrite_replaces_all_rows_and_marks(spark, table):
+def test_an_overwrite_replaces_all_rows_marks_and_files(spark, table):
+    table.upsert(frame(spark, [("a", 6)], ROWS))
+    assert_same_rows(pq.read_table(table.path), FIRST)
+    build = table.build()
     table.overwrite(frame(spark, [("z", 0)], ROWS))
-    went, came = table.difference(since=1)
-    assert_same_rows(went, FIRST)
-    assert_same_rows(came, [("z", 0)])
-    assert table.marks() == {}
+    for rows in (table.read(), spark.read.parquet(table.path), pq.read_table(table.path)):
+        assert_same_rows(rows, [("z", 0)])
+    assert len(list(Path(table.path).parent.rglob("*.parquet"))) == 1
+    assert table.marks() == {} and table.build() != build
+    with pytest.raises(ValueError, match="has been replaced"):
+        table.difference(since=2)
+
+
+def test_flattening_shows_the_changes_to_plain_readers_and_drops_the_history(spark, table):
+    table.upsert(frame(spark, [("a", 6, False), ("b", 0, True)], CHANGES))
+    build = table.build()
+    table.flatten()
+    assert_same_rows(pq.read_table(table.path), [("a", 6), (None, 4), ("", 5)])
+    assert not Path(table.path, "_history").exists()
+    assert (table.build(), table.marks(), table.remembers(1)) == (build, {"source": 1}, False)
+
+    table.upsert(frame(spark, [("a", 7)], ROWS))
+    went, came = table.difference(since=2)
+    assert_same_rows(went, [("a", 6)])
+    assert_same_rows(came, [("a", 7)])
+
+
+def test_a_stop_while_the_table_s_folder_is_replaced_leaves_the_new_rows(spark, table, monkeypatch):
+    write = VersionedTable._write
+
+    def stop_in_own_folder(self, rows, name, *partitions):
+        spoilt = rows.withColumn("value", F.raise_error("stopped").cast("int"))
+        return write(self, spoilt if name == "example" else rows, name, *partitions)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(VersionedTable, "_write", stop_in_own_folder)
+        table.overwrite(frame(spark, [("z", 0)], ROWS))
+    assert_same_rows(table.read(), [("z", 0)])
+    table.flatten()
+    assert_same_rows(pq.read_table(table.path), [("z", 0)])
+
+
+def test_files_that_are_not_the_table_s_are_never_replaced(spark, warehouse):
+    files.write_text(spark, warehouse.path("feed/notes.txt"), "keep")
+    with pytest.raises(ValueError, match="not this table's"):
+        warehouse.feed.overwrite(spark.range(1))
+    assert Path(warehouse.path("feed/notes.txt")).read_text() == "keep"
+
+
+def test_a_scratch_table_is_removed_at_the_end_of_its_block(spark):
+    with scratch.ScratchTable(spark.range(3).repartition(1)) as rows:
+        (written,) = rows.inputFiles()
+        assert rows.count() == 3
+    assert not files.exists(spark, written)
 
 
 @pytest.mark.parametrize("write", [VersionedTable.overwrite, VersionedTable.upsert])
