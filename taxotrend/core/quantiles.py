@@ -40,8 +40,13 @@ def exact_quantiles(
     extents: Mapping[str, Extent],
     probabilities: Sequence[float],
     bins: int = HISTOGRAM_BINS,
+    frequency: str | None = None,
 ) -> dict[str, list[float | None]]:
-    """The quantiles of the named double columns, interpolated linearly; null without values."""
+    """The quantiles of the named double columns, interpolated linearly; null without values.
+
+    Each row counts as often as its column ``frequency`` says, or else once.
+    """
+    values = values.select(*extents, (F.col(frequency) if frequency else F.lit(1)).alias("_rows"))
     searches = {
         (column, rank): _Bracket(column, low, high, 0)
         for column, (size, low, high) in extents.items()
@@ -102,9 +107,11 @@ def _histograms(values: DataFrame, brackets: Sequence[_Bracket], bins: int) -> D
     # The brackets of a column never overlap, so each value lands in one place at most.
     cells = (part for column, places in placings.items() for part in (F.coalesce(*places), column))
     return (
-        values.select(F.stack(F.lit(len(placings)), *cells).alias("bin", "value"))
+        values.select(F.stack(F.lit(len(placings)), *cells).alias("bin", "value"), "_rows")
         .where(F.col("bin").isNotNull())
         .groupBy("bin")
-        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(
+            F.sum("_rows").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+        )
         .withColumn("bracket", (F.col("bin") % len(brackets)).cast("int"))
     )

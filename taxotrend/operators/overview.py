@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from taxotrend.core.quantiles import Extent, exact_quantiles
 from taxotrend.core.ranking import as_record, one_row, top, value_grid
+from taxotrend.core.scratch import checkpoint
 from taxotrend.functions.dates import sitting_date
 from taxotrend.functions.stats import percentage, total
+from taxotrend.operators.profiling import presence_counts
 from taxotrend.operators.validation import with_segments
 from taxotrend.schemas import LEVELS
 
@@ -32,35 +34,46 @@ def code_cardinality(code_totals: DataFrame) -> DataFrame:
     )
 
 
-def measure_summary(facts: DataFrame) -> DataFrame:
-    """The number of rows, and the sum, mean and exact median of ``tot``."""
-    values = facts.select("tot", F.col("tot").cast("double").alias("value"))
-    row_count, tot_sum, tot_mean, *extent = values.agg(
-        F.count("*"), total("tot"), F.avg("tot"), F.count("value"), F.min("value"), F.max("value")
+def tallies(facts: DataFrame) -> DataFrame:
+    """One pass over the facts: their ``presence_counts`` per date as written and ``tot``."""
+    return checkpoint(presence_counts(facts, ["year", "mon", "day", "tot"]))
+
+
+def measure_summary(tallied: DataFrame) -> DataFrame:
+    """From ``tallies``, the number of facts and the sum, mean and exact median of ``tot``."""
+    values, rows = tallied.withColumn("value", F.col("tot").cast("double")), F.col("row_count")
+    counted = total(F.when(F.col("tot").isNotNull(), rows))
+    row_count, tot_sum, *figures = values.agg(
+        total(rows), total(rows * F.col("tot")), counted, F.min("value"), F.max("value")
     ).first()
-    (tot_median,) = exact_quantiles(values, {"value": Extent(*extent)}, [0.5])["value"]
+    extent = Extent(*figures)
+    tot_mean = tot_sum / extent.size if extent.size else None
+    medians = exact_quantiles(values, {"value": extent}, [0.5], frequency="row_count")
     return one_row(
-        facts.sparkSession,
+        tallied.sparkSession,
         row_count=F.lit(row_count).cast("long"),
         tot_sum=F.lit(tot_sum).cast("long"),
         tot_mean=F.lit(tot_mean).cast("double"),
-        tot_median=F.lit(tot_median).cast("double"),
+        tot_median=F.lit(medians["value"][0]).cast("double"),
     )
 
 
-def fact_overview(facts: DataFrame, code_totals: DataFrame) -> DataFrame:
-    """The three summaries above in one row. They read different columns of the facts."""
+def fact_overview(tallied: DataFrame, code_totals: DataFrame) -> DataFrame:
+    """The calendar, the codes and the counts in one row, from ``tallies`` and totals per code."""
     return (
-        measure_summary(facts)
-        .withColumn("calendar", as_record(calendar_profile(facts)))
+        measure_summary(tallied)
+        .withColumn("calendar", as_record(calendar_profile(tallied)))
         .withColumn("codes", as_record(code_cardinality(code_totals)))
         .select("row_count", "calendar.*", "codes.*", "tot_sum", "tot_mean", "tot_median")
     )
 
 
-def house_distribution(facts: DataFrame) -> DataFrame:
-    """The rows of each house, ranked, and their share of all rows, with a house or not."""
-    houses = facts.groupBy("house").agg(F.count("*").alias("row_count"))
+def house_distribution(facts: DataFrame, frequency: str | None = None) -> DataFrame:
+    """The rows of each house, ranked, and their share of all rows, with a house or not.
+
+    Each row counts as often as its column ``frequency`` says, or else once.
+    """
+    houses = facts.groupBy("house").agg(F.sum(frequency or F.lit(1)).alias("row_count"))
     # These windows see one row per house.
     ranked = Window.orderBy(F.col("house").isNull(), F.desc("row_count"), "house")
     all_houses = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 from taxotrend.core.quantiles import Extent, exact_quantiles
 from taxotrend.core.ranking import top, value_grid
 from taxotrend.functions.columns import quoted_column
-from taxotrend.functions.stats import percentage
+from taxotrend.functions.stats import percentage, total
 
 _CALENDAR_TYPES = (DateType, TimestampType, TimestampNTZType)
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -31,12 +31,18 @@ _DESCRIPTION = pa.schema(
 _SECONDS_PER_DAY = 86_400
 
 
-def column_profile(table: DataFrame) -> DataFrame:
-    """Each column's place, type and missing values, from one pass. NaN counts as missing."""
+def presence_counts(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, its ``row_count`` and how many values each column has. NaN counts as missing."""
+    present = (F.count(_present(f)).alias(f"present_{n}") for n, f in enumerate(table.schema))
+    return table.groupBy(*by).agg(F.count("*").alias("row_count"), *present)
+
+
+def column_profile(table: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Each column's place, type and missing values, from one pass or from ``presence_counts``."""
     fields = table.schema.fields
-    counted = table.agg(
-        F.count("*").alias("row_count"),
-        F.array(*(F.count(_present(field)) for field in fields)).alias("present"),
+    counted = (presence_counts(table) if counts is None else counts).agg(
+        total("row_count").alias("row_count"),
+        F.array(*(total(f"present_{n}") for n in range(len(fields)))).alias("present"),
     )
     columns = (
         F.struct(

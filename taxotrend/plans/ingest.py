@@ -1,14 +1,18 @@
 """From raw CSV exports to the validated table, its daily totals and a validation report."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxotrend.core.ranking import as_list, as_record, one_row
-from taxotrend.core.scratch import checkpoint
+from taxotrend.core.scratch import ScratchTable, checkpoint
+from taxotrend.functions.codes import code_status
+from taxotrend.functions.stats import total
 from taxotrend.operators import overview, profiling, rollup, taxonomy, validation
+from taxotrend.schemas import FULL_LEVEL
 from taxotrend.sources import exports
 from taxotrend.sources.documents import current_time, write_report
-from taxotrend.sources.headings import read_headings
+from taxotrend.sources.exports import Dialect
+from taxotrend.sources.headings import read_headings, read_restored_headings
 from taxotrend.sources.versioned import Marks
 from taxotrend.sources.warehouse import Warehouse
 
@@ -16,23 +20,31 @@ VALIDATION_REPORT = "validation_report.json"
 INVALID_EXAMPLES = 10
 
 
-def ingest(warehouse: Warehouse, exports_path: str, headings_path: str) -> dict:
+def ingest(
+    warehouse: Warehouse, exports_path: str, headings_path: str, dialect: Dialect = Dialect.LINES
+) -> dict:
     """Run the whole load and return its report. Nothing is written if an input is absent."""
-    headings = read_headings(warehouse.spark, headings_path)
-    load_exports(warehouse, exports_path)
+    read = read_restored_headings if dialect is Dialect.RESTORED else read_headings
+    headings = read(warehouse.spark, headings_path)
+    load_exports(warehouse, exports_path, dialect)
     build_daily(warehouse)
-    report = validation_report(warehouse.validated.read(), headings)
+    report = validation_report(warehouse.validated.read(), warehouse.daily.read(), headings)
     rejected = warehouse.rejected_lines.read().agg(F.count("*")).scalar()
     return write_report(
         report.withColumn("rejected_lines", rejected), warehouse.path(VALIDATION_REPORT)
     )
 
 
-def load_exports(warehouse: Warehouse, exports_path: str) -> None:
-    """Replace the validated table by the records of CSV files, and set damaged lines aside."""
-    classified = exports.classify_exports(warehouse.spark, exports_path)
-    warehouse.rejected_lines.overwrite(exports.rejected_lines(classified))
-    store_validated(warehouse, exports.accepted_facts(classified))
+def load_exports(warehouse: Warehouse, exports_path: str, dialect: Dialect = Dialect.LINES) -> None:
+    """Replace the validated table by the records of CSV files, and set damaged lines aside.
+
+    The files are parsed once, and a file with an unfit header stops the job before any table
+    changes.
+    """
+    classified = exports.classify_exports(warehouse.spark, exports_path, dialect)
+    with ScratchTable(exports.without_accepted_text(classified)) as parsed:
+        warehouse.rejected_lines.overwrite(exports.rejected_lines(parsed))
+        store_validated(warehouse, exports.accepted_facts(parsed))
 
 
 def store_validated(warehouse: Warehouse, facts: DataFrame) -> None:
@@ -53,18 +65,24 @@ def store_daily(warehouse: Warehouse, facts: DataFrame, marks: Marks | None = No
     warehouse.daily.overwrite(rollup.stored_form(daily), marks)
 
 
-def validation_report(facts: DataFrame, headings: DataFrame) -> DataFrame:
-    """One row that tells what is missing, invalid and typical in validated facts."""
-    codes = checkpoint(rollup.code_totals(facts))
+def validation_report(facts: DataFrame, daily: DataFrame, headings: DataFrame) -> DataFrame:
+    """One row that tells what is missing, invalid and typical in validated facts.
+
+    The facts are read for their tallies and for examples. All else comes from their daily totals.
+    """
+    whole_codes = daily.where(F.col("level") == FULL_LEVEL)
+    codes, tallied = checkpoint(rollup.add_up(whole_codes, ["tid"])), overview.tallies(facts)
+    invalid = codes.where(code_status("tid") != "valid").agg(total("row_count").alias("row_count"))
+    examples = _examples(validation.invalid_codes(facts))
     entry = F.struct("*")
     return one_row(
         facts.sparkSession,
         generated_at=F.lit(current_time()),
-        overview=as_record(overview.fact_overview(facts, codes)),
-        columns=as_list(profiling.column_profile(facts), entry),
-        invalid_codes=as_record(invalid_code_report(validation.invalid_codes(facts))),
+        overview=as_record(overview.fact_overview(tallied, codes)),
+        columns=as_list(profiling.column_profile(facts, tallied), entry),
+        invalid_codes=as_record(invalid).withField("examples", examples),
         top_codes=as_list(overview.top_codes(codes), entry),
-        houses=as_list(overview.house_distribution(facts), entry),
+        houses=as_list(overview.house_distribution(whole_codes, "row_count"), entry),
         levels=as_list(overview.level_profile(codes), entry, order="level"),
         coverage=as_record(taxonomy.coverage(codes, headings)),
     )
@@ -72,6 +90,9 @@ def validation_report(facts: DataFrame, headings: DataFrame) -> DataFrame:
 
 def invalid_code_report(invalid: DataFrame) -> DataFrame:
     """One row about the facts with invalid codes: their number, and the first ten by id."""
+    return invalid.agg(F.count("*").alias("row_count")).withColumn("examples", _examples(invalid))
+
+
+def _examples(invalid: DataFrame) -> Column:
     examples = profiling.head(invalid, invalid.columns, INVALID_EXAMPLES)
-    counted = invalid.agg(F.count("*").alias("row_count"))
-    return counted.withColumn("examples", as_list(examples, F.struct(*invalid.columns)))
+    return as_list(examples, F.struct(*invalid.columns))

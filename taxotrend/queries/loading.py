@@ -20,9 +20,8 @@ from taxotrend.sources.warehouse import Warehouse
 def ingest_tag_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports with their daily totals and report; return the validated table."""
     warehouse = Warehouse.scratch(spark)
-    ingest.ingest(
-        warehouse, inputs.export_files(spark, data_dir), inputs.heading_file(spark, data_dir)
-    )
+    paths = inputs.export_files(spark, data_dir), inputs.heading_file(spark, data_dir)
+    ingest.ingest(warehouse, *paths, exports.Dialect.RESTORED)
     return warehouse.validated.read()
 
 
@@ -32,7 +31,7 @@ INGEST_TAG_EXPORTS_SQL = f"WITH {sql.EXPORT_RECORDS}, {sql.facts_of('export_reco
 def read_facts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the CSV exports, without headers, blanks and damaged lines."""
     path = inputs.export_files(spark, data_dir)
-    return exports.accepted_facts(exports.classify_exports(spark, path))
+    return exports.accepted_facts(exports.classify_exports(spark, path, exports.Dialect.RESTORED))
 
 
 READ_FACTS_CSV_SQL = f"WITH {sql.EXPORT_RECORDS} FROM export_records"
@@ -68,7 +67,7 @@ READ_HEADINGS_CSV_SQL = f"WITH {sql.NEXT_EDITION} FROM next_edition"
 
 def read_taxonomy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next edition's headings, read from a CSV file and numbered by their place in it."""
-    return headings.read_headings(spark, inputs.heading_file(spark, data_dir))
+    return headings.read_restored_headings(spark, inputs.heading_file(spark, data_dir))
 
 
 READ_TAXONOMY_CSV_SQL = f"""

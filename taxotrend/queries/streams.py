@@ -11,7 +11,7 @@ from taxotrend.plans import detect
 from taxotrend.queries import inputs, sql
 from taxotrend.rules import BY_HOUSE
 from taxotrend.schemas import DAILY_KEY
-from taxotrend.sources.exports import stream_export_lines
+from taxotrend.sources.exports import Dialect, stream_export_lines
 from taxotrend.sources.tables import stream_table
 from taxotrend.sources.warehouse import Warehouse
 from taxotrend.streaming import deliveries, exports, totals
@@ -33,7 +33,7 @@ def _final_table(
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the CSV exports, validated as their files are picked up."""
     warehouse = Warehouse.scratch(spark)
-    lines = stream_export_lines(spark, inputs.export_files(spark, data_dir))
+    lines = stream_export_lines(spark, inputs.export_files(spark, data_dir), Dialect.RESTORED)
     await_all(exports.start_export_ingest(lines, warehouse))
     return exports.read_ingested(warehouse)
 
