@@ -1,10 +1,12 @@
 """The whole run from CSV exports to the summary, in stages that survive a stop.
 
-A stage leaves a receipt once its output is in place. The receipt names what the stage was run on:
-the export files, the rule, and the receipt of the stage before. A stage is complete only while its
-receipt matches, so new exports or other parameters redo exactly the stages that they affect.
+A stage leaves a receipt once its output is in place. The receipt names that output and what the
+stage was run on: the export files, the rule, and the receipt of the stage before. A stage is
+complete only while all of these match. So new exports, other parameters, and an output that was
+replaced or lost each redo exactly the stages that they affect.
 """
 
+import hashlib
 import json
 import logging
 import uuid
@@ -15,6 +17,7 @@ from taxotrend.core import files
 from taxotrend.plans import detect, ingest
 from taxotrend.rules import BY_HOUSE, ScoringRule
 from taxotrend.sources import exports
+from taxotrend.sources.exports import Dialect
 from taxotrend.sources.warehouse import Warehouse
 
 STAGES = ("validate", "rollup", "score", "summarise")
@@ -26,25 +29,32 @@ logger = logging.getLogger(__name__)
 class _Stage:
     inputs: str
     run: Callable[[], object]
+    identify_output: Callable[[], object]
 
 
 def run_stages(
-    warehouse: Warehouse, exports_path: str, rule: ScoringRule = BY_HOUSE, only: str | None = None
+    warehouse: Warehouse,
+    exports_path: str,
+    rule: ScoringRule = BY_HOUSE,
+    only: str | None = None,
+    dialect: Dialect = Dialect.LINES,
 ) -> list[str]:
     """Run the stages that are not complete, or the stage ``only``, and return their names."""
     if only not in (None, *STAGES):
         raise ValueError(f"Unknown stage {only!r}; the stages are {', '.join(STAGES)}")
     done, upstream = [], None
-    for name, stage in zip(STAGES, _stages(warehouse, exports_path, rule)):
+    for name, stage in zip(STAGES, _stages(warehouse, exports_path, rule, dialect)):
         basis = {"inputs": stage.inputs, "upstream": upstream}
         receipt = _read_receipt(warehouse, name)
-        is_complete = receipt.get("basis") == basis
+        is_complete = (
+            receipt.get("basis") == basis and receipt.get("output") == stage.identify_output()
+        )
         if name == only or (only is None and not is_complete):
             logger.info("Running stage %s", name)
             # Withdrawn first, or a stop after the output changed would leave an old receipt valid.
             _write_receipt(warehouse, name, {})
             stage.run()
-            receipt = {"basis": basis, "run": uuid.uuid4().hex}
+            receipt = {"basis": basis, "output": stage.identify_output(), "run": uuid.uuid4().hex}
             _write_receipt(warehouse, name, receipt)
             done.append(name)
         elif not is_complete:
@@ -55,17 +65,31 @@ def run_stages(
     return done
 
 
-def _stages(warehouse: Warehouse, exports_path: str, rule: ScoringRule) -> list[_Stage]:
+def _stages(
+    warehouse: Warehouse, exports_path: str, rule: ScoringRule, dialect: Dialect
+) -> list[_Stage]:
     export_files = exports.fingerprint(warehouse.spark, exports_path)
 
     def summarise() -> None:
         detect.write_summary(warehouse, detect.read_scores(warehouse, rule), rule)
 
+    def identify_summary() -> str | None:
+        spark, path = warehouse.spark, warehouse.summary_path(rule)
+        if not files.exists(spark, path):
+            return None
+        return hashlib.sha256(files.read_text(spark, path).encode()).hexdigest()
+
     return [
-        _Stage(export_files, lambda: ingest.load_exports(warehouse, exports_path)),
-        _Stage("", lambda: ingest.build_daily(warehouse)),
-        _Stage(repr(rule), lambda: detect.store_scores(warehouse, rule)),
-        _Stage(repr(rule), summarise),
+        _Stage(
+            f"{export_files}, {dialect.value}",
+            lambda: ingest.load_exports(warehouse, exports_path, dialect),
+            lambda: [warehouse.validated.build(), warehouse.rejected_lines.build()],
+        ),
+        _Stage("", lambda: ingest.build_daily(warehouse), warehouse.daily.build),
+        _Stage(
+            repr(rule), lambda: detect.store_scores(warehouse, rule), warehouse.scores(rule).build
+        ),
+        _Stage(repr(rule), summarise, identify_summary),
     ]
 
 
