@@ -1,13 +1,16 @@
-"""What other settings of the detector would flag."""
+"""What the detector keeps and flags, and what other settings of it would."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxotrend.core.joins import join_strategy
 from taxotrend.core.ranking import value_grid
-from taxotrend.functions.stats import exceeds, total
-from taxotrend.operators.scoring import daily_counts, with_series_statistics
+from taxotrend.core.scratch import checkpoint
+from taxotrend.functions.stats import exceeds, percentage, total
+from taxotrend.operators.scoring import daily_counts, day_activity, with_series_statistics
 from taxotrend.rules import BY_HOUSE, POOLED, ScoringRule
 from taxotrend.schemas import DAILY_KEY, HOUSE_SERIES, LEVELS
 
@@ -37,6 +40,52 @@ def compare_variants(
     )
 
 
+def run_figures(daily: DataFrame, anomalies: DataFrame, rule: ScoringRule = BY_HOUSE) -> DataFrame:
+    """Per level, what a run of the detector saw of the daily totals, what it kept and flagged.
+
+    ``retained_rows`` are the totals that the rule's choice of days leaves, with a house or not. An
+    empty level has zeros, and no ``mean_observations``.
+    """
+    days = checkpoint(day_activity(daily).where("is_active").select("level", "date", "is_active"))
+    is_retained = F.col("is_active") if rule.per_house else F.lit(True)
+    has_baseline = F.col("house").isNotNull() if rule.per_house else F.lit(True)
+    is_kept = has_baseline & (F.col("retained") >= rule.min_observations)
+    series = (
+        daily.join(days.hint(join_strategy(days)), ["level", "date"], "left")
+        .groupBy(*rule.series)
+        .agg(F.count("*").alias("rows"), F.count_if(is_retained).alias("retained"))
+        .select(
+            "level",
+            F.col("rows").alias("daily_rows"),
+            F.col("retained").alias("retained_rows"),
+            (has_baseline & (F.col("retained") > 0)).cast("long").alias("series_seen"),
+            is_kept.cast("long").alias("series_kept"),
+            F.when(is_kept, F.col("retained")).alias("scored_rows"),
+        )
+    )
+    parts = (
+        value_grid(daily.sparkSession, level=LEVELS),
+        days.select("level", F.lit(1).alias("active_days")),
+        series,
+        anomalies.select("level", F.lit(1).alias("anomaly_count")),
+    )
+    counts = (
+        "daily_rows",
+        "active_days",
+        "retained_rows",
+        "series_seen",
+        "series_kept",
+        "scored_rows",
+    )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked.groupBy("level").agg(
+        *(total(name).alias(name) for name in counts),
+        F.try_divide(F.sum("scored_rows"), F.sum("series_kept")).alias("mean_observations"),
+        total("anomaly_count").alias("anomaly_count"),
+        F.zeroifnull(percentage(F.sum("anomaly_count"), F.sum("scored_rows"))).alias("anomaly_pct"),
+    )
+
+
 def threshold_sweep(
     counts: DataFrame,
     minimums: Sequence[int] = (2, 5, 10, 20),

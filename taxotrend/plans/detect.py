@@ -1,5 +1,6 @@
 """From stored daily totals to stored baselines, scores and a summary document."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 from functools import reduce
@@ -7,30 +8,88 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxotrend.core import files
+from taxotrend.core.concurrency import side_by_side
+from taxotrend.core.ranking import as_list, one_row
 from taxotrend.core.scratch import checkpoint
-from taxotrend.operators import rollup, scoring, summaries
+from taxotrend.operators import rollup, scoring, summaries, tuning
 from taxotrend.rules import BY_HOUSE, POOLED, ScoringRule
-from taxotrend.schemas import HOUSE_SERIES, LEVELS
+from taxotrend.schemas import DAILY_LEVELS, HOUSE_SERIES, LEVELS
 from taxotrend.sources.documents import current_time, read_report, write_report
 from taxotrend.sources.versioned import Marks
 from taxotrend.sources.warehouse import Warehouse
 
+_RUN_REPORT_LEVELS = """
+    levels array<struct<level: string, daily_rows: bigint, active_days: bigint,
+        retained_rows: bigint, series_seen: bigint, series_kept: bigint, scored_rows: bigint,
+        mean_observations: double, anomaly_count: bigint, anomaly_pct: double>>
+"""
+
+logger = logging.getLogger(__name__)
+
 
 def detect_anomalies(
     source: Warehouse, rule: ScoringRule = BY_HOUSE, target: Warehouse | None = None
 ) -> dict:
     """Score the source's daily totals, store the scores and their summary, and return that.
 
-    Each variant has a folder of its own in the target, which is the source unless given.
+    Each variant has a folder of its own in the target, which is the source unless given. The run's
+    figures per level are published there too.
     """
     target = target or source
     store_scores(source, rule, target)
-    return write_summary(target, read_scores(target, rule), rule)
-
-
-def read_levels(warehouse: Warehouse, version: int | None = None) -> DataFrame:
+    scores = read_scores(target, rule)
+    summary, _ = side_by_side(
+        source.spark,
+        lambda: write_summary(target, scores, rule),
+        lambda: write_run_report(source, scores, rule, target.run_report_path(rule)),
+    )
+    return summary
+
+
+def write_run_report(source: Warehouse, scores: DataFrame, rule: ScoringRule, path: str) -> dict:
+    """Publish and log a run's figures per level, and warn of the levels that it could not score."""
+    figures = tuning.run_figures(read_levels(source), scoring.anomalies(scores), rule)
+    document = one_row(
+        source.spark,
+        generated_at=F.lit(current_time()),
+        min_observations=F.lit(rule.min_observations),
+        z_threshold=F.lit(float(rule.z_threshold)),
+        levels=as_list(figures, F.struct("*"), order="level"),
+    )
+    report, absent = write_report(document, path), absent_levels(source)
+    for level in report["levels"]:
+        if level["level"] in absent:
+            logger.warning("Level %(level)s has no daily table", level)
+        elif not level["series_kept"]:
+            logger.warning("Level %(level)s keeps none of its %(series_seen)d series", level)
+        else:
+            logger.info(
+                "Level %(level)s keeps %(series_kept)d of %(series_seen)d series "
+                "and flags %(anomaly_pct).2f%% of their counts",
+                level,
+            )
+    return report
+
+
+def read_run_report(warehouse: Warehouse, rule: ScoringRule) -> DataFrame:
+    """The published figures of the last run of the rule's variant, a row per level."""
+    report = read_report(warehouse.spark, warehouse.run_report_path(rule), _RUN_REPORT_LEVELS)
+    return report.select(F.inline("levels"))
+
+
+def absent_levels(warehouse: Warehouse) -> list[str]:
+    """The levels of the daily totals that have no folder, not even an empty table."""
+    snapshots = warehouse.daily.folders()[:1]
+    names = [n for path in snapshots for n in files.matching_names(warehouse.spark, f"{path}/*")]
+    return [level for level in DAILY_LEVELS if f"level={level}" not in names]
+
+
+def read_levels(
+    warehouse: Warehouse, version: int | None = None, matching: DataFrame | None = None
+) -> DataFrame:
     """The stored daily totals of the hierarchy levels. An absent level gives no rows."""
-    return warehouse.daily.read(version).where(F.col("level").isin(*LEVELS))
+    return warehouse.daily.read(version, matching).where(F.col("level").isin(*LEVELS))
 
 
 def store_scores(source: Warehouse, rule: ScoringRule, target: Warehouse | None = None) -> None:
@@ -70,18 +129,22 @@ def read_baselines(warehouse: Warehouse, rule: ScoringRule) -> DataFrame:
 def write_summary(
     warehouse: Warehouse, scores: DataFrame, rule: ScoringRule, generated_at: str | None = None
 ) -> dict:
-    """Publish the summary of scores. Pooled ones are read twice, and so should be stored.
+    """Publish the summary of scores in the folder of the rule's variant."""
+    return write_report(summary_document(scores, rule, generated_at), warehouse.summary_path(rule))
+
+
+def summary_document(
+    scores: DataFrame, rule: ScoringRule, generated_at: str | None = None
+) -> DataFrame:
+    """The one-row summary of scores. Pooled ones are read twice, and so should be stored.
 
-    Without anomalies the document is written all the same, with empty lists.
+    Without anomalies there is a document all the same, with empty lists.
     """
     generated_at = generated_at or current_time()
     anomalies = checkpoint(scoring.anomalies(scores))
     if rule.per_house:
-        document = summaries.by_house_document(anomalies, rule, generated_at)
-    else:
-        levels = summaries.level_summary(scores)
-        document = summaries.pooled_document(anomalies, levels, rule, generated_at)
-    return write_report(document, warehouse.summary_path(rule))
+        return summaries.by_house_document(anomalies, rule, generated_at)
+    return summaries.pooled_document(anomalies, summaries.level_summary(scores), rule, generated_at)
 
 
 def read_summary(warehouse: Warehouse, rule: ScoringRule) -> DataFrame:

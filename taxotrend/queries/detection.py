@@ -9,6 +9,7 @@ from taxotrend.plans import detect, ingest, staged_run
 from taxotrend.queries import inputs, sql
 from taxotrend.rules import BY_HOUSE, POOLED, ScoringRule
 from taxotrend.schemas import DAILY_KEY, HOUSE_SERIES, LEVELS
+from taxotrend.sources.exports import Dialect
 from taxotrend.sources.warehouse import Warehouse
 
 
@@ -97,31 +98,58 @@ FROM pooled_scores
 """
 
 
-def _detect(spark: SparkSession, data_dir: str, rule: ScoringRule) -> DataFrame:
+def _detect(spark: SparkSession, data_dir: str, rule: ScoringRule) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     ingest.store_daily(warehouse, inputs.facts(spark, data_dir))
     detect.detect_anomalies(warehouse, rule)
-    return warehouse.scores(rule).read().drop(*LEVELS)
+    return warehouse
 
 
 def detect_anomalies_by_house(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the per-house detector on stored daily tables, and read back the stored scores."""
-    return _detect(spark, data_dir, BY_HOUSE)
+    return _detect(spark, data_dir, BY_HOUSE).scores(BY_HOUSE).read().drop(*LEVELS)
 
 
 def detect_anomalies_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the pooled detector on stored daily tables, and read back the stored scores."""
-    return _detect(spark, data_dir, POOLED)
+    return _detect(spark, data_dir, POOLED).scores(POOLED).read().drop(*LEVELS)
 
 
 DETECT_ANOMALIES_BY_HOUSE_SQL = ZSCORES_BY_HOUSE_SQL
 DETECT_ANOMALIES_POOLED_SQL = ZSCORES_POOLED_SQL
 
 
+def detection_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the per-house detector, and return what it reports to have seen and kept per level."""
+    return detect.read_run_report(_detect(spark, data_dir, BY_HOUSE), BY_HOUSE)
+
+
+DETECTION_RUN_REPORT_SQL = f"""
+WITH {sql.SCORES},
+days AS (
+    SELECT level, count(*) AS size, date IS NOT NULL AND sum(count) > 0 AS is_active
+    FROM daily GROUP BY level, date)
+SELECT level,
+    (SELECT count(*) FROM daily WHERE level = l.level) AS daily_rows,
+    (SELECT count(*) FROM days WHERE level = l.level AND is_active) AS active_days,
+    (SELECT coalesce(sum(size), 0)::BIGINT FROM days WHERE level = l.level AND is_active)
+        AS retained_rows,
+    (SELECT count(*) FROM baselines WHERE level = l.level) AS series_seen,
+    (SELECT count(*) FROM baselines WHERE level = l.level AND supported) AS series_kept,
+    (SELECT count(*) FROM scores WHERE level = l.level) AS scored_rows,
+    (SELECT avg(observation_count) FROM baselines WHERE level = l.level AND supported)
+        AS mean_observations,
+    (SELECT count(*) FROM anomalies WHERE level = l.level) AS anomaly_count,
+    (SELECT coalesce(100 * avg(is_anomaly::INTEGER), 0) FROM scores WHERE level = l.level)
+        AS anomaly_pct
+FROM {sql.LEVELS} l
+"""
+
+
 def exports_to_top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the CSV exports on, and return the summary's fifty strongest days."""
     warehouse = Warehouse.scratch(spark)
-    staged_run.run_stages(warehouse, inputs.export_files(spark, data_dir))
+    staged_run.run_stages(warehouse, inputs.export_files(spark, data_dir), dialect=Dialect.RESTORED)
     summary = detect.read_summary(warehouse, BY_HOUSE)
     return summaries.list_entries(summary, "top_50_most_anomalous_days").select(
         "position", *DAILY_KEY, "count", "mean", "z_score", "abs_z_score"
