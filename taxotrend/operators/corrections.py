@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxotrend.core.joins import join_lookup, join_null_safe, measured, within_range
-from taxotrend.operators.rollup import MEASURES, code_totals, roll_up
-from taxotrend.operators.scoring import day_activity
+from taxotrend.core.joins import join_lookup, join_null_safe
+from taxotrend.operators.rollup import MEASURES, add_up, code_totals, roll_up
 from taxotrend.operators.validation import validate
-from taxotrend.rules import ScoringRule
-from taxotrend.schemas import DAILY_KEY, FACT_COLUMNS, LEVELS
+from taxotrend.schemas import DAILY_KEY, FACT_COLUMNS
 
 
 def latest_corrections(log: DataFrame) -> DataFrame:
@@ -49,31 +47,16 @@ def daily_increments(old_totals: DataFrame, new_totals: DataFrame) -> DataFrame:
     return increments.where((F.col("total_count") != 0) | (F.col("row_count") != 0))
 
 
-def incremented(daily: DataFrame, increments: DataFrame) -> DataFrame:
-    """The new value of each daily total that has an increment. The increments are read twice."""
-    stored = daily.where(within_range(increments.select("date"))).select(
-        *DAILY_KEY, *(F.col(name).alias(f"stored_{name}") for name in MEASURES)
-    )
-    sums = ((F.zeroifnull(f"stored_{name}") + F.col(name)).alias(name) for name in MEASURES)
-    both = join_null_safe(stored.hint("merge"), increments, DAILY_KEY, "right")
-    return both.select(*DAILY_KEY, *sums)
-
+def incremented(stored: DataFrame, increments: DataFrame) -> DataFrame:
+    """The sums of some stored daily totals and their increments."""
+    columns = [*DAILY_KEY, *MEASURES]
+    return add_up(stored.select(*columns).union(increments.select(*columns)), DAILY_KEY)
 
-def affected_series(
-    old_daily: DataFrame, new_daily: DataFrame, changed_keys: DataFrame, rule: ScoringRule
-) -> DataFrame:
-    """The series whose scores may differ between two states of the daily totals.
 
-    These are the series of the changed totals and, per house, every series with a count on a day
-    that thereby became active or inactive.
-    """
-    series = changed_keys.where(F.col("level").isin(*LEVELS)).select(*rule.series)
-    if rule.per_house:
-        day = ["level", "date"]
-        active = day_activity(old_daily).union(day_activity(new_daily)).where("is_active")
-        flipped = measured(active.groupBy(*day).count().where(F.col("count") == 1))
-        series = series.union(new_daily.join(flipped, day, "left_semi").select(*rule.series))
-    return series.distinct()
+def flipped_days(old_activity: DataFrame, new_activity: DataFrame) -> DataFrame:
+    """The levels and dates that are active in just one of two tables of ``day_activity``."""
+    active = old_activity.unionByName(new_activity).where("is_active")
+    return active.groupBy("level", "date").count().where(F.col("count") == 1).drop("count")
 
 
 def total_changes(old_daily: DataFrame, new_daily: DataFrame) -> DataFrame:

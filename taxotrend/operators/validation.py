@@ -1,6 +1,6 @@
 """Enrich facts and find the faulty ones. Validation reports rows; it never removes them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxotrend.functions.codes import code_status, null_if_missing, segment_columns
@@ -19,6 +19,11 @@ def validate(facts: DataFrame) -> DataFrame:
     return with_segments(dated).select(*VALIDATED_COLUMNS, *others)
 
 
+def fact_digest() -> Column:
+    """A short key that two facts share exactly if they agree in all eight columns."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*FACT_COLUMNS)), 256))
+
+
 def with_segments(rows: DataFrame) -> DataFrame:
     """Add the segments of ``tid``, one column per level."""
     return rows.withColumns(segment_columns("tid"))

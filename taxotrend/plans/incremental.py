@@ -3,7 +3,8 @@
 The tables form a chain: corrections, then facts or adjustments, then daily totals, then baselines
 and scores. Each records the version of its source that it reflects, and a refresh applies the
 difference since. So a job may stop between any two tables, or run twice, and the next one does just
-what is left. Logs and loads may come in any pieces and in any order.
+what is left. A table whose source was overwritten meanwhile is rebuilt. Logs and loads may come in
+any pieces and in any order.
 """
 
 from functools import partial, reduce
@@ -15,19 +16,19 @@ from pyspark.sql import functions as F
 from taxotrend.core.joins import measured
 from taxotrend.core.scratch import cached, checkpoint
 from taxotrend.operators import corrections, rollup, scoring, taxonomy
-from taxotrend.operators.validation import validate
-from taxotrend.plans import detect
+from taxotrend.operators.validation import fact_digest, validate
+from taxotrend.plans import detect, ingest
 from taxotrend.rules import BY_HOUSE, POOLED, ScoringRule
-from taxotrend.schemas import DAILY_KEY, FACT_COLUMNS
+from taxotrend.schemas import DAILY_KEY, FACT_COLUMNS, LEVELS
 from taxotrend.sources.versioned import REMOVED, Marks, VersionedTable
 from taxotrend.sources.warehouse import Warehouse
 
 
-def merge_corrections(warehouse: Warehouse, log: DataFrame, compact: bool = True) -> None:
+def merge_corrections(warehouse: Warehouse, log: DataFrame, compact: bool = False) -> None:
     """Let the latest entry of each id in the log replace, add or withdraw its validated rows.
 
-    ``compact`` then rewrites the table as plain Parquet. Without it the merge costs only the size
-    of the log, and each later read pays a join.
+    The merge costs only the size of the log, and each later read pays a join. ``compact`` ends that
+    by rewriting the whole table.
     """
 
     def new_versions(latest: DataFrame) -> DataFrame:
@@ -79,8 +80,7 @@ def append_feed(warehouse: Warehouse, deliveries: DataFrame) -> None:
 
     A fact counts once however often, and in however many loads, it is delivered.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*FACT_COLUMNS)), 256))
-    facts = deliveries.select(*FACT_COLUMNS).distinct().withColumn("digest", digest)
+    facts = deliveries.select(*FACT_COLUMNS).distinct().withColumn("digest", fact_digest())
     warehouse.feed.upsert(validate(facts))
     refresh_daily(warehouse)
 
@@ -104,6 +104,11 @@ def refresh_daily(warehouse: Warehouse) -> None:
         if "validated" not in applied and warehouse.daily.version():
             raise ValueError("The daily totals are not those of the validated table; rebuild them")
         sources = {"validated": warehouse.validated, "feed": warehouse.feed}
+        if not all(
+            table.remembers(applied[name]) for name, table in sources.items() if name in applied
+        ):
+            ingest.build_daily(warehouse)
+            applied = warehouse.daily.marks()
 
     for name, source in sources.items():
         since, until = applied.get(name, 0), source.version()
@@ -119,10 +124,24 @@ def add_totals(table: VersionedTable, increments: DataFrame, marks: Marks) -> No
     with cached(increments):
         totals = increments
         if table.version():
-            totals = corrections.incremented(table.read(), increments)
+            stored = table.read(matching=increments.select(*DAILY_KEY))
+            totals = corrections.incremented(stored, increments)
         table.upsert(rollup.stored_form(totals).withColumn(REMOVED, F.col("row_count") == 0), marks)
 
 
+def refresh_days(warehouse: Warehouse) -> DataFrame:
+    """The ``day_activity`` of the daily totals. Once stored, only changed days are summed."""
+    daily, days = warehouse.daily, warehouse.days
+    since, until = days.marks().get("daily", 0), daily.require()
+    if not daily.remembers(since):
+        days.overwrite(scoring.day_activity(detect.read_levels(warehouse)), {"daily": until})
+    elif since < until:
+        dates = checkpoint(daily.keys_changed_since(since, until).select("date").distinct())
+        activity = scoring.day_activity(detect.read_levels(warehouse, matching=dates))
+        days.upsert(_replacing(dates, activity), {"daily": until})
+    return days.read()
+
+
 def refresh_scores(warehouse: Warehouse, variant: ScoringRule = BY_HOUSE) -> ScoringRule:
     """Replace a variant's scores in every series that changes in the daily totals affect.
 
@@ -131,7 +150,9 @@ def refresh_scores(warehouse: Warehouse, variant: ScoringRule = BY_HOUSE) -> Sco
     table = warehouse.scores(variant)
     since, (rule,) = _origin(table)
     until = warehouse.daily.require()
-    if since < until:
+    if not warehouse.daily.remembers(since):
+        detect.store_scores(warehouse, rule)
+    elif since < until:
         series, counts = _affected(warehouse, rule, since, until)
         scores = _replacing(series, detect.score_rows(counts, rule))
         table.upsert(scores, detect.origin(until, [rule]))
@@ -142,7 +163,9 @@ def refresh_baselines(warehouse: Warehouse) -> None:
     """Replace the stored baseline of every series that changes in the daily totals affect."""
     since, rules = _origin(warehouse.baselines)
     until = warehouse.daily.require()
-    if since < until:
+    if not warehouse.daily.remembers(since):
+        detect.store_baselines(warehouse, rules)
+    elif since < until:
         variants = []
         for rule in rules:
             series, counts = _affected(warehouse, rule, since, until)
@@ -186,12 +209,27 @@ def _origin(table: VersionedTable) -> tuple[int, list[ScoringRule]]:
 def _affected(
     warehouse: Warehouse, rule: ScoringRule, since: int, until: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The series affected between two versions of the daily totals, and their observations now."""
-    daily = checkpoint(detect.read_levels(warehouse, until).select(*DAILY_KEY, "total_count"))
-    old_daily = detect.read_levels(warehouse, since) if since else daily.limit(0)
-    changed = warehouse.daily.keys_changed_since(since, until)
-    series = measured(corrections.affected_series(old_daily, daily, changed, rule))
-    return series, scoring.observations(daily, rule).join(series, rule.series, "left_semi")
+    """The series affected between two versions of the daily totals, and their observations now.
+
+    These are the series of the changed totals and, per house, every series with a count on a day
+    that thereby became active or inactive. No other totals are shuffled or stored.
+    """
+    read = partial(detect.read_levels, warehouse)
+    changed = warehouse.daily.keys_changed_since(since, until).where(F.col("level").isin(*LEVELS))
+    series = changed.select(*rule.series)
+    if rule.per_house:
+        days, dates = refresh_days(warehouse), checkpoint(changed.select("date").distinct())
+        before = scoring.day_activity(read(since, dates))
+        flipped = checkpoint(
+            corrections.flipped_days(before, days.join(dates, "date", "left_semi"))
+        )
+        series = series.union(read(until, flipped).select(*rule.series))
+    series = checkpoint(series.distinct())
+    totals = read(until, series)
+    if rule.per_house:
+        active = measured(days.where("is_active").select("level", "date"))
+        totals = totals.dropna(subset=["house"]).join(active, active.columns, "left_semi")
+    return series, totals.select(*DAILY_KEY, F.col("total_count").alias("count"))
 
 
 def _replacing(keys: DataFrame, rows: DataFrame) -> DataFrame:

@@ -17,11 +17,11 @@ from taxotrend.functions.stats import deviation, z_score
 from taxotrend.operators.rollup import daily_totals, level_totals
 from taxotrend.operators.scoring import score_against
 from taxotrend.operators.sittings import SITTING
-from taxotrend.operators.validation import validate
+from taxotrend.operators.validation import fact_digest, validate
 from taxotrend.plans.detect import read_baselines
 from taxotrend.plans.incremental import add_totals
 from taxotrend.rules import BY_HOUSE, ScoringRule
-from taxotrend.schemas import DAILY_KEY, FACT_COLUMNS
+from taxotrend.schemas import DAILY_KEY
 from taxotrend.sources.versioned import REMOVED, VersionedTable
 from taxotrend.sources.warehouse import Warehouse
 from taxotrend.streaming.runner import start_updates
@@ -29,18 +29,20 @@ from taxotrend.streaming.tables import live_table
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """The validated facts of a stream, each in the batch that first delivers it (update mode).
+    """What totals need of a stream's facts, each in the batch that first delivers it (update mode).
+
+    The state holds a digest of each fact in place of its id and file name.
 
     ``dropDuplicates`` would send all copies of a fact to one task, whereas an aggregation combines
     them before the shuffle. In a stream the current time is that of the batch, the same on a
     replay, so a fact is new exactly when its earliest and latest such times agree.
     """
     seen = (
-        feed.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*FACT_COLUMNS)
+        validate(feed.withColumns({"digest": fact_digest(), "batch_time": F.current_timestamp()}))
+        .groupBy("digest", *SITTING, "tid", "tot")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    return validate(seen.where("is_new").drop("is_new"))
+    return seen.where("is_new").drop("digest", "is_new")
 
 
 def start_daily_totals(

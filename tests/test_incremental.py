@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from taxotrend.plans import detect, incremental, ingest
@@ -85,6 +86,56 @@ def test_a_day_that_falls_silent_affects_series_that_did_not_change(spark, wareh
     assert read_json(warehouse.summary_path(rule))["metadata"]["z_threshold"] == 2.5
 
 
+def test_a_one_row_correction_writes_and_checkpoints_only_what_it_affects(
+    spark, warehouse, monkeypatch
+):
+    facts = (
+        [row for n in range(30) for row in series(f"A{n}", range(1, 13))] + [fact("A0", 1, id=1)]
+    )
+    detect.store_scores(build(warehouse, frame(spark, facts, FACTS)), BY_HOUSE)
+    frame_type, checkpointed = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(
+        frame_type,
+        "checkpoint",
+        lambda rows: checkpointed.append(checkpoint(rows)) or checkpointed[-1],
+    )
+    incremental.merge_corrections(
+        warehouse, frame(spark, [(1, NOON, False, *fact("A0", 99, id=1))], CORRECTIONS)
+    )
+    incremental.refresh_daily(warehouse)
+    incremental.refresh_scores(warehouse)
+
+    # The scores are those of one series: twelve days, and the removal of its old rows.
+    for table, written in (
+        (warehouse.validated, 1),
+        (warehouse.daily, 2),
+        (warehouse.scores(BY_HOUSE), 13),
+    ):
+        untouched, changes = table.folders()
+        assert (untouched, pq.read_table(changes).num_rows) == (table.path, written)
+    assert max(rows.count() for rows in checkpointed) <= 12
+
+
+def test_day_totals_follow_several_loads(spark, warehouse):
+    ingest.store_daily(warehouse, validated(spark, series("AA", [1, 2, 3])))
+    detect.store_baselines(warehouse, [BY_HOUSE])
+    for count, observations in ((-2, 2), (5, 3)):
+        incremental.append_feed(warehouse, frame(spark, [(*fact("AB", count, day=2), NOON)], FEED))
+        incremental.refresh_baselines(warehouse)
+        assert (
+            warehouse.baselines.read().where("tid = 'AA'").first().observation_count == observations
+        )
+
+
+def test_tables_whose_source_was_overwritten_are_rebuilt(spark, warehouse):
+    detect.store_baselines(build(warehouse, frame(spark, [fact("AA", 1)], FACTS)), [POOLED])
+    incremental.append_feed(warehouse, frame(spark, [(*fact("AB", 2), NOON)], FEED))
+    ingest.store_validated(warehouse, frame(spark, [fact("AC", 3)], FACTS))
+    incremental.refresh(warehouse)
+    assert_same_rows(warehouse.baselines.read().select("tid", "mean"), [("AB", 2.0), ("AC", 3.0)])
+
+
 def test_a_load_that_is_repeated_after_a_stop_counts_once(spark, warehouse, monkeypatch):
     def stop(*_):
         raise InterruptedError
