@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -16,11 +16,11 @@ from pyspark.sql.types import StructType
 from taxotrend import schemas
 from taxotrend.core import files
 from taxotrend.operators.validation import validate
-from taxotrend.plans import detect, incremental, ingest, preview, publish, staged_run
+from taxotrend.plans import data_folder, detect, incremental, ingest, preview, publish, staged_run
 from taxotrend.queries.catalogue import all_queries
 from taxotrend.rules import BY_HOUSE, POOLED, ScoringRule
 from taxotrend.session import build_session
-from taxotrend.sources.exports import stream_export_lines
+from taxotrend.sources.exports import Dialect, stream_export_lines
 from taxotrend.sources.headings import read_headings
 from taxotrend.sources.tables import stream_parquet
 from taxotrend.sources.versioned import VersionedTable
@@ -53,14 +53,19 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("taxotrend").setLevel(logging.INFO)
     try:
         return args.handler(spark or build_session(), args) or 0
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, SparkRuntimeException, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load CSV exports: validated facts, rejected lines, daily totals and a report."""
-    _print_json(ingest.ingest(_warehouse(spark, args), args.exports, args.headings))
+    _print_json(ingest.ingest(_warehouse(spark, args), args.exports, args.headings, args.dialect))
+
+
+def _load(spark: SparkSession, args: Arguments) -> None:
+    """Replace just the validated table and the rejected lines by those of CSV files."""
+    ingest.load_exports(_warehouse(spark, args), args.exports, args.dialect)
 
 
 def _rollup(spark: SparkSession, args: Arguments) -> None:
@@ -73,7 +78,7 @@ def _rollup(spark: SparkSession, args: Arguments) -> None:
 
 
 def _detect(spark: SparkSession, args: Arguments) -> None:
-    """Score the daily totals, and store the scores and their summary."""
+    """Score the daily totals, and store the scores, their summary and the run's figures."""
     source = _warehouse(spark, args)
     target = replace(source, root=args.output or source.root)
     _print_json(detect.detect_anomalies(source, _rule(args), target))
@@ -81,7 +86,9 @@ def _detect(spark: SparkSession, args: Arguments) -> None:
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Go from CSV exports to the summary, resuming after the last complete stage."""
-    done = staged_run.run_stages(_warehouse(spark, args), args.exports, _rule(args), args.stage)
+    done = staged_run.run_stages(
+        _warehouse(spark, args), args.exports, _rule(args), args.stage, args.dialect
+    )
     print(f"Stages run: {', '.join(done) or 'none'}")
 
 
@@ -112,6 +119,20 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     print("\n".join(names))
 
 
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Write the front end's whole data folder from a Parquet table of facts and the headings."""
+    facts, headings = _read(spark, args.facts, schemas.FACTS), read_headings(spark, args.headings)
+    data_folder.publish_folder(facts, headings, args.warehouse, _rule(args), args.compression)
+    data_folder.table_figures(spark, args.warehouse).orderBy("table_name").show()
+
+
+def _catalogue(spark: SparkSession, args: Arguments) -> None:
+    """Store the catalogue of source documents."""
+    warehouse = _warehouse(spark, args)
+    facts = incremental.current_facts(warehouse, _archive(spark, args))
+    publish.publish_catalogue(warehouse, facts)
+
+
 def _manifest(spark: SparkSession, args: Arguments) -> int:
     """Publish the manifest of the daily tables. Fails if one of them is missing."""
     manifest = publish.publish_manifest(_warehouse(spark, args))
@@ -154,10 +175,13 @@ def _start_streams(spark: SparkSession, args: Arguments) -> list[StreamingQuery]
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Fold a table's changes into plain Parquet, and list the folders that it no longer needs."""
+    """Fold a table's changes into plain Parquet at its own path, and print where the rows lie."""
     table = VersionedTable.open(spark, args.path)
-    table.compact()
-    _print_json({"snapshot": table.folders()[0], "superseded": table.superseded_folders()})
+    if args.keep_history:
+        table.compact()
+    else:
+        table.flatten()
+    _print_json({"snapshot": table.folders()[0]})
 
 
 def _preview(spark: SparkSession, args: Arguments) -> None:
@@ -171,7 +195,7 @@ def _preview(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of input tables."""
-    result = all_queries()[args.name].run(spark, args.data_dir)
+    result = all_queries()[args.name](spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -204,24 +228,39 @@ def _parser() -> argparse.ArgumentParser:
     exports_help, headings_help = "CSV file of facts, or a folder of them", "CSV file of headings"
     archive_help = "Parquet table of facts, used in place of the warehouse's validated table"
 
-    options = job(_ingest)
-    options.add_argument("--exports", required=True, help=exports_help)
-    options.add_argument("--headings", required=True, help=headings_help)
+    def with_exports(subparser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser.add_argument("--exports", required=True, help=exports_help)
+        subparser.add_argument(
+            "--by-header",
+            dest="dialect",
+            action="store_const",
+            const=Dialect.BY_HEADER,
+            default=Dialect.LINES,
+            help="let each file's header name its columns, and quoted fields span lines",
+        )
+        return subparser
+
+    with_exports(job(_ingest)).add_argument("--headings", required=True, help=headings_help)
+    with_exports(job(_load))
 
     job(_rollup).add_argument("--archive", help=archive_help)
     scoring_job(_detect).add_argument("--output", help="another folder for scores and summary")
 
-    options = scoring_job(_run)
-    options.add_argument("--exports", required=True, help=exports_help)
+    options = with_exports(scoring_job(_run))
     options.add_argument("--stage", choices=staged_run.STAGES, help="run just this stage")
 
     job(_baselines)
     job(_hierarchy).add_argument("--headings", required=True, help=headings_help)
     job(_charts).add_argument("--archive", help=archive_help)
+    job(_catalogue).add_argument("--archive", help=archive_help)
     job(_manifest)
 
+    options = scoring_job(_publish)
+    options.add_argument("--facts", required=True, help="Parquet table of facts")
+    options.add_argument("--headings", required=True, help=headings_help)
+
     options = job(_export)
-    options.add_argument("--output", required=True, help="folder that holds no such tables yet")
+    options.add_argument("--output", required=True, help="folder in which the tables are replaced")
     options.add_argument("--variant", choices=_RULES, default=BY_HOUSE.variant)
 
     options = job(_update)
@@ -235,7 +274,13 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
     options.add_argument("--headings", help=f"{headings_help}, for the quality job")
 
-    command(_compact).add_argument("path", help="warehouse table")
+    options = command(_compact)
+    options.add_argument("path", help="warehouse table")
+    options.add_argument(
+        "--keep-history",
+        action="store_true",
+        help="retain earlier versions, for tables not yet refreshed",
+    )
 
     options = command(_preview)
     options.add_argument("path", help="warehouse table, or any Parquet file or folder")
@@ -245,7 +290,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command(_query)
     queries = all_queries()
     options.formatter_class = argparse.RawDescriptionHelpFormatter
-    options.epilog = "\n".join(f"{name}: {query.run.__doc__}" for name, query in queries.items())
+    options.epilog = "\n".join(f"{name}: {query.__doc__}" for name, query in queries.items())
     options.add_argument("name", choices=queries, metavar="name", help="one of those below")
     options.add_argument("data_dir", help="folder of the input tables")
     options.add_argument("--rows", type=int, default=20, help="rows to show")

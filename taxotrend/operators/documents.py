@@ -11,7 +11,36 @@ from taxotrend.core.joins import join_lookup
 from taxotrend.core.ranking import top_per_group
 from taxotrend.core.scratch import materialise
 from taxotrend.functions.stats import comparable, exceeds, or_one, total, z_score
-from taxotrend.operators.sittings import mentions
+from taxotrend.operators.sittings import SITTING, mentions
+
+
+def catalogue(facts: DataFrame) -> DataFrame:
+    """Each document's volume, and the sitting with most of its rows, the earliest on a tie.
+
+    ``unplaced_rows`` lack a date or a house, and ``stray_rows`` belong to another sitting.
+    """
+    named = facts.where(F.col("filename").isNotNull())
+    sitting = F.when(F.col("date").isNotNull() & F.col("house").isNotNull(), F.struct(*SITTING))
+    is_placed, rows = F.col("sitting").isNotNull(), F.col("rows")
+    placed = F.when(is_placed, rows)
+    documents = (
+        named.groupBy("filename", sitting.alias("sitting"))
+        .agg(F.count("*").alias("rows"), total("tot").alias("count"))
+        .groupBy("filename")
+        .agg(
+            F.min(F.when(is_placed, F.struct(-rows, "sitting")))["sitting"].alias("chosen"),
+            F.count("sitting").alias("sitting_count"),
+            F.sum(rows).alias("row_count"),
+            (F.sum(rows) - total(placed)).alias("unplaced_rows"),
+            F.zeroifnull(F.sum(placed) - F.max(placed)).alias("stray_rows"),
+            F.sum("count").alias("total_count"),
+        )
+    )
+    codes = named.groupBy("filename").agg(F.count_distinct("tid").alias("code_count"))
+    row_counts = ("sitting_count", "row_count", "unplaced_rows", "stray_rows")
+    return documents.join(codes.hint("merge"), "filename").select(
+        "filename", "chosen.*", *row_counts, "code_count", "total_count"
+    )
 
 
 def characteristic_codes(facts: DataFrame, k: int = 5) -> DataFrame:

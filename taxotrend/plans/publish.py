@@ -1,15 +1,21 @@
 """What a front end loads: the theme tree, labels, chart series, period totals and a manifest."""
 
+from functools import partial
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxotrend.core import files
+from taxotrend.core.concurrency import side_by_side
 from taxotrend.core.ranking import as_list, as_record, one_row
 from taxotrend.core.scratch import checkpoint
 from taxotrend.functions.text import json_value
 from taxotrend.operators import rollup, taxonomy, tree, trends
+from taxotrend.operators.documents import catalogue
 from taxotrend.operators.sittings import ROOT_DEPTH, SITTING, mentions
 from taxotrend.operators.validation import validate
+from taxotrend.plans.detect import absent_levels
 from taxotrend.rules import BY_HOUSE, POOLED, ScoringRule
 from taxotrend.schemas import DAILY_LEVELS, FACTS, FULL_LEVEL, LEVELS
 from taxotrend.sources import documents
@@ -66,7 +72,7 @@ def publish_periods(warehouse: Warehouse, daily: DataFrame) -> None:
 def export_levels(warehouse: Warehouse, folder: str, rule: ScoringRule = BY_HOUSE) -> list[str]:
     """Write each level of the daily totals, and of the scores if any, as a plain Parquet table.
 
-    They are for tools that read Parquet by a fixed name. Returns the names, such as
+    Each replaces any earlier table of its name. Returns the names, such as
     ``daily_full_tid.parquet``, ``daily_s2.parquet`` and ``anomalies_s2.parquet``.
     """
     daily, scores = warehouse.daily.read(), warehouse.scores(rule)
@@ -74,20 +80,37 @@ def export_levels(warehouse: Warehouse, folder: str, rule: ScoringRule = BY_HOUS
     sources = {"daily": daily} | ({"anomalies": scores.read()} if scores.version() else {})
     for kind, rows in sources.items():
         tables |= {f"{kind}_{level}.parquet": rollup.level_table(rows, level) for level in LEVELS}
-    for name, table in tables.items():
-        table.write.parquet(f"{folder}/{name}", compression=warehouse.compression)
+    writes = (
+        partial(write_plain, rows, f"{folder}/{name}", warehouse.compression)
+        for name, rows in tables.items()
+    )
+    side_by_side(warehouse.spark, *writes)
     return list(tables)
 
 
+def write_plain(rows: DataFrame, path: str, compression: str) -> None:
+    """Write a Parquet table that replaces any earlier one at that path."""
+    rows.write.parquet(path, mode="overwrite", compression=compression)
+
+
+def publish_catalogue(warehouse: Warehouse, facts: DataFrame) -> None:
+    """Replace the catalogue of source documents by that of validated facts."""
+    warehouse.catalogue.overwrite(catalogue(facts))
+
+
 def publish_manifest(warehouse: Warehouse) -> dict:
     """Write and return the manifest: what each daily table holds, and which ones are missing."""
-    spark, sizes = warehouse.spark, _stored_sizes(warehouse)
-    missing = [name for level in DAILY_LEVELS if (name := f"daily/level={level}") not in sizes]
+    missing = [f"daily/level={level}" for level in absent_levels(warehouse)]
     if warehouse.daily.version():
         daily = warehouse.daily.read()
     else:
-        daily = rollup.daily_totals(validate(spark.createDataFrame([], FACTS)))
+        daily = rollup.daily_totals(validate(warehouse.spark.createDataFrame([], FACTS)))
+    document = manifest(daily, _stored_sizes(warehouse), missing)
+    return documents.write_report(document, warehouse.path(MANIFEST))
+
 
+def manifest(daily: DataFrame, sizes: dict[str, int], missing: list[str]) -> DataFrame:
+    """One row about the daily totals, with the sizes of stored tables and those missing."""
     levels = checkpoint(rollup.level_figures(daily))
     dates = levels.agg(F.min("first_date").alias("first"), F.max("last_date").alias("last"))
     category = F.struct("tid", "total_count")
@@ -95,8 +118,8 @@ def publish_manifest(warehouse: Warehouse) -> dict:
         as_list(rollup.top_categories(daily, [level]), category).alias(level)
         for level in LEVELS[:2]
     )
-    manifest = one_row(
-        spark,
+    return one_row(
+        daily.sparkSession,
         generated_at=F.lit(documents.current_time()),
         missing_tables=F.lit(missing).cast("array<string>"),
         date_range=as_record(dates),
@@ -104,21 +127,19 @@ def publish_manifest(warehouse: Warehouse) -> dict:
         stored_bytes=F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry)),
         top_categories=F.struct(*categories),
     )
-    return documents.write_report(manifest, warehouse.path(MANIFEST))
 
 
 def read_manifest_levels(warehouse: Warehouse) -> DataFrame:
     """The figures of each level in the published manifest."""
-    manifest = documents.read_report(warehouse.spark, warehouse.path(MANIFEST), _MANIFEST_LEVELS)
-    return manifest.select(F.inline("levels"))
+    document = documents.read_report(warehouse.spark, warehouse.path(MANIFEST), _MANIFEST_LEVELS)
+    return document.select(F.inline("levels"))
 
 
 def _stored_sizes(warehouse: Warehouse) -> dict[str, int]:
     """The bytes of the main tables and of the levels in the daily snapshot, where they exist."""
-    spark = warehouse.spark
     tables = [warehouse.validated, warehouse.daily, *map(warehouse.scores, (BY_HOUSE, POOLED))]
-    folders = {table.path.removeprefix(warehouse.path("")): table.folders() for table in tables}
-    for level in DAILY_LEVELS:
-        folders[f"daily/level={level}"] = [f"{path}/level={level}" for path in folders["daily"][:1]]
-    sizes = {name: sum(files.stored_bytes(spark, p) for p in folders[name]) for name in folders}
+    sizes = {t.path.removeprefix(warehouse.path("")): sum(t.folder_bytes()) for t in tables}
+    for snapshot, level in product(warehouse.daily.folders()[:1], DAILY_LEVELS):
+        part = f"level={level}"
+        sizes[f"daily/{part}"] = files.stored_bytes(warehouse.spark, f"{snapshot}/{part}")
     return {name: size for name, size in sizes.items() if size}

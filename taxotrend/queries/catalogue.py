@@ -2,7 +2,6 @@
 
 import inspect
 from collections.abc import Callable
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,18 +37,13 @@ _MODULES = (
     learning,
 )
 
-
-class Query(NamedTuple):
-    """A query, and the SQL that states its result if SQL can."""
-
-    run: Callable[[SparkSession, str], DataFrame]
-    sql: str | None
+Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
     """Every public function that a query module defines."""
     return {
-        name: Query(member, getattr(module, f"{name.upper()}_SQL", None))
+        name: member
         for module in _MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member)

@@ -4,7 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxotrend.core.joins import join_lookup
 from taxotrend.operators import documents, network, taxonomy
+from taxotrend.plans import publish
 from taxotrend.queries import inputs, sql
+from taxotrend.sources.warehouse import Warehouse
+
+
+def document_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every document's sitting and volume, and how far its rows disagree; read it back."""
+    warehouse = Warehouse.scratch(spark)
+    publish.publish_catalogue(warehouse, inputs.facts(spark, data_dir))
+    return warehouse.catalogue.read()
+
+
+DOCUMENT_CATALOGUE_SQL = f"""
+WITH {sql.FACTS},
+chosen AS (
+    SELECT filename, date, house, count(*) OVER (PARTITION BY filename) AS sittings
+    FROM facts WHERE date IS NOT NULL AND house IS NOT NULL GROUP BY filename, date, house
+    QUALIFY row_number() OVER (PARTITION BY filename ORDER BY count(*) DESC, date, house) = 1)
+SELECT filename, c.date, c.house, coalesce(sittings, 0) AS sitting_count, count(*) AS row_count,
+    count(*) FILTER (f.date IS NULL OR f.house IS NULL) AS unplaced_rows,
+    row_count - unplaced_rows - count(*) FILTER (f.date = c.date AND f.house = c.house)
+        AS stray_rows,
+    count(DISTINCT tid) AS code_count, coalesce(sum(tot), 0)::BIGINT AS total_count
+FROM facts f LEFT JOIN chosen c USING (filename)
+WHERE filename IS NOT NULL GROUP BY filename, c.date, c.house, sittings
+"""
 
 
 def document_top_themes(spark: SparkSession, data_dir: str) -> DataFrame:

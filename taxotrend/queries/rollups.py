@@ -5,10 +5,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxotrend.core.scratch import scratch_folder
 from taxotrend.operators import rollup
-from taxotrend.plans import detect, ingest, publish
+from taxotrend.plans import data_folder, detect, ingest, publish
 from taxotrend.queries import inputs, sql
-from taxotrend.schemas import FULL_LEVEL, LEVELS
+from taxotrend.rules import BY_HOUSE
+from taxotrend.schemas import FACT_COLUMNS, FULL_LEVEL, LEVELS
 from taxotrend.sources.tables import read_table
 from taxotrend.sources.warehouse import Warehouse
 
@@ -25,9 +27,10 @@ BUILD_DAILY_ROLLUPS_SQL = f"WITH {sql.DAILY_TABLES} FROM daily_tables"
 
 
 def write_level_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the daily totals as six plain Parquet tables, and stack what those hold."""
+    """Export the daily totals and scores as eleven plain Parquet tables, and stack their rows."""
     warehouse = Warehouse.scratch(spark)
     ingest.store_daily(warehouse, inputs.facts(spark, data_dir))
+    detect.store_scores(warehouse, BY_HOUSE)
     folder = warehouse.path("export")
     tables = (
         spark.read.parquet(f"{folder}/{name}").select(F.lit(name).alias("table_name"), "*")
@@ -37,10 +40,41 @@ def write_level_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WRITE_LEVEL_TABLES_SQL = f"""
-WITH {sql.DAILY_TABLES}
+(WITH {sql.DAILY_TABLES}
 SELECT 'daily_' || replace(level, 'full', 'full_tid') || '.parquet' AS table_name,
     * EXCLUDE (level) REPLACE (if(level = 'full', tid, NULL) AS tid)
-FROM daily_tables
+FROM daily_tables)
+UNION ALL BY NAME
+(WITH {sql.SCORES}
+SELECT 'anomalies_' || level || '.parquet' AS table_name, * EXCLUDE (level, tid, parts),
+    parts[1] AS s1, parts[2] AS s2, parts[3] AS s3, parts[4] AS s4, parts[5] AS s5
+FROM (SELECT *, string_split(tid, ':') AS parts FROM scores))
+"""
+
+
+def publish_data_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the front end's folder from the feed and then from the archive; list what remains."""
+    folder = scratch_folder(spark, "published")
+    for source in ("tag_feed", "tag_counts"):
+        facts = read_table(spark, data_dir, source).select(*FACT_COLUMNS)
+        data_folder.publish_folder(facts, inputs.headings(spark, data_dir), folder)
+    return data_folder.table_figures(spark, folder)
+
+
+PUBLISH_DATA_FOLDER_SQL = f"""
+WITH {sql.SCORES},
+stored AS (
+    SELECT 'validated_raw' AS table_name, date, tot AS count, false AS is_anomaly FROM facts
+    UNION ALL SELECT 'daily_full_tid', date, sum(tot), false FROM facts GROUP BY date, house, tid
+    UNION ALL SELECT 'daily_' || level, date, count, false FROM daily
+    UNION ALL SELECT 'anomalies_' || level, date, count, is_anomaly FROM scores),
+tables AS (
+    SELECT unnest(['daily_' || level, 'anomalies_' || level]) AS table_name FROM {sql.LEVELS}
+    UNION ALL SELECT unnest(['validated_raw', 'daily_full_tid']))
+SELECT table_name, count(is_anomaly) AS row_count, coalesce(sum(count), 0)::BIGINT AS total_count,
+    min(date) AS first_date, max(date) AS last_date,
+    if(table_name LIKE 'anomalies%', count(*) FILTER (is_anomaly), NULL) AS anomaly_count
+FROM tables LEFT JOIN stored USING (table_name) GROUP BY table_name
 """
 
 

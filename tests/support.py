@@ -4,7 +4,8 @@ import csv
 import json
 import math
 import re
-from collections.abc import Iterable, Sequence
+import sys
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -39,13 +40,17 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def sql_of(query: Callable) -> str | None:
+    """The SQL that stands beside a ready-made query, if SQL can state its result."""
+    return getattr(sys.modules[query.__module__], f"{query.__name__.upper()}_SQL", None)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables in the folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -119,6 +124,26 @@ def read_json(path: str):
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def scans_during(spark: SparkSession, job: Callable[[], object]) -> list[str]:
+    """The location of every file scan that Spark ran for the job."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def plans_after(known: int) -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        newest_first, plans = store.executionsList().reverseIterator(), {}
+        while newest_first.hasNext() and (run := newest_first.next()).executionId() > known:
+            plans[run.executionId()] = run.physicalPlanDescription()
+            if known < 0:
+                break
+        return plans
+
+    spark.range(1).collect()
+    (last,) = plans_after(-1)
+    job()
+    plans = "\n".join(plans_after(last).values())
+    return re.findall(r"(?m)^Location: \w+ \[(.*)\]$", plans)
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan of a result that has been computed, as adaptive execution left it."""
     plan = result._jdf.queryExecution().executedPlan().toString()

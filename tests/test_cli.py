@@ -47,12 +47,42 @@ def test_a_warehouse_is_built_published_and_updated(run, warehouse, tmp_path):
     assert read_json(warehouse.summary_path(POOLED))["top_anomalous_days"] == []
     compacted = json.loads(run("compact", warehouse.daily.path).out)
     assert pq.read_table(f"{compacted['snapshot']}/level=s1")["total_count"].to_pylist() == [1] * 4
-    assert len(compacted["superseded"]) == 2
+    assert compacted["snapshot"] == warehouse.daily.path
     run("stream", root, "quality", "--input", feed, "--headings", headings)
     preview = run("preview", warehouse.path("live/quality"), "--order", "hour_start").out
     assert "2001-02-01 00:00:00" in preview and "p50" in preview
 
 
+def test_plain_readers_see_only_the_second_of_two_runs(run, spark, warehouse, tmp_path):
+    headings = write_csv(tmp_path / "headings.csv", HEADING_FIELDS, [("AA",)])
+    for code in ("AA:01", "AB"):
+        exports = write_csv(tmp_path / f"{code[:2]}.csv", FACT_COLUMNS, series(code, [1] * 10))
+        run("ingest", warehouse.root, "--exports", exports, "--headings", headings)
+        run("detect", warehouse.root)
+        run("export", warehouse.root, "--output", warehouse.path("plain"))
+    row_counts = {
+        "validated": 10,
+        "daily": 20,
+        "by_house/scores": 10,
+        "plain/anomalies_s1.parquet": 10,
+        "plain/daily_s2.parquet": 0,
+    }
+    for name, rows in row_counts.items():
+        path = warehouse.path(name)
+        for table in (pq.read_table(path), spark.read.parquet(path).toArrow()):
+            assert table["s1"].to_pylist() == ["AB"] * rows
+
+
+def test_a_file_with_another_header_is_loaded_only_by_that_header(run, warehouse, tmp_path):
+    row = fact("AA", 7, day=5, filename="a")
+    exports = write_csv(tmp_path / "reversed.csv", FACT_COLUMNS[::-1], [row[::-1]])
+    assert "reversed.csv" in run("load", warehouse.root, "--exports", exports, status=1).err
+    run("load", warehouse.root, "--exports", exports, "--by-header")
+    run("catalogue", warehouse.root)
+    (document,) = warehouse.catalogue.read().collect()
+    assert (document.date.day, document.total_count) == (5, 7)
+
+
 def test_an_archive_that_stays_in_place_is_corrected_and_charted(run, warehouse, tmp_path):
     noon = datetime(2001, 2, 1, 12)
     write_tables(

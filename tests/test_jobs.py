@@ -7,11 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from taxotrend.operators import rollup
-from taxotrend.plans import detect, ingest, publish, staged_run
+from taxotrend.plans import data_folder, detect, ingest, publish, staged_run
 from taxotrend.rules import BY_HOUSE, POOLED
-from taxotrend.schemas import FACT_COLUMNS, HEADINGS
+from taxotrend.schemas import FACT_COLUMNS, FACTS, HEADINGS
 from taxotrend.sources.headings import HEADING_FIELDS
-from tests.support import assert_same_rows, fact, frame, read_json, series, validated, write_csv
+from tests.support import (
+    assert_same_rows,
+    fact,
+    frame,
+    read_json,
+    scans_during,
+    series,
+    validated,
+    write_csv,
+)
 
 SPIKE = series("AA:01", [10] * 9 + [50])
 
@@ -24,8 +33,8 @@ def exports_path(tmp_path):
     return str(tmp_path / "exports")
 
 
-def store_without_level(spark, warehouse, level):
-    daily = rollup.stored_form(rollup.daily_totals(validated(spark, SPIKE), with_full=True))
+def store_without_level(spark, warehouse, level, facts=SPIKE):
+    daily = rollup.stored_form(rollup.daily_totals(validated(spark, facts), with_full=True))
     kept = [name for name in warehouse.daily.partitions["level"] if name != level]
     table = replace(warehouse.daily, partitions={"level": kept})
     table.overwrite(daily.where(daily.level != level))
@@ -57,6 +66,69 @@ def test_ingest_stores_every_record_and_reports_the_faults(warehouse, exports_pa
     assert [pq.read_table(level).num_rows for level in sorted(levels)] == [12, 11, 10, 0, 0, 0]
 
 
+def test_ingest_parses_the_files_once_and_reads_the_facts_three_times(
+    spark, warehouse, exports_path, tmp_path
+):
+    headings = write_csv(tmp_path / "headings.csv", HEADING_FIELDS, [("AA",)])
+    scans = scans_during(spark, lambda: ingest.ingest(warehouse, exports_path, headings))
+    assert [
+        sum(scan.endswith(name) for scan in scans) for name in ("/exports", "/validated")
+    ] == [1, 3]
+
+
+def test_a_run_reports_what_it_kept_and_warns_of_empty_levels(spark, warehouse, caplog):
+    facts = [
+        *SPIKE,
+        *series("AB:01:a", [1] * 9),
+        *series("AC:01", [2] * 12),
+        fact("AC:01", 3, house=None),
+    ]
+    facts += [fact("AC:01", -2, day=12), fact("AC:01", 5, year=None)]
+    store_without_level(spark, warehouse, "s1", facts)
+    detect.detect_anomalies(warehouse, BY_HOUSE)
+    expected = [(level, 0, 0, 0, 0, 0, 0, None, 0, 0.0) for level in ("s1", "s4", "s5")]
+    expected += [
+        ("s2", 33, 11, 31, 3, 2, 21, 10.5, 1, 100 / 21),
+        ("s3", 9, 9, 9, 1, 0, 0, None, 0, 0.0),
+    ]
+    assert_same_rows(detect.read_run_report(warehouse, BY_HOUSE), expected)
+    assert {
+        "Level s1 has no daily table",
+        "Level s3 keeps none of its 1 series",
+    } < set(caplog.messages)
+
+
+def test_a_published_folder_holds_nothing_of_an_earlier_run(spark, tmp_path):
+    for facts, root in ((SPIKE, "AA"), ([], "AB")):
+        headings = frame(spark, [(1, root, *[None] * 5)], HEADINGS)
+        data_folder.publish_folder(frame(spark, facts, FACTS), headings, str(tmp_path))
+    documents = ["anomaly_summary", "data_manifest", "hierarchy", "tid_labels"]
+    assert (
+        {path.stem for path in tmp_path.glob("[!.]*")} == {*data_folder.COUNT_COLUMNS, *documents}
+    )
+    assert [pq.read_table(path).num_rows for path in tmp_path.glob("*.parquet")] == [0] * 12
+    assert pq.read_table(tmp_path / "daily_s2.parquet").column_names == [
+        "date",
+        "house",
+        "s1",
+        "s2",
+        "total_count",
+    ]
+    assert read_json(tmp_path / "tid_labels.json") == {"AB": None}
+    assert read_json(tmp_path / "anomaly_summary.json")["metadata"]["total_anomalies"] == 0
+    assert data_folder.table_figures(spark, str(tmp_path)).where("row_count = 0").count() == 12
+
+
+def test_a_replaced_or_lost_output_makes_its_stage_run_again(spark, warehouse, exports_path):
+    staged_run.run_stages(warehouse, exports_path)
+    Path(warehouse.summary_path(BY_HOUSE)).unlink()
+    assert staged_run.run_stages(warehouse, exports_path) == ["summarise"]
+    ingest.store_validated(warehouse, frame(spark, series("ZZ", [1] * 9 + [9]), FACTS))
+    assert staged_run.run_stages(warehouse, exports_path) == list(staged_run.STAGES)
+    days = read_json(warehouse.summary_path(BY_HOUSE))["top_50_most_anomalous_days"]
+    assert [day["tid"] for day in days] == ["AA", "AA:01"]
+
+
 def test_ingest_writes_nothing_if_the_headings_are_absent(warehouse, exports_path, tmp_path):
     with pytest.raises(FileNotFoundError, match="Headings"):
         ingest.ingest(warehouse, exports_path, str(tmp_path / "absent.csv"))

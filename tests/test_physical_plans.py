@@ -37,7 +37,7 @@ def unabridged_plans(settings):
     ],
 )
 def test_all_levels_come_from_one_scan_and_few_shuffles(spark, odd_dir, name, shuffles):
-    plan = plan_of(all_queries()[name].run(spark, odd_dir))
+    plan = plan_of(all_queries()[name](spark, odd_dir))
     assert plan.count("FileScan") == 1
     assert plan.count("+- Exchange") == shuffles
     assert "filename" not in plan
@@ -50,7 +50,7 @@ def test_facts_are_aggregated_before_they_are_shuffled_or_multiplied(spark, odd_
 
 
 def test_groups_are_trimmed_to_their_top_before_the_shuffle(spark, odd_dir):
-    plan = plan_of(all_queries()["anomaly_source_documents"].run(spark, odd_dir))
+    plan = plan_of(all_queries()["anomaly_source_documents"](spark, odd_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 

@@ -3,10 +3,10 @@
 import pytest
 
 from taxotrend.queries.catalogue import all_queries
-from tests.support import assert_matches_sql, assert_same_rows, final_plan, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, run_sql, sql_of
 
 QUERIES = all_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
+WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 # The main jobs, and the queries whose cuts and tiles only realistic sizes reach.
@@ -37,6 +37,7 @@ ON_EMPTY_DATA = [
     "export_code_labels",
     "export_data_manifest",
     "exports_to_top_anomalies",
+    "detection_run_report",
     "level_summary",
     "threshold_sweep",
     "anomaly_summary_by_house",
@@ -57,19 +58,19 @@ ON_EMPTY_DATA = [
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql_on_odd_rows(spark, odd_dir, name):
     query = QUERIES[name]
-    result = query.run(spark, odd_dir)
-    assert assert_matches_sql(result, query.sql, odd_dir) > 0
+    result = query(spark, odd_dir)
+    assert assert_matches_sql(result, sql_of(query), odd_dir) > 0
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in final_plan(result)]
 
 
 @pytest.mark.parametrize("name", ON_REALISTIC_DATA)
 def test_query_matches_its_sql_on_realistic_data(spark, sample_dir, name):
     query = QUERIES[name]
-    assert assert_matches_sql(query.run(spark, sample_dir), query.sql, sample_dir) > 0
+    assert assert_matches_sql(query(spark, sample_dir), sql_of(query), sample_dir) > 0
 
 
 @pytest.mark.parametrize("name", ON_EMPTY_DATA)
 def test_query_copes_with_empty_tables(spark, empty_dir, name):
     query = QUERIES[name]
-    expected = run_sql(query.sql, empty_dir) if query.sql else []
-    assert_same_rows(query.run(spark, empty_dir), expected)
+    expected = run_sql(sql_of(query), empty_dir) if sql_of(query) else []
+    assert_same_rows(query(spark, empty_dir), expected)
