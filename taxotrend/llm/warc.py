@@ -1,5 +1,6 @@
 """Reading and writing web archives, and archiving pages so that equal payloads are stored once."""
 
+import re
 from collections.abc import Sequence
 from string import ascii_uppercase, digits
 from urllib.parse import quote
@@ -132,7 +133,8 @@ def page_inventory(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _uri(spark: SparkSession, path: str) -> str:
-    return quote(qualified(spark, path), safe="/:@")
+    """The path as PyArrow spells it."""
+    return quote(re.sub("^s3[an]:", "s3:", qualified(spark, path)), safe="/:@")
 
 
 def _base32(hexadecimal: Column) -> Column:

@@ -63,6 +63,9 @@ class WarcDataSource(ds.DataSource):
 
     The options are ``partitionBytes`` for reading, and ``fileBytes`` and ``level`` (of gzip, or 0
     for plain files) for writing. Writing only ever adds files, so its mode must be ``append``.
+
+    Spark 4.1 lets the filters of one query linger in the next on the same loaded DataFrame. Load
+    anew for each query, or use ``warc.read_records``, which is safe from this.
     """
 
     @classmethod
