@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxotrend.core.joins import join_lookup
 from taxotrend.llm.keys import join_groups, lanes_used, restore_row, row_key, whole_row
 
 BOILERPLATE_RATIO = 0.1
@@ -60,20 +61,14 @@ def _boilerplate(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
         pages.select("page", "host", F.explode(F.array_distinct(_line_hashes())).alias("line"))
         .where(F.col("line").isNotNull())
         .groupBy("host", "line")
-        .agg(F.count("*").alias("pages"), lanes_used("page").alias("page_lanes"))
+        .agg(F.count("*").alias("pages"), lanes_used("page"))
         .where(F.col("pages") >= min_pages)
     )
-    every_lane = F.lit(-1).cast("long")
-    hosts = (
-        pages.groupBy("host")
-        .agg(F.count("*").alias("host_pages"))
-        .where(F.col("host_pages") >= min_pages)
-        .withColumn("lanes", every_lane)
-    )
+    hosts = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
     return (
-        join_groups(recurring, hosts, ["host"], "line")
+        join_lookup(recurring, hosts.where(F.col("host_pages") >= min_pages), ["host"])
         .where(F.col("pages") / F.col("host_pages") > ratio)
-        .select("host", "line", F.col("page_lanes").alias("lanes"))
+        .select("host", "line", "lanes")
     )
 
 
