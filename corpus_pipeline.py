@@ -1,9 +1,12 @@
 """From raw documents to token ids: filter, clean, deduplicate, mix and encode.
 
 Each stage takes a session, all that the stage before it kept, and the data folder. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``. As a script, it takes the data folder and a new output folder.
 """
 
+import argparse
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from taxotrend.core.scratch import ScratchTable
 from taxotrend.llm import bpe, line_dedup, minhash, mixing, queries, toxicity
 from taxotrend.llm.keys import restore_row, whole_row
 from taxotrend.llm.tables import read_table
+from taxotrend.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,7 +82,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    stored = nullcontext(read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
-        docs = ScratchTable(stage(spark, docs, sf_dir)).rows
-    return docs
+        with stored as docs:
+            stored = ScratchTable(stage(spark, docs, sf_dir))
+    return stored.rows
+
+
+def main() -> None:
+    """Run the pipeline on the folder named on the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with the tables documents and labels")
+    parser.add_argument("output", help="new Parquet folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
