@@ -37,8 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the
     least of itself and its neighbours under a fresh hash, which shrinks any graph geometrically.
-    Every other step uses the nodes' own order, which collapses stars around their least node at
-    once.
+    Every other step uses the nodes' own order, which collapses a star around its least node.
     """
     edges = materialise(_simple(edges))
     mergers = [edges.limit(0).toDF("node", "component")]
@@ -46,9 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
         ends = (F.col("node"), F.col("neighbour"))
-        ranked = (
-            F.struct(F.xxhash64(end, F.lit(step)) * (step % 2), end.alias("to")) for end in ends
-        )
+        hashed = step % 2
+        ranked = (F.struct(hashed * F.xxhash64(end, F.lit(step)), end.alias("to")) for end in ends)
         least = F.min(F.least(*ranked))["to"].alias("component")
         merger = materialise(both_ways(edges).groupBy("node").agg(least))
         contracted = edges.join(merger, "node").join(merger.toDF("neighbour", "other"), "neighbour")
@@ -171,7 +169,7 @@ def _solve_visits(graph: _Memberships, damping: float, tolerance: float) -> Data
     Undirected edges make the equations symmetric. A group of nodes that is nearly cut off from
     the rest costs this method one more step, where it costs power iteration sixty.
     """
-    residual, effect = F.col("residual"), F.col("effect")
+    residual, effect, inflow = F.col("residual"), F.col("effect"), F.col("inflow")
     zero = F.lit(0.0)
     state = graph.linked.withColumns(
         {"visits": zero, "residual": F.lit(1.0), "direction": zero, "direction_effect": zero}
@@ -186,10 +184,8 @@ def _solve_visits(graph: _Memberships, damping: float, tolerance: float) -> Data
             .groupBy("node")
             .agg(F.sum("received").alias("inflow"))
         )
-        stepped = (
-            state.join(inflows, "node").withColumn("effect", residual - damping * F.col("inflow"))
-        )
-        state = checkpoint(stepped.drop("inflow"))
+        stepped = state.join(inflows, "node")
+        state = checkpoint(stepped.withColumn("effect", residual - damping * inflow).drop("inflow"))
         worst, energy, curvature = state.agg(
             F.max(F.abs(residual)), F.sum(outflow * residual), F.sum(outflow * effect)
         ).first()
@@ -223,30 +219,18 @@ def _best_moves(
     whole_group = by_frequency.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     option = F.struct("label", "volume", "alike")
     is_own = F.col("option.label") == F.col("label")
+    alike = F.count("*").over(Window.partitionBy("group", "label"))
+    with_own = F.when(F.col("proposal").isNull(), F.array_append("proposals", option))
     options = (
         graph.with_state(volumes)
-        .withColumns(
-            {
-                "size": F.count("*").over(in_group),
-                "alike": F.count("*").over(Window.partitionBy("group", "label")),
-            }
-        )
+        .withColumns({"size": F.count("*").over(in_group), "alike": alike})
         .withColumn("proposal", F.when(F.dense_rank().over(by_frequency) <= PROPOSALS, option))
         .withColumn("proposals", F.collect_set("proposal").over(whole_group))
-        .withColumn(
-            "option",
-            F.explode(
-                F.when(
-                    F.col("proposal").isNull(), F.array_append("proposals", option)
-                ).otherwise(F.col("proposals"))
-            ),
-        )
+        .withColumn("option", F.explode(F.coalesce(with_own, "proposals")))
         .groupBy("node", "strength", "label", F.col("option.label").alias("to"), "option.volume")
         .agg(F.sum(F.col("weight") * (F.col("option.alike") - is_own.cast("int"))).alias("weight"))
     )
-    stays, strength, total = (
-        F.col("to") == F.col("label"), F.col("strength"), F.lit(total_weight or 1)
-    )
+    stays, strength, total = F.col("to") == F.col("label"), F.col("strength"), total_weight or 1
     others = F.col("volume") - F.when(stays, strength).otherwise(0)
     merit = 2 * (F.col("weight") - strength / total * others) / total
     return options.groupBy("node", "strength", "label").agg(
