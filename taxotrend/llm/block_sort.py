@@ -100,14 +100,12 @@ class BlockSorter:
         schema: str,
     ) -> ScratchTable:
         """What ``receive`` makes of each block of ``receivers`` and the totals of its records."""
+
+        def pass_on(block: Block, totals: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
+            return receive(block, totals)
+
         with self._answer(blocks, ordering, tally) as answers:
-            return _deliver(
-                receivers,
-                answers,
-                tally.width,
-                lambda block, totals, _: receive(block, totals),
-                schema,
-            )
+            return _deliver(receivers, answers, tally.width, pass_on, schema)
 
     def _answer(self, blocks: DataFrame, ordering: Ordering, tally: Tally | None) -> ScratchTable:
         """Per range and block, the totals or else the ranks within the range of the records sent.
@@ -128,13 +126,13 @@ class BlockSorter:
                 data, offsets = binary_parts(runs["data"])
                 records = data.reshape(-1, width)
                 ranks = ordering.rank(records[:, : ordering.width])
-                replies = (
-                    tally.totals(records, ranks)[ranks] if tally else to_bytes(ranks, _RANK_BYTES)
-                )
                 size = ranks.max() + 1
-                runs = runs.set_column(
-                    2, "data", binary_array(replies, offsets // width * replies.shape[1])
-                )
+                if tally:
+                    replies = tally.totals(records, ranks).take(ranks, axis=0)
+                else:
+                    replies = to_bytes(ranks, _RANK_BYTES)
+                by_run = binary_array(replies, offsets // width * replies.shape[1])
+                runs = runs.drop_columns("data").append_column("data", by_run)
             return runs.append_column("size", pa.array(np.full(runs.num_rows, size)))
 
         sent = blocks.mapInArrow(send, _RUNS)
@@ -176,9 +174,8 @@ def _runs(
     cuts = np.r_[0, smaller[bound_ranks], len(distinct)]
     used = np.flatnonzero(np.diff(cuts))
     data = binary_array(distinct, np.append(cuts[used], len(distinct)) * distinct.shape[1])
-    yield pa.record_batch(
-        {"range": used, "block": np.full(len(used), block["block"]), "data": data}
-    )
+    senders = np.full(len(used), block["block"])
+    yield pa.record_batch({"range": used, "block": senders, "data": data})
     note = to_bytes(places, width_for(len(distinct)))
     yield block_row({"range": ~block["block"], "block": block["block"], "data": note})
 

@@ -97,10 +97,9 @@ def fit_centroids(
         seeds = sample.orderBy(draw).limit(cells).toArrow()["vector"]
         centroids = _unit(_matrix(seeds, dimensions) if len(seeds) else np.ones((1, dimensions)))
         for _ in range(ITERATIONS):
+            add_up = partial(_cell_sums, centroids=centroids)
             totals = (
-                sample.mapInArrow(
-                    partial(_cell_sums, centroids=centroids), "cell long, sum array<long>"
-                )
+                sample.mapInArrow(add_up, "cell long, sum array<long>")
                 .select("cell", F.posexplode("sum").alias("dimension", "part"))
                 .groupBy("cell", "dimension")
                 .sum("part")
@@ -139,17 +138,14 @@ def _compare_tile(residents: pa.Table, members: pa.Table, threshold: float) -> p
     if residents.num_rows == 0 or members.num_rows == 0:
         return _TILE_RESULT.empty_table()
     sides = (residents, members)
-    left, right = np.split(
-        _matrix(pa.chunked_array([*residents["vector"].chunks, *members["vector"].chunks])),
-        [residents.num_rows],
-    )
+    vectors = pa.chunked_array([*residents["vector"].chunks, *members["vector"].chunks])
+    left, right = np.split(_matrix(vectors), [residents.num_rows])
     norms = np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
     left_nodes, right_nodes = (side["node"].to_numpy() for side in sides)
     linked = (left @ right.T / norms >= threshold) & (left_nodes[:, None] != right_nodes)
     rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-    linked, left_nodes, right_nodes = (
-        linked[rows][:, columns], left_nodes[rows], right_nodes[columns]
-    )
+    linked = linked[rows][:, columns]
+    left_nodes, right_nodes = left_nodes[rows], right_nodes[columns]
 
     # Two vectors that probe each other's home meet twice; the smaller one's home counts the link.
     probed, homes = (list_parts(side["cells"])[0].reshape(side.num_rows, -1) for side in sides)

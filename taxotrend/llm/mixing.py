@@ -35,11 +35,7 @@ class MixRule:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        counts = (
-            self.max_epochs,
-            self.shards,
-            1 if self.block_tokens is None else self.block_tokens,
-        )
+        counts = [n for n in (self.max_epochs, self.shards, self.block_tokens) if n is not None]
         if self.total_ratio < 0 or min(counts) < 1:
             raise ValueError(f"The ratio may not be negative, nor a count below 1: {self}")
 
@@ -148,15 +144,9 @@ class Mix:
         seats = self._quotas.groupBy("key").agg(F.sum("blocks").alias("source_blocks"))
         size = F.col("source_size")
         ring_blocks = F.greatest(F.floor(size / self.block_tokens), F.lit(1))
-        length = F.zeroifnull("source_blocks") * self.block_tokens
-        return targets.join(seats, "key", "left").withColumns(
-            {
-                "begin": F.pmod(
-                    F.xxhash64(F.lit(rule.seed), "key"), ring_blocks
-                ) * self.block_tokens,
-                "length": F.least(length, rule.max_epochs * size),
-            }
-        )
+        begin = F.pmod(F.xxhash64(F.lit(rule.seed), "key"), ring_blocks) * self.block_tokens
+        length = F.least(F.zeroifnull("source_blocks") * self.block_tokens, rule.max_epochs * size)
+        return targets.join(seats, "key", "left").withColumns({"begin": begin, "length": length})
 
 
 def _source_key(source_column: str) -> Column:
@@ -197,10 +187,8 @@ def _apportion(
     deciding divisor is known to within half a block per source, so only the few quotients in that
     margin are ranked.
     """
-    shard = F.col("shard")
-    house = (
-        (shard + 1).cast("long") * (blocks // shards) + F.least(shard + 1, F.lit(blocks % shards))
-    )
+    filled = (F.col("shard") + 1).cast("long")
+    house = filled * (blocks // shards) + F.least(filled, F.lit(blocks % shards))
 
     def seats(margin: float) -> Column:
         return F.floor(F.greatest(house + margin, F.lit(0)) * F.col("target") / (total or 1) + 0.5)
@@ -221,12 +209,8 @@ def _apportion(
         .groupBy("shard", "key")
         .agg((F.max("certain") + F.count_if("won")).alias("seats"))
         .withColumn("blocks_before", before)
-        .select(
-            "shard",
-            "key",
-            "blocks_before",
-            (F.col("seats") - F.col("blocks_before")).alias("blocks"),
-        )
+        .withColumn("blocks", F.col("seats") - F.col("blocks_before"))
+        .drop("seats")
     )
 
 

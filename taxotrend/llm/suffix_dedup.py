@@ -40,6 +40,7 @@ from taxotrend.llm.text_blocks import (
     blocks_of,
     cover,
     pack,
+    window_offsets,
     window_starts,
 )
 
@@ -83,9 +84,8 @@ def remove_repeats(
 
     copies = _later_copies(texts)
     originals = texts.join(measured(copies.select(*_KEY)), _KEY, "left_anti")
-    with ScratchTable(
-        pack(originals.withColumn("start", F.lit(0)), min_bytes, block_bytes)
-    ) as blocks:
+    whole_texts = originals.withColumn("start", F.lit(0))
+    with ScratchTable(pack(whole_texts, min_bytes, block_bytes)) as blocks:
         shared = _shared_pieces(blocks, min_bytes, range_records)
     with shared as pieces:
         alike = pieces.repartitionByRange("stretch", "id", "start").sortWithinPartitions("stretch")
@@ -93,25 +93,24 @@ def remove_repeats(
     with packed as blocks:
         repeats = _repeated_spans(blocks, min_bytes, range_records)
 
-    in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    spans = repeats.union(copies).repartition(*_KEY).groupBy(*_KEY).agg(in_order)
+    gathered = F.collect_set(F.struct("start", "end")).alias("spans")
+    spans = repeats.union(copies).repartition(*_KEY).groupBy(*_KEY).agg(gathered)
     own_text = F.coalesce(F.col("row").getField(text_column), F.lit("")).cast("binary")
     cut = rows.drop("text").join(spans.hint("merge"), _KEY, "left")
-    cut = cut.withColumn("cut", F.arrow_udf(_cut_spans, _CUT)(own_text, "spans"))
+    cut = cut.withColumn(
+        "cut", F.arrow_udf(_cut_spans, _CUT)(own_text, F.coalesce("spans", F.array()))
+    )
     return restore_row(cut, removed=F.col("cut.removed"), kept=F.col("cut.kept"))
 
 
 def _later_copies(texts: DataFrame) -> DataFrame:
     """One span over each whole text that a document with a smaller id has too."""
     content = F.unhex(F.sha2("text", 256)).alias("content")
-    with ScratchTable(
-        texts.select(*_KEY, content, F.length("text").cast("long").alias("end"))
-    ) as rows:
+    start, end = F.lit(0).cast("long").alias("start"), F.length("text").cast("long").alias("end")
+    with ScratchTable(texts.select(*_KEY, content, end)) as rows:
         firsts = rows.groupBy("content").agg(F.min("id").alias("first_id"), lanes_used("id"))
         later = join_groups(rows, firsts, ["content"], "id").where(F.col("id") > F.col("first_id"))
-        return ScratchTable(
-            later.select(*_KEY, F.lit(0).cast("long").alias("start"), "end").distinct()
-        ).rows
+        return ScratchTable(later.select(*_KEY, start, "end").distinct()).rows
 
 
 def _shared_pieces(blocks: DataFrame, window: int, range_records: int) -> ScratchTable:
@@ -123,12 +122,11 @@ def _shared_pieces(blocks: DataFrame, window: int, range_records: int) -> Scratc
 
     def pieces(block: Block, occurrences: np.ndarray) -> pa.RecordBatch:
         anchors, bounds = _anchors(block, window)
-        piece_starts = np.searchsorted(bounds, offsets_of(block["lengths"] - window + 1))
+        piece_starts = np.searchsorted(bounds, window_offsets(block, window))
         first, last = true_runs(occurrences > 1, piece_starts)
         found = cover(block, bounds[first], bounds[last], window)
-        apart = (bounds[first] - np.roll(bounds[last], 1) > _STRETCH_GAP) | (
-            found["ids"] != np.roll(found["ids"], 1)
-        )
+        gaps = bounds[first] - np.roll(bounds[last], 1)
+        apart = (gaps > _STRETCH_GAP) | (found["ids"] != np.roll(found["ids"], 1))
         apart[:1] = True
         greatest = np.maximum.reduceat(anchors * (occurrences > 1), first[apart])
         return pa.record_batch(
@@ -162,7 +160,7 @@ def _anchors(block: Block, window: int) -> tuple[np.ndarray, np.ndarray]:
         step = min(reach, substrings - reach)
         hashes, reach = np.minimum(hashes[:-step], hashes[step:]), reach + step
 
-    places, offsets = window_starts(block["lengths"], window)
+    places, offsets = window_starts(block, window), window_offsets(block, window)
     least = hashes[places]
     changes = np.r_[True, least[1:] != least[:-1], True]
     changes[offsets] = True
@@ -181,45 +179,35 @@ def _repeated_spans(blocks: DataFrame, window: int, range_records: int) -> DataF
 
     def spans(block: Block, earliest: np.ndarray) -> pa.RecordBatch:
         is_repeat = earliest[np.cumsum(block["steps"].view(np.int32))] < window_ids(block)
-        found = cover(
-            block, *true_runs(is_repeat, offsets_of(block["lengths"] - window + 1)), window
-        )
-        columns = [
-            found["ids"],
-            found["digests"],
-            found["starts"],
-            found["starts"] + found["lengths"],
-        ]
+        found = cover(block, *true_runs(is_repeat, window_offsets(block, window)), window)
+        ends = found["starts"] + found["lengths"]
+        columns = [found["ids"], found["digests"], found["starts"], ends]
         return pa.record_batch(columns, [*_KEY, "start", "end"])
 
     schema = "block long, text binary, lengths array<long>, ids array<long>, steps binary"
-    with ScratchTable(
-        blocks.mapInArrow(partial(_distinct_windows, window=window), schema)
-    ) as distinct:
+    cut_down = blocks.mapInArrow(partial(_distinct_windows, window=window), schema)
+    with ScratchTable(cut_down) as distinct:
         sorter = BlockSorter.fitted_to(distinct, range_records)
         receivers = blocks.join(distinct.select("block", "steps").hint("merge"), "block")
         with suffix_order(distinct.drop("steps"), sorter, window) as (prepared, suffixes):
 
             def records(block: Block) -> np.ndarray:
-                return np.hstack(
-                    [suffixes.records(block), to_bytes(window_ids(block), earliest_id.width)]
-                )
+                ids = to_bytes(window_ids(block), earliest_id.width)
+                return np.hstack([suffixes.records(block), ids])
 
             with_ids = Ordering(records, suffixes.width, suffixes.rank)
-            return (
-                sorter.with_totals(prepared, with_ids, earliest_id, receivers, spans, _SPANS).rows
-            )
+            found = sorter.with_totals(prepared, with_ids, earliest_id, receivers, spans, _SPANS)
+    return found.rows
 
 
 def _distinct_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Each block cut down to the earliest occurrence of every window.
 
-    The running sum of ``steps`` gives, for each window of the whole block, the one that stands for
-    it.
+    The running sum of ``steps`` gives, for each window of the whole block, its stand-in.
     """
     for batch in batches:
         for block in blocks_of(batch):
-            places, offsets = window_starts(block["lengths"], window)
+            places, offsets = window_starts(block, window), window_offsets(block, window)
             pieces = np.argsort(block["ids"], kind="stable")
             by_id = ranges(offsets[pieces], np.diff(offsets)[pieces])
             strings = pa.py_buffer(runs_at(block["text"][:, None], places[by_id], window))
@@ -232,26 +220,20 @@ def _distinct_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterato
             stand_ins[by_id] = offsets_of(is_kept)[earliest][codes]
             kept = cover(block, *true_runs(is_kept, offsets), window)
             steps = np.diff(stand_ins, prepend=np.int32(0)).view(np.uint8)
-            yield block_row(
-                {
-                    "block": block["block"],
-                    **{name: kept[name] for name in ("text", "lengths", "ids")},
-                    "steps": steps,
-                }
-            )
+            pieces_kept = {name: kept[name] for name in ("text", "lengths", "ids")}
+            yield block_row({"block": block["block"], **pieces_kept, "steps": steps})
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Each text's spans, sorted by start, merged where they touch; and the bytes outside them."""
-    return pa.concat_arrays(
-        [_cut_part(texts[part], spans[part]) for part in text_slices(texts, BLOCK_BYTES)]
-    )
+    """Each text's spans, merged where they touch, and the bytes outside them."""
+    parts = text_slices(texts, BLOCK_BYTES)
+    return pa.concat_arrays([_cut_part(texts[part], spans[part]) for part in parts])
 
 
 def _cut_part(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
     data, offsets = binary_parts(texts)
-    owners = np.repeat(np.arange(len(texts)), spans.value_lengths().fill_null(0).to_numpy())
-    starts, ends = (offsets[owners] + ends.to_numpy() for ends in spans.flatten().flatten())
+    owners = np.repeat(np.arange(len(texts)), spans.value_lengths().to_numpy())
+    starts, ends = (offsets[owners] + edge.to_numpy() for edge in spans.flatten().flatten())
     is_removed = np.zeros(len(data), bool)
     for start, end in zip(starts.tolist(), ends.tolist()):
         is_removed[start:end] = True

@@ -68,15 +68,19 @@ def block_row(block: Block) -> pa.RecordBatch:
     return pa.record_batch({name: packed(value) for name, value in block.items()})
 
 
-def window_starts(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's place in the text, and the offsets that part the windows by piece."""
-    counts = lengths - window + 1
-    return ranges(offsets_of(lengths)[:-1], counts), offsets_of(counts)
+def window_offsets(block: Block, window: int) -> np.ndarray:
+    """The offsets that part a block's windows by piece."""
+    return offsets_of(block["lengths"] - window + 1)
+
+
+def window_starts(block: Block, window: int) -> np.ndarray:
+    """Each window's place in the text."""
+    return ranges(offsets_of(block["lengths"])[:-1], block["lengths"] - window + 1)
 
 
 def cover(block: Block, first: np.ndarray, last: np.ndarray, window: int) -> Block:
     """The pieces that runs of windows cover, each from ``first`` up to but without ``last``."""
-    _, offsets = window_starts(block["lengths"], window)
+    offsets = window_offsets(block, window)
     piece = np.searchsorted(offsets, first, "right") - 1
     inside, lengths = first - offsets[piece], last - first + window - 1
     return {

@@ -109,14 +109,12 @@ def fit_tagger(marked: DataFrame, passages_per_kind: int = PASSAGES_PER_KIND) ->
     for kinds in (["toxic", "clean"], ["clean"]):
         cut = examples.mapInArrow(partial(_cut_passages, tagger=tagger), _PASSAGES)
         for kind in kinds:
-            hardest = cut.where(F.col("kind") == kind).orderBy(
-                F.desc("difficulty"), F.xxhash64("features")
-            )
+            of_kind = cut.where(F.col("kind") == kind)
+            hardest = of_kind.orderBy(F.desc("difficulty"), F.xxhash64("features"))
             drawn.append(hardest.limit(passages_per_kind).toArrow())
         passages = pa.concat_tables(drawn)
-        features, (tags, offsets) = (
-            list_parts(passages["features"])[0], list_parts(passages["tags"])
-        )
+        features, _ = list_parts(passages["features"])
+        tags, offsets = list_parts(passages["tags"])
         first = np.isin(np.arange(len(tags)), offsets)
         tagger = fit(features.reshape(-1, FEATURES), first, tags.astype(bool), _PENALTY, _STEPS)
     return tagger
@@ -164,15 +162,13 @@ def _cut_passages(
             places = np.arange(len(tags)) - tokens.offsets[tokens.owners]
             starts = np.flatnonzero(places % PASSAGE_TOKENS == 0)
             offsets = np.append(starts, len(tags))
-            marginals = (
-                tagger.marginals(tokens.features, tokens.first) if tagger else np.zeros(len(tags))
-            )
+            kinds = np.where(np.logical_or.reduceat(tags, starts), "toxic", "clean")
+            marginals = np.zeros(len(tags))
+            if tagger:
+                marginals = tagger.marginals(tokens.features, tokens.first)
             yield pa.record_batch(
                 {
-                    "kind": pa.array(
-                        np.where(np.logical_or.reduceat(tags, starts), "toxic", "clean"),
-                        pa.string(),
-                    ),
+                    "kind": pa.array(kinds, pa.string()),
                     "difficulty": np.maximum.reduceat(marginals, starts),
                     "features": list_array(tokens.features.ravel(), offsets * FEATURES),
                     "tags": list_array(tags, offsets),
@@ -193,9 +189,8 @@ def _covered(tokens: Tokens, ends: np.ndarray, offsets: np.ndarray) -> np.ndarra
 def _score(tokens: Tokens, model: Model, span_probability: float) -> pa.StructArray:
     marginals = model.tagger.marginals(tokens.features, tokens.first)
     first, last = true_runs(marginals >= span_probability, tokens.offsets)
-    peaks = np.maximum.reduceat(
-        marginals[ranges(first, last - first)], offsets_of(last - first)[:-1]
-    )
+    lengths = last - first
+    peaks = np.maximum.reduceat(marginals[ranges(first, lengths)], offsets_of(lengths)[:-1])
     sizes = np.diff(tokens.offsets)
     highest = np.zeros(len(sizes))
     np.maximum.at(highest, tokens.owners, marginals)

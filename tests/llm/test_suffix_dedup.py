@@ -55,7 +55,7 @@ def test_the_difference_cover_ranks_suffixes_across_blocks_as_sorting_them_does(
         (bytes(block["text"][place : place + depth]), rank)
         for block in blocks_of(ranked.rows.toArrow())
         for place, rank in zip(
-            window_starts(block["lengths"], depth)[0], to_numbers(block["ranks"].reshape(-1, width))
+            window_starts(block, depth), to_numbers(block["ranks"].reshape(-1, width))
         )
     ]
     prefixes = [text[n : n + depth] for text in texts for n in range(len(text) - depth + 1)]
