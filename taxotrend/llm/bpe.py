@@ -8,6 +8,7 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ from taxotrend.llm.keys import restore_row, whole_row
 # The commonest words are broadcast: at most this many, each with its ids in at most so many bytes.
 COMMON_WORDS = 1 << 19
 COMMON_WORD_BYTES = 64
-_ROWS_PER_REGROUPING = 1 << 18
+# Handing a row to Python costs far more than joining it, so a row carries several items.
+_ITEMS_PER_ROW = 16
+_ROWS_PER_REGROUPING = 1 << 14
 _WORD_BYTES_PER_CALL = 1 << 13
 _BYTES_PER_SPLICE = 1 << 20
 # The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100 on.
@@ -36,9 +39,8 @@ class Vocabulary:
     """
 
     def __init__(self, path: str) -> None:
-        self._tokenizer = Tokenizer.from_file(
-            os.path.join(os.environ.get("TOKENIZER_DIR", ""), path)
-        )
+        folder = os.environ.get("TOKENIZER_DIR", "")
+        self._tokenizer = Tokenizer.from_file(os.path.join(folder, path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.definition = self._tokenizer.to_str()
@@ -69,7 +71,8 @@ class Vocabulary:
             return self.separator + token.encode()
 
         ids = pa.array(tokens.values(), pa.int32())
-        return spark.createDataFrame(pa.table({"id": ids, "piece": list(map(decoded, tokens))}))
+        table = pa.table({"id": ids, "piece": list(map(decoded, tokens))})
+        return ScratchTable(spark.createDataFrame(table)).rows
 
 
 def encode(
@@ -91,43 +94,22 @@ def encode(
     """
     text = F.coalesce(text_column, F.lit(""))
     key = ["id_hash", "text_hash"]
-    words = documents.select(
+    texts = documents.select(
         whole_row(documents.drop(text_column)),
         F.hash(id_column).alias("id_hash"),
         F.xxhash64(text).alias("text_hash"),
         vocabulary.words(text).alias("words"),
-    ).select("row", *key, F.posexplode_outer("words").alias("position", "word"))
-
-    encode_words = partial(
-        _encode_words, definition=vocabulary.definition, id_type=vocabulary.id_type
     )
-    counted = words.groupBy("word").count()
-    with ScratchTable(
-        counted.mapInArrow(encode_words, "word string, count long, ids binary")
-    ) as table:
-        is_common = _is_common(table, common_words)
-        common = ScratchTable(table.where(is_common).drop("count")).rows
-        rare = ScratchTable(
-            words.drop("row")
-            .join(F.broadcast(common), "word", "left_anti")
-            .join(table.where(~is_common).hint("merge"), "word")
-            .select(*key, "position", "ids")
-        )
-    with rare as occurrences:
-        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        fillings = ScratchTable(
-            occurrences.repartition(*key).groupBy(*key).agg(in_order.alias("fillings"))
-        ).rows
+    words = texts.select(*key, F.posexplode_outer("words").alias("position", "word"))
+    common, fillings = _look_up(words, key, vocabulary, common_words)
 
     gap = b"\xff" * vocabulary.id_type.itemsize
-    known = words.join(F.broadcast(common), "word", "left")
-    head = F.struct("row", *key)
-    outlines = _parts(known, head, F.coalesce("ids", F.lit(gap))).mapInArrow(
-        _pack_outlines, _schema_with(words.select("row", *key), outline="binary")
-    )
+    known = _join_in_order(texts, F.struct("row", *key), "words", common, gap)
+    schema = _schema_with(texts.select("row", *key), outline="binary")
+    outlines = known.mapInArrow(_pack_outlines, schema)
     encoded = outlines.join(fillings.hint("merge"), key, "left").mapInArrow(
         partial(_fill_gaps, id_type=vocabulary.id_type),
-        _schema_with(words.select("row"), ids="array<int>"),
+        _schema_with(texts.select("row"), ids="array<int>"),
     )
     return restore_row(encoded, ids=F.col("ids"))
 
@@ -141,19 +123,32 @@ def decode(
     unknown ids are skipped, a null or empty list gives the empty text, and bytes that are not UTF-8
     become U+FFFD. Other columns pass through, unless the text replaces one.
     """
-    tokens = encoded.select(
-        whole_row(encoded.drop(ids_column)), F.col(ids_column).alias("ids")
-    ).select(
-        "row", F.posexplode_outer("ids").alias("position", "id")
-    )
-    pieces = tokens.join(F.broadcast(vocabulary.pieces(encoded.sparkSession)), "id", "left")
-    decoded = _parts(pieces, F.struct("row"), F.col("piece")).mapInArrow(
-        _join_pieces, _schema_with(tokens.select("row"), pieces="binary")
-    )
+    rows = encoded.select(whole_row(encoded.drop(ids_column)), F.col(ids_column).alias("ids"))
+    pieces = _join_in_order(rows, F.struct("row"), "ids", vocabulary.pieces(rows.sparkSession), b"")
+    decoded = pieces.mapInArrow(_join_pieces, _schema_with(rows.select("row"), pieces="binary"))
     text = F.substr("pieces", F.lit(1 + len(vocabulary.separator))).cast("string")
     return restore_row(decoded, **{text_column: F.make_valid_utf8(text)})
 
 
+def _look_up(
+    words: DataFrame, key: list[str], vocabulary: Vocabulary, common_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``ids`` of the common words, and per text the ``fillings`` for its other words."""
+    encoder = partial(_encode_words, definition=vocabulary.definition, id_type=vocabulary.id_type)
+    distinct = words.groupBy("word").count()
+    with ScratchTable(distinct.mapInArrow(encoder, "word string, count long, ids binary")) as table:
+        is_common = _is_common(table, common_words)
+        common = ScratchTable(table.where(is_common).drop("count")).rows
+        rare = ScratchTable(
+            words.join(F.broadcast(common), "word", "left_anti")
+            .join(table.where(~is_common).hint("merge"), "word")
+            .select(*key, "position", "ids")
+        )
+    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("fillings")
+    with rare as occurrences:
+        return common, ScratchTable(occurrences.repartition(*key).groupBy(*key).agg(in_order)).rows
+
+
 def _is_common(table: DataFrame, limit: int) -> Column:
     """A condition that at most ``limit`` short words meet, the most frequent ones."""
     short = F.octet_length("word") + F.octet_length("ids") <= COMMON_WORD_BYTES
@@ -168,14 +163,29 @@ def _schema_with(rows: DataFrame, **types: str) -> StructType:
     return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()}).schema
 
 
-def _parts(exploded: DataFrame, head: Column, part: Column) -> DataFrame:
-    """The input of ``_regroup``: each part, with its document's columns on the first part only."""
-    is_first = F.zeroifnull("position") == 0
-    return exploded.select(F.when(is_first, F.array(head)).alias("head"), part.alias("part"))
+def _join_in_order(
+    rows: DataFrame, head: Column, items: str, table: DataFrame, otherwise: bytes
+) -> DataFrame:
+    """The input of ``_regroup``: an array's items joined to a bounded table of their bytes.
+
+    Each row has the bytes of a few items as its ``part``, and a document's first row its ``head``.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.array_size(items), F.lit(1)), F.lit(_ITEMS_PER_ROW))
+    runs = F.posexplode_outer(
+        F.transform(starts, lambda start: F.slice(items, start, _ITEMS_PER_ROW))
+    )
+    joined, parts = rows.select(F.array(head).alias("head"), runs.alias("position", "run")), []
+    for place in range(_ITEMS_PER_ROW):
+        item, key, part = F.get("run", place), f"key_{place}", f"part_{place}"
+        joined = joined.join(F.broadcast(table.toDF(key, part)), item == F.col(key), "left")
+        parts.append(F.coalesce(part, F.when(item.isNull(), b"").otherwise(otherwise)))
+    # An empty list and not null, which Spark's Arrow writer fills in anew for every later row.
+    only_first = F.when(F.col("position") == 0, F.col("head")).otherwise(F.array())
+    return joined.select(only_first.alias("head"), F.concat(*parts).alias("part"))
 
 
 def _regroup(
-    batches: Iterator[pa.RecordBatch]
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Undo an explode: whole documents' columns, their parts' bytes, and each document's offset.
 
@@ -183,10 +193,9 @@ def _regroup(
     """
     pending, rows = [], 0
     for batch in batches:
-        if rows >= _ROWS_PER_REGROUPING and batch["head"].null_count < batch.num_rows:
-            first_head = batch["head"].is_valid().index(True).as_py()
-            yield _whole_documents([*pending, batch[:first_head]])
-            pending, rows, batch = [], 0, batch[first_head:]
+        if rows >= _ROWS_PER_REGROUPING and len(heads := _head_rows(batch)):
+            yield _whole_documents([*pending, batch[: heads[0]]])
+            pending, rows, batch = [], 0, batch[heads[0] :]
         pending.append(batch)
         rows += batch.num_rows
     if rows:
@@ -194,13 +203,16 @@ def _regroup(
 
 
 def _whole_documents(
-    batches: list[pa.RecordBatch]
+    batches: list[pa.RecordBatch],
 ) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
     table = pa.Table.from_batches(batches)
     heads = pa.concat_arrays([chunk.flatten() for chunk in table["head"].chunks])
-    starts = np.flatnonzero(table["head"].is_valid().to_numpy())
     data, offsets = binary_parts(table["part"])
-    return pa.RecordBatch.from_struct_array(heads), data, offsets[np.append(starts, -1)]
+    return pa.RecordBatch.from_struct_array(heads), data, offsets[np.append(_head_rows(table), -1)]
+
+
+def _head_rows(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.flatnonzero(pc.list_value_length(rows["head"]).to_numpy())
 
 
 def _encode_words(
