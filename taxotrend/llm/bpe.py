@@ -26,7 +26,7 @@ COMMON_WORD_BYTES = 64
 _ITEMS_PER_ROW = 16
 _ROWS_PER_REGROUPING = 1 << 14
 _WORD_BYTES_PER_CALL = 1 << 13
-_BYTES_PER_SPLICE = 1 << 20
+_BYTES_PER_SPLICE = 1 << 18
 # The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -79,6 +79,7 @@ def encode(
     documents: DataFrame,
     vocabulary: Vocabulary,
     common_words: int = COMMON_WORDS,
+    with_bytes: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -88,9 +89,10 @@ def encode(
     word of the corpus is encoded once. Up to ``common_words`` of the commonest are joined by
     broadcast, so that no hot word is shuffled. The others leave gaps, are joined by a shuffle, and
     fill the gaps in the order of their positions. ``common_words`` does not affect the result.
+    ``with_bytes`` adds ``id_bytes``: the ids as little-endian unsigned 32-bit integers.
 
     Null and empty texts have no ids. Rows that are repeated, share an id or have none are each
-    encoded. Other columns pass through, unless ``ids`` replaces one; no rows give no rows.
+    encoded. Other columns pass through, unless an output replaces them; no rows give no rows.
     """
     text = F.coalesce(text_column, F.lit(""))
     key = ["id_hash", "text_hash"]
@@ -107,11 +109,14 @@ def encode(
     known = _join_in_order(texts, F.struct("row", *key), "words", common, gap)
     schema = _schema_with(texts.select("row", *key), outline="binary")
     outlines = known.mapInArrow(_pack_outlines, schema)
-    encoded = outlines.join(fillings.hint("merge"), key, "left").mapInArrow(
-        partial(_fill_gaps, id_type=vocabulary.id_type),
-        _schema_with(texts.select("row"), ids="array<int>"),
+    outputs = {"ids": "array<int>"} | ({"id_bytes": "binary"} if with_bytes else {})
+    fill_gaps = partial(_fill_gaps, id_type=vocabulary.id_type, with_bytes=with_bytes)
+    encoded = (
+        outlines.join(fillings.hint("merge"), key, "left")
+        .select("row", "outline", F.coalesce("fillings", F.array()).alias("fillings"))
+        .mapInArrow(fill_gaps, _schema_with(texts.select("row"), **outputs))
     )
-    return restore_row(encoded, ids=F.col("ids"))
+    return restore_row(encoded, **{name: F.col(name) for name in outputs})
 
 
 def decode(
@@ -170,18 +175,16 @@ def _join_in_order(
 
     Each row has the bytes of a few items as its ``part``, and a document's first row its ``head``.
     """
-    starts = F.sequence(F.lit(1), F.greatest(F.array_size(items), F.lit(1)), F.lit(_ITEMS_PER_ROW))
-    runs = F.posexplode_outer(
-        F.transform(starts, lambda start: F.slice(items, start, _ITEMS_PER_ROW))
-    )
-    joined, parts = rows.select(F.array(head).alias("head"), runs.alias("position", "run")), []
-    for place in range(_ITEMS_PER_ROW):
-        item, key, part = F.get("run", place), f"key_{place}", f"part_{place}"
-        joined = joined.join(F.broadcast(table.toDF(key, part)), item == F.col(key), "left")
-        parts.append(F.coalesce(part, F.when(item.isNull(), b"").otherwise(otherwise)))
+    start, last = F.col("start"), F.greatest(F.array_size(items) - 1, F.lit(0))
+    starts = F.explode_outer(F.sequence(F.lit(0), last, F.lit(_ITEMS_PER_ROW))).alias("start")
+    own = {f"item_{place}": F.get(items, start + place) for place in range(_ITEMS_PER_ROW)}
     # An empty list and not null, which Spark's Arrow writer fills in anew for every later row.
-    only_first = F.when(F.col("position") == 0, F.col("head")).otherwise(F.array())
-    return joined.select(only_first.alias("head"), F.concat(*parts).alias("part"))
+    only_first = F.when(start == 0, F.array(head)).otherwise(F.array())
+    joined = rows.select("*", starts).withColumns(own | {"head": only_first}).select("head", *own)
+    for item in own:
+        joined = joined.join(F.broadcast(table.toDF(item, f"{item}_bytes")), item, "left")
+    parts = (F.coalesce(f"{i}_bytes", F.nvl2(i, F.lit(otherwise), F.lit(b""))) for i in own)
+    return joined.select("head", F.concat(*parts).alias("part"))
 
 
 def _regroup(
@@ -239,7 +242,9 @@ def _pack_outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield heads.append_column("outline", pa.array(outlines, pa.binary()))
 
 
-def _fill_gaps(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[pa.RecordBatch]:
+def _fill_gaps(
+    batches: Iterator[pa.RecordBatch], id_type: np.dtype, with_bytes: bool
+) -> Iterator[pa.RecordBatch]:
     decompress, gap = zstandard.ZstdDecompressor().decompress, np.iinfo(id_type).max
     for whole in batches:
         for part in text_slices(whole["outline"], _BYTES_PER_SPLICE):
@@ -252,8 +257,11 @@ def _fill_gaps(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator
             ids = np.repeat(known, widths)
             ids[ids == gap] = fillings.view(id_type)
             starts = offsets_of(list(map(len, outlines))) // id_type.itemsize
-            lists = list_array(ids.astype(np.int32), offsets_of(widths)[starts])
-            yield pa.record_batch({"row": batch["row"], "ids": lists})
+            ids, offsets = ids.astype("<i4"), offsets_of(widths)[starts]
+            columns = {"row": batch["row"], "ids": list_array(ids, offsets)}
+            if with_bytes:
+                columns["id_bytes"] = binary_array(ids, offsets * ids.itemsize)
+            yield pa.record_batch(columns)
 
 
 def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

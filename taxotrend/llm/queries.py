@@ -1,9 +1,5 @@
 """Ready-made queries: each operator with production settings on a whole table of a data folder."""
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +17,6 @@ from taxotrend.llm import (
     warc,
     web,
 )
-from taxotrend.llm.arrays import list_parts
 from taxotrend.llm.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -57,17 +52,14 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, and digests of its ids and of their decoded text."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     vocabulary = bpe.Vocabulary(VOCABULARY)
-    encoded = bpe.encode(documents, vocabulary).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.arrow_udf(_digest_ids, "string")("ids"),
-        }
-    )
-    return (
-        bpe.decode(encoded, vocabulary)
-        .withColumn("decoded_sha256", F.sha2("text", 256))
-        .drop("text")
+    encoded = bpe.encode(documents, vocabulary, with_bytes=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
+        "ids",
     )
+    decoded = bpe.decode(encoded, vocabulary)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,12 +150,3 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-
-
-def _digest_ids(ids: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids, taken as little-endian unsigned 32-bit integers."""
-    values, offsets = list_parts(ids)
-    words = values.astype("<u4")
-    return pa.array(
-        [hashlib.sha256(words[a:b]).hexdigest() for a, b in pairwise(offsets)], pa.string()
-    )
