@@ -54,18 +54,19 @@ class Model:
 def fit_model(sample: DataFrame) -> Model:
     """The model for a bounded sample of ``text`` and ``toxic``, such as ``labelled_sample`` draws.
 
-    Without both toxic and clean documents, it finds nothing toxic.
+    A tagger is too sure of the texts that it learned from. So the regression sees each half of the
+    sample through a tagger of the other half. Without both labels, the model finds nothing toxic.
     """
     with ScratchTable(mark_cues(sample)) as marked:
-        model = Model(fit_tagger(marked))
-        scored = marked.select("toxic", _scored(model, SPAN_PROBABILITY, "text").alias("found"))
-        found = scored.select("found.signals", F.col("toxic").cast("double")).toArrow()
-    if len(model.tagger.features) == 0:
-        return model
-    signals = list_parts(found["signals"])[0].reshape(found.num_rows, -1)
+        tagger = fit_tagger(marked)
+        if len(tagger.features) == 0:
+            return Model(tagger)
+        one, other = (marked.where(F.pmod(F.xxhash64("text"), F.lit(2)) == n) for n in (0, 1))
+        rows = pa.concat_tables([_signals_of_unseen(one, other), _signals_of_unseen(other, one)])
+    signals = list_parts(rows["signals"])[0].reshape(rows.num_rows, -1)
     order = np.lexsort(signals.T)
-    weights = fit_logistic(signals[order], found["toxic"].to_numpy()[order], _SIGNAL_PENALTIES)
-    return Model(model.tagger, weights)
+    weights = fit_logistic(signals[order], rows["toxic"].to_numpy()[order], _SIGNAL_PENALTIES)
+    return Model(tagger, weights)
 
 
 def labelled_sample(
@@ -140,6 +141,11 @@ def score_documents(
     return restore_row(rows, score=F.col("found.score"), spans=F.col("found.spans"))
 
 
+def _signals_of_unseen(seen: DataFrame, unseen: DataFrame) -> pa.Table:
+    found = _scored(Model(fit_tagger(seen)), SPAN_PROBABILITY, "text")
+    return unseen.select(found["signals"].alias("signals"), F.col("toxic").cast("double")).toArrow()
+
+
 def _scored(model: Model, span_probability: float, text_column: str) -> Column:
     @F.arrow_udf(_SCORED)
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -194,7 +200,10 @@ def _score(tokens: Tokens, model: Model, span_probability: float) -> pa.StructAr
     sizes = np.diff(tokens.offsets)
     highest = np.zeros(len(sizes))
     np.maximum.at(highest, tokens.owners, marginals)
-    in_spans = np.bincount(tokens.owners[first], _evidence(peaks), len(sizes))
+    # A doubtful word is no less doubtful for being repeated, so its spans share one vote.
+    openings = np.c_[tokens.owners[first], tokens.features[first, 0]]
+    _, word, repeats = np.unique(openings, axis=0, return_inverse=True, return_counts=True)
+    in_spans = np.bincount(tokens.owners[first], _evidence(peaks) / repeats[word], len(sizes))
     strongest = _evidence(highest)
     others = np.maximum(in_spans - strongest, 0)
     signals = np.c_[np.log1p([strongest, others, sizes / 1000]).T, np.ones(len(sizes))]
