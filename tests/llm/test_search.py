@@ -1,11 +1,9 @@
 import random
 
-import duckdb
-
 from taxotrend.llm import queries, search
 from tests.llm import brute_force
 from tests.llm.corpus import with_clashes
-from tests.support import assert_same_rows, frame
+from tests.support import assert_matches_sql, assert_same_rows, frame
 
 SPARSE = "id long, terms array<long>, weights array<long>"
 
@@ -49,11 +47,5 @@ def test_repeated_ids_count_once_and_huge_scores_are_held_at_the_limit(spark):
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{sample_dir}/embeddings.parquet").create_view("embeddings")
-        expected = connection.sql(queries.NEAREST_VECTORS_SQL).to_arrow_table()
-    found = queries.nearest_vectors(spark, sample_dir).toArrow()
-    assert (
-        (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
-    )
-    assert_same_rows(found, expected)
+    found = queries.nearest_vectors(spark, sample_dir)
+    assert assert_matches_sql(found, queries.NEAREST_VECTORS_SQL, sample_dir) > 0
