@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from taxotrend.core.joins import measured
 from taxotrend.core.ranking import top_per_group
 from taxotrend.core.scratch import ScratchTable
-from taxotrend.llm.arrays import list_array, list_parts, offsets_of, ranges, text_slices
+from taxotrend.llm.arrays import matrix_lists, text_slices
 from taxotrend.llm.keys import (
     join_groups,
     lanes_used,
@@ -34,13 +34,12 @@ from taxotrend.llm.keys import (
     whole_row,
     with_component_ids,
 )
+from taxotrend.llm.minhash_tile import TileJoin
 from taxotrend.llm.shingles import digests, shingle_sets, signatures
 from taxotrend.llm.tiles import every_block, own_block, tiled
 
 BLOCK_SHINGLES = 1 << 19
 _BYTES_AT_ONCE = 1 << 20
-_COORDINATES_PER_STRIDE = 64
-_EDGES = pa.schema({"node": pa.int64(), "neighbour": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -108,68 +107,71 @@ def _classes(
     id_column: str,
     text_column: str,
 ) -> DataFrame:
-    texts = documents.select(
-        row_key(id_column, text_column).alias("key"), F.col(text_column).alias("text")
-    )
+    key = row_key(id_column, text_column).alias("key")
+    texts = documents.select(key, F.col(text_column).alias("text"))
+    component = F.coalesce("component_id", "key.id")
+    kept = F.coalesce(F.col("key.id") == component, F.lit(False))
+    with _sketches(texts, similarity) as sketches, _nodes(sketches) as nodes:
+        with _prefix_postings(nodes, similarity) as prefixes:
+            members = _neighbourhoods(prefixes, similarity, block_shingles)
+        with _details(texts, nodes, members) as details:
+            components = _components(nodes, members, details, similarity, block_shingles)
+        classes = join_groups(sketches, components, ["digest"], "key", "left").select(
+            "key", "n_shingles", component.alias("component_id"), kept.alias("kept")
+        )
+        return ScratchTable(classes).rows
+
+
+def _sketches(texts: DataFrame, similarity: Similarity) -> ScratchTable:
+    """Per row, the size, ``digest`` and ``signature`` of its set of shingles."""
     key_type = texts.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, n_shingles long, digest binary, signature array<long>"
-    sketches = ScratchTable(texts.mapInArrow(partial(_sketch, similarity=similarity), schema)).rows
-    nodes = ScratchTable(
-        sketches.where(F.col("n_shingles") > 0)
-        .groupBy("digest")
-        .agg(
-            F.min("key.id").alias("first_id"),
-            F.min(F.struct("key", "n_shingles", "signature")).alias("example"),
-            lanes_used("key"),
-        )
-        .select(
-            F.monotonically_increasing_id().alias("node"),
-            "digest",
-            "first_id",
-            "lanes",
-            "example.*",
-        )
-    ).rows
+    return ScratchTable(texts.mapInArrow(partial(_sketch, similarity=similarity), schema))
+
+
+def _nodes(sketches: DataFrame) -> ScratchTable:
+    """A numbered ``node`` per distinct set, with the ``key`` of one row that has it."""
+    sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest")
+    example = F.min(F.struct("key", "n_shingles", "signature")).alias("example")
+    nodes = sets.agg(F.min("key.id").alias("first_id"), example, lanes_used("key"))
+    number = F.monotonically_increasing_id().alias("node")
+    return ScratchTable(nodes.select(number, "digest", "first_id", "lanes", "example.*"))
+
 
-    with _shared_postings(nodes, similarity) as prefixes:
-        members = _neighbourhoods(prefixes, similarity, block_shingles)
+def _details(texts: DataFrame, nodes: DataFrame, members: DataFrame) -> ScratchTable:
+    """The ``text`` and ``signature`` of each node that is in any neighbourhood."""
     wanted = nodes.join(members.hint("merge"), "node", "left_semi")
-    fetched = top_per_group(
-        texts.join(measured(wanted.select("key", "node")), "key"), ["node"], 1, "node"
-    )
-    details = ScratchTable(
-        fetched.select("node", "text").join(
-            wanted.select("node", "signature").hint("merge"), "node"
-        )
-    ).rows
+    found = texts.join(measured(wanted.select("key", "node")), "key")
+    once = top_per_group(found, ["node"], 1, "node").select("node", "text")
+    return ScratchTable(once.join(wanted.select("node", "signature").hint("merge"), "node"))
 
-    def link(tiles: DataFrame) -> DataFrame:
-        def link_tile(rows: pa.Table) -> pa.Table:
-            return _Tile(rows, similarity).spanning_edges()
 
-        grouped = (
-            tiles.join(details.hint("merge"), "node").groupBy("leader", "left_block", "right_block")
-        )
+def _components(
+    nodes: DataFrame,
+    members: DataFrame,
+    details: DataFrame,
+    similarity: Similarity,
+    block_shingles: int,
+) -> DataFrame:
+    """Each node's ``digest``, ``lanes`` and ``component_id``."""
+    settings = (similarity.shingle_words, similarity.min_collisions(), similarity.percent)
+
+    def link_tile(rows: pa.Table) -> pa.Table:
+        return TileJoin(rows, *settings).spanning_edges()
+
+    def link(tiles: DataFrame) -> DataFrame:
+        filled = tiles.join(details.hint("merge"), "node")
+        grouped = filled.groupBy("leader", "left_block", "right_block")
         return ScratchTable(grouped.applyInArrow(link_tile, "node long, neighbour long")).rows
 
     names = nodes.select("node", "first_id", "digest", "lanes")
     edges = link(_tiles_with_leader(members))
     components = ScratchTable(with_component_ids(names, edges)).rows
-    if not (
-        more := link(_tiles_of_outsiders(members, components, similarity, block_shingles))
-    ).isEmpty():
-        components = with_component_ids(names, edges.union(more))
-
-    component = F.coalesce("component_id", "key.id")
-    return join_groups(sketches, components, ["digest"], "key", "left").select(
-        "key",
-        "n_shingles",
-        component.alias("component_id"),
-        F.coalesce(F.col("key.id") == component, F.lit(False)).alias("kept"),
-    )
+    more = link(_tiles_of_outsiders(members, components, similarity, block_shingles))
+    return components if more.isEmpty() else with_component_ids(names, edges.union(more))
 
 
-def _shared_postings(nodes: DataFrame, similarity: Similarity) -> ScratchTable:
+def _prefix_postings(nodes: DataFrame, similarity: Similarity) -> ScratchTable:
     """The postings in each node's prefix, without lists of one, and the node's ``centrality``."""
     postings = nodes.select("node", F.posexplode("signature")).select(
         "node", F.xxhash64("pos", "col").alias("list")
@@ -205,9 +207,8 @@ def _neighbourhoods(prefixes: DataFrame, similarity: Similarity, block_shingles:
         .where(F.col("length") > 1)
     )
     led = join_groups(prefixes, leaders, ["list"], "node")
-    with ScratchTable(
-        led.groupBy("leader", "node", "n_shingles").agg(F.collect_list("list").alias("lists"))
-    ) as members:
+    lists = F.collect_list("list").alias("lists")
+    with ScratchTable(led.groupBy("leader", "node", "n_shingles").agg(lists)) as members:
         blocks = _block_count(F.lit(True), similarity, block_shingles).alias("blocks")
         sizes = members.groupBy("leader").agg(blocks, lanes_used("node"))
         return ScratchTable(join_groups(members, sizes, ["leader"], "node")).rows
@@ -222,9 +223,8 @@ def _tiles_with_leader(members: DataFrame) -> DataFrame:
     """Every block of a neighbourhood with its leader, all nodes still unconnected and probing."""
     leads, blocks = F.col("node") == F.col("leader"), F.col("blocks")
     placed = members.where(~leads).withColumn("left_block", own_block("node", blocks))
-    return placed.union(
-        members.where(leads).withColumn("left_block", every_block(blocks))
-    ).withColumns(
+    leaders = members.where(leads).withColumn("left_block", every_block(blocks))
+    return placed.union(leaders).withColumns(
         {
             "right_block": F.col("left_block"),
             "label": F.col("node"),
@@ -262,90 +262,12 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
     for batch in batches:
         for part in text_slices(batch["text"], _BYTES_AT_ONCE):
             sets = shingle_sets(batch["text"][part], similarity.shingle_words)
-            values = signatures(sets, similarity.coordinates).ravel().view(np.int64)
+            values = signatures(sets, similarity.coordinates).view(np.int64)
             yield pa.record_batch(
                 {
                     "key": batch["key"][part],
                     "n_shingles": np.diff(sets.offsets),
                     "digest": digests(sets),
-                    "signature": list_array(
-                        values, np.arange(len(sets.offsets)) * similarity.coordinates
-                    ),
+                    "signature": matrix_lists(values),
                 }
             )
-
-
-class _Tile:
-    """One task's join of each row that ``probes`` with the lists of the ``listed`` rows."""
-
-    def __init__(self, rows: pa.Table, similarity: Similarity) -> None:
-        self.percent, self.min_collisions = similarity.percent, similarity.min_collisions()
-        self.nodes, self.labels = rows["node"].to_numpy(), rows["label"].to_numpy().copy()
-        self.open = rows["listed"].to_numpy().copy()
-        probes = np.flatnonzero(rows["probes"].to_numpy())
-        self.probes = probes[
-            np.argsort(self.nodes[probes] != rows["leader"][0].as_py(), kind="stable")
-        ]
-        self.signatures = list_parts(rows["signature"])[0].reshape(rows.num_rows, -1)
-
-        lists, self.list_offsets = list_parts(rows["lists"])
-        _, self.lists, self.lengths = np.unique(lists, return_inverse=True, return_counts=True)
-        owners = np.repeat(np.arange(rows.num_rows), np.diff(self.list_offsets))
-        self.postings, self.posting_offsets = (
-            owners[np.argsort(self.lists)], offsets_of(self.lengths)
-        )
-
-        hashes, self.set_offsets = shingle_sets(
-            rows["text"].combine_chunks(), similarity.shingle_words
-        )
-        distinct, self.shingles = np.unique(hashes, return_inverse=True)
-        self.sizes, self.in_probe = np.diff(self.set_offsets), np.zeros(len(distinct), bool)
-
-    def spanning_edges(self) -> pa.Table:
-        """Enough of the tile's links to connect all that they connect."""
-        edges = [np.zeros((2, 0), np.int64)]
-        for row in self.probes:
-            self.open[row] = False
-            unconnected = self.open & (self.labels != self.labels[row])
-            if not unconnected.any():
-                continue
-            linked = self._confirmed(
-                row, self._colliding(row, self._merged_lists(row, unconnected))
-            )
-            if len(linked):
-                labels, first = np.unique(self.labels[linked], return_index=True)
-                edges.append(
-                    np.stack([np.full(len(first), self.nodes[row]), self.nodes[linked[first]]])
-                )
-                self.labels[np.isin(self.labels, labels)] = self.labels[row]
-        return pa.table(list(np.hstack(edges)), _EDGES)
-
-    def _merged_lists(self, row: int, eligible: np.ndarray) -> np.ndarray:
-        """The eligible rows that share a list with this one and are of a size that could match."""
-        lists = self.lists[self.list_offsets[row] : self.list_offsets[row + 1]]
-        posted = np.zeros(len(eligible), bool)
-        posted[self.postings[ranges(self.posting_offsets[lists], self.lengths[lists])]] = True
-        smaller, larger = (pick(self.sizes, self.sizes[row]) for pick in (np.minimum, np.maximum))
-        return np.flatnonzero(posted & eligible & (100 * smaller >= self.percent * larger))
-
-    def _colliding(self, row: int, others: np.ndarray) -> np.ndarray:
-        """Those that reach the match threshold; each is skipped as soon as it no longer can."""
-        coordinates = self.signatures.shape[1]
-        reachable = np.full(len(others), coordinates)
-        for start in range(0, coordinates, _COORDINATES_PER_STRIDE):
-            stride = self.signatures[:, start : start + _COORDINATES_PER_STRIDE]
-            reachable -= np.count_nonzero(stride[others] != stride[row], axis=1)
-            alive = reachable >= self.min_collisions
-            others, reachable = others[alive], reachable[alive]
-        return others
-
-    def _confirmed(self, row: int, others: np.ndarray) -> np.ndarray:
-        """Those whose full set is similar enough."""
-        own, sizes = (
-            self.shingles[self.set_offsets[row] : self.set_offsets[row + 1]], self.sizes[others]
-        )
-        self.in_probe[own] = True
-        hits = self.in_probe[self.shingles[ranges(self.set_offsets[others], sizes)]]
-        self.in_probe[own] = False
-        shared = np.add.reduceat(hits, offsets_of(sizes)[:-1], dtype=np.int64)
-        return others[100 * shared >= self.percent * (len(own) + sizes - shared)]
