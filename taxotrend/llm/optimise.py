@@ -6,6 +6,8 @@ from collections.abc import Callable
 import numpy as np
 
 _REMEMBERED_STEPS = 10
+# No step changes a parameter by more than this, so that no trial overflows the loss.
+_LONGEST_STEP = 10.0
 
 
 def minimise(
@@ -23,7 +25,8 @@ def minimise(
         move = move * scale
         for (step, change), share in zip(history, reversed(shares)):
             move = move + (share - change @ move / (step @ change)) * step
-        while not (trial := loss(point + move))[0] <= value + 1e-4 * gradient @ move + 1e-9:
+        move = move / max(1.0, np.abs(move).max() / _LONGEST_STEP)
+        while (trial := loss(point + move))[0] > value + 1e-4 * gradient @ move + 1e-9:
             move = move / 2
         change = trial[1] - gradient
         if value - trial[0] < 1e-5 * max(value, 1.0) or move @ change <= 0:
