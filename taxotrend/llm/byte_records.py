@@ -10,7 +10,7 @@ def width_for(largest: int) -> int:
 
 def to_bytes(numbers: np.ndarray, width: int) -> np.ndarray:
     """A row of ``width`` bytes per number."""
-    return numbers.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - width :]
+    return _contiguous(numbers.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - width :])
 
 
 def to_numbers(rows: np.ndarray) -> np.ndarray:
@@ -34,15 +34,16 @@ def dense_ranks(rows: np.ndarray) -> np.ndarray:
     This is a radix sort, last digit first. A pass sorts each digit and its row's place packed into
     one integer, which is stable and several times faster than an indirect sort.
     """
-    places = np.arange(len(rows), dtype=np.uint64)
-    place_bits = max(len(rows), 1).bit_length()
-    step = (64 - place_bits) // 8
-    digits = [to_numbers(rows[:, start : start + step]) for start in range(0, rows.shape[1], step)]
-    order = places.view(np.int64)
+    places = order = np.arange(len(rows))
+    place_bits = len(rows).bit_length()
+    digits = _digits(rows, 63 - place_bits) if len(rows) else []
     for digit in reversed(digits):
-        keys = digit[order] << place_bits | places
+        keys = digit.copy() if order is places else digit[order]
+        keys <<= place_bits
+        keys |= places
         keys.sort()
-        order = order[(keys & ((1 << place_bits) - 1)).view(np.int64)]
+        keys &= (1 << place_bits) - 1
+        order = keys if order is places else order[keys]
     differs = np.zeros(len(rows), bool)
     for digit in digits:
         in_order = digit[order]
@@ -50,3 +51,24 @@ def dense_ranks(rows: np.ndarray) -> np.ndarray:
     ranks = np.empty(len(rows), np.int64)
     ranks[order] = np.cumsum(differs)
     return ranks
+
+
+def _contiguous(rows: np.ndarray) -> np.ndarray:
+    """A copy made row by row, which is faster than one made byte by byte."""
+    return rows.view(f"V{rows.shape[1]}").copy().view(np.uint8)
+
+
+def _digits(rows: np.ndarray, bits: int) -> list[np.ndarray]:
+    """Numbers that order as the rows do, in which a column takes only the room that it uses."""
+    digits, room = [], 0
+    for column in np.ascontiguousarray(rows.T):
+        lowest = column.min()
+        span = int(column.max() - lowest) + 1
+        if span > room:
+            digits.append(np.zeros(len(rows), np.int64))
+            room = 1 << bits
+        if span > 1:
+            digits[-1] *= span
+            digits[-1] += column - lowest
+            room //= span
+    return digits

@@ -116,30 +116,24 @@ class _Merge:
     def rank(self, records: np.ndarray) -> np.ndarray:
         """Each shift orders two residues; a rank adds up the smaller suffixes of all three."""
         by_residue = [np.flatnonzero(records[:, -1] == residue) for residue in range(3)]
-        parts = [records.take(rows, axis=0) for rows in by_residue]
+        parts = [records.take(rows, axis=0).T.copy() for rows in by_residue]
         smaller = np.zeros(len(records), np.int64)
         for shift in range(3):
             one, two = (1 - shift) % 3, (2 - shift) % 3
-            ranks = dense_ranks(
-                np.vstack([self._keys(parts[one], shift, 0), self._keys(parts[two], shift, 1)])
-            )
-            of_one, of_two = np.split(ranks, [len(parts[one])])
+            keys = np.hstack([parts[one][self._key(shift, 0)], parts[two][self._key(shift, 1)]])
+            ranks = dense_ranks(keys.T)
+            of_one, of_two = np.split(ranks, [len(by_residue[one])])
             smaller[by_residue[one]] += offsets_of(np.bincount(ranks))[of_one]
             smaller[by_residue[two]] += offsets_of(
                 np.bincount(of_one, minlength=len(ranks))
             )[of_two]
         return offsets_of(np.bincount(smaller) > 0)[smaller]
 
-    def _keys(self, records: np.ndarray, shift: int, which_rank: int) -> np.ndarray:
+    def _key(self, shift: int, which_rank: int) -> np.ndarray:
+        """The bytes of a record that order it: the symbols skipped, a rank, and the rest."""
         head, skipped = 2 * self.level.width, shift * self.level.width
         rank, tail = head + which_rank * self.rank_width, head + 2 * self.rank_width
-        return np.hstack(
-            [
-                records[:, :skipped],
-                records[:, rank : rank + self.rank_width],
-                records[:, tail + skipped : -1],
-            ]
-        )
+        return np.r_[:skipped, rank : rank + self.rank_width, tail + skipped : self.width - 1]
 
 
 def _sampled(values: np.ndarray) -> np.ndarray:
