@@ -10,6 +10,7 @@ from taxotrend.core import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ZSTD_LEVEL_OPTION = "parquet.compression.codec.zstd.level"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,7 +60,7 @@ class ScratchTable:
         earlier = spark.conf.get(_FREE_SHUFFLES_SETTING)
         spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
         try:
-            rows.write.parquet(path, compression="zstd")
+            rows.write.option(_ZSTD_LEVEL_OPTION, 1).parquet(path, compression="zstd")
         finally:
             spark.conf.set(_FREE_SHUFFLES_SETTING, earlier)
         self.rows = spark.read.schema(rows.schema).parquet(path)
