@@ -12,7 +12,7 @@ PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 # A token's features are its word and prefixes, and then the word before it and the one after it.
 OWN_FEATURES = 1 + len(PREFIX_LENGTHS)
 FEATURES = OWN_FEATURES + 2
-_BYTES_AT_ONCE = 1 << 19
+_BYTES_AT_ONCE = 1 << 17
 # Code points from here on are ideographs or unassigned, and count as letters without case.
 _TABULATED = 0x20000
 
