@@ -30,7 +30,7 @@ from taxotrend.llm.arrays import (
     true_runs,
 )
 from taxotrend.llm.block_sort import RANGE_RECORDS, BlockSorter, Ordering, Tally
-from taxotrend.llm.byte_records import runs_at, to_bytes, width_for
+from taxotrend.llm.byte_records import dense_ranks, runs_at, to_bytes, to_numbers, width_for
 from taxotrend.llm.difference_cover import suffix_order
 from taxotrend.llm.keys import join_groups, lanes_used, restore_row, whole_row
 from taxotrend.llm.text_blocks import (
@@ -210,20 +210,37 @@ def _distinct_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterato
             places, offsets = window_starts(block, window), window_offsets(block, window)
             pieces = np.argsort(block["ids"], kind="stable")
             by_id = ranges(offsets[pieces], np.diff(offsets)[pieces])
-            strings = pa.py_buffer(runs_at(block["text"][:, None], places[by_id], window))
-            windows = pa.Array.from_buffers(pa.binary(window), len(places), [None, strings])
-            codes = windows.dictionary_encode().indices.to_numpy()
-            earliest = by_id[np.diff(np.maximum.accumulate(codes), prepend=-1) > 0]
+            earliest = by_id[_first_equal(block["text"], places[by_id], window)]
             is_kept = np.zeros(len(places), bool)
             is_kept[earliest] = True
             stand_ins = np.empty(len(places), np.int32)
-            stand_ins[by_id] = offsets_of(is_kept)[earliest][codes]
+            stand_ins[by_id] = offsets_of(is_kept)[earliest]
             kept = cover(block, *true_runs(is_kept, offsets), window)
             steps = np.diff(stand_ins, prepend=np.int32(0)).view(np.uint8)
             pieces_kept = {name: kept[name] for name in ("text", "lengths", "ids")}
             yield block_row({"block": block["block"], **pieces_kept, "steps": steps})
 
 
+def _first_equal(text: np.ndarray, places: np.ndarray, window: int) -> np.ndarray:
+    """For each window, the first one with its hash if their bytes agree, and otherwise itself."""
+    size, own = min(8, window), np.arange(len(places))
+    words = to_numbers(runs_at(text[:, None], np.arange(len(text) - size + 1), size))
+    shifted = [words[shift:] for shift in (*range(0, window - size, size), window - size)]
+    hashes = np.zeros(len(shifted[-1]), np.uint64)
+    for part, factor in zip(shifted, odd_multipliers(len(shifted))):
+        hashes ^= hashes >> 32
+        hashes += part[: len(hashes)]
+        hashes *= factor
+    ranks = dense_ranks(to_bytes(hashes[places] >> 24, 5))
+    holders = np.full(len(places), len(places))
+    np.minimum.at(holders, ranks, own)
+    first = holders[ranks]
+    others, agree = places[first], np.ones(len(places), bool)
+    for part in shifted:
+        agree &= part[places] == part[others]
+    return np.where(agree, first, own)
+
+
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Each text's spans, merged where they touch, and the bytes outside them."""
     parts = text_slices(texts, BLOCK_BYTES)
