@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxotrend.core.concurrency import side_by_side
 from taxotrend.core.ranking import as_list, as_record, one_row
 from taxotrend.core.scratch import ScratchTable, checkpoint
 from taxotrend.functions.codes import code_status
@@ -71,20 +72,29 @@ def validation_report(facts: DataFrame, daily: DataFrame, headings: DataFrame) -
     The facts are read for their tallies and for examples. All else comes from their daily totals.
     """
     whole_codes = daily.where(F.col("level") == FULL_LEVEL)
-    codes, tallied = checkpoint(rollup.add_up(whole_codes, ["tid"])), overview.tallies(facts)
+    codes, tallied = side_by_side(
+        facts.sparkSession,
+        lambda: checkpoint(rollup.add_up(whole_codes, ["tid"])),
+        lambda: overview.tallies(facts),
+    )
+    summary, coverage = side_by_side(
+        facts.sparkSession,
+        lambda: overview.fact_overview(tallied, codes),
+        lambda: taxonomy.coverage(codes, headings),
+    )
     invalid = codes.where(code_status("tid") != "valid").agg(total("row_count").alias("row_count"))
     examples = _examples(validation.invalid_codes(facts))
     entry = F.struct("*")
     return one_row(
         facts.sparkSession,
         generated_at=F.lit(current_time()),
-        overview=as_record(overview.fact_overview(tallied, codes)),
+        overview=as_record(summary),
         columns=as_list(profiling.column_profile(facts, tallied), entry),
         invalid_codes=as_record(invalid).withField("examples", examples),
         top_codes=as_list(overview.top_codes(codes), entry),
         houses=as_list(overview.house_distribution(whole_codes, "row_count"), entry),
         levels=as_list(overview.level_profile(codes), entry, order="level"),
-        coverage=as_record(taxonomy.coverage(codes, headings)),
+        coverage=as_record(coverage),
     )
 
 
