@@ -12,6 +12,8 @@ from taxotrend.operators.profiling import presence_counts
 from taxotrend.operators.validation import with_segments
 from taxotrend.schemas import LEVELS
 
+TALLY_KEY = ("year", "mon", "day", "tot")
+
 
 def calendar_profile(facts: DataFrame) -> DataFrame:
     """The years and month names that occur, valid or not, and the range of days and dates."""
@@ -35,8 +37,11 @@ def code_cardinality(code_totals: DataFrame) -> DataFrame:
 
 
 def tallies(facts: DataFrame) -> DataFrame:
-    """One pass over the facts: their ``presence_counts`` per date as written and ``tot``."""
-    return checkpoint(presence_counts(facts, ["year", "mon", "day", "tot"]))
+    """One pass over the facts: their ``presence_counts`` per date as written and ``tot``.
+
+    Every column given is read, so pass only ``TALLY_KEY`` unless the others are to be profiled.
+    """
+    return checkpoint(presence_counts(facts, TALLY_KEY))
 
 
 def measure_summary(tallied: DataFrame) -> DataFrame:
@@ -58,14 +63,10 @@ def measure_summary(tallied: DataFrame) -> DataFrame:
     )
 
 
-def fact_overview(tallied: DataFrame, code_totals: DataFrame) -> DataFrame:
-    """The calendar, the codes and the counts in one row, from ``tallies`` and totals per code."""
-    return (
-        measure_summary(tallied)
-        .withColumn("calendar", as_record(calendar_profile(tallied)))
-        .withColumn("codes", as_record(code_cardinality(code_totals)))
-        .select("row_count", "calendar.*", "codes.*", "tot_sum", "tot_mean", "tot_median")
-    )
+def fact_overview(measures: DataFrame, calendar: DataFrame, codes: DataFrame) -> DataFrame:
+    """A ``measure_summary``, a ``calendar_profile`` and a ``code_cardinality`` in one row."""
+    parts = measures.withColumns({"calendar": as_record(calendar), "codes": as_record(codes)})
+    return parts.select("row_count", "calendar.*", "codes.*", "tot_sum", "tot_mean", "tot_median")
 
 
 def house_distribution(facts: DataFrame, frequency: str | None = None) -> DataFrame:

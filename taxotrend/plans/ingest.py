@@ -24,12 +24,21 @@ INVALID_EXAMPLES = 10
 def ingest(
     warehouse: Warehouse, exports_path: str, headings_path: str, dialect: Dialect = Dialect.LINES
 ) -> dict:
-    """Run the whole load and return its report. Nothing is written if an input is absent."""
+    """Run the whole load and return its report. Nothing is written if an input is absent.
+
+    The report reads the facts for their tallies and for examples, while the daily totals are being
+    built. All else in it comes from those totals.
+    """
     read = read_restored_headings if dialect is Dialect.RESTORED else read_headings
     headings = read(warehouse.spark, headings_path)
     load_exports(warehouse, exports_path, dialect)
-    build_daily(warehouse)
-    report = validation_report(warehouse.validated.read(), warehouse.daily.read(), headings)
+    facts = warehouse.validated.read()
+    of_facts, of_totals = side_by_side(
+        warehouse.spark,
+        lambda: _fact_sections(facts),
+        lambda: _total_sections(_rebuilt_daily(warehouse), headings),
+    )
+    report = _validation_report(of_facts | of_totals)
     rejected = warehouse.rejected_lines.read().agg(F.count("*")).scalar()
     return write_report(
         report.withColumn("rejected_lines", rejected), warehouse.path(VALIDATION_REPORT)
@@ -44,8 +53,11 @@ def load_exports(warehouse: Warehouse, exports_path: str, dialect: Dialect = Dia
     """
     classified = exports.classify_exports(warehouse.spark, exports_path, dialect)
     with ScratchTable(exports.without_accepted_text(classified)) as parsed:
-        warehouse.rejected_lines.overwrite(exports.rejected_lines(parsed))
-        store_validated(warehouse, exports.accepted_facts(parsed))
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.rejected_lines.overwrite(exports.rejected_lines(parsed)),
+            lambda: store_validated(warehouse, exports.accepted_facts(parsed)),
+        )
 
 
 def store_validated(warehouse: Warehouse, facts: DataFrame) -> None:
@@ -66,43 +78,66 @@ def store_daily(warehouse: Warehouse, facts: DataFrame, marks: Marks | None = No
     warehouse.daily.overwrite(rollup.stored_form(daily), marks)
 
 
-def validation_report(facts: DataFrame, daily: DataFrame, headings: DataFrame) -> DataFrame:
-    """One row that tells what is missing, invalid and typical in validated facts.
+def invalid_code_report(invalid: DataFrame) -> DataFrame:
+    """One row about the facts with invalid codes: their number, and the first ten by id."""
+    return invalid.agg(F.count("*").alias("row_count")).withColumn("examples", _examples(invalid))
 
-    The facts are read for their tallies and for examples. All else comes from their daily totals.
-    """
-    whole_codes = daily.where(F.col("level") == FULL_LEVEL)
-    codes, tallied = side_by_side(
-        facts.sparkSession,
-        lambda: checkpoint(rollup.add_up(whole_codes, ["tid"])),
+
+def _rebuilt_daily(warehouse: Warehouse) -> DataFrame:
+    build_daily(warehouse)
+    return warehouse.daily.read()
+
+
+def _fact_sections(facts: DataFrame) -> dict[str, DataFrame]:
+    """The small tables of the report that only the facts themselves can give."""
+    spark = facts.sparkSession
+    tallied, examples = side_by_side(
+        spark,
         lambda: overview.tallies(facts),
+        lambda: checkpoint(one_row(spark, examples=_examples(validation.invalid_codes(facts)))),
     )
-    summary, coverage = side_by_side(
-        facts.sparkSession,
-        lambda: overview.fact_overview(tallied, codes),
-        lambda: taxonomy.coverage(codes, headings),
+    return {
+        "measures": overview.measure_summary(tallied),
+        "calendar": checkpoint(overview.calendar_profile(tallied)),
+        "columns": checkpoint(profiling.column_profile(facts, tallied)),
+        "examples": examples,
+    }
+
+
+def _total_sections(daily: DataFrame, headings: DataFrame) -> dict[str, DataFrame]:
+    """The small tables of the report that follow from the daily totals."""
+    whole_codes = daily.where(F.col("level") == FULL_LEVEL)
+    codes = checkpoint(rollup.add_up(whole_codes, ["tid"]))
+    invalid = codes.where(code_status("tid") != "valid")
+    return {
+        "cardinality": overview.code_cardinality(codes),
+        "invalid": invalid.agg(total("row_count").alias("row_count")),
+        "top_codes": overview.top_codes(codes),
+        "houses": overview.house_distribution(whole_codes, "row_count"),
+        "levels": overview.level_profile(codes),
+        "coverage": taxonomy.coverage(codes, headings),
+    }
+
+
+def _validation_report(sections: dict[str, DataFrame]) -> DataFrame:
+    """One row that tells what is missing, invalid and typical in validated facts."""
+    summary = overview.fact_overview(
+        sections["measures"], sections["calendar"], sections["cardinality"]
     )
-    invalid = codes.where(code_status("tid") != "valid").agg(total("row_count").alias("row_count"))
-    examples = _examples(validation.invalid_codes(facts))
-    entry = F.struct("*")
+    examples, entry = sections["examples"].scalar(), F.struct("*")
     return one_row(
-        facts.sparkSession,
+        summary.sparkSession,
         generated_at=F.lit(current_time()),
         overview=as_record(summary),
-        columns=as_list(profiling.column_profile(facts, tallied), entry),
-        invalid_codes=as_record(invalid).withField("examples", examples),
-        top_codes=as_list(overview.top_codes(codes), entry),
-        houses=as_list(overview.house_distribution(whole_codes, "row_count"), entry),
-        levels=as_list(overview.level_profile(codes), entry, order="level"),
-        coverage=as_record(coverage),
+        columns=as_list(sections["columns"], entry),
+        invalid_codes=as_record(sections["invalid"]).withField("examples", examples),
+        top_codes=as_list(sections["top_codes"], entry),
+        houses=as_list(sections["houses"], entry),
+        levels=as_list(sections["levels"], entry, order="level"),
+        coverage=as_record(sections["coverage"]),
     )
 
 
-def invalid_code_report(invalid: DataFrame) -> DataFrame:
-    """One row about the facts with invalid codes: their number, and the first ten by id."""
-    return invalid.agg(F.count("*").alias("row_count")).withColumn("examples", _examples(invalid))
-
-
 def _examples(invalid: DataFrame) -> Column:
     examples = profiling.head(invalid, invalid.columns, INVALID_EXAMPLES)
     return as_list(examples, F.struct(*invalid.columns))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taxotrend.core.scratch import scratch_folder
-from taxotrend.operators import rollup, scoring, sittings, validation
+from taxotrend.operators import overview, rollup, scoring, sittings, validation
 from taxotrend.rules import BY_HOUSE, ScoringRule
 from taxotrend.sources.exports import write_export_files
 from taxotrend.sources.headings import write_heading_file
@@ -25,6 +25,11 @@ def code_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.code_totals(facts(spark, data_dir))
 
 
+def tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's rows per date as written and count, read from just those columns."""
+    return overview.tallies(facts(spark, data_dir).select(*overview.TALLY_KEY))
+
+
 def daily(spark: SparkSession, data_dir: str, with_full: bool = False) -> DataFrame:
     """The archive's daily totals."""
     return rollup.daily_totals(facts(spark, data_dir), with_full)

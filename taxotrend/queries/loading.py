@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taxotrend.core.concurrency import side_by_side
 from taxotrend.core.scratch import materialise
 from taxotrend.functions import dates
 from taxotrend.functions.codes import joined_segments, level_name, qualified_code, segment_count
@@ -20,7 +21,11 @@ from taxotrend.sources.warehouse import Warehouse
 def ingest_tag_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports with their daily totals and report; return the validated table."""
     warehouse = Warehouse.scratch(spark)
-    paths = inputs.export_files(spark, data_dir), inputs.heading_file(spark, data_dir)
+    paths = side_by_side(
+        spark,
+        lambda: inputs.export_files(spark, data_dir),
+        lambda: inputs.heading_file(spark, data_dir),
+    )
     ingest.ingest(warehouse, *paths, exports.Dialect.RESTORED)
     return warehouse.validated.read()
 

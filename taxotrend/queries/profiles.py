@@ -100,7 +100,7 @@ SELECT count(DISTINCT tid) AS distinct_codes, count(*) - count(tid) AS missing_c
 
 def measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's number of facts, and the sum, mean and median of their counts."""
-    return overview.measure_summary(overview.tallies(inputs.facts(spark, data_dir)))
+    return overview.measure_summary(inputs.tallies(spark, data_dir))
 
 
 MEASURE_SUMMARY_SQL = """
@@ -112,8 +112,12 @@ FROM tag_counts
 
 def fact_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's calendar, codes and counts in one row."""
-    facts = inputs.facts(spark, data_dir)
-    return overview.fact_overview(overview.tallies(facts), inputs.code_totals(spark, data_dir))
+    tallied = inputs.tallies(spark, data_dir)
+    return overview.fact_overview(
+        overview.measure_summary(tallied),
+        overview.calendar_profile(tallied),
+        code_cardinality(spark, data_dir),
+    )
 
 
 FACT_OVERVIEW_SQL = f"""
