@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from taxotrend.core.scratch import ScratchTable
 from taxotrend.llm.arrays import binary_array, binary_parts, list_array, offsets_of, text_slices
+from taxotrend.llm.batches import bound_batches
 from taxotrend.llm.keys import restore_row, whole_row
 
 # The commonest words are broadcast: at most this many, each with its ids in at most so many bytes.
@@ -94,6 +95,7 @@ def encode(
     Null and empty texts have no ids. Rows that are repeated, share an id or have none are each
     encoded. Other columns pass through, unless an output replaces them; no rows give no rows.
     """
+    bound_batches(documents.sparkSession)
     text = F.coalesce(text_column, F.lit(""))
     key = ["id_hash", "text_hash"]
     texts = documents.select(
@@ -128,6 +130,7 @@ def decode(
     unknown ids are skipped, a null or empty list gives the empty text, and bytes that are not UTF-8
     become U+FFFD. Other columns pass through, unless the text replaces one.
     """
+    bound_batches(encoded.sparkSession)
     rows = encoded.select(whole_row(encoded.drop(ids_column)), F.col(ids_column).alias("ids"))
     pieces = _join_in_order(rows, F.struct("row"), "ids", vocabulary.pieces(rows.sparkSession), b"")
     decoded = pieces.mapInArrow(_join_pieces, _schema_with(rows.select("row"), pieces="binary"))

@@ -26,6 +26,7 @@ from taxotrend.core.joins import measured
 from taxotrend.core.ranking import top_per_group
 from taxotrend.core.scratch import ScratchTable
 from taxotrend.llm.arrays import matrix_lists, text_slices
+from taxotrend.llm.batches import bound_batches
 from taxotrend.llm.keys import (
     join_groups,
     lanes_used,
@@ -107,6 +108,7 @@ def _classes(
     id_column: str,
     text_column: str,
 ) -> DataFrame:
+    bound_batches(documents.sparkSession)
     key = row_key(id_column, text_column).alias("key")
     texts = documents.select(key, F.col(text_column).alias("text"))
     component = F.coalesce("component_id", "key.id")

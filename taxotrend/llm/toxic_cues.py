@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from taxotrend.core.ranking import top_per_group
 from taxotrend.core.scratch import ScratchTable
 from taxotrend.llm.arrays import list_array, list_parts, scramble
+from taxotrend.llm.batches import bound_batches
 from taxotrend.llm.crf import occurrences
 from taxotrend.llm.token_features import OWN_FEATURES, Tokeniser
 
@@ -31,6 +32,7 @@ def mark_cues(sample: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
     ever; the ``max_cues`` most telling are weighed. The words with a cue are marked, in toxic
     documents only. Near copies count once, as they would make each of their words look telling.
     """
+    bound_batches(sample.sparkSession)
     labelled = sample.select(F.make_valid_utf8("text").alias("text"), "toxic").dropna()
     schema = "text string, toxic boolean, family long, features array<long>"
     described = labelled.mapInArrow(_describe, schema)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from taxotrend.core.ranking import top_per_group
 from taxotrend.core.scratch import ScratchTable
 from taxotrend.llm.arrays import list_array, list_parts, matrix_lists, offsets_of, ranges, true_runs
+from taxotrend.llm.batches import bound_batches
 from taxotrend.llm.crf import Tagger, fit
 from taxotrend.llm.keys import restore_row, whole_row
 from taxotrend.llm.optimise import fit_logistic, sigmoid
@@ -101,6 +102,7 @@ def fit_tagger(marked: DataFrame, passages_per_kind: int = PASSAGES_PER_KIND) ->
     toxic token, as many without, and as many of those on which a first fit came nearest a false
     alarm. Null texts and spans are empty. Without any toxic token, the tagger finds nothing toxic.
     """
+    bound_batches(marked.sparkSession)
     spans = F.transform("spans", lambda span: F.array(span["start"], span["end"]))
     whole = F.filter(spans, lambda ends: ends[0] < ends[1])
     examples = marked.select(
@@ -135,6 +137,7 @@ def score_documents(
     and wordless texts score 0. Rows are scored one by one without a shuffle, and other columns pass
     through, unless an output replaces them.
     """
+    bound_batches(documents.sparkSession)
     rows = documents.select(
         whole_row(documents), _scored(model, span_probability, text_column).alias("found")
     )
