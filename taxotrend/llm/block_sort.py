@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from taxotrend.core.scratch import ScratchTable
+from taxotrend.core.scratch import LARGE_VALUES, ScratchTable
 from taxotrend.llm.arrays import binary_array, binary_parts, offsets_of
 from taxotrend.llm.byte_records import dense_ranks, to_bytes, to_numbers, width_for
-from taxotrend.llm.text_blocks import Block, block_row, blocks_of
+from taxotrend.llm.text_blocks import BLOCK_FILES, Block, block_row, blocks_of
 
 RANGE_RECORDS = 1 << 19
 # Every task holds the bounds of the ranges, so beyond this many the ranges grow instead.
@@ -88,7 +88,8 @@ class BlockSorter:
 
             kept = blocks.select(*keep)
             schema = kept.withColumn(column, F.lit(b"")).schema
-            return _deliver(kept, answers, _RANK_BYTES, add_ranks, schema), width
+            ranked = _deliver(kept, answers, _RANK_BYTES, add_ranks, schema)
+            return ScratchTable(ranked, BLOCK_FILES), width
 
     def with_totals(
         self,
@@ -105,7 +106,8 @@ class BlockSorter:
             return receive(block, totals)
 
         with self._answer(blocks, ordering, tally) as answers:
-            return _deliver(receivers, answers, tally.width, pass_on, schema)
+            received = _deliver(receivers, answers, tally.width, pass_on, schema)
+            return ScratchTable(received, LARGE_VALUES)
 
     def _answer(self, blocks: DataFrame, ordering: Ordering, tally: Tally | None) -> ScratchTable:
         """Per range and block, the totals or else the ranks within the range of the records sent.
@@ -136,7 +138,8 @@ class BlockSorter:
             return runs.append_column("size", pa.array(np.full(runs.num_rows, size)))
 
         sent = blocks.mapInArrow(send, _RUNS)
-        return ScratchTable(sent.groupBy("range").applyInArrow(answer, f"{_RUNS}, size long"))
+        answers = sent.groupBy("range").applyInArrow(answer, f"{_RUNS}, size long")
+        return ScratchTable(answers, LARGE_VALUES)
 
     def _bounds(self, blocks: DataFrame, ordering: Ordering) -> np.ndarray:
         """The records at which the ranges after the first begin, in order."""
@@ -186,7 +189,7 @@ def _deliver(
     width: int,
     receive: Callable[[Block, np.ndarray, np.ndarray], pa.RecordBatch],
     schema: StructType | str,
-) -> ScratchTable:
+) -> DataFrame:
     """Call ``receive`` with each block and, per record, its answer and the range that gave it."""
 
     def deliver(rows: pa.Table, runs: pa.Table) -> pa.Table:
@@ -199,4 +202,4 @@ def _deliver(
         return pa.Table.from_batches([receive(block, replies[places], in_range[places])])
 
     grouped = blocks.groupBy("block").cogroup(answers.drop("size").groupBy("block"))
-    return ScratchTable(grouped.applyInArrow(deliver, schema))
+    return grouped.applyInArrow(deliver, schema)

@@ -29,12 +29,14 @@ from taxotrend.llm.arrays import (
     text_slices,
     true_runs,
 )
+from taxotrend.llm.batches import bound_batches
 from taxotrend.llm.block_sort import RANGE_RECORDS, BlockSorter, Ordering, Tally
 from taxotrend.llm.byte_records import dense_ranks, runs_at, to_bytes, to_numbers, width_for
 from taxotrend.llm.difference_cover import suffix_order
 from taxotrend.llm.keys import join_groups, lanes_used, restore_row, whole_row
 from taxotrend.llm.text_blocks import (
     BLOCK_BYTES,
+    BLOCK_FILES,
     Block,
     block_row,
     blocks_of,
@@ -75,6 +77,7 @@ def remove_repeats(
     """
     if min_bytes < 1:
         raise ValueError(f"min_bytes must be at least 1, not {min_bytes}")
+    bound_batches(documents.sparkSession)
     text = F.coalesce(text_column, F.lit("")).cast("binary")
     identifier = F.col(id_column).cast("long").alias("id")
     rows = documents.select(
@@ -85,11 +88,11 @@ def remove_repeats(
     copies = _later_copies(texts)
     originals = texts.join(measured(copies.select(*_KEY)), _KEY, "left_anti")
     whole_texts = originals.withColumn("start", F.lit(0))
-    with ScratchTable(pack(whole_texts, min_bytes, block_bytes)) as blocks:
+    with ScratchTable(pack(whole_texts, min_bytes, block_bytes), BLOCK_FILES) as blocks:
         shared = _shared_pieces(blocks, min_bytes, range_records)
     with shared as pieces:
         alike = pieces.repartitionByRange("stretch", "id", "start").sortWithinPartitions("stretch")
-        packed = ScratchTable(pack(alike, min_bytes, block_bytes))
+        packed = ScratchTable(pack(alike, min_bytes, block_bytes), BLOCK_FILES)
     with packed as blocks:
         repeats = _repeated_spans(blocks, min_bytes, range_records)
 
@@ -186,7 +189,7 @@ def _repeated_spans(blocks: DataFrame, window: int, range_records: int) -> DataF
 
     schema = "block long, text binary, lengths array<long>, ids array<long>, steps binary"
     cut_down = blocks.mapInArrow(partial(_distinct_windows, window=window), schema)
-    with ScratchTable(cut_down) as distinct:
+    with ScratchTable(cut_down, BLOCK_FILES) as distinct:
         sorter = BlockSorter.fitted_to(distinct, range_records)
         receivers = blocks.join(distinct.select("block", "steps").hint("merge"), "block")
         with suffix_order(distinct.drop("steps"), sorter, window) as (prepared, suffixes):

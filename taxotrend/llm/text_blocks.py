@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from taxotrend.core.scratch import LARGE_VALUES
 from taxotrend.llm.arrays import (
     binary_array,
     binary_parts,
@@ -28,6 +29,10 @@ BLOCK_SCHEMA = (
     "block long, text binary, "
     "lengths array<long>, ids array<long>, digests array<long>, starts array<long>"
 )
+# How blocks are stored. A scan unpacks up to 4,096 rows of a row group at once, however well they
+# were compressed, so only the number of rows in a group bounds its memory.
+BLOCK_FILES = LARGE_VALUES | {"parquet.block.row.count.limit": 4}
+_BLOCKS_PACKED_AT_ONCE = 8
 
 # One block's row in a task: binary and array columns are NumPy arrays.
 Block = dict[str, np.ndarray | int]
@@ -96,7 +101,7 @@ def _pack(
     batches: Iterator[pa.RecordBatch], window: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     numbers = count(TaskContext.get().partitionId() << 32)
-    for batch in batches:
+    for batch in _gathered(batches, _BLOCKS_PACKED_AT_ONCE * block_bytes):
         data, offsets = binary_parts(batch["text"])
         windows = np.diff(offsets) - window + 1
         cuts = -(-windows // block_bytes)
@@ -120,3 +125,16 @@ def _pack(
                     "starts": starts[part] + inside[part],
                 }
             )
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[pa.Table]:
+    """Small batches put together, as each would otherwise end in a block that is not full."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= least_bytes:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)

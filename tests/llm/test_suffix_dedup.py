@@ -2,13 +2,15 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from taxotrend.core.scratch import materialise
+from taxotrend.core.scratch import ScratchTable, materialise
 from taxotrend.llm import queries, suffix_dedup
+from taxotrend.llm.batches import BATCH_BYTES, BATCH_SETTING
 from taxotrend.llm.block_sort import BlockSorter
 from taxotrend.llm.byte_records import dense_ranks, to_numbers
 from taxotrend.llm.difference_cover import suffix_order
@@ -90,6 +92,31 @@ def test_matches_never_cross_documents_and_need_a_smaller_id(spark):
     assert_same_rows(outcomes(result), [*unchanged, (5, [(1, 5)], b"-")])
 
 
+def test_a_task_never_unpacks_more_than_a_few_blocks_at_once(spark, monkeypatch):
+    group_sizes, store = [], ScratchTable.__init__
+
+    def store_and_measure(table, *arguments):
+        store(table, *arguments)
+        if "lengths" in table.rows.columns:
+            for footer in map(pq.read_metadata, table.rows.inputFiles()):
+                group_sizes.extend(group["num_rows"] for group in footer.to_dict()["row_groups"])
+
+    monkeypatch.setattr(ScratchTable, "__init__", store_and_measure)
+    session, text = spark.newSession(), prose(0, 2_000)
+    table = documents(session, {1: text, 2: f"{text}!"})
+    result = suffix_dedup.remove_repeats(table, min_bytes=8, block_bytes=200)
+    assert_same_rows(result.select("doc_id", "kept"), [(1, text.encode()), (2, b"!")])
+    assert sum(group_sizes) > 100 and max(group_sizes) <= 4
+    assert session.conf.get(BATCH_SETTING) == str(BATCH_BYTES)
+
+
+def test_small_batches_still_fill_their_blocks(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    columns = ("id", "id AS digest", "id AS start", "binary(repeat('x', 100)) AS text")
+    pieces = spark.range(40, numPartitions=1).selectExpr(*columns)
+    assert [len(row.text) for row in pack(pieces, 50, block_bytes=1_000).collect()] == [1_000] * 4
+
+
 def test_the_query_matches_brute_force(spark, sample_dir):
     texts = read_column(sample_dir, "documents", "text")
     expected = []
