@@ -1,21 +1,30 @@
 """Recurring topics of debate: latent Dirichlet allocation, with codes in place of words."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxotrend.core.joins import join_lookup
+from taxotrend.core.partitions import in_bounded_partitions
 from taxotrend.core.ranking import top_per_group
 from taxotrend.core.scratch import checkpoint, materialise
-from taxotrend.models.features import in_stable_layout, sparse_entries, sparse_vector
+from taxotrend.functions import dirichlet
+from taxotrend.functions.columns import ColumnOrName
 from taxotrend.operators.rollup import at_every_level
 from taxotrend.operators.sittings import mentions
 
 # Every code is hashed to one of this many slots, which bounds the size of the model.
 HASH_SLOTS = 1 << 17
+# Step n, counted from 1, replaces the share (n + LEARNING_OFFSET) ** -LEARNING_DECAY of the model.
+LEARNING_OFFSET = 1.0
+LEARNING_DECAY = 0.51
+# A task works on as many documents at once as have about this many codes.
+_CODES_AT_ONCE = 1 << 15
 
 _MIXTURES = "filename string, topic_id int, weight double"
 _CODES = "topic_id int, position int, tid string, weight double"
@@ -29,37 +38,61 @@ class Topics:
     codes: DataFrame
 
 
+@dataclass(frozen=True)
+class _Model:
+    """Each slot's index, a row of topic ``affinities`` per index, and the mixtures' prior."""
+
+    indices: np.ndarray
+    affinities: np.ndarray
+    prior: np.ndarray
+
+    @classmethod
+    def of(cls, slots: np.ndarray, slot_counts: np.ndarray, prior: np.ndarray) -> "_Model":
+        indices = np.zeros(HASH_SLOTS, np.int32)
+        indices[slots] = np.arange(len(slots))
+        logs = dirichlet.expected_logs(slot_counts, axis=0)
+        return cls(indices, dirichlet.factors(logs - logs.max(axis=1, keepdims=True)), prior)
+
+
 def learn_topics(
     facts: DataFrame, topics: int = 20, steps: int = 15, leading_codes: int = 10, seed: int = 0
 ) -> Topics:
     """Fit the model by variational Bayes (Hoffman, Blei and Bach, 2010) and apply it.
 
-    Every step draws on all documents, and they have all their codes at every level.
+    Every step reads all documents, and they have all their codes at every level. Tasks infer the
+    mixtures of many documents at once, and Spark adds up what these say about the topics.
     """
+    if topics < 2:
+        raise ValueError(f"topics must be at least 2, not {topics}")
     spark = facts.sparkSession
-    counts = materialise(_damped_counts(facts))
-    dimensions = checkpoint(_dimensions(counts))
-    placed = join_lookup(counts, dimensions.select("tid", "index"), ["tid"])
-    bags = placed.groupBy("filename", "index").agg(F.sum("count").alias("count"))
-    documents = materialise(bags.groupBy("filename").agg(sparse_entries("count").alias("bag")))
+    documents = materialise(_bags(facts))
     document_count = documents.count()
     if not document_count:
         return Topics(spark.createDataFrame([], _MIXTURES), spark.createDataFrame([], _CODES))
 
-    (last_index,) = dimensions.agg(F.max("index")).first()
-    features = sparse_vector("bag", last_index + 1).alias("features")
-    vectors = in_stable_layout(documents.select("filename", features), document_count)
-    model = LDA(
-        k=topics, maxIter=steps, seed=seed, subsamplingRate=1.0, learningOffset=1.0
-    ).fit(vectors)
-
-    weights = F.posexplode(vector_to_array("topicDistribution")).alias("topic_id", "weight")
-    terms = F.inline(F.arrays_zip("termIndices", "termWeights")).alias("index", "weight")
-    leading = model.describeTopics(leading_codes).select(F.col("topic").alias("topic_id"), terms)
+    counts = documents.select(F.inline(F.arrays_zip("tids", "counts")).alias("tid", "count"))
+    dimensions = checkpoint(_dimensions(counts))
+    slots = np.sort(dimensions.select("slot").distinct().toArrow()["slot"].to_numpy())
+    slot_counts = np.random.default_rng(seed % 2**64).gamma(100, 1 / 100, (len(slots), topics))
+    prior = np.full(topics, 1 / topics)
+    for step in range(1, steps + 1):
+        explained, logs = _evidence(documents, _Model.of(slots, slot_counts, prior))
+        rate = (step + LEARNING_OFFSET) ** -LEARNING_DECAY
+        slot_counts += rate * (explained + 1 / topics - slot_counts)
+        moved = prior + rate * dirichlet.prior_step(prior, logs / document_count)
+        prior = moved if (moved > 0).all() else prior
+
+    model = spark.sparkContext.broadcast(_Model.of(slots, slot_counts, prior))
+    mixtures = (
+        documents.drop("tids")
+        .mapInArrow(partial(_mixtures, model=model), "filename string, weights array<double>")
+        .select("filename", F.posexplode("weights").alias("topic_id", "weight"))
+    )
+    leading = spark.createDataFrame(_leading_slots(slot_counts, leading_codes))
     named = leading.join(dimensions, "index").withColumn("weight", F.col("weight") * F.col("share"))
     codes = top_per_group(named, ["topic_id"], leading_codes, F.desc("weight"), "tid")
     codes = checkpoint(codes.select("topic_id", "position", "tid", "weight"))
-    return Topics(model.transform(vectors).select("filename", weights), codes)
+    return Topics(mixtures, codes)
 
 
 def named_mixtures(topics: Topics, codes: int = 5) -> DataFrame:
@@ -73,6 +106,19 @@ def named_mixtures(topics: Topics, codes: int = 5) -> DataFrame:
     )
 
 
+def _bags(facts: DataFrame) -> DataFrame:
+    """Each document's ``tids`` in order, with their ``slots`` and ``counts``, after one shuffle."""
+    used = facts.select("filename", "tid", "tot").dropna()
+    counts = _damped_counts(in_bounded_partitions(used, facts.count(), "filename"))
+    bag = F.sort_array(F.collect_list(F.struct("tid", "count"))).alias("bag")
+    return counts.groupBy("filename").agg(bag).select(
+        "filename",
+        F.col("bag.tid").alias("tids"),
+        F.transform("bag.tid", _slot).alias("slots"),
+        F.col("bag.count").alias("counts"),
+    )
+
+
 def _damped_counts(facts: DataFrame) -> DataFrame:
     """Per document and code, 1 for each doubling of its count, which damps bursts."""
     levels = at_every_level(mentions(facts, ["filename"]))
@@ -81,9 +127,80 @@ def _damped_counts(facts: DataFrame) -> DataFrame:
 
 def _dimensions(counts: DataFrame) -> DataFrame:
     """Each code's ``index`` among the slots in use, and its ``share`` of that slot's counts."""
-    slot = F.pmod(F.xxhash64("tid"), F.lit(HASH_SLOTS))
-    codes = counts.groupBy("tid").agg(F.sum("count").alias("count")).withColumn("slot", slot)
+    totals = counts.groupBy("tid").agg(F.sum("count").alias("count"))
+    codes = checkpoint(totals.withColumn("slot", _slot("tid")))
     slots = codes.groupBy("slot").agg(F.sum("count").alias("slot_count"))
     numbered = slots.withColumn("index", F.row_number().over(Window.orderBy("slot")) - 1)
     share = F.col("count") / F.col("slot_count")
-    return codes.join(numbered, "slot").select("tid", "index", share.alias("share"))
+    return codes.join(numbered, "slot").select("tid", "slot", "index", share.alias("share"))
+
+
+def _slot(code: ColumnOrName) -> Column:
+    return F.pmod(F.xxhash64(code), F.lit(HASH_SLOTS)).cast("int")
+
+
+def _evidence(documents: DataFrame, model: _Model) -> tuple[np.ndarray, np.ndarray]:
+    """Summed over all documents: each slot's counts by topic, and the logarithms of the weights."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    of_tasks = documents.select("slots", "counts").mapInArrow(
+        partial(_task_evidence, model=shared), "cell long, value double"
+    )
+    cells = of_tasks.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    shared.destroy()
+    sums = cells.sort_by("cell")["value"].to_numpy().reshape(len(model.prior), -1)
+    return sums[:, :-1].T, sums[:, -1]
+
+
+def _task_evidence(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The cells of a matrix with a row per topic: a count per slot, and last the logarithm."""
+    affinities = model.value.affinities
+    explained, logs = np.zeros(affinities.T.shape), np.zeros(affinities.shape[1])
+    for batch in batches:
+        for _, indices, counts, mixtures in _inferred(batch, model.value):
+            leanings = dirichlet.factors(dirichlet.digamma(mixtures))
+            scaled = dirichlet.scaled_counts(affinities.take(indices, axis=0), counts, leanings)
+            for of_topic, leaning in zip(explained, leanings.T):
+                shares = scaled * leaning[:, None]
+                of_topic += np.bincount(indices.ravel(), shares.ravel(), len(of_topic))
+            logs += dirichlet.expected_logs(mixtures).sum(axis=0)
+    values = np.column_stack([explained * affinities.T, logs]).ravel()
+    yield pa.record_batch({"cell": np.arange(len(values)), "value": values})
+
+
+def _mixtures(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+    topics = len(model.value.prior)
+    for batch in batches:
+        weights = np.empty((batch.num_rows, topics))
+        for rows, _, _, mixtures in _inferred(batch, model.value):
+            weights[rows] = mixtures / mixtures.sum(axis=1, keepdims=True)
+        lists = pa.FixedSizeListArray.from_arrays(weights.ravel(), topics)
+        yield pa.record_batch(
+            {"filename": batch["filename"], "weights": lists.cast(pa.list_(pa.float64()))}
+        )
+
+
+def _inferred(batch: pa.RecordBatch, model: _Model) -> Iterator[tuple[np.ndarray, ...]]:
+    """Documents of like length: their rows, padded indices and counts, and ``topic_counts``."""
+    lengths = batch["slots"].value_lengths().to_numpy()
+    all_indices = model.indices[batch["slots"].flatten().to_numpy()]
+    all_counts = batch["counts"].flatten().to_numpy().astype(np.float32)
+    starts, waiting = np.cumsum(lengths) - lengths, np.argsort(-lengths, kind="stable")
+    while len(waiting):
+        places = np.arange(lengths[waiting[0]])
+        rows, waiting = np.split(waiting, [max(1, _CODES_AT_ONCE // len(places))])
+        is_filled = places < lengths[rows, None]
+        cells = starts[rows, None] + places * is_filled
+        indices, counts = all_indices[cells].astype(np.intp), all_counts[cells] * is_filled
+        affinities = model.affinities.take(indices, axis=0)
+        yield rows, indices, counts, dirichlet.topic_counts(affinities, counts, model.prior)
+
+
+def _leading_slots(slot_counts: np.ndarray, k: int) -> pa.Table:
+    """The ``index`` and ``weight`` of each topic's ``k`` heaviest slots."""
+    weights = (slot_counts / slot_counts.sum(axis=0)).T
+    indices = np.argsort(-weights, kind="stable")[:, :k]
+    topic_ids = np.repeat(np.arange(len(weights), dtype=np.int32), indices.shape[1])
+    indices = indices.ravel()
+    return pa.table(
+        {"topic_id": topic_ids, "index": indices, "weight": weights[topic_ids, indices]}
+    )
