@@ -40,10 +40,17 @@ class CsvLayout:
         Raises ``ValueError``, naming a file and a column, if any header lacks a wanted field.
         """
         places = {f"place_of_{name}": F.array_position("names", name) - 1 for name in self.fields}
-        headers = checkpoint(
+        # Numbers are aggregated as they pass; for a text or a struct, Spark would sort all records.
+        firsts = (
             records.where(F.col("line_text") != "")
+            .groupBy("file", F.col("place.block").alias("block"))
+            .agg(F.min("place.read_order").alias("read_order"))
             .groupBy("file")
-            .agg(F.min_by("line_text", "place").alias("header"))
+            .agg(F.min(F.struct("block", "read_order")).alias("place"))
+        )
+        headers = checkpoint(
+            join_lookup(records, firsts, ["file", "place"])
+            .select("file", F.col("line_text").alias("header"))
             .withColumn("names", csv_fields("header"))
             .withColumns(places | {"width": F.size("names")})
         )

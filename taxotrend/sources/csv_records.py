@@ -1,14 +1,22 @@
 """The records of CSV files as text, each with its ``file`` and a ``place`` that orders it there."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taxotrend.core.joins import measured
+from taxotrend.core.scratch import ScratchTable, checkpoint
 from taxotrend.functions.text import has_unpaired_quote
 
 # Ends each record in files that are restored from a table of records, which may hold line breaks.
 RECORD_SEPARATOR = "\x1e\x00\x1f\n"
 
+_PIECES = "file string, block long, read_order long, line_text string, part_of long"
+
 
 def read_separated(spark: SparkSession, path: str, separator: str) -> DataFrame:
     """The records of a file, or of all below a folder, that end at every ``separator``."""
@@ -27,16 +35,17 @@ def read_quoted(spark: SparkSession, path: str) -> DataFrame:
     """The records of files with RFC 4180 quoting, in which quoted fields may span lines.
 
     Lines with an unpaired quote open and close such records in turn. So counting them per block
-    lets a large file be read in parallel, and only the blocks that hold such a record are shuffled.
+    lets a large file be read in parallel. Each task joins the lines that it reads, and only the
+    records that reach beyond a block or a batch are shuffled. The result is stored.
     Raises ``ValueError`` if a file ends inside quotes.
     """
-    block, before = ["file", "block"], F.col("turns_before")
+    block = ["file", "block"]
     turn = has_unpaired_quote("line_text").cast("long")
-    lines = (
-        read_separated(spark, path, "\n").withColumns({"block": F.col("place.block"), "turn": turn})
+    lines = read_separated(spark, path, "\n").select(
+        "file", "place.*", "line_text", turn.alias("turn")
     )
     in_file = Window.partitionBy("file").orderBy("block")
-    blocks = measured(
+    blocks = checkpoint(
         lines.groupBy(*block)
         .agg(F.sum("turn").alias("turns"))
         .withColumn("turns_before", F.sum("turns").over(in_file) - F.col("turns"))
@@ -45,19 +54,48 @@ def read_quoted(spark: SparkSession, path: str) -> DataFrame:
     for file, _ in totals.where(F.col("turns") % 2 == 1).take(1):
         raise ValueError(f"A quoted field of {file} is never closed")
 
-    lines = lines.join(blocks, block)
-    has_only_whole_lines = (F.col("turns") == 0) & (before % 2 == 0)
-    earlier = (
-        before + F.sum("turn").over(Window.partitionBy(*block).orderBy("place")) - F.col("turn")
-    )
-    is_whole = (F.col("turn") == 0) & (before % 2 == 0)
+    # These are only the later blocks of large files. A broadcast keeps the lines in their order.
+    later_blocks = F.broadcast(blocks.where(F.col("turns_before") > 0).drop("turns"))
+    lines = lines.join(later_blocks, block, "left")
+    pieces = ScratchTable(lines.mapInArrow(_pieces, _PIECES)).rows
+    pieces = pieces.withColumn("place", F.struct("block", "read_order"))
+    is_whole = F.col("part_of").isNull()
     in_order = F.sort_array(F.collect_list(F.struct("place", "line_text")))["line_text"]
-    joined = (
-        lines.where(~has_only_whole_lines)
-        .withColumn("turns_before", earlier)
-        .groupBy("file", F.floor(before / 2), F.when(is_whole, F.col("place")))
+    joined = ScratchTable(
+        pieces.where(~is_whole)
+        .groupBy("file", "part_of")
         .agg(F.min("place").alias("place"), F.array_join(in_order, "\n").alias("line_text"))
-    )
+    ).rows
     columns = ["file", "place", "line_text"]
-    records = lines.where(has_only_whole_lines).select(*columns).union(joined.select(*columns))
+    records = pieces.where(is_whole).select(*columns).union(joined.select(*columns))
     return records.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines of each record, as far as they lie in one block and one batch."""
+    block, turns = None, 0
+    for batch in filter(len, batches):
+        differs = (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in ("file", "block"))
+        changes = pc.indices_nonzero(pc.or_(*differs)).to_pylist()
+        for start, end in pairwise([0, *(row + 1 for row in changes), len(batch)]):
+            lines = batch[start:end]
+            if block != (current := (lines["file"][0].as_py(), lines["block"][0].as_py())):
+                block, turns = current, lines["turns_before"][0].as_py() or 0
+            running = np.cumsum(np.r_[turns, lines["turn"].to_numpy()])
+            turns = running[-1]
+            yield _joined(lines, running)
+
+
+def _joined(lines: pa.RecordBatch, turns: np.ndarray) -> pa.RecordBatch:
+    """The records of lines, given the file's unpaired quotes before each line and after the last.
+
+    An incomplete one is ``part_of`` the record of that number among those that span lines.
+    """
+    is_open = turns % 2 == 1
+    bounds = np.flatnonzero(np.r_[True, ~is_open[1:-1], True]).astype(np.int32)
+    starts, ends = bounds[:-1], bounds[1:]
+    texts = lines["line_text"]
+    joined = pc.binary_join(pa.ListArray.from_arrays(bounds, texts), pa.scalar("\n", texts.type))
+    part_of = pa.array(turns[starts] // 2, mask=~(is_open[starts] | is_open[ends]))
+    firsts = lines.select(["file", "block", "read_order"]).take(starts)
+    return firsts.append_column("line_text", joined).append_column("part_of", part_of)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from taxotrend.core import files
-from taxotrend.core.scratch import materialise
 from taxotrend.functions.columns import computed_once
 from taxotrend.functions.text import has_unpaired_quote, strict_integer
 from taxotrend.schemas import FACT_COLUMNS, FACTS
@@ -114,7 +113,7 @@ def classify_exports(spark: SparkSession, path: str, dialect: Dialect = Dialect.
         return classify_lines(read_export_lines(spark, path, dialect))
     files.require(spark, path, "Fact exports")
     layout = replace(EXPORT_LAYOUT, header=None)
-    records = layout.with_own_headers(materialise(read_quoted(spark, path)))
+    records = layout.with_own_headers(read_quoted(spark, path))
     return classify_lines(records.withColumnRenamed("file", "export_name"), layout)
 
 

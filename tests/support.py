@@ -144,6 +144,26 @@ def scans_during(spark: SparkSession, job: Callable[[], object]) -> list[str]:
     return re.findall(r"(?m)^Location: \w+ \[(.*)\]$", plans)
 
 
+def tasks_during(spark: SparkSession, job: Callable[[], object]) -> list:
+    """The metrics of every task that Spark ran for the job."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def job_ids() -> set[int]:
+        context.listenerBus().waitUntilEmpty()
+        return set(tracker.getJobIdsForGroup())
+
+    earlier = job_ids()
+    job()
+    stages = {stage for n in job_ids() - earlier for stage in tracker.getJobInfo(n).stageIds}
+    lists = [context.statusStore().taskList(stage, 0, 10_000) for stage in stages]
+    found = [tasks.apply(n).taskMetrics() for tasks in lists for n in range(tasks.size())]
+    return [metrics.get() for metrics in found if metrics.isDefined()]
+
+
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    return sum(task.shuffleWriteMetrics().bytesWritten() for task in tasks_during(spark, job))
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan of a result that has been computed, as adaptive execution left it."""
     plan = result._jdf.queryExecution().executedPlan().toString()

@@ -13,7 +13,7 @@ from taxotrend.sources import exports, headings
 from taxotrend.sources.exports import Dialect
 from taxotrend.streaming.exports import REJECTED_LINES, read_ingested, start_export_ingest
 from taxotrend.streaming.runner import await_all
-from tests.support import assert_same_rows, frame, write_csv
+from tests.support import assert_same_rows, frame, shuffled_bytes, write_csv
 
 LINES = "export_name string, line_text string"
 
@@ -103,6 +103,18 @@ def test_each_file_is_read_by_its_own_header_with_line_breaks_in_any_block(
     assert_same_rows(exports.accepted_facts(classified), rows * 2 + rows[:1])
 
 
+def test_records_that_span_lines_are_joined_where_they_are_read(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "400k"})
+    rows = [(n, f'a\n"{n}"\nb\rc', "Upper", 2001, "jan", 5, "AA", 7) for n in range(30_000)]
+    path = write_csv(tmp_path / "a.csv", FACT_COLUMNS, rows)
+
+    def read():
+        classified = exports.classify_exports(spark, path, Dialect.BY_HEADER)
+        assert_same_rows(exports.accepted_facts(classified), rows)
+
+    assert shuffled_bytes(spark, read) < len(rows)
+
+
 @pytest.mark.parametrize(
     ("dialect", "content", "message"),
     [
