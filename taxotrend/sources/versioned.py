@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from taxotrend.core import files
-from taxotrend.core.joins import join_null_safe, join_strategy, range_and_strategy
+from taxotrend.core.joins import join_null_safe, join_strategy, range_and_strategy, sifted
 
 # The optional boolean column of an upsert that marks a row as the removal of its key.
 REMOVED = "_removed"
@@ -264,8 +264,13 @@ class VersionedTable:
             step = F.col("_step")
             changed = stacked.where(step > 0).select(*self.keys, step)
             later = changed.groupBy(*self.keys).agg(F.max(step).alias("_last"))
-            later = later.hint(join_strategy(changed))
-            rows = join_null_safe(rows, later, self.keys, "left_anti", step < F.col("_last"))
+            strategy, untouched = join_strategy(changed), rows.limit(0)
+            # Unless most of the table has changed, only the rows in doubt are worth a shuffle.
+            if strategy == "merge" and matching is None and rows.count() > 2 * changed.count():
+                rows, untouched = sifted(rows, changed.select(*self.keys))
+            is_replaced = step < F.col("_last")
+            rows = join_null_safe(rows, later.hint(strategy), self.keys, "left_anti", is_replaced)
+            rows = rows.unionByName(untouched)
         return rows.select(*StructType.fromJson(version.schema).names, REMOVED)
 
     def _stack(self, names: Sequence[str], version: _Version) -> DataFrame:
