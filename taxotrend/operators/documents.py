@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxotrend.core.joins import join_lookup
+from taxotrend.core.partitions import in_bounded_partitions
 from taxotrend.core.ranking import top_per_group
 from taxotrend.core.scratch import materialise
 from taxotrend.functions.stats import comparable, exceeds, or_one, total, z_score
@@ -67,9 +68,9 @@ def characteristic_codes(facts: DataFrame, k: int = 5) -> DataFrame:
 
 def code_outliers(facts: DataFrame, min_documents: int = 10, z_threshold: float = 2.0) -> DataFrame:
     """The documents that use a code unusually often or rarely among those that use it."""
-    counts = materialise(
-        facts.groupBy("filename", "tid").agg(total("tot").alias("count")).dropna()
-    )
+    key = ["filename", "tid"]
+    used = in_bounded_partitions(facts.select(*key, "tot").dropna(subset=key), facts.count(), *key)
+    counts = materialise(used.groupBy(*key).agg(total("tot").alias("count")))
     usual = _usual_counts(counts).where(F.col("documents") >= min_documents).drop("documents")
     return (
         join_lookup(counts, usual, ["tid"])

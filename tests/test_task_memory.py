@@ -4,7 +4,7 @@ import pytest
 from pyspark import SparkContext
 
 from taxotrend.core import partitions
-from taxotrend.operators import network
+from taxotrend.operators import documents, network
 from tests.support import tasks_during
 
 
@@ -30,3 +30,7 @@ def memory_growth(spark, operator):
 
 def test_communities_take_no_more_memory_for_more_documents(spark):
     assert memory_growth(spark, lambda rows: network.communities(network.theme_network(rows))) < 1.5
+
+
+def test_outliers_take_no_more_memory_for_more_documents(spark):
+    assert memory_growth(spark, documents.code_outliers) < 1.5
