@@ -221,12 +221,23 @@ def _head_rows(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.flatnonzero(pc.list_value_length(rows["head"]).to_numpy())
 
 
+def _uncached_tokenizer(definition: str) -> Tokenizer:
+    """A tokenizer that leaves nothing behind in its Python worker.
+
+    The ``tokenizers`` library never frees the word cache of a dropped tokenizer. Spark reuses its
+    workers, so with that cache they would grow by megabytes with every task.
+    """
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.model._resize_cache(0)
+    return tokenizer
+
+
 def _encode_words(
     batches: Iterator[pa.RecordBatch], definition: str, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     tokenizer = None
     for batch in batches:
-        tokenizer = tokenizer or Tokenizer.from_str(definition)
+        tokenizer = tokenizer or _uncached_tokenizer(definition)
         ids, lengths = [], []
         for part in text_slices(batch["word"], _WORD_BYTES_PER_CALL):
             words = batch["word"][part].to_pylist()

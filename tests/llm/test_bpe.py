@@ -1,7 +1,11 @@
 import hashlib
 import os
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -60,3 +64,23 @@ def test_the_query_digests_what_the_library_gives(spark, sample_dir):
         parts = (np.array(ids, "<u4").tobytes(), tokenizer.decode(ids, False).encode())
         expected.append((doc_id, len(ids), *(hashlib.sha256(part).hexdigest() for part in parts)))
     assert_same_rows(queries.token_round_trip(spark, sample_dir), expected)
+
+
+def megabytes_after_each_task(tasks):
+    """The resident memory of a process that encodes partitions of made-up words in turn."""
+    vocabulary, rng, sizes = bpe.Vocabulary(queries.VOCABULARY), np.random.default_rng(0), []
+    for _ in range(tasks):
+        letters = rng.integers(ord("a"), ord("z"), (10_000, 10), np.uint8)
+        batches = iter([pa.record_batch({"word": [bytes(word).decode() for word in letters]})])
+        (encoded,) = bpe._encode_words(batches, vocabulary.definition, vocabulary.id_type)
+        assert encoded.num_rows == len(letters)
+        pages = int(Path("/proc/self/statm").read_text().split()[1])
+        sizes.append(pages * os.sysconf("SC_PAGE_SIZE") >> 20)
+    return sizes
+
+
+def test_a_reused_worker_takes_no_more_memory_for_more_tasks():
+    # A new process, since memory that other tests have freed would hide the growth.
+    with ProcessPoolExecutor(1, get_context("spawn")) as worker:
+        sizes = worker.submit(megabytes_after_each_task, 20).result()
+    assert sizes[-1] - sizes[1] < 20
